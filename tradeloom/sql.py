@@ -1,0 +1,38 @@
+"""Both document conversions as functions that SQL can call by name."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from tradeloom.functions.xml_readers import if_named, read_xml
+from tradeloom.functions.xml_trees import JSON_TEXT
+from tradeloom.operators.messages import message_parts, message_sql, missing_key_sql
+from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+
+
+def register_functions(spark: SparkSession, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> None:
+    """Define ``xml_to_variant(xml)`` and ``trade_message(xml)`` for the session.
+
+    The first converts a whole document and the second extracts a report's flat message. Both
+    return a variant, or null for a document they cannot use.
+    """
+    spark.udf.register("xml_to_json_text", read_xml(JSON_TEXT, namespaces=False))
+    parts = if_named(vocabulary.root_tag, message_parts(vocabulary))
+    spark.udf.register("trade_message_parts", read_xml(parts))
+    spark.sql(
+        """
+        CREATE OR REPLACE TEMPORARY FUNCTION xml_to_variant(xml STRING) RETURNS VARIANT
+        RETURN try_parse_json(xml_to_json_text(xml))
+        """
+    )
+    # The one-item array gives the parsed parts a name, so that the document is parsed once.
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION trade_message(xml STRING) RETURNS VARIANT
+        RETURN transform(
+            array(trade_message_parts(xml)),
+            parts -> CASE WHEN parts.parties IS NOT NULL AND {missing_key_sql("parts")} IS NULL
+                     THEN to_variant_object({message_sql("parts")}) END
+        )[0]
+        """
+    )

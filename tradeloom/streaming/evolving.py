@@ -1,0 +1,91 @@
+"""An ingest that widens the raw table as envelopes gain keys."""
+
+from __future__ import annotations
+
+import hashlib
+import re
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tradeloom.functions.variants import kind_at, number_at, text_at
+from tradeloom.operators.envelopes import PAYLOAD_KEY, TIME_KEY, members, open_envelopes
+from tradeloom.sources.tables import AppendTable, append_or_quarantine
+from tradeloom.sources.workspace import checkpointed
+from tradeloom.streaming.ingest import TopicIngest, landing_rows
+
+OTHER_KEYS = "other_keys"
+
+
+def column_name(key: str) -> str:
+    """The column for an envelope key. Keys that differ at all, even in case, get different ones."""
+    label = re.sub("[^a-z0-9]+", "_", key.lower())[:40]
+    if label == key:
+        return f"key_{label}"
+    return f"key_{label}__{hashlib.sha256(key.encode()).hexdigest()[:16]}"
+
+
+class EvolvingIngest(TopicIngest):
+    """Gives every further top-level envelope key a column, from the batch that first has it.
+
+    Added columns are variants, so a key may change type without loss. Files are never rewritten:
+    earlier rows read as null. Keys beyond ``max_added_columns`` go to the map ``other_keys``, so
+    that a producer that misuses keys as data neither loses it nor makes the table unreadable.
+    """
+
+    max_added_columns = 500
+
+    @property
+    def _key_table(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.table.folder.path}_keys", "envelope_key string")
+
+    def added_keys(self) -> list[str]:
+        """The envelope keys that have a column so far."""
+        return sorted(row.envelope_key for row in self._key_table.read().collect())
+
+    def land(self, records: DataFrame, batch: str, rows_per_file: int) -> None:
+        extras = F.map_filter(members(F.col("envelope")), lambda k, _: ~k.isin(PAYLOAD_KEY, TIME_KEY))
+        opened = open_envelopes(records).withColumn("extras", extras)
+        rows = checkpointed(landing_rows(opened, "extras"))
+        keys = self._widen(rows.select(F.explode(F.map_keys("extras")).alias("envelope_key")))
+        columns = {column_name(key): F.col("extras")[key] for key in keys}
+        columns[OTHER_KEYS] = F.map_filter("extras", lambda key, _: ~key.isin(keys))
+        widened = rows.withColumns(columns).drop("extras")
+        append_or_quarantine(widened, self.table, self.quarantine, batch, rows_per_file)
+
+    def _widen(self, seen: DataFrame) -> list[str]:
+        """Register as many of the new keys as there is room for, and return all registered ones."""
+        known = self.added_keys()
+        new = seen.where(~F.col("envelope_key").isin(known)).distinct()
+        admitted = new.orderBy("envelope_key").limit(max(self.max_added_columns - len(known), 0))
+        added = [row.envelope_key for row in admitted.collect()]
+        if added:
+            self._key_table.append(self.spark.tvf.explode(F.lit(added)).toDF("envelope_key"))
+        return known + added
+
+    def read(self) -> DataFrame:
+        """The raw table with all the columns added so far."""
+        return self._read(self.added_keys())
+
+    def _read(self, keys: list[str]) -> DataFrame:
+        added = [f"{column_name(key)} variant" for key in keys]
+        return self.table.read(*added, f"{OTHER_KEYS} map<string, variant>")
+
+    def added_cells(self) -> DataFrame:
+        """One row per record and added key that has a value, as a number or else as text."""
+        keys = self.added_keys()
+        pairs = [part for key in keys for part in (F.lit(key), F.col(column_name(key)))]
+        cells = F.map_concat(F.create_map(*pairs).cast("map<string, variant>"), OTHER_KEYS)
+        value = F.col("value")
+        return (
+            self._read(keys)
+            .select("record_metadata.*", F.explode(cells).alias("envelope_key", "value"))
+            .where(kind_at(value) != "null")
+            .select(
+                "partition_id",
+                "record_offset",
+                "envelope_key",
+                number_at(value).alias("number_value"),
+                F.when(kind_at(value) != "number", text_at(value)).alias("text_value"),
+            )
+        )
