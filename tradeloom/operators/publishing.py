@@ -50,8 +50,8 @@ def wrap_envelopes(
 
 def usable_requests(requests: DataFrame, templates: DataFrame) -> DataFrame:
     """The requests that have a trade number and a known template."""
-    numbered_requests = requests.where(F.col("trade_number").isNotNull())
-    return numbered_requests.join(templates, "template_id", "left_semi")
+    with_number = requests.dropna(subset="trade_number")
+    return with_number.join(templates, "template_id", "left_semi").select(*requests.columns)
 
 
 def unusable_requests(requests: DataFrame, templates: DataFrame) -> DataFrame:

@@ -112,8 +112,8 @@ def _catch_up_report(
 
     sightings = (
         tagged(reread, "reread")
-        .union(tagged(positions.landed_positions(before), "before"))
-        .union(tagged(positions.landed_positions(after), "after"))
+        .union(tagged(before.select("record_metadata.*"), "before"))
+        .union(tagged(after.select("record_metadata.*"), "after"))
         .toDF("partition_id", "record_offset", "origin")
         .groupBy("partition_id", "record_offset")
         .agg(*[F.count_if(F.col("origin") == n).alias(n) for n in ("reread", "before", "after")])
