@@ -4,7 +4,7 @@ import pytest
 
 from tests.awkward import awkward_tables, write_dataset
 from tests.brute_force.data import Tables
-from tradeloom.session import build_session
+from tradeloom.session import build_session, tuned
 
 
 def pytest_addoption(parser):
@@ -62,3 +62,16 @@ def tables(request, dataset):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def scattered(spark):
+    """Makes Spark treat small inputs like large ones: many tasks and batches, and no broadcast."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    with tuned(spark, settings):
+        yield spark

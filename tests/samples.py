@@ -25,6 +25,8 @@ def element(name, content, **attributes):
 
 
 def nested(path, content):
+    if content is None:
+        return ""
     for name in reversed(path.split("/")):
         content = element(name, content)
     return content

@@ -1,29 +1,11 @@
-"""Strict JSON parsing, and path access to the resulting variants."""
+"""Path access to variants. A path is a series of object keys and array positions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``name``: the text as a variant if it is exactly one strict JSON value, otherwise null.
-
-    Of repeated keys the last counts. Spark offers that only as a session setting, which this
-    function turns on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first JSON value. Parsing `[<text>,<seal>]` instead
-    # exposes it, and a text cannot imitate the seal because that is its own hash.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    # The generator keeps later filters from being pushed down into a second parse.
-    parsed = rows.select("*", F.inline(F.array(F.struct(sealed, seal))).alias("_sealed", "_seal"))
-    items = F.col("_sealed")
-    is_whole = (text_at(items, 1) == F.col("_seal").cast("string")) & value_at(items, 2).isNull()
-    return parsed.withColumn(name, F.when(is_whole, value_at(items, 0))).drop("_sealed", "_seal")
-
-
 def _path(steps: tuple[str | int, ...]) -> str:
     def written(step: str | int) -> str:
         if isinstance(step, int):

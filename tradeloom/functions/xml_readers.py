@@ -68,8 +68,9 @@ class Reader(NamedTuple):
 def own_text(element: Element) -> str:
     """The character data directly in an element, joined."""
     text = element.text or ""
-    if len(element):
-        text += "".join([child.tail or "" for child in element])
+    # Walking a slice is several times faster than walking the element itself.
+    for child in element[:]:
+        text += child.tail or ""
     return text
 
 

@@ -25,23 +25,44 @@ from tradeloom.functions.xml_readers import Reader, own_text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_REMEMBERED_PATHS = 10_000
+
 
 def _rows_of(**columns: DataType) -> ArrayType:
     return ArrayType(StructType([StructField(name, kind) for name, kind in columns.items()]))
 
 
 def _declares_namespace(attribute_name: str) -> bool:
-    return attribute_name == "xmlns" or attribute_name.startswith("xmlns:")
+    return attribute_name[:6] in ("xmlns", "xmlns:")
 
 
 def _local_name(name: str) -> str:
     return name.rpartition("}")[2].rpartition(":")[2]
 
 
+class _ChildPaths(dict):
+    """(parent path, tag) -> path of local names. Documents share their paths, so they are kept."""
+
+    def __missing__(self, key: tuple[str, str]) -> str:
+        if len(self) >= _REMEMBERED_PATHS:
+            self.clear()
+        return self.setdefault(key, f"{key[0]}/{_local_name(key[1])}")
+
+
+_CHILD_PATHS = _ChildPaths()
+
+
+def _trimmed_text(element: Element) -> str:
+    return (own_text(element) if len(element) else element.text or "").strip(WHITE_SPACE)
+
+
 def _json_value(element: Element) -> Any:
-    text = own_text(element).strip(WHITE_SPACE)
-    members: dict[str, Any] = {"@" + name: value for name, value in element.items()}
-    for child in element:
+    members: dict[str, Any] = {}
+    for name, value in element.items():
+        members["@" + name] = value
+    text = element.text or ""
+    for child in element[:]:
+        text += child.tail or ""
         name, value = child.tag, _json_value(child)
         if name not in members:
             members[name] = value
@@ -49,6 +70,7 @@ def _json_value(element: Element) -> Any:
             members[name].append(value)
         else:
             members[name] = [members[name], value]
+    text = text.strip(WHITE_SPACE)
     if members and text:
         members["#text"] = text
     return members or text or None
@@ -62,64 +84,74 @@ def _json_text(root: Element) -> str:
 
 
 def _fingerprint(root: Element) -> bytes:
-    outline = [
-        (element.tag, len(element), own_text(element).strip(WHITE_SPACE), sorted(element.items()))
-        for element in root.iter()
-    ]
-    return hashlib.sha256(json.dumps(outline, check_circular=False).encode()).digest()
+    parts = []
+    for element in root.iter():
+        parts.append(f"{element.tag}\0{len(element)}\0{_trimmed_text(element)}")
+        for name, value in sorted(element.items()):
+            parts.append(f"{name}\0{value}")
+    # Neither separator can occur in XML.
+    return hashlib.sha256("\1".join(parts).encode()).digest()
 
 
 def _located_values(root: Element) -> list[tuple[str, str]]:
     values = []
-    pending = [(root, f"/{root.tag}[1]")]
-    for element, path in pending:
-        if text := own_text(element).strip(WHITE_SPACE):
+    found = [(root, f"/{root.tag}[1]")]
+    for element, path in found:
+        if text := _trimmed_text(element):
             values.append((path, text))
         for name, value in element.items():
             if not _declares_namespace(name):
                 values.append((f"{path}/@{name}", value))
         siblings: dict[str, int] = {}
-        for child in element:
-            siblings[child.tag] = place = siblings.get(child.tag, 0) + 1
-            pending.append((child, f"{path}/{child.tag}[{place}]"))
+        for child in element[:]:
+            name = child.tag
+            siblings[name] = place = siblings.get(name, 0) + 1
+            found.append((child, f"{path}/{name}[{place}]"))
     return values
 
 
+def _with_paths(root: Element) -> list[tuple[Element, str, int]]:
+    """Each element with its path of local names, and its place among siblings of that path."""
+    found = [(root, _CHILD_PATHS["", root.tag], 1)]
+    for element, path, _ in found:
+        if len(element):
+            siblings: dict[str, int] = {}
+            for child in element[:]:
+                child_path = _CHILD_PATHS[path, child.tag]
+                siblings[child_path] = place = siblings.get(child_path, 0) + 1
+                found.append((child, child_path, place))
+    return found
+
+
 def _nodes(root: Element) -> list[tuple[str, str, int, bool]]:
     nodes = []
-    latest: dict[str, tuple[Element | None, int]] = {}
-
-    def add(path: str, value: str, parent: Element | None) -> None:
-        before = latest.get(path)
-        place = before[1] + 1 if before and before[0] is parent else 1
-        latest[path] = (parent, place)
-        nodes.append((path, value, place, before is None))
-
-    pending: list[tuple[Element, Element | None, str]] = [(root, None, "")]
-    for element, parent, parent_path in pending:
-        path = f"{parent_path}/{_local_name(element.tag)}"
-        add(path, own_text(element).strip(WHITE_SPACE), parent)
+    seen = set()
+    for element, path, place in _with_paths(root):
+        nodes.append((path, _trimmed_text(element), place, path not in seen))
+        seen.add(path)
+        siblings: dict[str, int] = {}
         for name, value in element.items():
             if not _declares_namespace(name):
-                add(f"{path}/@{_local_name(name)}", value, element)
-        pending += [(child, element, path) for child in element]
+                below = f"{path}/@{_local_name(name)}"
+                siblings[below] = siblings.get(below, 0) + 1
+                nodes.append((below, value, siblings[below], below not in seen))
+                seen.add(below)
     return nodes
 
 
-def _with_paths(root: Element) -> list[tuple[Element, str]]:
-    found = [(root, "/" + _local_name(root.tag))]
-    for element, path in found:
-        found += [(child, f"{path}/{_local_name(child.tag)}") for child in element]
-    return found
+def _texts(root: Element) -> list[tuple[str, str]]:
+    found = _with_paths(root)
+    return [(path, text) for element, path, _ in found if (text := _trimmed_text(element))]
 
 
 def _elements(root: Element) -> list[tuple[str, str, str]]:
-    rows = []
-    for element, path in _with_paths(root):
-        names = {_local_name(child.tag) for child in element}
-        names.update(["@" + _local_name(name) for name in element.keys()])
-        rows.append((path, own_text(element).strip(WHITE_SPACE), " ".join(sorted(names))))
-    return list(dict.fromkeys(rows))
+    distinct = {}
+    for element, path, _ in _with_paths(root):
+        members = {"@" + _local_name(name): None for name in sorted(element.keys())}
+        for child in element[:]:
+            members[_CHILD_PATHS["", child.tag]] = None
+        distinct[path, _trimmed_text(element), " ".join(members)] = None
+    return list(distinct)
 
 
 # The document as JSON under its root's name: attributes as "@name", repeated children as arrays,
@@ -141,12 +173,15 @@ NODES = Reader(
     _nodes,
 )
 
+# Every non-empty text, under its element's path of local names.
+TEXTS = Reader(_rows_of(node_path=StringType(), node_value=StringType()), _texts)
+
 # The distinct paths of local names at which the document has elements.
 ELEMENT_PATHS = Reader(
-    ArrayType(StringType()), lambda root: list(dict.fromkeys(path for _, path in _with_paths(root)))
+    ArrayType(StringType()), lambda root: list({path: None for _, path, _ in _with_paths(root)})
 )
 
-# The distinct elements by path, text and `members`: the sorted names of attributes and children.
+# The distinct elements by path, text and `members`: the names of attributes and children, "@a /b".
 ELEMENTS = Reader(
     _rows_of(node_path=StringType(), node_value=StringType(), members=StringType()), _elements
 )

@@ -1,8 +1,8 @@
 """How unusual each report is, learned from the reports themselves.
 
-Each element gives two traits of its path: which members it has, and what its text looks like. The
-model holds every trait's excess surprisal: ``-ln P(trait | path)`` less the path's entropy. So a
-rare trait of a uniform path counts for much, and one of a path that always varies for nothing.
+An element's trait is which attributes and children it has, and what its text looks like. The model
+holds every trait's excess surprisal: ``-ln P(trait | path)`` less the entropy of the path. So a rare
+trait of a uniform path counts for much, and one of a path that always varies for nothing.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.text import null_if_empty
 from tradeloom.functions.xml_trees import ELEMENTS
+from tradeloom.operators.joins import with_group_figures
 from tradeloom.operators.ordering import numbered
 from tradeloom.operators.reports import reports
 from tradeloom.sources.workspace import checkpointed
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
-CONTEXT = ["node_path", "aspect"]
-TRAIT = [*CONTEXT, "trait"]
+TRAIT = ["node_path", "trait"]
 
 # Excess surprisal up to this many nats, a factor of about 20, is ordinary variety.
 ORDINARY_SURPRISAL = 3.0
@@ -41,14 +42,13 @@ def _look(text: Column) -> Column:
 
 
 def report_traits(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """One row per trait of each element of each report."""
-    traits = F.stack(F.lit(2), F.lit("members"), "members", F.lit("text"), "look")
+    """The ``trait`` of each distinct element of each report."""
     text = F.col("node_value")
+    trait = F.concat_ws(" ", null_if_empty(F.col("members")), F.when(text != "", _look(text)))
     return (
         reports(raw, [], vocabulary, elements=ELEMENTS)
         .select("row_id", F.inline("elements"))
-        .withColumn("look", F.when(text == "", text).otherwise(_look(text)))
-        .select("row_id", "node_path", traits.alias("aspect", "trait"))
+        .select("row_id", "node_path", trait.alias("trait"))
     )
 
 
@@ -57,9 +57,9 @@ def fit_surprisals(traits: DataFrame) -> DataFrame:
     counts = checkpointed(traits.groupBy(*TRAIT).agg(F.count("*").alias("seen")))
     seen = F.col("seen")
     # The path's total cancels out between -ln(seen / total) and the entropy.
-    typical = counts.groupBy(*CONTEXT).agg((F.sum(seen * F.ln(seen)) / F.sum(seen)).alias("typical"))
+    typical = (F.sum(seen * F.ln(seen)) / F.sum(seen)).alias("typical")
     surprisal = (F.col("typical") - F.ln(seen)).alias("surprisal")
-    return counts.join(typical, CONTEXT).select(*TRAIT, "seen", surprisal)
+    return with_group_figures(counts, ["node_path"], typical).select(*TRAIT, "seen", surprisal)
 
 
 def rank_reports(traits: DataFrame, model: DataFrame) -> DataFrame:

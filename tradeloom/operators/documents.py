@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.columns import computed_once
 from tradeloom.functions.text import as_count, as_date, as_flag
 from tradeloom.functions.variants import items_at, kind_at, string_at, text_at, value_at
 from tradeloom.functions.xml_readers import read_xml
 from tradeloom.functions.xml_trees import JSON_TEXT
+from tradeloom.session import tuned
 from tradeloom.vocabulary import DEFAULT_VOCABULARY
 
 DOCUMENT = "trade_msg_json"
@@ -36,7 +38,9 @@ def xml_to_variant(xml: Column | str) -> Column:
 
 def with_document(rows: DataFrame) -> DataFrame:
     """Add the converted document to raw rows. Rows of a snapshot already have it."""
-    return rows if DOCUMENT in rows.columns else rows.withColumn(DOCUMENT, xml_to_variant("trade_msg"))
+    if DOCUMENT in rows.columns:
+        return rows
+    return computed_once(rows, **{DOCUMENT: xml_to_variant("trade_msg")})
 
 
 def converted(rows: DataFrame) -> DataFrame:
@@ -51,8 +55,12 @@ class Snapshot(NamedTuple):
     set_aside: DataFrame
 
 
-def write_snapshot(raw: DataFrame, path: str) -> Snapshot:
-    """Create or replace the table of converted documents at ``path``, in one pass."""
+def write_snapshot(raw: DataFrame, path: str, shred: bool = False) -> Snapshot:
+    """Create or replace the table of converted documents at ``path``, in one pass.
+
+    With ``shred``, common paths are stored as Parquet columns of their own. That speeds up queries
+    on a few paths, and makes reading whole documents several times slower.
+    """
     reason = (
         F.when(F.col("trade_msg").isNull(), "null_payload")
         .when(F.col("json_text").isNull(), "malformed")
@@ -70,7 +78,8 @@ def write_snapshot(raw: DataFrame, path: str) -> Snapshot:
         )
     )
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("outcome").parquet(path)
+    with tuned(raw.sparkSession, {"spark.sql.variant.inferShreddingSchema": str(shred).lower()}):
+        writer.partitionBy("outcome").parquet(path)
 
     table = raw.sparkSession.read.schema(rows.schema).parquet(path)
     is_converted = F.col("outcome") == "converted"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.text import utf8_text
-from tradeloom.functions.variants import kind_at, number_at, string_at, with_json
+from tradeloom.functions.strict_json import with_variant
+from tradeloom.functions.text import WHITE_SPACE, utf8_text
+from tradeloom.functions.variants import kind_at, number_at, string_at
 from tradeloom.sources.schemas import POSITION
 
 TRADES_TOPIC = "trades_stream"
@@ -30,14 +31,17 @@ def without_redeliveries(records: DataFrame) -> DataFrame:
 
 
 def open_envelopes(records: DataFrame) -> DataFrame:
-    """Add each record's ``envelope`` as a variant, and the ``reason`` if it is no JSON object."""
-    text = utf8_text(F.col("record_value"))
+    """Add each record's ``envelope`` as a variant, or the ``reason`` why it is no JSON object."""
+    text = F.col("record_value").cast("string")
     reason = (
-        F.when(F.col("record_value").isNull(), "null_value")
-        .when(F.col("envelope").isNull(), F.when(text.isNull(), "not_utf8").otherwise("not_json"))
-        .when(~F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), "not_object")
+        F.when(text.isNull(), "null_value")
+        .when(~F.col("_is_utf8"), "not_utf8")
+        .when(F.col("envelope").isNull(), "not_json")
+        .when(~F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{"), "not_object")
     )
-    return with_json(records, "envelope", text).withColumn("reason", reason)
+    parsed = with_variant(records.withColumn("_is_utf8", F.is_valid_utf8(text)), "envelope", text)
+    envelope = F.when(F.col("reason").isNull(), F.col("envelope"))
+    return parsed.withColumn("reason", reason).withColumn("envelope", envelope).drop("_is_utf8")
 
 
 def record_metadata() -> Column:

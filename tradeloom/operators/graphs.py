@@ -1,61 +1,64 @@
 """Graph algorithms as joins and aggregates.
 
 None has a limit on depth: the number of passes grows with the logarithm of the longest chain.
-Each pass is stored in the shared folder, so a lost executor costs at most that pass.
+Each pass is stored in the shared folder, so a lost executor costs at most that pass, and Spark can
+broadcast a side that turns out small or split the rows of a node with very many links.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.sources.workspace import stored, stored_with_count
 
-# Joins per pass. Each pass multiplies the distance covered by one more than this.
+# Joins per pass of a climb. Each pass multiplies the distance covered by one more than this.
 _JUMPS = 3
-_RANK_STEPS_PER_PASS = 6
 
 
-class _Climb(NamedTuple):
-    """Where each node has got to after up to ``reach`` links, and how many may go further."""
+def _climb(links: DataFrame) -> list[DataFrame]:
+    """Follow ``node`` to ``parent`` by pointer jumping, and return the state after each pass.
 
-    nodes: DataFrame
-    reach: int
-    climbing: int
-    only_rings_left: bool
-
-
-def _climb(links: DataFrame) -> Iterator[_Climb]:
-    """Follow ``node`` to ``parent`` by pointer jumping, yielding the state after each pass.
-
-    A node has its ``target`` after ``hops`` links, the ``least`` node it has left behind, and the
-    ``stops`` it made in this pass at whole multiples of the previous reach.
+    A node has its ``target`` after ``hops`` links, whether it is still ``climbing``, and the
+    ``stops`` it made in this pass at whole strides. If two consecutive stretches of its way have
+    the same ``least`` node, it is going in circles, and that node names its ``ring``.
     """
-    nodes = links.selectExpr("node", "parent AS target", "1L AS hops", "node AS least")
-    nodes = nodes.withColumn("climbing", F.lit(True))
-    reach, climbing_before = 1, None
-    while True:
-        ahead = nodes.selectExpr("node AS target", "struct(target, hops, least) AS ahead")
-        nodes = nodes.withColumn("stops", F.slice(F.array("node"), 1, 0))
-        moving = nodes.where("climbing")
+    nodes = links.selectExpr(
+        "node",
+        "parent AS target",
+        "1L AS hops",
+        "node AS least",
+        "nullif(node, node) AS ring",
+        "true AS climbing",
+    )
+    passes, stride, undecided = [], 1, True
+    while undecided:
+        ahead = nodes.selectExpr("node AS target", "struct(target, hops, least, ring) AS ahead")
+        nodes = nodes.withColumn("stops", F.expr("slice(array(node), 1, 0)"))
+        moving = nodes.where("climbing").withColumn("stretch", F.col("least"))
         for jump in range(1, _JUMPS + 1):
             moving = moving.join(ahead, "target", "left").selectExpr(
                 "node",
-                f"IF(hops = {jump * reach}, array_append(stops, target), stops) AS stops",
+                f"IF(hops = {jump * stride}, array_append(stops, target), stops) AS stops",
                 "coalesce(ahead.target, target) AS target",
                 "hops + coalesce(ahead.hops, 0) AS hops",
                 "least(least, ahead.least) AS least",
+                "coalesce(ring, ahead.ring, IF(stretch = ahead.least, stretch, NULL)) AS ring",
                 "ahead IS NOT NULL AS climbing",
+                "ahead.least AS stretch",
             )
-        arrived = nodes.where("NOT climbing")
-        nodes, climbing = stored_with_count(moving.unionByName(arrived), F.count_if("climbing"))
-        reach *= _JUMPS + 1
-        # While any chain with an end is unfinished, each pass brings some node to that end.
-        yield _Climb(nodes, reach, climbing, climbing in (0, climbing_before))
-        climbing_before = climbing
+        nodes, undecided = stored_with_count(
+            moving.drop("stretch").unionByName(nodes.where("NOT climbing")),
+            F.expr("count_if(climbing AND ring IS NULL)"),
+        )
+        passes.append(nodes)
+        stride *= _JUMPS + 1
+    return passes
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -64,8 +67,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     ``links`` has one row per node that has a ``parent``. Both results are null for a node that
     leads into a ring.
     """
-    last = next(state for state in _climb(links) if state.only_rings_left)
-    return last.nodes.selectExpr(
+    return _climb(links)[-1].selectExpr(
         "node", "IF(climbing, NULL, target) AS end", "IF(climbing, NULL, hops) AS hops"
     )
 
@@ -78,69 +80,95 @@ def subtree_totals(
     Totals move up in strides that grow with each pass, so no node is paired with all its
     ancestors. Every member of a ring gets the total of all that leads into the ring, once.
     """
-    passes = []
-    for state in _climb(links):
-        passes.append(state.nodes)
-        if state.only_rings_left and state.reach >= state.climbing:
-            break
-    # By now each node that still climbs stands on its ring, and ring members have been around it.
+    passes = _climb(links)
     circling = passes[-1].where("climbing")
-    rings = circling.select("node", "target").join(
-        circling.selectExpr("node AS target", "least AS ring"), "target"
-    )
-    members = rings.selectExpr("target AS node", "ring").distinct()
+    # All of a ring's members have gone equally far, so each is the target of one of them.
+    members = circling.selectExpr("target AS node", "ring")
     sums = [F.sum(name).alias(name) for name in measures]
 
     totals = values
     for nodes in passes:
-        receivers = F.expr("explode(coalesce(array_append(stops, node), array(node)))")
+        receivers = F.expr("explode(coalesce(array_append(stops, node), array(node))) AS node")
         totals = (
             totals.join(nodes.select("node", "stops"), "node", "left")
-            .select(receivers.alias("node"), *groups, *measures)
-            .join(members, "node", "left_anti")
+            .select(receivers, *groups, *measures)
             .groupBy("node", *groups)
             .agg(*sums)
+            .join(members, "node", "left_anti")
         )
-    ring_totals = values.join(rings, "node").groupBy("ring", *groups).agg(*sums)
-    return totals.unionByName(ring_totals.join(members, "ring").drop("ring"))
+    by_ring = values.join(circling.select("node", "ring"), "node").groupBy("ring", *groups)
+    return totals.unionByName(by_ring.agg(*sums).join(members.distinct(), "ring").drop("ring"))
 
 
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their ``leader``, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = rows.join(lookup, column, "left")
+    joined = rows.join(leaders.toDF(column, "_leader"), column, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Within each batch of edges, link every ``node`` straight to the first ``leader`` it reaches.
+
+    What is connected stays so. Nodes are ordered by a seeded hash, given as the leader's ``rank``.
+    """
+
+    def link_to_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes = pd.DataFrame(
+                {
+                    "rank": np.concatenate([batch["left_rank"], batch["right_rank"]]),
+                    "node": np.concatenate([batch["left"], batch["right"]]),
+                }
+            )
+            nodes = nodes.drop_duplicates().sort_values(["rank", "node"], ignore_index=True)
+            left, right = map(pd.Index(nodes["node"]).get_indexer, (batch["left"], batch["right"]))
+            leader = np.arange(len(nodes))
+            while (leader[left] != leader[right]).any():
+                ends = leader[left], leader[right]
+                np.minimum.at(leader, np.maximum(*ends), np.minimum(*ends))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+            stars = nodes.iloc[leader].rename(columns={"node": "leader"}).reset_index(drop=True)
+            yield stars.assign(node=nodes["node"])[leader != np.arange(len(nodes))]
+
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
+    node_type = edges.schema["left"].dataType.simpleString()
+    schema = f"rank bigint, leader {node_type}, node {node_type}"
+    return edges.withColumns(ranks).mapInPandas(link_to_leaders, schema)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``: one of the nodes that ``edges`` connect it to.
 
-    ``edges`` has the columns ``left`` and ``right``. In each pass, nodes merge into the neighbour
-    that comes first in a hashed order, which shrinks chains and stars alike by a steady factor.
+    ``edges`` has the columns ``left`` and ``right``. In each pass, nodes merge into the first node
+    they know of in a fresh random order, which shrinks the graph by a steady factor.
     """
     merges: list[DataFrame] = []
     while True:
-        ends = [F.struct(F.xxhash64(end, F.lit(len(merges))), end) for end in ("left", "right")]
-        ranked = [end.cast(f"struct<rank: bigint, node: {edges.dtypes[0][1]}>") for end in ends]
-        directed = edges.where(F.col("left") != F.col("right")).select(
-            F.greatest(*ranked)["node"].alias("node"), F.least(*ranked).alias("neighbour")
-        )
-        directed, remaining = stored_with_count(directed.distinct(), F.count("*"))
+        between = edges.where(F.col("left") != F.col("right")).distinct()
+        stars, remaining = stored_with_count(_as_stars(between, seed=len(merges)), F.count("*"))
         if not remaining:
             break
-        leaders = hooks = directed.groupBy("node").agg(F.min("neighbour")["node"].alias("leader"))
-        for _ in range(_JUMPS):
-            leaders = _relabelled(leaders, "leader", hooks)
-        merges.append(stored(leaders))
-        edges = directed.selectExpr("node AS left", "neighbour.node AS right")
+        first_leader = F.min(F.struct("rank", "leader"))["leader"].alias("leader")
+        merges.append(stored(stars.groupBy("node").agg(first_leader)))
+        edges = stars.selectExpr("node AS left", "leader AS right")
         edges = _relabelled(_relabelled(edges, "left", merges[-1]), "right", merges[-1])
 
+    # Later merges are smaller, so they are applied to one another before they meet all the nodes.
+    final = None
+    for leaders in reversed(merges):
+        final = leaders if final is None else _after(leaders, final)
     components = nodes.select("node", F.col("node").alias("component"))
-    for leaders in merges:
-        components = _relabelled(components, "component", leaders)
+    if final is not None:
+        components = _relabelled(components, "component", final)
     return components.select("node", "component")
 
 
+def _after(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The leaders that result from one set of merges followed by another."""
+    return stored(later.unionByName(_relabelled(earlier, "leader", later)).distinct())
+
+
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
@@ -149,41 +177,75 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def _solved_by_block(nodes: DataFrame, arcs: DataFrame, tolerance: float) -> DataFrame:
+    """Add the rank that each node has ``solved`` for its ``inflow`` and the arcs in its ``block``."""
+
+    def solve(block: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
+        source, target = map(pd.Index(block["node"]).get_indexer, (inside["node"], inside["target"]))
+        share = inside["share"].to_numpy(float)
+        solved = spreading = block["inflow"].to_numpy()
+        while (abs(spreading) > tolerance * abs(solved)).any():
+            spreading = np.bincount(target, share * spreading[source], len(block))
+            solved = solved + spreading
+        return block.assign(solved=solved)
+
+    schema = nodes.withColumn("solved", F.col("inflow")).schema
+    return nodes.groupBy("block").cogroup(arcs.groupBy("block")).applyInPandas(solve, schema)
+
+
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    arcs_per_block: int = 2_000_000,
+) -> DataFrame:
     """Weighted PageRank of an undirected graph: each ``node``'s ``degree`` and ``rank``.
 
-    ``edges`` has one row per pair of ``left`` and ``right``, with a positive ``weight``. An
-    undirected graph has real eigenvalues, so Chebyshev acceleration (Golub and Varga, 1961) applies
-    and needs under a third of the steps of power iteration. It stops once no node's equation is
-    off by more than ``tolerance`` of its rank.
+    ``edges`` has one row per pair of ``left`` and ``right``, with a positive ``weight``.
+
+    This is a block Jacobi iteration. Nodes are hashed into blocks of bounded size. In each pass a
+    join carries rank between the blocks, and a task settles each block internally. An undirected
+    graph has real eigenvalues, so Chebyshev weights (Golub and Varga, 1961) cut the passes to under
+    a third. It stops once no rank changes by more than ``tolerance`` of itself.
     """
-    arcs = stored(
-        edges.selectExpr("stack(2, left, right, right, left) AS (node, target)", "weight")
-    )
+    both_ways = edges.selectExpr("stack(2, left, right, right, left) AS (node, target)", "weight")
+    arcs, arc_count = stored_with_count(both_ways, F.count("*"))
     nodes, node_count = stored_with_count(
         arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
         F.count("*"),
     )
-    # An arc without a share, from each node to itself, carries its own ranks through a step.
-    shares = arcs.join(nodes, "node").selectExpr("node", "target", "weight / strength AS share")
-    shares = stored(shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share")))
+    blocks = max(1, math.ceil(arc_count / arcs_per_block))
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+    share = (F.col("weight") / F.col("strength") * damping).alias("share")
+    shares = arcs.join(nodes, "node").select("node", "target", share, block_of("node").alias("block"))
+    is_inside = F.col("block") == block_of("target")
+    shares, crossing = stored_with_count(shares, F.count_if(~is_inside))
 
     ranks = nodes.selectExpr("node", "1D AS rank", "1D AS previous")
-    weights = _chebyshev_weights(damping)
-    unsettled = node_count
-    while unsettled:
-        for _ in range(_RANK_STEPS_PER_PASS):
-            flows = shares.join(ranks, "node").groupBy("target").agg(
-                F.expr(f"{1 - damping}D + {damping}D * sum(share * rank)").alias("plain"),
-                F.expr("max(IF(share = 0, rank, NULL))").alias("own"),
-                F.expr("max(IF(share = 0, previous, NULL))").alias("older"),
+    for weight in _chebyshev_weights(damping):
+        flows = shares.where(~is_inside).join(ranks, "node")
+        gathered = (
+            flows.selectExpr("target AS node", "share * rank AS flow")
+            .unionByName(ranks, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                block_of("node").alias("block"),
+                (F.zeroifnull(F.sum("flow")) + (1 - damping)).alias("inflow"),
+                F.max("rank").alias("rank"),
+                F.max("previous").alias("previous"),
             )
-            ranks = flows.selectExpr(
-                "target AS node",
-                f"older + {next(weights)}D * (plain - older) AS rank",
-                "own AS previous",
-                f"abs(plain - own) > {tolerance}D * plain AS unsettled",
-            )
-        ranks, unsettled = stored_with_count(ranks, F.count_if("unsettled"))
+        )
+        stepped = _solved_by_block(gathered, shares.where(is_inside), tolerance / 1000).selectExpr(
+            "node",
+            f"previous + {weight}D * (solved - previous) AS rank",
+            "rank AS previous",
+            f"abs(solved - rank) > {tolerance}D * abs(solved) AS unsettled",
+        )
+        ranks, unsettled = stored_with_count(stepped, F.count_if("unsettled"))
+        if not (unsettled and crossing):
+            break
     rank = F.try_divide("rank", F.lit(node_count)).alias("rank")
     return nodes.join(ranks, "node").select("node", "degree", rank)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.sources.workspace import stored
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
@@ -21,3 +23,12 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     wanted_keys = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys])
     same_keys = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
     return rows.join(wanted_keys.distinct(), same_keys, "left_semi")
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Give each stored row aggregates of its whole group, without the single task of a window.
+
+    The figures are stored before they are joined back. Spark then broadcasts them if they really are
+    small. Otherwise it shuffles both sides afresh, the one case in which it can split a hot key.
+    """
+    return rows.join(stored(rows.groupBy(*keys).agg(*aggregates)), list(keys))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.times import MICROS, micros_between, millis_between
+from tradeloom.operators.joins import with_group_figures
 from tradeloom.operators.ordering import missing_ranges, with_next, with_previous
 from tradeloom.operators.reports import STATUS_FIELDS, VERSION_KEY, versions
 from tradeloom.sources.workspace import checkpointed
@@ -102,5 +103,5 @@ def id_collisions(report_rows: DataFrame) -> DataFrame:
         .groupBy("trade_id", "uti")
         .agg(F.count("*").alias("report_count"), F.min("created_at").alias("first_created"))
     )
-    counts = transactions.groupBy("trade_id").agg(F.count("*").alias("uti_count"))
-    return transactions.join(counts.where(F.col("uti_count") > 1), "trade_id")
+    counted = with_group_figures(transactions, ["trade_id"], F.count("*").alias("uti_count"))
+    return counted.where(F.col("uti_count") > 1)

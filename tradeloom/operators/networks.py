@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.graphs import chain_ends, connected_components, page_rank, subtree_totals
+from tradeloom.operators.joins import with_group_figures
 from tradeloom.operators.ordering import top_per_key
 from tradeloom.operators.reports import STATUS_FIELDS, exact_sum, is_open
 from tradeloom.sources.workspace import checkpointed, stored
@@ -51,15 +52,12 @@ def deal_groups(trades: DataFrame) -> DataFrame:
     trades = stored(trades.select("trade_id", *DEAL_FIELDS))
     # Trades that share an identifier are each linked to its first trade, not to one another.
     tagged = trades.unpivot("trade_id", ["ticket_id", "package_id"], "kind", "tag").dropna()
-    firsts = tagged.groupBy("kind", "tag").agg(F.min("trade_id").alias("first_id"))
-    shared = tagged.join(firsts, ["kind", "tag"]).select("trade_id", "first_id")
-    edges = shared.union(_replacements(trades)).toDF("left", "right")
+    shared = with_group_figures(tagged, ["kind", "tag"], F.min("trade_id").alias("first_id"))
+    edges = shared.select("trade_id", "first_id").union(_replacements(trades)).toDF("left", "right")
 
-    members = checkpointed(connected_components(trades.select("trade_id").toDF("node"), edges))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    grouped = members.join(groups, "component")
+    members = connected_components(trades.select("trade_id").toDF("node"), edges)
+    figures = [F.min("node").alias("group_id"), F.count("*").alias("group_size")]
+    grouped = with_group_figures(checkpointed(members), ["component"], *figures)
     return grouped.select(F.col("node").alias("trade_id"), "group_id", "group_size")
 
 

@@ -33,16 +33,14 @@ def landed_positions(raw: DataFrame, *others: Column | str) -> DataFrame:
     return raw.select(*position, *others).dropna(subset=list(POSITION))
 
 
-def position_bitmaps(records: DataFrame, *aggregates: Column) -> DataFrame:
-    """The records' positions as bitmaps, beside any further aggregates for each block."""
-    bitmap = F.bitmap_construct_agg(_bit()).alias("bitmap")
-    return records.groupBy(*PARTITION, _block()).agg(bitmap, *aggregates)
+def position_bitmaps(records: DataFrame) -> DataFrame:
+    """The set of the records' positions."""
+    return records.groupBy(*PARTITION, _block()).agg(F.bitmap_construct_agg(_bit()).alias("bitmap"))
 
 
 def union_of_bitmaps(left: DataFrame, right: DataFrame) -> DataFrame:
     """The positions that are in either set."""
-    both = left.select(*BITMAP_KEYS, "bitmap").unionByName(right.select(*BITMAP_KEYS, "bitmap"))
-    return both.groupBy(*BITMAP_KEYS).agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    return left.union(right).groupBy(*BITMAP_KEYS).agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
 
 
 def not_in_bitmaps(records: DataFrame, bitmaps: DataFrame) -> DataFrame:

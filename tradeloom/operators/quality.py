@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.text import trimmed
 from tradeloom.functions.xml_readers import first, read_xml, record
 from tradeloom.functions.xml_trees import FINGERPRINT, attribute_values
-from tradeloom.operators.documents import greatest_code, parties_of, xml_to_variant
+from tradeloom.operators.documents import DOCUMENT, greatest_code, parties_of, with_document
 from tradeloom.operators.messages import accepted_messages
 from tradeloom.operators.reports import reports
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, PARTY_ROLES, Vocabulary
@@ -118,9 +118,8 @@ def route_disagreements(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABUL
         for role in PARTY_ROLES.values()
     ]
     return (
-        accepted_messages(raw, vocabulary)
-        .withColumn("document", xml_to_variant("trade_msg"))
-        .select("row_id", "message", parties_of(F.col("document")).alias("parties"))
+        with_document(accepted_messages(raw, vocabulary))
+        .select("row_id", "message", parties_of(F.col(DOCUMENT)).alias("parties"))
         .select("row_id", F.inline(F.array(*readings)))
         .where(~F.col("pivot_value").eqNullSafe(F.col("parsed_value")))
     )

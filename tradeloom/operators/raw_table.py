@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tradeloom.functions.text import byte_count
 from tradeloom.functions.times import sent_time, utc_date
 from tradeloom.operators.joins import broadcast_if_small
-from tradeloom.sources import schemas
 from tradeloom.sources.workspace import checkpointed
 
-_REPEAT_ROW_BYTES = 128
+_SUSPECT_ROW_BYTES = 16
 
 
 def with_position(raw: DataFrame, *others: Column | str) -> DataFrame:
@@ -38,49 +37,39 @@ def sent_day() -> Column:
     return utc_date(sent_time(F.col("msg_timestamp"))).alias("sent_day")
 
 
-def _record_digest() -> Column:
-    """A SHA-256 digest of everything in a raw row but its ``row_id``."""
-    metadata = F.col("record_metadata")
-    content = F.struct(
-        metadata.withField("create_time", F.unix_micros(metadata["create_time"])),
-        F.col("msg_timestamp") + 0.0,
-        F.sha2("trade_msg", 256),
-    )
-    return F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
+def without_repeats(raw: DataFrame) -> DataFrame:
+    """Of rows that differ only in ``row_id``, the first.
+
+    Suspects are found on the narrow columns, so only their payloads are compared.
+    """
+    narrow_hash = F.xxhash64("record_metadata", "msg_timestamp")
+    shared = raw.groupBy(narrow_hash.alias("suspect")).count().where("count > 1").drop("count")
+    suspects = broadcast_if_small(checkpointed(shared), _SUSPECT_ROW_BYTES)
+    is_suspect = narrow_hash == F.col("suspect")
+    content = [name for name in raw.columns if name != "row_id"]
+    compared = raw.join(suspects, is_suspect, "left_semi").groupBy(*content)
+    firsts = compared.agg(F.min("row_id").alias("row_id"))
+    return raw.join(suspects, is_suspect, "left_anti").unionByName(firsts)
 
 
 def compact(raw: DataFrame, path: str) -> DataFrame:
     """Rewrite the rows to ``path`` with one folder per day of sending, each record only once.
 
-    Of rows that differ only in ``row_id`` the first is kept. Days already at ``path`` are replaced
-    if ``raw`` has rows for them, and otherwise stay. Returns the figures of each stored day.
+    Days already at ``path`` are replaced if ``raw`` has rows for them, and otherwise stay. Returns
+    the figures of each day written.
     """
-    # Repeats are found among digests, so that payloads are shuffled only once, towards their day.
-    repeats = checkpointed(
-        raw.groupBy(_record_digest(), sent_day())
-        .agg(F.min("row_id").alias("kept_id"), (F.count("*") - 1).alias("dropped"))
-        .where(F.col("dropped") > 0)
-    )
-    originals = broadcast_if_small(repeats.select("digest", "kept_id"), _REPEAT_ROW_BYTES)
-    kept = (
-        raw.select("*", _record_digest())
-        .join(originals, "digest", "left")
-        .where(F.col("row_id") == F.coalesce("kept_id", "row_id"))
-        .select(*raw.columns, sent_day())
-    )
     # Rebalancing gathers a small day in one file and splits a large one over many tasks.
-    writer = kept.hint("rebalance", "sent_day").write.partitionBy("sent_day")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-    written = raw.sparkSession.read.schema(f"{schemas.RAW}, sent_day date").parquet(path)
-    figures = written.select("sent_day", "row_id", byte_count(F.col("trade_msg")).alias("size"))
-    return (
-        figures.unionByName(repeats.select("sent_day", "dropped"), allowMissingColumns=True)
-        .groupBy("sent_day")
-        .agg(
-            F.count("row_id").alias("rows_kept"),
-            F.zeroifnull(F.sum("dropped")).alias("rows_dropped"),
-            F.min("row_id").alias("first_row_id"),
-            F.sum("size").alias("payload_bytes"),
-        )
+    by_day = without_repeats(raw).select("*", sent_day()).hint("rebalance", "sent_day")
+    writer = by_day.write.partitionBy("sent_day").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+    written = raw.sparkSession.read.schema(by_day.schema).parquet(path)
+    kept = written.select("sent_day", "row_id", byte_count(F.col("trade_msg")).alias("size"))
+    given = raw.select(sent_day(), F.lit(1).alias("given"))
+    figures = kept.unionByName(given, allowMissingColumns=True).groupBy("sent_day").agg(
+        F.count("row_id").alias("rows_kept"),
+        (F.sum("given") - F.count("row_id")).alias("rows_dropped"),
+        F.min("row_id").alias("first_row_id"),
+        F.sum("size").alias("payload_bytes"),
     )
+    return figures.dropna(subset="rows_dropped")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.times import week_start
 from tradeloom.functions.xml_readers import Reader, read_xml
-from tradeloom.functions.xml_trees import ELEMENT_PATHS, LOCATED_VALUES, NODES
+from tradeloom.functions.xml_trees import ELEMENT_PATHS, LOCATED_VALUES, NODES, TEXTS
 from tradeloom.operators.reports import reports
 from tradeloom.operators.sketches import distinct_estimate, distinct_sketch
 from tradeloom.sources.workspace import checkpointed
@@ -41,9 +41,7 @@ def path_profile(raw: DataFrame) -> DataFrame:
 
 def path_cardinality(raw: DataFrame) -> DataFrame:
     """For every element path with text: the number of values, and an estimate of distinct ones."""
-    texts = _rows_from(raw, NODES).where(
-        (F.col("node_value") != "") & ~F.col("node_path").contains("@")
-    )
+    texts = _rows_from(raw, TEXTS)
     estimate = distinct_estimate(distinct_sketch(F.col("node_value")), at_most=F.count("*"))
     return texts.groupBy("node_path").agg(
         F.count("*").alias("value_count"), estimate.alias("approx_distinct")

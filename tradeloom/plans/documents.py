@@ -14,7 +14,7 @@ from tradeloom.operators.raw_table import with_position
 from tradeloom.sources import catalog
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.workspace import fresh_folder
-from tradeloom.sql import register_functions
+from tradeloom.sql_functions import register_functions
 
 PREVIEW_ROWS = 100
 

@@ -30,6 +30,10 @@ def _ingest_arguments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
     return Dataset(spark, data_dir).stream("topic_records"), f"{folder}/raw", f"{folder}/progress"
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).table("topic_records", spread=True)
+
+
 def _decoded(records: DataFrame) -> DataFrame:
     opened = envelopes.open_envelopes(records).where(F.col("reason").isNull())
     return opened.select(*envelopes.raw_columns())
@@ -85,7 +89,7 @@ def ingest_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the key and envelope of every delivery on every topic, without landing anything."""
-    decoded = _decoded(Dataset(spark, data_dir).table("topic_records"))
+    decoded = _decoded(_records(spark, data_dir))
     return decoded.select("record_metadata.*", "trade_msg", "msg_timestamp")
 
 
@@ -97,12 +101,12 @@ def record_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_schematize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each topic's columns and their types from its schemaless envelopes."""
-    return envelopes.envelope_columns(Dataset(spark, data_dir).table("topic_records"))
+    return envelopes.envelope_columns(_records(spark, data_dir))
 
 
 def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the trade topic's records that cannot land, or lack a payload or a time."""
-    faulty = envelopes.faulty_envelopes(of_topic(Dataset(spark, data_dir).table("topic_records")))
+    faulty = envelopes.faulty_envelopes(of_topic(_records(spark, data_dir)))
     size = F.length("record_value").alias("value_bytes")
     stored = replace_table(faulty, fresh_folder(spark, "faulty-envelopes"))
     return stored.select("partition_id", "record_offset", "reason", "lands", size)

@@ -16,7 +16,7 @@ from tradeloom.sources import catalog
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.tables import replace_table
 from tradeloom.sources.workspace import checkpointed, fresh_folder
-from tradeloom.sql import register_functions
+from tradeloom.sql_functions import register_functions
 from tradeloom.streaming.derived import Definition, DerivedTable
 from tradeloom.streaming.feed import Feed
 from tradeloom.streaming.parse import MESSAGE_SCHEMA, IncrementalParse

@@ -1,0 +1,32 @@
+"""What the jobs that read no XML compute, stated in DuckDB SQL over the dataset's tables.
+
+The statements are a second definition to check the jobs against. Each is named as its job, and may
+use the ``message_values`` and ``landed`` relations that the files of those names define.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
+
+_SHARED_RELATIONS = ("message_values", "landed")
+
+
+def _text(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def statement_names() -> list[str]:
+    """The jobs that have a statement."""
+    files = [file.name for file in resources.files(__name__).iterdir()]
+    names = {name.removesuffix(".sql") for name in files if name.endswith(".sql")}
+    return sorted(names - set(_SHARED_RELATIONS))
+
+
+def statement(name: str) -> str:
+    """A job's complete statement."""
+    query = _text(name)
+    for relation in _SHARED_RELATIONS:
+        if re.search(rf"\bFROM {relation}\b", query):
+            query = f"WITH {relation} AS (\n{_text(relation)})\nSELECT * FROM (\n{query})"
+    return query

@@ -1,0 +1 @@
+SELECT * EXCLUDE (message) FROM message_values

@@ -1,0 +1 @@
+SELECT * EXCLUDE (topic) FROM landed WHERE topic = 'trades_stream'

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -12,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # XML shrinks about twentyfold in Parquet, so even a small split is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
-    # Rows bound for a table and its quarantine are written side by side instead of being sorted.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,8 +24,26 @@ def build_session(
 
     The defaults only affect speed and display: every job gives the same rows in any session.
     """
-    conf = SparkConf().setAppName("tradeloom")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    builder = SparkSession.builder.appName("tradeloom")
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the actions within the block, and then put back what was there.
+
+    Other threads of the session see them meanwhile, so they must only ever affect speed.
+    """
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -44,6 +44,16 @@ class Folder:
         if not self._file_system.rename(self._path_class(source), self._path_class(self / name)):
             raise OSError(f"could not move {source} to {self / name}")
 
+    def fill_empty_files(self, pattern: str, content: bytes) -> None:
+        """Give that content to the files of no bytes whose names match a glob pattern."""
+        for entry in self._file_system.globStatus(self._path_class(self / pattern)) or ():
+            if entry.getLen() == 0:
+                stream = self._file_system.create(entry.getPath())
+                try:
+                    stream.write(content)
+                finally:
+                    stream.close()
+
     def discard(self, name: str) -> None:
         """Remove an entry. Only for folders that the caller itself wrote during this run."""
         self._file_system.delete(self._path_class(self / name), True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -15,6 +16,10 @@ from tradeloom.sources.folders import Folder
 SAFE_FILE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark takes a file with this ending for an unfinished copy.
+_COPYING_SUFFIX = "._COPYING_"
+_FILES_PER_TASK = 1000
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 class Stage:
@@ -51,26 +56,48 @@ class Stage:
 
     def read(self) -> DataFrame:
         """Every file in the stage. Content is read only if it is selected."""
-        files = self.spark.read.format("binaryFile").load(self.folder.path)
-        return self._named(files).unionByName(self.empty_files())
+        entries = self._entries()
+        tasks = max(
+            self.spark.sparkContext.defaultParallelism,
+            math.ceil(len(entries) / _FILES_PER_TASK),
+            math.ceil(sum(entry.size for entry in entries) / _BYTES_PER_TASK),
+        )
+        files = _named(self.spark.read.format("binaryFile").load(self.folder.path))
+        return files.coalesce(tasks).unionByName(self._read_skipped(entries))
 
     def stream(self, **options: str) -> DataFrame:
-        """The files with any content, each once, as they arrive. See also ``empty_files``."""
+        """The files as they arrive, each once, but for those of ``skipped_files``."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return self._named(reader.options(**options).load(self.folder.path))
+        return _named(reader.options(**options).load(self.folder.path))
 
-    def empty_files(self) -> DataFrame:
-        """The files of no bytes, which Spark's scans pass over."""
+    def skipped_files(self) -> DataFrame:
+        """The files that Spark's own scans pass over: empty ones, and those named as unfinished."""
+        return self._read_skipped(self._entries())
+
+    def _entries(self) -> list[fs.FileInfo]:
         file_system, root = fs.FileSystem.from_uri(self.folder.uri)
-        names = [
-            entry.base_name
-            for entry in file_system.get_file_info(fs.FileSelector(root))
-            if entry.is_file and entry.size == 0 and not entry.base_name.startswith(("_", "."))
-        ]
-        listed = self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-        return listed.selectExpr("file_name", "0L AS size_bytes", "X'' AS content")
-
-    @staticmethod
-    def _named(files: DataFrame) -> DataFrame:
-        name = F.substring_index("path", "/", -1).alias("file_name")
-        return files.select(name, F.col("length").alias("size_bytes"), "content")
+        entries = file_system.get_file_info(fs.FileSelector(root))
+        return [e for e in entries if e.is_file and not e.base_name.startswith(("_", "."))]
+
+    def _read_skipped(self, entries: list[fs.FileInfo]) -> DataFrame:
+        uri = self.folder.uri
+
+        @F.arrow_udf("binary")
+        def content_of(names: pa.Array) -> pa.Array:
+            file_system, root = fs.FileSystem.from_uri(uri)
+            files = (file_system.open_input_file(f"{root}/{name}") for name in names.to_pylist())
+            return pa.array([file.read() for file in files], pa.binary())
+
+        skipped = [e for e in entries if e.size == 0 or e.base_name.endswith(_COPYING_SUFFIX)]
+        listing = {
+            "file_name": pa.array([entry.base_name for entry in skipped], pa.string()),
+            "size_bytes": pa.array([entry.size for entry in skipped], pa.int64()),
+        }
+        files = self.spark.createDataFrame(pa.table(listing))
+        tasks = len(skipped) // _FILES_PER_TASK + 1
+        return files.coalesce(tasks).withColumn("content", content_of("file_name"))
+
+
+def _named(files: DataFrame) -> DataFrame:
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return files.select(name, F.col("length").alias("size_bytes"), "content")

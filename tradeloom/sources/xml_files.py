@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tradeloom.functions.text import null_if_empty, xml_safe
+from tradeloom.sources.folders import Folder
 
 ROOT_TAG = "data"
 ROW_TAG = "row"
@@ -50,6 +51,8 @@ class XmlFolder:
             maxRecordsPerFile=rows_per_file,
             partitionOverwriteMode="static",
         ).save(self.path)
+        # Spark's first task always makes a file, and leaves it blank if it has no rows.
+        Folder(self.spark, self.path).fill_empty_files("part-00000-*", f"<{ROOT_TAG}/>".encode())
 
     def read(self, path_column: str | None = None) -> DataFrame:
         """Query the files in place, every column as text, and optionally with each row's file."""

@@ -20,6 +20,8 @@ from tradeloom.streaming.job import RunLog
 from tradeloom.streaming.parse import IncrementalParse
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
+TRADES_FOLDER = "trades"
+
 
 class Feed:
     """One topic's layers within a folder. Each reads the one before and has its own progress."""
@@ -44,7 +46,7 @@ class Feed:
             run_log=self.run_log,
         )
         self.derived = DerivedTable(
-            self.parse.table.stream(), f"{folder}/trades", run_log=self.run_log
+            self.parse.table.stream(), f"{folder}/{TRADES_FOLDER}", run_log=self.run_log
         )
         self.layers = (self.ingest, self.parse, self.derived)
 

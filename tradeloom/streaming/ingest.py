@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,10 +62,10 @@ class TopicIngest(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        sizes = [F.count("*").alias("records"), F.sum(F.length("record_value")).alias("bytes")]
-        arrived = checkpointed(positions.position_bitmaps(rows, *sizes))
-        mean_bytes = arrived.agg(F.try_divide(F.sum("bytes"), F.sum("records"))).first()[0] or 0
-        landed = arrived.drop("records", "bytes")
+        size = Observation()
+        measured = rows.observe(size, F.avg(F.length("record_value")).alias("mean_bytes"))
+        landed = arrived = checkpointed(positions.position_bitmaps(measured))
+        mean_bytes = size.get.get("mean_bytes") or 0
         if not self.landed.is_new():
             known = checkpointed(self.landed.read(like=arrived))
             rows = positions.not_in_bitmaps(rows, known)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeloom.functions.times import MICROS, MINUTE
 from tradeloom.operators.runs import FAILED, SUCCEEDED
+from tradeloom.session import tuned
 from tradeloom.sources import schemas
 from tradeloom.sources.tables import AppendTable, KeyedTable
 
@@ -57,6 +59,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Where, within the progress folder, Spark keeps how far the source has been read.
     source_folder = "stream"
+    # Settings for the job's batches. A table and its quarantine are written side by side.
+    settings: Mapping[str, str] = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
     def __init__(
         self,
@@ -79,14 +83,16 @@ class StreamJob(ABC):
     def start(self) -> StreamingQuery:
         """Work off the backlog, then keep running on the job's interval."""
         interval = f"{round(self.interval_seconds * 1000)} milliseconds"
-        self._query = self._writer().trigger(processingTime=interval).start()
+        with tuned(self.spark, self.settings):
+            self._query = self._writer().trigger(processingTime=interval).start()
         return self._query
 
     def drain(self) -> Self:
         """Process all that has arrived, at full speed, and return once the tables are current."""
         was_running = self._query is not None and self._query.isActive
         self.stop()
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        with tuned(self.spark, self.settings):
+            self._writer().trigger(availableNow=True).start().awaitTermination()
         if was_running:
             self.start()
         return self

@@ -38,6 +38,13 @@ class StatementUpsert(StreamJob):
         files = inbox.stream(maxFileAge="36500d")
         super().__init__(statement_rows(inbox_uploads(files)), progress)
         self.inbox = inbox
+        # Statements are many and small: look them up and read them in bulk, not a few to a task.
+        cores = self.spark.sparkContext.defaultParallelism
+        self.settings = {
+            **self.settings,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            "spark.sql.files.openCostInBytes": "128k",
+        }
         self.table = KeyedTable(self.spark, table, LISTING_SCHEMA, ["murex_trade_id"])
         self._refused = AppendTable(self.spark, f"{table}_quarantine", self.source.schema.toDDL())
 
@@ -52,7 +59,7 @@ class StatementUpsert(StreamJob):
         self.table.upsert(latest.withColumn("times_listed", F.col("total")).drop("total"), batch)
 
     def quarantined(self) -> DataFrame:
-        """The unreadable files and the rows without a trade id, each with its ``reason``."""
-        empty = inbox_uploads(self.inbox.empty_files()).drop("file_text")
-        unread = empty.withColumn("reason", F.lit("malformed"))
+        """The unreadable or empty files and the rows without a trade id, with their ``reason``."""
+        skipped = self.inbox.skipped_files()
+        unread = inbox_uploads(skipped).drop("file_text").withColumn("reason", F.lit("unfinished"))
         return self._refused.read().unionByName(unread, allowMissingColumns=True)
