@@ -4,6 +4,7 @@ from tests.brute_force.data import (
     attribute,
     byte_length,
     children,
+    dump_json,
     find,
     first,
     having,
@@ -55,6 +56,12 @@ def messages_newest_first(tables):
         yield key, place, rows[key].values.get("trade_date"), rows[key].message
 
 
+@returns("row_id bigint, message string")
+def parsed_messages_newest_first(tables):
+    messages = {row.row_id: row.message for row in having(tables.raw, "message")}
+    return ((row_id, dump_json(messages[row_id])) for row_id in _places(messages))
+
+
 def _as_written(element):
     return element and (own_text(element, stop_at_child=True) or None)
 

@@ -7,7 +7,7 @@ from tests.samples import frame
 from tests.support import assert_rows
 from tradeloom.session import tuned
 from tradeloom.sources import catalog, workspace
-from tradeloom.sources.tables import AppendTable, KeyedTable
+from tradeloom.sources.tables import AppendTable, KeyedTable, replace_table
 
 SCHEMA = "key string, value int"
 
@@ -56,6 +56,14 @@ def test_folding_keeps_the_rows_and_removes_only_its_own_folders(spark, folder):
     assert "earlier" in names and "batch0" not in names
 
 
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, folder):
+    (tmp_path / "notes.txt").write_text("not a table")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        replace_table(spark.range(1), folder)
+    replace_table(spark.range(5), f"{folder}/table")
+    assert_rows(replace_table(spark.range(1), f"{folder}/table"), [(0,)])
+
+
 def test_catalog_tables_are_replaced_and_filled_by_column_name(spark, folder):
     catalog.create_or_replace(frame(spark, [("old", 0)], SCHEMA), "replaced_table", folder)
     catalog.create_empty(spark, "replaced_table", folder, SCHEMA)

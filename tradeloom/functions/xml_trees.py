@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import sys
+from collections.abc import Mapping
+from operator import attrgetter
 from typing import Any
 from xml.etree.ElementTree import Element
 
@@ -25,6 +27,9 @@ from tradeloom.functions.xml_readers import Reader, own_text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Part of a document: each wanted child's name -> what is wanted of it, or None for all of it.
+Branches = Mapping[str, "Branches | None"]
+
 _REMEMBERED_PATHS = 10_000
 
 
@@ -56,14 +61,17 @@ def _trimmed_text(element: Element) -> str:
     return (own_text(element) if len(element) else element.text or "").strip(WHITE_SPACE)
 
 
-def _json_value(element: Element) -> Any:
+def _json_value(element: Element, wanted: Branches | None) -> Any:
     members: dict[str, Any] = {}
     for name, value in element.items():
         members["@" + name] = value
     text = element.text or ""
     for child in element[:]:
         text += child.tail or ""
-        name, value = child.tag, _json_value(child)
+        name = child.tag
+        if wanted and name not in wanted:
+            continue
+        value = _json_value(child, wanted and wanted[name])
         if name not in members:
             members[name] = value
         elif isinstance(members[name], list):
@@ -76,21 +84,42 @@ def _json_value(element: Element) -> Any:
     return members or text or None
 
 
-def _json_text(root: Element) -> str:
-    try:
-        return json.dumps({root.tag: _json_value(root)}, check_circular=False)
-    except RecursionError:
-        return ""
+def json_text(wanted: Branches | None = None) -> Reader:
+    """The document, or only its ``wanted`` branches, as JSON under the root's name.
+
+    Attributes become ``@name``, repeated children an array, and text beside either ``#text``. Empty
+    text stands for a document nested too deeply to convert.
+    """
+
+    def convert(root: Element) -> str:
+        try:
+            return json.dumps({root.tag: _json_value(root, wanted)}, check_circular=False)
+        except RecursionError:
+            return ""
+
+    return Reader(StringType(), convert)
+
 
+def fingerprint(*, unlike_children_commute: bool = False) -> Reader:
+    """A SHA-256 digest that is equal for documents that differ only in how they were serialized.
 
-def _fingerprint(root: Element) -> bytes:
-    parts = []
-    for element in root.iter():
-        parts.append(f"{element.tag}\0{len(element)}\0{_trimmed_text(element)}")
-        for name, value in sorted(element.items()):
-            parts.append(f"{name}\0{value}")
-    # Neither separator can occur in XML.
-    return hashlib.sha256("\1".join(parts).encode()).digest()
+    If ``unlike_children_commute``, order matters only among children of one name, as in JSON.
+    """
+
+    def digest(root: Element) -> bytes:
+        parts, found = [], [root]
+        for element in found:
+            children = element[:]
+            if unlike_children_commute and len(children) > 1:
+                children.sort(key=attrgetter("tag"))
+            found += children
+            parts.append(f"{element.tag}\0{len(children)}\0{_trimmed_text(element)}")
+            if attributes := element.items():
+                parts += sorted(map("\0".join, attributes))
+        # Neither separator can occur in XML.
+        return hashlib.sha256("\1".join(parts).encode()).digest()
+
+    return Reader(BinaryType(), digest)
 
 
 def _located_values(root: Element) -> list[tuple[str, str]]:
@@ -154,13 +183,6 @@ def _elements(root: Element) -> list[tuple[str, str, str]]:
     return list(distinct)
 
 
-# The document as JSON under its root's name: attributes as "@name", repeated children as arrays,
-# text beside either as "#text". Empty text stands for a document nested too deeply to convert.
-JSON_TEXT = Reader(StringType(), _json_text)
-
-# A SHA-256 digest that is equal for documents that differ only in how they were serialized.
-FINGERPRINT = Reader(BinaryType(), _fingerprint)
-
 # Every attribute and non-empty text, under a path with sibling positions: /a[1]/b[2]/@id.
 LOCATED_VALUES = Reader(_rows_of(node_path=StringType(), node_value=StringType()), _located_values)
 

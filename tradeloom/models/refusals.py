@@ -96,11 +96,11 @@ def quality(scored: DataFrame) -> DataFrame:
 def train_and_score(examples: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Train on the deals before the cutoff, and score the others with the saved model.
 
-    The model goes to ``model`` within the folder, and its quality on the scored rows to ``quality``.
+    The new ``folder`` gets the ``model``, and its ``quality`` on the scored rows.
     """
     examples = checkpointed(examples)
     is_past = F.col("deal_date") < cutoff.isoformat()
-    train(examples.where(is_past)).write().overwrite().save(f"{folder}/model")
+    train(examples.where(is_past)).save(f"{folder}/model")
     scored = score(examples.where(~is_past), PipelineModel.load(f"{folder}/model"))
     replace_table(quality(scored), f"{folder}/quality")
     return scored.select("trade_id", "refused", "refusal_score")

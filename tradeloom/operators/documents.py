@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tradeloom.functions.columns import computed_once
 from tradeloom.functions.text import as_count, as_date, as_flag
 from tradeloom.functions.variants import items_at, kind_at, string_at, text_at, value_at
-from tradeloom.functions.xml_readers import read_xml
-from tradeloom.functions.xml_trees import JSON_TEXT
+from tradeloom.functions.xml_readers import read_xml, record
+from tradeloom.functions.xml_trees import Branches, fingerprint, json_text
 from tradeloom.session import tuned
+from tradeloom.sources.folders import Folder
 from tradeloom.vocabulary import DEFAULT_VOCABULARY
 
 DOCUMENT = "trade_msg_json"
@@ -27,25 +28,44 @@ PIVOT_ROLES = {
     "party_tradesource": "tradeSource",
 }
 
+# The parts of a report that `document_ids`, `parties_of` and `event_summary` look at.
+ID_BRANCHES = {"correlationId": None, "header": None}
+PARTY_BRANCHES = {"party": None}
+EVENT_BRANCHES = {
+    **dict.fromkeys(["header", "sequenceNumber", "asOfDate", "originatingEvent"]),
+    "trade": {"tradeHeader": {"execution": None}, "swap": {"swapStream": {"@id": None}}},
+}
+
 
-def xml_to_variant(xml: Column | str) -> Column:
-    """A whole XML document as a variant whose leaves are all strings; null unless well-formed.
+def xml_to_variant(xml: Column | str, wanted: Branches | None = None) -> Column:
+    """An XML document as a variant whose leaves are all strings; null unless well-formed.
 
-    Spark's own schemaless conversion drops the root's name and turns ``007`` into ``7``.
+    Spark's own schemaless conversion drops the root's name and turns ``007`` into ``7``. A query
+    that names the branches it ``wanted`` is spared the conversion of all others.
     """
-    return F.try_parse_json(read_xml(JSON_TEXT, namespaces=False)(xml))
+    return F.try_parse_json(read_xml(json_text(wanted), namespaces=False)(xml))
 
 
-def with_document(rows: DataFrame) -> DataFrame:
+def with_document(rows: DataFrame, wanted: Branches | None = None) -> DataFrame:
     """Add the converted document to raw rows. Rows of a snapshot already have it."""
     if DOCUMENT in rows.columns:
         return rows
-    return computed_once(rows, **{DOCUMENT: xml_to_variant("trade_msg")})
+    return computed_once(rows, **{DOCUMENT: xml_to_variant("trade_msg", wanted)})
+
+
+def with_document_and_digest(rows: DataFrame, wanted: Branches | None = None) -> DataFrame:
+    """Also add a ``digest`` that is equal for equal whole conversions, to group documents by."""
+    if DOCUMENT in rows.columns:
+        return rows.withColumn("digest", F.unhex(F.sha2(F.to_json(DOCUMENT), 256)))
+    both = record(text=json_text(wanted), digest=fingerprint(unlike_children_commute=True))
+    read = rows.withColumn("_read", read_xml(both, namespaces=False)("trade_msg"))
+    added = {DOCUMENT: F.try_parse_json("_read.text"), "digest": F.col("_read.digest")}
+    return computed_once(read, **added).drop("_read")
 
 
-def converted(rows: DataFrame) -> DataFrame:
+def converted(rows: DataFrame, wanted: Branches | None = None) -> DataFrame:
     """The rows of the raw table or a snapshot that have a converted document."""
-    return with_document(rows).where(F.col(DOCUMENT).isNotNull())
+    return with_document(rows, wanted).where(F.col(DOCUMENT).isNotNull())
 
 
 class Snapshot(NamedTuple):
@@ -67,7 +87,7 @@ def write_snapshot(raw: DataFrame, path: str, shred: bool = False) -> Snapshot:
         .when(F.col(DOCUMENT).isNull(), "exceeds_variant_limits")
     )
     rows = (
-        raw.withColumn("json_text", read_xml(JSON_TEXT, namespaces=False)("trade_msg"))
+        raw.withColumn("json_text", read_xml(json_text(), namespaces=False)("trade_msg"))
         .withColumn(DOCUMENT, F.try_parse_json("json_text"))
         .select(
             "row_id",
@@ -79,7 +99,7 @@ def write_snapshot(raw: DataFrame, path: str, shred: bool = False) -> Snapshot:
     )
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     with tuned(raw.sparkSession, {"spark.sql.variant.inferShreddingSchema": str(shred).lower()}):
-        writer.partitionBy("outcome").parquet(path)
+        writer.partitionBy("outcome").parquet(Folder(raw.sparkSession, path).replaceable())
 
     table = raw.sparkSession.read.schema(rows.schema).parquet(path)
     is_converted = F.col("outcome") == "converted"
@@ -90,9 +110,9 @@ def write_snapshot(raw: DataFrame, path: str, shred: bool = False) -> Snapshot:
 
 
 def flatten(rows: DataFrame, name: str, *steps: str | int) -> DataFrame:
-    """Pair each document with each item at the path, as ``name`` and its ``position`` from 1."""
+    """Pair each converted row with each item at the path, as ``name`` and ``position`` from 1."""
     items = F.posexplode(items_at(F.col(DOCUMENT), *steps)).alias("position", name)
-    return with_document(rows).select("*", items).withColumn("position", F.col("position") + 1)
+    return rows.select("*", items).withColumn("position", F.col("position") + 1)
 
 
 def document_ids(document: Column) -> list[Column]:
@@ -125,9 +145,11 @@ def greatest_code(parties: Column, role: str) -> Column:
     return F.array_max(F.transform(parties, lambda party: code_if_role(party, role)))
 
 
-def document_digest(document: Column) -> Column:
-    """A short grouping key that is equal for equal conversions, as variants cannot be grouped."""
-    return F.unhex(F.sha2(F.to_json(document), 256))
+def party_rows(rows: DataFrame) -> DataFrame:
+    """One row per ``party`` of each document, with its code also in the column of its role."""
+    parties = flatten(with_document(rows, PARTY_BRANCHES), "party", ROOT, "party")
+    codes = {name: code_if_role(F.col("party"), role) for name, role in PIVOT_ROLES.items()}
+    return parties.withColumn("party", role_and_code(F.col("party"))).withColumns(codes)
 
 
 def party_pivot(rows: DataFrame, include_document: bool = False) -> DataFrame:
@@ -138,13 +160,13 @@ def party_pivot(rows: DataFrame, include_document: bool = False) -> DataFrame:
     """
     document = F.col(DOCUMENT)
     pivoted = (
-        with_document(rows)
+        with_document_and_digest(rows, None if include_document else ID_BRANCHES | PARTY_BRANCHES)
         .where(value_at(document, ROOT, "party").isNotNull())
         .withColumn("parties", parties_of(document))
         .select(
             "row_id",
             document,
-            document_digest(document).alias("digest"),
+            "digest",
             *document_ids(document),
             *[greatest_code(F.col("parties"), role).alias(n) for n, role in PIVOT_ROLES.items()],
         )
@@ -164,7 +186,7 @@ def event_summary(rows: DataFrame) -> DataFrame:
 
     send_to = (F.col(DOCUMENT), ROOT, "header", "sendTo")
     send_to_count = F.when(kind_at(*send_to) == "null", 0).otherwise(F.size(items_at(*send_to)))
-    return converted(rows).select(
+    return converted(rows, EVENT_BRANCHES).select(
         "row_id",
         leaf("originatingEvent", "#text").alias("event_text"),
         as_count(leaf("sequenceNumber")).alias("sequence_no"),

@@ -12,6 +12,7 @@ from tradeloom.functions.strict_json import with_texts, with_variant
 from tradeloom.functions.variants import text_at
 from tradeloom.functions.xml_readers import LEADING_TEXT, TAG, Reader, first, keyed, read_xml, record
 from tradeloom.operators.ordering import numbered
+from tradeloom.sources.workspace import checkpointed
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 # Message key -> the report field it is read from. `trade_date` is the report's creation time.
@@ -126,5 +127,7 @@ def message_entries(messages: DataFrame) -> DataFrame:
 
 
 def newest_first(trades: DataFrame, tie_breaker: str) -> DataFrame:
-    """Sort by ``trade_date`` as text, descending with nulls last, and add the ``sort_position``."""
-    return numbered(trades, [F.desc_nulls_last("trade_date"), tie_breaker], "sort_position")
+    """Sort by ``trade_date`` as text, descending with nulls last, and add ``sort_position``."""
+    # Sorting samples its input first, which without the checkpoint would parse everything twice.
+    order = [F.desc_nulls_last("trade_date"), tie_breaker]
+    return numbered(checkpointed(trades), order, "sort_position")

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.text import trimmed
 from tradeloom.functions.xml_readers import first, read_xml, record
-from tradeloom.functions.xml_trees import FINGERPRINT, attribute_values
-from tradeloom.operators.documents import DOCUMENT, greatest_code, parties_of, with_document
+from tradeloom.functions.xml_trees import attribute_values, fingerprint
+from tradeloom.operators.documents import (
+    DOCUMENT,
+    PARTY_BRANCHES,
+    greatest_code,
+    parties_of,
+    with_document,
+)
 from tradeloom.operators.messages import accepted_messages
 from tradeloom.operators.reports import reports
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, PARTY_ROLES, Vocabulary
@@ -86,7 +92,7 @@ def duplicate_documents(raw: DataFrame) -> DataFrame:
     """The sets of two or more rows that hold the same document, however each is serialized."""
     digests = raw.select(
         "row_id",
-        read_xml(FINGERPRINT)("trade_msg").alias("content"),
+        read_xml(fingerprint())("trade_msg").alias("content"),
         F.unhex(F.sha2("trade_msg", 256)).alias("spelling"),
     )
     return (
@@ -118,7 +124,7 @@ def route_disagreements(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABUL
         for role in PARTY_ROLES.values()
     ]
     return (
-        with_document(accepted_messages(raw, vocabulary))
+        with_document(accepted_messages(raw, vocabulary), PARTY_BRANCHES)
         .select("row_id", "message", parties_of(F.col(DOCUMENT)).alias("parties"))
         .select("row_id", F.inline(F.array(*readings)))
         .where(~F.col("pivot_value").eqNullSafe(F.col("parsed_value")))

@@ -14,7 +14,7 @@ _REGISTER_BITS = 14
 # Quantiles are off by at most one ten-thousandth of the rows.
 _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
-_PAIR_SHARDS = 16
+_MERGE_TASKS = 256
 
 DELAY_FIELDS = ("venue", "created_at")
 
@@ -77,17 +77,18 @@ def heavy_pairs(trades: DataFrame, share: float = 0.001) -> DataFrame:
     pairs = trades.dropna(subset=["party1", "party2"]).select(
         F.to_json(F.struct("party1", "party2")).alias("pair")
     )
-    # Each pair belongs to one shard, so that no single task has to merge every summary.
-    shards = pairs.groupBy(F.pmod(F.xxhash64("pair"), F.lit(_PAIR_SHARDS))).agg(
-        F.expr(f"approx_top_k(pair, {reported}, {tracked})").alias("frequent"),
+    # Summaries are merged in two steps, so that no single task has to take in all of them.
+    bundles = pairs.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("summary"),
         F.count("*").alias("messages"),
     )
-    overall = shards.agg(
-        F.flatten(F.collect_list("frequent")).alias("frequent"),
+    overall = bundles.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
         F.sum("messages").alias("total_messages"),
     )
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(summary, {reported})"))
     return (
-        overall.select(F.inline("frequent").alias("pair", "approx_messages"), "total_messages")
+        overall.select(frequent.alias("pair", "approx_messages"), "total_messages")
         .where(F.col("approx_messages") >= F.col("total_messages") * (0.75 * share))
         .withColumn("pair", F.from_json("pair", "party1 string, party2 string"))
         .select("pair.*", "approx_messages", "total_messages")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.variants import text_at, value_at
 from tradeloom.operators import documents
-from tradeloom.operators.documents import DOCUMENT, PIVOT_ROLES, ROOT
+from tradeloom.operators.documents import DOCUMENT, ID_BRANCHES, PARTY_BRANCHES, PIVOT_ROLES, ROOT
 from tradeloom.operators.raw_table import with_position
 from tradeloom.sources import catalog
 from tradeloom.sources.dataset import Dataset
@@ -86,7 +86,7 @@ def json_path_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each document's whole header as JSON, and two of its leaves as plain text."""
     header = (F.col(DOCUMENT), ROOT, "header")
-    return documents.converted(Dataset(spark, data_dir).documents()).select(
+    return documents.converted(Dataset(spark, data_dir).documents(), ID_BRANCHES).select(
         "row_id",
         F.to_json(value_at(*header)).alias("header"),
         text_at(*header, "messageId", "@messageIdScheme").alias("message_id_scheme"),
@@ -96,42 +96,35 @@ def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each document's correlation id and message id as unquoted text."""
-    rows = documents.converted(Dataset(spark, data_dir).documents())
+    rows = documents.converted(Dataset(spark, data_dir).documents(), ID_BRANCHES)
     return rows.select("row_id", *documents.document_ids(F.col(DOCUMENT)))
 
 
-def _party_items(rows: DataFrame) -> DataFrame:
-    items = documents.flatten(rows, "party", ROOT, "party")
-    return items.withColumn("party", documents.role_and_code(F.col("party")))
-
-
 def document_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each converted document with each of its parties."""
-    return _party_items(Dataset(spark, data_dir).documents()).select("row_id", "position", "party.*")
-
-
-def _role_columns(rows: DataFrame) -> DataFrame:
-    codes = {name: documents.code_if_role(F.col("party"), role) for name, role in PIVOT_ROLES.items()}
-    return _party_items(rows).withColumns(codes)
+    parties = documents.party_rows(Dataset(spark, data_dir).documents())
+    return parties.select("row_id", "position", "party.*")
 
 
 def parties_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each party a row that has its code in the column of its role, and null in the others."""
-    rows = _role_columns(Dataset(spark, data_dir).documents())
-    return rows.select("row_id", "position", *PIVOT_ROLES)
+    parties = documents.party_rows(Dataset(spark, data_dir).documents())
+    return parties.select("row_id", "position", *PIVOT_ROLES)
 
 
 def grouped_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the party rows by everything that describes their document, counting its copies."""
-    document = F.col(DOCUMENT)
-    described = documents.converted(Dataset(spark, data_dir).documents()).select(
-        "*", documents.document_digest(document).alias("digest"), *documents.document_ids(document)
-    )
-    grouped = _role_columns(described).groupBy("digest", "correlationid", "messageid").agg(
-        *[F.max(name).alias(name) for name in PIVOT_ROLES],
-        F.count_if(F.col("position") == 1).alias("copies"),
+    raw = Dataset(spark, data_dir).documents()
+    rows = documents.with_document_and_digest(raw, ID_BRANCHES | PARTY_BRANCHES)
+    return (
+        documents.party_rows(rows.select("*", *documents.document_ids(F.col(DOCUMENT))))
+        .groupBy("digest", "correlationid", "messageid")
+        .agg(
+            *[F.max(name).alias(name) for name in PIVOT_ROLES],
+            F.count_if(F.col("position") == 1).alias("copies"),
+        )
+        .drop("digest")
     )
-    return grouped.drop("digest")
 
 
 def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:

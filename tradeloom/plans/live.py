@@ -17,45 +17,43 @@ from tradeloom.streaming.open_notional import OpenNotional
 from tradeloom.streaming.sessions import PortfolioSessions
 
 
-def _drained_table(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, str], StreamJob]
-) -> DataFrame:
-    folder = fresh_folder(spark, "live")
-    raw = Dataset(spark, data_dir).document_stream()
+def _drained_table(job: Callable[[DataFrame, str, str], StreamJob], raw: DataFrame) -> DataFrame:
+    folder = fresh_folder(raw.sparkSession, "live")
     return job(raw, f"{folder}/table", f"{folder}/progress").drain().table.read()
 
 
 def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw rows and bytes per minute of envelope time, backfill included."""
-    return _drained_table(spark, data_dir, MinuteCounts)
+    return _drained_table(MinuteCounts, Dataset(spark, data_dir).stream("trades_stream"))
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of unusable payloads over a sliding hour, with an alert when it is high."""
-    return _drained_table(spark, data_dir, RejectRate)
+    return _drained_table(RejectRate, Dataset(spark, data_dir).document_stream())
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each message on exactly once, however often and however late it is resent."""
-    return _drained_table(spark, data_dir, FirstCopies)
+    return _drained_table(FirstCopies, Dataset(spark, data_dir).document_stream())
 
 
 def stream_party_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add party names and owners to reports as they arrive, and flag unknown portfolios."""
-    directory = Dataset(spark, data_dir).table("party_directory")
-    return _drained_table(spark, data_dir, partial(PartyEnrichment, directory=directory))
+    dataset = Dataset(spark, data_dir)
+    job = partial(PartyEnrichment, directory=dataset.table("party_directory"))
+    return _drained_table(job, dataset.document_stream())
 
 
 def stream_clearing_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each booking with its clearing decision within the hour, or show it without one."""
-    return _drained_table(spark, data_dir, ClearingMatch)
+    return _drained_table(ClearingMatch, Dataset(spark, data_dir).document_stream())
 
 
 def stream_portfolio_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each portfolio's reports into bursts that over 30 quiet minutes separate."""
-    return _drained_table(spark, data_dir, PortfolioSessions)
+    return _drained_table(PortfolioSessions, Dataset(spark, data_dir).document_stream())
 
 
 def stream_open_notional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each portfolio's open trades and notional as amendments replace earlier reports."""
-    return _drained_table(spark, data_dir, OpenNotional)
+    return _drained_table(OpenNotional, Dataset(spark, data_dir).document_stream())

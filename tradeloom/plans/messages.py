@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import null_if_empty
+from tradeloom.functions.variants import text_at
 from tradeloom.operators import messages
 from tradeloom.operators.messages import TRADE_COLUMNS, with_message_values
 from tradeloom.operators.reports import reports
+from tradeloom.plans.documents import PREVIEW_ROWS
 from tradeloom.sources import catalog
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.tables import replace_table
@@ -39,9 +41,7 @@ def trades_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw XML to the nine trade columns in one batch query, newest first."""
     accepted = messages.accepted_messages(Dataset(spark, data_dir).documents())
     trades = with_message_values(accepted).select("row_id", *TRADE_COLUMNS)
-    # Sorting samples its input first, which without the checkpoint would parse everything twice.
-    ordered = messages.newest_first(checkpointed(trades), "row_id")
-    return ordered.select("row_id", "sort_position", *TRADE_COLUMNS)
+    return messages.newest_first(trades, "row_id").select("row_id", "sort_position", *TRADE_COLUMNS)
 
 
 def messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,23 @@ def messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_trades_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the nine trade columns of the stored messages by ``trade_date``, descending."""
-    return stored_trades(spark, data_dir).orderBy(F.desc_nulls_last("trade_date"), "stored_id")
+    trades = checkpointed(stored_trades(spark, data_dir))
+    return trades.orderBy(F.desc_nulls_last("trade_date"), "stored_id")
+
+
+def parsed_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the raw table's messages and sort them by the ``trade_date`` inside, descending."""
+    accepted = messages.accepted_messages(Dataset(spark, data_dir).documents())
+    parsed = checkpointed(accepted.select("row_id", F.to_variant_object("message").alias("message")))
+    ordered = parsed.orderBy(text_at(F.col("message"), "trade_date").desc_nulls_last(), "row_id")
+    return ordered.withColumn("message", F.to_json("message"))
+
+
+def message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the message of any 100 raw rows, or why there is none. Only those rows are parsed."""
+    rows = Dataset(spark, data_dir).table("trades_stream").limit(PREVIEW_ROWS)
+    message = F.to_json(F.to_variant_object("message")).alias("message")
+    return messages.parse_messages(rows).select("row_id", message, "reason")
 
 
 def _message_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ _SHARED_RELATIONS = ("message_values", "landed")
 
 
 def _text(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def statement_names() -> list[str]:
     """The jobs that have a statement."""
-    files = [file.name for file in resources.files(__name__).iterdir()]
+    files = [file.name for file in resources.files(__package__).iterdir()]
     names = {name.removesuffix(".sql") for name in files if name.endswith(".sql")}
     return sorted(names - set(_SHARED_RELATIONS))
 

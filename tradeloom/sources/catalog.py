@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.sources.folders import Folder
+
 
 def create_or_replace(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Store a query's rows at ``path`` as the table ``name``, in place of any earlier rows."""
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    location = Folder(rows.sparkSession, path).replaceable()
+    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=location)
     return rows.sparkSession.table(name)
 
 

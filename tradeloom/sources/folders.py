@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+# How the names of Spark's data files and partition folders begin.
+_SPARK_OUTPUT = re.compile(r"part-\d{5}|\w+=")
+
 
 class Folder:
     """A folder on one of the session's Hadoop file systems."""
@@ -38,6 +43,14 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def replaceable(self) -> str:
+        """The path, once it is clear that overwriting it can only replace an earlier result."""
+        if not self.holds("_SUCCESS"):
+            foreign = [name for name in self.names() if not _SPARK_OUTPUT.match(name)]
+            if foreign:
+                raise FileExistsError(f"will not replace {self.path}, which holds {foreign[0]}")
+        return self.path
+
     def adopt(self, source: str, name: str) -> None:
         """Move a finished folder in under ``name``, in one step."""
         self.create()

@@ -26,7 +26,7 @@ def new_batch_name() -> str:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace a plain Parquet table, and return its stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(Folder(rows.sparkSession, path).replaceable())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -42,6 +42,7 @@ class XmlFolder:
         if not self.as_attributes:
             texts = [F.coalesce(text, F.lit("")) for text in texts]
         shaped = rows.select(*texts, *self._folders).toDF(*self._fields, *self._folders)
+        folder = Folder(self.spark, self.path)
         writer = shaped.write.mode("overwrite").partitionBy(*self._folders).format("xml")
         writer.options(
             rootTag=ROOT_TAG,
@@ -50,9 +51,9 @@ class XmlFolder:
             compression="none",
             maxRecordsPerFile=rows_per_file,
             partitionOverwriteMode="static",
-        ).save(self.path)
+        ).save(folder.replaceable())
         # Spark's first task always makes a file, and leaves it blank if it has no rows.
-        Folder(self.spark, self.path).fill_empty_files("part-00000-*", f"<{ROOT_TAG}/>".encode())
+        folder.fill_empty_files("part-00000-*", f"<{ROOT_TAG}/>".encode())
 
     def read(self, path_column: str | None = None) -> DataFrame:
         """Query the files in place, every column as text, and optionally with each row's file."""

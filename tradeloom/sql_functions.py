@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tradeloom.functions.xml_readers import if_named, read_xml
-from tradeloom.functions.xml_trees import JSON_TEXT
+from tradeloom.functions.xml_trees import json_text
 from tradeloom.operators.messages import message_parts, message_sql, missing_key_sql
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -16,7 +16,7 @@ def register_functions(spark: SparkSession, vocabulary: Vocabulary = DEFAULT_VOC
     The first converts a whole document and the second extracts a report's flat message. Both
     return a variant, or null for a document they cannot use.
     """
-    spark.udf.register("xml_to_json_text", read_xml(JSON_TEXT, namespaces=False))
+    spark.udf.register("xml_to_json_text", read_xml(json_text(), namespaces=False))
     parts = if_named(vocabulary.root_tag, message_parts(vocabulary))
     spark.udf.register("trade_message_parts", read_xml(parts))
     spark.sql(
