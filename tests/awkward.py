@@ -42,10 +42,14 @@ TIMES = [
     "",
     None,
 ]
-NUMBERS = ["500", "-0.50", "-0", " 007.1 ", "1,000", "2.5e6", "1.", ".5", "+1", "1.234", "٣", "", None]
+NUMBERS = ["500", "-0.50", "-0", " 007.1 ", "1,000", "2.5e6", "1.", ".5", "+1", "1.234"]
+NUMBERS += ["٣", "", None]
 NUMBERS += ["9" * 15 + ".99", "9" * 16, "99.99999999"]
+FIELD_CONTENTS = [None, "", " \t", " 007 ", "one<em>two</em>three", "<em/>after", "\xa0wide\xa0"]
+PORTFOLIOS = ["FUND-A", "fund-a", "LOOP1", "TAIL", "MIRROR", "DEEP0", "DEEP9", None]
 TEXTS = ["", " ", " padded\t", "a\r\nb\rc\n", "<&>]]>\"'", "007", "null", "é𝒵\uff5e", "\uff5e", "𝒵"]
-TEXTS += ["\x00\x0b\ufffe", "bell\x07", "../up", "a/b=c%20", "FUND", "fund", "\x85\u2028", "x" * 3000]
+TEXTS += ["\x00\x0b\ufffe", "bell\x07", "../up", "a/b=c%20", "FUND", "fund"]
+TEXTS += ["\x85\u2028", "x" * 3000]
 
 
 def prefixed(document):
@@ -59,7 +63,8 @@ def _broken_documents():
     yield ' <?xml version="1.0"?>' + sound
     yield '<!DOCTYPE eventActivityReport [<!ENTITY a "b">]>' + sound
     yield from (report("&unknown;"), report("&#1;"), report(extra="<u:undeclared u:a='1'/>"))
-    yield from ("<a/>", "<a>text</a>", "<eventActivityReport/>", "<a id='1' href=' 1'><a id='1'/></a>")
+    yield from ("<a/>", "<a>text</a>", "<eventActivityReport/>")
+    yield "<a id='1' href=' 1'><a id='1'/></a>"
     yield from (report(namespace=None), report(namespace="urn:example:confirmation"))
     yield report("OLD", namespace="urn:example:reporting-old", party1=" FUND-A ")
     yield report("OLD", namespace="urn:example:reporting-old", uti=None)
@@ -83,7 +88,7 @@ def _odd_reports():
         yield report("AMOUNT", n, legs=leg(notional=number, rate=number) + leg())
         yield report(f"SEQUENCE{n}", number)
     for name in ("trade_id", "uti", "party1", "broker", "venue", "sender", "message_id", "event"):
-        for text in (None, "", " \t", " 007 ", "one<em>two</em>three", "<em/>after", "\xa0wide\xa0"):
+        for text in FIELD_CONTENTS:
             yield report(**{"trade_id": f"{name}-{len(text or '')}", name: text})
     extras = [
         party("party1", "AAA"),
@@ -101,7 +106,8 @@ def _odd_reports():
         '<x xmlns:p="urn:p" xml:lang="en" a=" 1\n" p:a="&#10;" xmlnsish="">q"\\\t\x7f</x>',
     ]
     yield from (report(f"EXTRA{n}", extra=extra) for n, extra in enumerate(extras))
-    yield report("LATE-CODE", party1=None, extra='<party id="party1"><partyName/></party>' + extras[0])
+    codeless = '<party id="party1"><partyName/></party>'
+    yield report("LATE-CODE", party1=None, extra=codeless + extras[0])
     yield report("NOTE", header_extra='<note>a<em>b</em> c</note><execution electronic="true"/>')
     yield report("FLAG", header_extra='<execution electronic="TRUE"/>', deal_date="2025-3-1")
     yield report("NO-LEGS", legs="")
@@ -110,7 +116,8 @@ def _odd_reports():
     steps += [("2026-02-30", "1"), (None, "1"), ("2031-01-01", "-1")]
     yield report("STEPS", legs=leg(steps=steps) + leg(notional="x", end=None, steps=steps))
     body = nested("supervisorRegistration/supervisoryBody", "Board")
-    regimes = ["<name> R </name>" + body * 2, "<name/>", body.replace("Board", " "), "<name>R</name>"]
+    regimes = ["<name> R </name>" + body * 2, "<name/>", body.replace("Board", " ")]
+    regimes.append("<name>R</name>")
     yield report("DUTIES", regimes="".join(element("reportingRegime", text) for text in regimes))
 
 
@@ -135,10 +142,12 @@ def _random_reports(choose, count):
         yield report(
             choose.choice(["HOT", f"R{choose.randrange(60)}", f"R{choose.randrange(60)}"]),
             choose.choice([0, 1, 1, 2, "002", 3, choose.randrange(9000), 999_999_999]),
-            created=choose.choice([at(900 * choose.randrange(9)), at(86400 * choose.randrange(30)), None]),
+            created=choose.choice(
+                [at(900 * choose.randrange(9)), at(86400 * choose.randrange(30)), None]
+            ),
             event=choose.choice(["Booked", "Booked", "Decided", "Decided", "Ended", None]),
             status=choose.choice(["Cleared", "Cleared", "Cleared", "Refused", None]),
-            party1=choose.choice(["FUND-A", "fund-a", "LOOP1", "TAIL", "MIRROR", "DEEP0", "DEEP9", None]),
+            party1=choose.choice(PORTFOLIOS),
             sender=choose.choice(["HOUSE-E", None]),
             message_id=f"M{choose.randrange(90)}",
             uti=choose.choice([..., ..., "REUSED"]),
@@ -153,7 +162,8 @@ def _random_reports(choose, count):
 def _raw_rows(choose):
     documents = [*_broken_documents(), *_respelled_documents(), *_odd_reports()]
     documents += [*_boundary_reports(), *_random_reports(choose, 200)]
-    odd_times = [None, NAN, INFINITY, -INFINITY, -0.5, 0.0, 4102444799.9, 4102444800.0, 1e300, 1.3e9]
+    odd_times = [None, NAN, INFINITY, -INFINITY, -0.5, 0.0]
+    odd_times += [4102444799.9, 4102444800.0, 1e300, 1.3e9]
     rows = []
     for n, document in enumerate(documents):
         metadata = [
@@ -172,7 +182,8 @@ def _raw_rows(choose):
     return [(row_id, *row) for row_id, row in zip(row_ids, rows)]
 
 
-BAD_JSON = ["", " ", "{", "{} {}", "{},1", "{},1]", "{}]", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}']
+BAD_JSON = ["", " ", "{", "{} {}", "{},1", "{},1]", "{}]"]
+BAD_JSON += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}']
 BAD_JSON += ['{"a":"\t"}', "\ufeff{}", "{}\x00", "{} // note", "[{}]", '"{}"', "7", "null"]
 
 
@@ -181,7 +192,8 @@ def _topic_records(choose):
     values = [None, b"\xff{}", b'{"a":"\xed\xa0\x80"}', b'{"a":"\xc0\xaf"}', b" {}\r\n"]
     values += [text.encode() for text in BAD_JSON]
     values += [envelope(payload) for payload in (None, 7, {"a": 1}, ["<a/>"], True, *TEXTS)]
-    values += [envelope(sound, time) for time in (None, "17", True, [1], 0, -1, 1.3e9, 1735689600, 1e300)]
+    times = (None, "17", True, [1], 0, -1, 1.3e9, 1735689600, 1e300)
+    values += [envelope(sound, time) for time in times]
     values += [
         b'{"trade_msg": "first", "trade_msg": "last", "timestamp": "x", "timestamp": 1e3}',
         b'{"Trade_Msg": "case", "TIMESTAMP": 1, "trace": {"a": 1, "a": 2}, "n": 1, "n": null}',
@@ -201,7 +213,8 @@ def _topic_records(choose):
 
 
 def _stored_messages(choose):
-    keys = "clearingBroker1 clearingDCO murex_trade_id party1 party2 tradeSource trade_date usi agent"
+    keys = "clearingBroker1 clearingDCO murex_trade_id party1 party2 tradeSource trade_date usi"
+    keys += " agent"
     messages = [None, "{}", *BAD_JSON, '{"usi":"x"} tail', '{"usi":"a","usi":"b","USI":"c"}']
     for value in (None, 7, -1.5, True, [1, "é"], {"a": None}, *TEXTS):
         messages.append(json.dumps(dict.fromkeys(keys.split(), value)))
@@ -220,14 +233,15 @@ def _staged_files(choose):
     rows = [
         f'<row MUREX_TRADE_ID="NOTE" USI="U-NOTE" {agreed}/>',
         f'<row MUREX_TRADE_ID="FLAG" USI="U-FLAG" {agreed}><USI/><PARTY1>FUND-A </PARTY1></row>',
-        "<row><MUREX_TRADE_ID>007</MUREX_TRADE_ID><USI>a<b>x</b>&amp;c</USI><USI>second</USI></row>",
+        "<row><MUREX_TRADE_ID>007</MUREX_TRADE_ID><USI>a<b>x</b>&amp;c</USI><USI>2nd</USI></row>",
         '<row MUREX_TRADE_ID="007" usi="case"><row MUREX_TRADE_ID="INNER"/></row>',
         '<row MUREX_TRADE_ID=" 007"/><Row MUREX_TRADE_ID="CASE"/><row/><row MUREX_TRADE_ID=""/>',
     ]
     texts = [element("data", "".join(choose.sample(rows, 4))) for _ in range(12)]
     texts += ["", "<data/>", texts[0][:-3], element("other", rows[0]), "<!DOCTYPE data>" + texts[0]]
     texts += ['<?xml version="1.0" encoding="latin-1"?><data xmlns="urn:x"><row USI="é"/></data>']
-    names = ["a.xml", "A.xml", "a.xml", "_hidden", ".dot", "../up", "a b", "é", "", "a\n", "b" * 101]
+    names = ["a.xml", "A.xml", "a.xml"]
+    names += ["_hidden", ".dot", "../up", "a b", "é", "", "a\n", "b" * 101]
     names += ["a.xml", "empty", "b" * 100, "c.xml.gz", "c.xml.crc", "7", "d._COPYING_"]
     return [(n - 2, name, at(n % 3), text) for n, (name, text) in enumerate(zip(names, texts))]
 
@@ -255,14 +269,16 @@ def _party_directory():
     parents = {"FUND-A": "DEEP30", "BROKER-C": "UNKNOWN", "MIRROR": "MIRROR", "TAIL": "LOOP0"}
     parents |= {f"DEEP{n}": f"DEEP{n + 1}" for n in range(70)} | {"DEEP70": None}
     parents |= {f"LOOP{n}": f"LOOP{(n + 1) % 21}" for n in range(21)}
-    return [(code, None if code == "TAIL" else code.title(), "group", up) for code, up in parents.items()]
+    names = {code: code.title() for code in parents if code != "TAIL"}
+    return [(code, names.get(code), "group", parent) for code, parent in parents.items()]
 
 
 def awkward_tables():
     """The rows of every table."""
     choose = random.Random(7)
     numbers = [None, "", "$1\\0", "12345678", "1234", '"<é>', "42"]
-    requests = [(n, choose.choice([1, 1, 2, 3, 9, None]), choose.choice(numbers)) for n in range(-5, 60)]
+    templates = [1, 1, 2, 3, 9, None]
+    requests = [(n, choose.choice(templates), choose.choice(numbers)) for n in range(-5, 60)]
     return {
         "trades_stream": _raw_rows(choose),
         "topic_records": _topic_records(choose),

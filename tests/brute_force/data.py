@@ -231,7 +231,8 @@ def _open_record(record):
     record.envelope = None
     try:
         value = load_json(record.record_value.decode())
-        record.envelope, record.fault = (value, None) if type(value) is dict else (None, "not_object")
+        record.envelope = value if isinstance(value, dict) else None
+        record.fault = "not_object" if record.envelope is None else None
     except AttributeError:
         record.fault = "null_value"
     except UnicodeDecodeError:

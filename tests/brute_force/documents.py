@@ -26,7 +26,8 @@ def under_root(row, *steps, default=None):
 
 
 def ids(row):
-    return under_root(row, "correlationId", "#text"), under_root(row, "header", "messageId", "#text")
+    message_id = under_root(row, "header", "messageId", "#text")
+    return under_root(row, "correlationId", "#text"), message_id
 
 
 def parties(row):

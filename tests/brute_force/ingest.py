@@ -1,18 +1,26 @@
 import math
 
 from tests.brute_force import returns
-from tests.brute_force.data import as_text, by, byte_length, group, having, is_number, pick, sent_time
+from tests.brute_force.data import as_text, by, byte_length, group, having, is_number, sent_time
 
 POSITION = "partition_id int, record_offset bigint"
 PROVENANCE = f"{POSITION}, record_key string, create_time timestamp"
 PAYLOAD = "trade_msg string, msg_timestamp double"
 REQUEST = "request_id bigint, template_id bigint, trade_number string"
-KINDS = {int: "integer", float: "double", str: "string", bool: "boolean", dict: "object", list: "array"}
+KINDS = {
+    int: "integer",
+    float: "double",
+    str: "string",
+    bool: "boolean",
+    dict: "object",
+    list: "array",
+}
 
 
 @returns(f"{PROVENANCE}, {PAYLOAD}")
 def topic_ingest(tables):
-    return map(by("partition_id record_offset key create_time trade_msg msg_timestamp"), tables.landed)
+    columns = by("partition_id record_offset key create_time trade_msg msg_timestamp")
+    return map(columns, tables.landed)
 
 
 @returns(
@@ -50,7 +58,9 @@ def topic_route(tables):
             yield targets[topic], partition, len(records), min(offsets), max(offsets), size
 
 
-@returns("phase string, sent_day date, record_count bigint, first_sent timestamp, last_sent timestamp")
+@returns(
+    "phase string, sent_day date, record_count bigint, first_sent timestamp, last_sent timestamp"
+)
 def backfill_then_live(tables):
     def phase_and_day(record):
         is_history = record.msg_timestamp is not None and record.msg_timestamp < 1735689600

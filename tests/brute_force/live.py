@@ -15,12 +15,15 @@ from tests.brute_force.data import (
 
 @returns("window_start timestamp, row_count bigint, payload_bytes bigint, max_bytes int")
 def stream_minute_counts(tables):
-    for start, rows in group(tables.raw, lambda row: row.sent and row.sent.replace(second=0)).items():
+    minutes = group(tables.raw, lambda row: row.sent and row.sent.replace(second=0))
+    for start, rows in minutes.items():
         sizes = [byte_length(row.trade_msg) for row in rows]
         yield start, len(rows), sum(sizes), max(sizes)
 
 
-@returns("window_start timestamp, row_count bigint, bad_count bigint, bad_share double, alert boolean")
+@returns(
+    "window_start timestamp, row_count bigint, bad_count bigint, bad_share double, alert boolean"
+)
 def stream_reject_rate(tables):
     windows = defaultdict(list)
     for row in having(tables.raw, "create_time"):
@@ -68,7 +71,8 @@ def stream_portfolio_sessions(tables):
     for key, reports in group(having(tables.reports, "party1 created_at"), by("party1")).items():
         sessions = []
         for report in sorted(reports, key=by("created_at")):
-            if not sessions or (report.created_at - sessions[-1][-1].created_at).total_seconds() > 1800:
+            pause = report.created_at - sessions[-1][-1].created_at if sessions else timedelta.max
+            if pause > timedelta(minutes=30):
                 sessions.append([])
             sessions[-1].append(report)
         for session in sessions:

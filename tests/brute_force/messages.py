@@ -12,7 +12,8 @@ from tests.brute_force.data import (
     to_message,
 )
 
-EXPORT_KEYS = "murex_trade_id clearingDCO party1 party2 tradeSource trade_date usi usinamespace".split()
+PARTY_KEYS = ["clearingDCO", "party1", "party2", "tradeSource"]
+EXPORT_KEYS = ["murex_trade_id", *PARTY_KEYS, "trade_date", "usi", "usinamespace"]
 TRADE_KEYS = sorted(["clearingBroker1", *EXPORT_KEYS])
 EXPORT = ", ".join(f"{key.lower()} string" for key in EXPORT_KEYS)
 TRADE = ", ".join(f"{key.lower()} string" for key in TRADE_KEYS)
@@ -22,7 +23,7 @@ ENTRIES = "row_id bigint, message_key string, message_value string"
 def _places(messages):
     """Each id's place by trade_date descending, nulls last, then by id."""
     dates = {key: message.get("trade_date") for key, message in sorted(messages.items())}
-    ordered = sorted(dates, key=lambda key: (dates[key] is not None, dates[key] or ""), reverse=True)
+    ordered = sorted(dates, key=lambda key: (dates[key] is not None, dates[key]), reverse=True)
     return {key: place for place, key in enumerate(ordered, start=1)}
 
 

@@ -18,4 +18,5 @@ def rate_curve_outliers(tables):
             fitted = np.polyval(np.polyfit(tenors, rates, 1), tenors)
             allowed = max(3 * np.sqrt(np.mean((rates - fitted) ** 2)), 0.000001)
             for trade, fit, error in zip(trades, fitted, abs(rates - fitted)):
-                yield *pick(trade, "trade_id currency fixed_rate"), About(fit), bool(error > allowed)
+                verdict = About(fit), bool(error > allowed)
+                yield *pick(trade, "trade_id currency fixed_rate"), *verdict

@@ -46,9 +46,8 @@ def reference_integrity(tables):
 
 
 def _essence(element):
-    attributes = frozenset(
-        item for item in element.attributes.itemsNS() if item[0][0] != "http://www.w3.org/2000/xmlns/"
-    )
+    declarations = "http://www.w3.org/2000/xmlns/"
+    attributes = frozenset(i for i in element.attributes.itemsNS() if i[0][0] != declarations)
     below = tuple(map(_essence, children(element)))
     return element.namespaceURI, element.localName, trimmed(element), attributes, below
 

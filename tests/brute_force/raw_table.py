@@ -18,7 +18,9 @@ def latest_messages(tables):
     def newest_first(row):
         if row.msg_timestamp is None:
             return 2, 0, row.row_id
-        return (0, 0, row.row_id) if math.isnan(row.msg_timestamp) else (1, -row.msg_timestamp, row.row_id)
+        if math.isnan(row.msg_timestamp):
+            return 0, 0, row.row_id
+        return 1, -row.msg_timestamp, row.row_id
 
     for recency, row in enumerate(sorted(tables.raw, key=newest_first)[:100], start=1):
         yield row.row_id, recency, *pick(row, "partition_id record_offset msg_timestamp trade_msg")
@@ -33,7 +35,9 @@ def offset_gaps(tables):
                 yield *key, before + 1, after - 1, after - before - 1
 
 
-@returns(f"row_id bigint, {POSITION}, sent_time timestamp, high_mark timestamp, seconds_behind bigint")
+@returns(
+    f"row_id bigint, {POSITION}, sent_time timestamp, high_mark timestamp, seconds_behind bigint"
+)
 def late_arrivals(tables):
     timed = having(tables.raw, "topic partition_id record_offset sent")
     for rows in group(timed, by("topic partition_id")).values():
@@ -45,7 +49,8 @@ def late_arrivals(tables):
 
 
 @returns(
-    "sent_day date, rows_kept bigint, rows_dropped bigint, first_row_id bigint, payload_bytes bigint"
+    "sent_day date, rows_kept bigint, rows_dropped bigint,"
+    " first_row_id bigint, payload_bytes bigint"
 )
 def raw_compaction(tables):
     for day, rows in group(tables.raw, lambda row: row.sent and row.sent.date()).items():

@@ -38,7 +38,8 @@ def run_history(tables):
 )
 def run_health(tables):
     def hour(run):
-        return run.feed, run.task_name, run.scheduled_time.replace(minute=0, second=0, microsecond=0)
+        start = run.scheduled_time.replace(minute=0, second=0, microsecond=0)
+        return run.feed, run.task_name, start
 
     for key, runs in group(tables.runs, hour).items():
         good = _in_state(runs, "SUCCEEDED")

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 from tests.brute_force import returns
 from tests.brute_force.data import (
+    FIELDS,
     IDS,
     INFO,
     LEG,
@@ -24,6 +25,18 @@ from tests.brute_force.data import (
 )
 
 
+@returns(
+    "row_id bigint, arrived_at timestamp, message_id string, sender string, created_at timestamp,"
+    " sequence_no int, event_name string, trade_id string, uti string, prior_id string,"
+    " ticket_id string, package_id string, usi_issuer string, clearing_status string,"
+    " deal_date date, product string, party1 string, party2 string, house string, broker string,"
+    " venue string, start_date date, end_date date, notional decimal(17,2), currency string,"
+    " fixed_rate decimal(10,8), rate_index string"
+)
+def report_table(tables):
+    return map(by(" ".join(["row_id", "create_time", *FIELDS])), tables.reports)
+
+
 @returns("row_id bigint, field_name string, match_count int, first_text string, last_text string")
 def xml_field_extract(tables):
     paths = {
@@ -158,12 +171,14 @@ def xml_path_profile(tables):
     for path, found in nodes_by_path(tables).items():
         _, values, parents, row_ids = zip(*found)
         most = max(Counter(map(id, parents)).values())
-        yield path, len(set(row_ids)), len(found), most, sum(map(bool, values)), max(map(len, values))
+        filled, longest = sum(map(bool, values)), max(map(len, values))
+        yield path, len(set(row_ids)), len(found), most, filled, longest
 
 
 @returns("venue string, week_start date, node_path string, drift string, report_count bigint")
 def xml_schema_drift(tables):
-    for (venue,), reports in group(having(tables.reports, "venue create_time"), by("venue")).items():
+    venues = group(having(tables.reports, "venue create_time"), by("venue"))
+    for (venue,), reports in venues.items():
         weeks = defaultdict(Counter)
         for report in reports:
             monday = report.create_time.date() - timedelta(days=report.create_time.weekday())

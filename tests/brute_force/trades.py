@@ -79,12 +79,14 @@ def sequence_gaps(tables):
                 yield key, before + 1, after - 1, after - before - 1
 
 
-@returns("trade_id string, uti string, report_count bigint, first_created timestamp, uti_count bigint")
+@returns(
+    "trade_id string, uti string, report_count bigint, first_created timestamp, uti_count bigint"
+)
 def trade_id_collisions(tables):
     for reports in group(having(tables.reports, "trade_id uti"), by("trade_id")).values():
         transactions = group(reports, by("trade_id uti"))
         for key, alike in transactions.items() if len(transactions) > 1 else ():
-            created = min((report.created_at for report in having(alike, "created_at")), default=None)
+            created = min((row.created_at for row in having(alike, "created_at")), default=None)
             yield *key, len(alike), created, len(transactions)
 
 
@@ -97,7 +99,8 @@ def double_bookings(tables):
     for alike in group(having(firsts, f"created_at {terms}"), by(terms)).values():
         for earlier, later in pairwise(sorted(alike, key=by("created_at trade_id"))):
             if (gap := later.created_at - earlier.created_at).total_seconds() <= 600:
-                yield later.trade_id, earlier.trade_id, gap // MILLISECOND, later.party1, later.notional
+                shared = pick(later, "party1 notional")
+                yield later.trade_id, earlier.trade_id, gap // MILLISECOND, *shared
 
 
 @returns(

@@ -52,7 +52,8 @@ def leg(
         schedule += element("step", element("stepDate", day) + element("stepValue", value))
     pricing = nested("fixedRateSchedule/initialValue", rate)
     pricing = pricing or nested("floatingRateCalculation/floatingRateIndex", "EUR-INDEX")
-    dates = nested("effectiveDate/unadjustedDate", start) + nested("terminationDate/unadjustedDate", end)
+    dates = nested("effectiveDate/unadjustedDate", start)
+    dates += nested("terminationDate/unadjustedDate", end)
     calculation = nested("notionalSchedule/notionalStepSchedule", schedule) + pricing
     return element(
         "swapStream",
@@ -93,11 +94,13 @@ def report(
         return element("tradeId", value, tradeIdScheme=f"urn:example:{scheme}")
 
     message_id = f"M-{trade_id}-{sequence}" if message_id is ... else message_id
+    uti = f"U-{trade_id}" if uti is ... else uti
+    created = created.isoformat() if isinstance(created, datetime) else created
     header = (
         element("messageId", message_id, messageIdScheme="urn:example:message")
         + element("sentBy", sender)
         + element("sendTo", broker)
-        + element("creationTimestamp", created.isoformat() if isinstance(created, datetime) else created)
+        + element("creationTimestamp", created)
     )
     booking = (
         '<partyReference href="clearingDCO"/>'
@@ -108,7 +111,7 @@ def report(
         + identifier("package-id", package)
     )
     issued = element("issuer", "007NS", issuerIdScheme="USINamespace") + identifier("usi", "DECOY")
-    transaction = element("issuer", "DECOY") + identifier("uti", f"U-{trade_id}" if uti is ... else uti)
+    transaction = element("issuer", "DECOY") + identifier("uti", uti)
     information = '<partyReference href="party1"/>' + element("clearingStatus", status) + regimes
     trade_header = (
         "".join(element("partyTradeIdentifier", block) for block in (booking, issued, transaction))

@@ -13,7 +13,9 @@ class About:
         self.value, self.rel = float(value), rel
 
     def __eq__(self, other):
-        return other is not None and math.isclose(self.value, other, rel_tol=self.rel, abs_tol=1e-11)
+        if other is None:
+            return False
+        return math.isclose(self.value, other, rel_tol=self.rel, abs_tol=1e-11)
 
     def __repr__(self):
         return f"about {self.value}"
@@ -25,7 +27,7 @@ def rows_of(frame):
 
 
 def _comparable(row):
-    return tuple("NaN" if isinstance(value, float) and math.isnan(value) else value for value in row)
+    return tuple("NaN" if isinstance(cell, float) and math.isnan(cell) else cell for cell in row)
 
 
 def assert_rows(frame, expected):

@@ -13,7 +13,7 @@ def test_from_requests_to_exported_files(spark, tmp_path, folder, capsys):
     (tmp_path / "vocabulary.json").write_text('{"namespace": "urn:mine"}')
 
     for command in (
-        "backfill --files @/topics --requests @/requests --templates @/templates --set-aside @/aside",
+        "backfill --files @/topics --requests @/requests --templates @/templates --set-aside @/bad",
         "ingest --files @/topics --once --table @/raw --progress @/progress",
         "feed @/feed --files @/topics --once --strict --vocabulary @/vocabulary.json",
         "export @/feed @/out",

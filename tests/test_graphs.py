@@ -31,9 +31,8 @@ def _walk(parents, node):
 def test_chain_ends(scattered, parents):
     result = graphs.chain_ends(frame(scattered, parents.items(), "node int, parent int"))
     walks = [_walk(parents, node) for node in parents]
-    assert_rows(
-        result, [(w[0], None, None) if w[-1] in parents else (w[0], w[-1], len(w) - 1) for w in walks]
-    )
+    ends = [(None, None) if walk[-1] in parents else (walk[-1], len(walk) - 1) for walk in walks]
+    assert_rows(result, [(node, *end) for node, end in zip(parents, ends)])
 
 
 def test_subtree_totals_count_each_node_once(spark, parents):
@@ -67,7 +66,8 @@ def test_components_that_span_many_tasks(scattered, parents):
 @pytest.mark.parametrize("arcs_per_block, tolerance", [(1000, 1e-9), (25, 1e-4)])
 def test_page_rank_solves_the_linear_system(spark, arcs_per_block, tolerance):
     """The star and the path are bipartite, on which plain power iteration is at its slowest."""
-    pairs = [*((0, n) for n in range(1, 20)), *pairwise(range(20, 30)), (30, 31), (31, 32), (30, 32)]
+    star, path = [(0, n) for n in range(1, 20)], pairwise(range(20, 30))
+    pairs = [*star, *path, (30, 31), (31, 32), (30, 32)]
     edges = [(left, right, 1 + right % 4) for left, right in pairs]
     weights = np.zeros((33, 33))
     for left, right, weight in edges:

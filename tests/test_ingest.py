@@ -109,7 +109,8 @@ def test_the_table_widens_for_later_keys_and_overflows_without_loss(topic, place
 
 def test_live_records_follow_an_overlapping_history(spark, topic, places, folder):
     history = Arrivals(spark, f"{folder}/archive", "topic_records").add(sound(1, 2, 3))
-    live = backfill_and_go_live(history, topic.add(sound(3, 4)), *places, flush=FlushPolicy(10, 0.1))
+    flush = FlushPolicy(max_seconds=0.1)
+    live = backfill_and_go_live(history, topic.add(sound(3, 4)), *places, flush=flush)
     topic.add(sound(5))
     assert offsets_in(live.stop_when_idle().table.read()) == [1, 2, 3, 4, 5]
 
@@ -140,8 +141,11 @@ def test_backfill_settings_and_unusable_requests(spark):
 
 
 def test_kafka_columns_map_to_topic_records_and_back(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     records = topics.from_kafka_columns(frame(spark, [(b"k", b"v", "t", 3, 9, START)], schema))
     assert_schema(records, schemas.TOPIC_RECORDS)
     assert_rows(records, [(9, "t", 3, b"k", b"v", START)])
-    assert_rows(topics.to_kafka_columns(records).select("topic", "key", "value"), [("t", b"k", b"v")])
+    sent = topics.to_kafka_columns(records)
+    assert_rows(sent.select("topic", "key", "value"), [("t", b"k", b"v")])

@@ -97,7 +97,8 @@ def test_a_late_report_merges_two_sessions(raw, places):
 def test_a_match_is_revised_only_by_an_earlier_decision(raw, places):
     def match_after(row_id, seconds, event="Decided"):
         stream = raw.add([raw_row(row_id, report(created=at(seconds), event=event))])
-        return ClearingMatch(stream, *places).drain().table.read().select("row_id", "decision_row_id")
+        matches = ClearingMatch(stream, *places).drain().table.read()
+        return matches.select("row_id", "decision_row_id")
 
     assert_rows(match_after(1, 4000), [])
     assert_rows(match_after(2, 3000, "Booked"), [(2, 1)])

@@ -93,7 +93,8 @@ def test_one_label_alone_teaches_nothing(spark, folder):
 
 
 def clustering_cost(points, labels):
-    return sum(((points[labels == n] - points[labels == n].mean(0)) ** 2).sum() for n in set(labels))
+    clusters = [points[labels == label] for label in set(labels)]
+    return sum(((cluster - cluster.mean(0)) ** 2).sum() for cluster in clusters)
 
 
 def best_cost(points):
@@ -109,7 +110,8 @@ def best_cost(points):
 
 
 def test_portfolio_segments_are_a_good_clustering(spark, tables):
-    sized = [t for t in having(tables.current, "party1 notional") if min(t.notional, years(t) or 0) > 0]
+    known = having(tables.current, "party1 notional")
+    sized = [trade for trade in known if trade.notional > 0 and (years(trade) or 0) > 0]
     profiles = [
         (
             *key,

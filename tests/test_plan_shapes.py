@@ -20,7 +20,8 @@ def data(spark, dataset):
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(frame):
-        whole = {"spark.sql.debug.maxToStringFields": "999", "spark.sql.maxMetadataStringLength": "999"}
+        limits = ["spark.sql.debug.maxToStringFields", "spark.sql.maxMetadataStringLength"]
+        whole = dict.fromkeys(limits, "999")
         with tuned(spark, whole):
             frame.explain()
         return capsys.readouterr().out
@@ -30,7 +31,12 @@ def plan_of(spark, capsys):
 
 @pytest.mark.parametrize(
     "operator",
-    [messages.accepted_messages, documents.event_summary, shredding.leg_table, shredding.party_table],
+    [
+        messages.accepted_messages,
+        documents.event_summary,
+        shredding.leg_table,
+        shredding.party_table,
+    ],
 )
 def test_row_wise_operators_parse_once_and_do_not_shuffle(data, plan_of, operator):
     plan = plan_of(operator(data.table("trades_stream")))

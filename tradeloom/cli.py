@@ -28,7 +28,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def available_jobs() -> dict[str, Job]:
     """Every ready-made job, by name."""
-    modules = [import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [import_module(module.name) for module in found]
     return {
         name: function
         for module in modules
@@ -41,8 +42,12 @@ def _topics(spark: SparkSession, options: argparse.Namespace) -> FileTopics | Ka
     return KafkaTopics(spark, options.kafka) if options.kafka else FileTopics(spark, options.files)
 
 
-def _flush(options: argparse.Namespace) -> FlushPolicy:
-    return FlushPolicy(options.flush_records, options.flush_seconds, options.flush_bytes)
+def _source(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, FlushPolicy]:
+    limits = options.flush_records, options.flush_seconds, options.flush_bytes
+    if options.files:
+        return FileTopics(spark, options.files).stream([options.topic]), FlushPolicy(*limits)
+    flush = FlushPolicy(*limits, poll_seconds=1)
+    return KafkaTopics(spark, options.kafka).stream([options.topic], flush), flush
 
 
 def _run_stream(spark: SparkSession, job: Feed | TopicIngest, once: bool) -> None:
@@ -54,22 +59,24 @@ def _run_stream(spark: SparkSession, job: Feed | TopicIngest, once: bool) -> Non
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    records = _topics(spark, options).stream([options.topic])
-    job = TopicIngest(records, options.table, options.progress, options.topic, _flush(options))
+    records, flush = _source(spark, options)
+    job = TopicIngest(records, options.table, options.progress, options.topic, flush)
     _run_stream(spark, job, options.once)
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
-    records = _topics(spark, options).stream([options.topic])
-    vocabulary = Vocabulary(**json.loads(options.vocabulary.read_text()) if options.vocabulary else {})
-    feed = Feed(records, options.folder, options.topic, vocabulary, _flush(options), options.strict)
+    records, flush = _source(spark, options)
+    settings = json.loads(options.vocabulary.read_text()) if options.vocabulary else {}
+    vocabulary = Vocabulary(**settings)
+    feed = Feed(records, options.folder, options.topic, vocabulary, flush, options.strict)
     _run_stream(spark, feed, options.once)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    requests, templates = spark.read.parquet(options.requests), spark.read.parquet(options.templates)
+    requests, templates = map(spark.read.parquet, (options.requests, options.templates))
     settings = publishing.Backfill(options.topic, options.start, options.step, options.max_messages)
-    publishing.unusable_requests(requests, templates).write.parquet(options.set_aside, mode="append")
+    unusable = publishing.unusable_requests(requests, templates)
+    unusable.write.parquet(options.set_aside, mode="append")
     _topics(spark, options).publish(publishing.backfill_envelopes(requests, templates, settings))
 
 
@@ -121,9 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--table", required=True)
     ingest.add_argument("--progress", required=True)
 
-    feed = command("feed", _feed, "keep the raw, message and trade tables current", _stream_options())
+    feed = command("feed", _feed, "keep raw, message and trade tables current", _stream_options())
     feed.add_argument("folder", help="where the tables and their progress are kept")
-    feed.add_argument("--vocabulary", type=pathlib.Path, help="a JSON file of namespace and schemes")
+    feed.add_argument("--vocabulary", type=pathlib.Path, help="JSON file of namespace and schemes")
     feed.add_argument("--strict", action="store_true", help="fail on a bad document")
 
     backfill = command("backfill", _backfill, "publish historical messages", _topic_options())

@@ -1,8 +1,8 @@
 """Parsing text that must be exactly one strict JSON value.
 
 Spark's parsers ignore whatever follows the first value, so ``{} junk`` would pass. Here the text is
-parsed as ``[<text>,{"_seal":<its hash>}]`` instead. Trailing text then shows up as an error, a third
-item or a missing seal, and no text can imitate the seal, since that is its own hash.
+parsed as ``[<text>,{"_seal":<its hash>}]`` instead. Trailing text then shows up as an error, a
+third item or a missing seal, and no text can imitate the seal, since that is its own hash.
 """
 
 from __future__ import annotations

@@ -105,19 +105,22 @@ def fingerprint(*, unlike_children_commute: bool = False) -> Reader:
 
     If ``unlike_children_commute``, order matters only among children of one name, as in JSON.
     """
+    by_name = attrgetter("tag")
 
     def digest(root: Element) -> bytes:
         parts, found = [], [root]
         for element in found:
-            children = element[:]
-            if unlike_children_commute and len(children) > 1:
-                children.sort(key=attrgetter("tag"))
+            text, children = element.text or "", element[:]
+            for child in children:
+                text += child.tail or ""
+            if unlike_children_commute:
+                children.sort(key=by_name)
             found += children
-            parts.append(f"{element.tag}\0{len(children)}\0{_trimmed_text(element)}")
+            # No XML can hold the characters that mark an element here and separate the parts below.
+            parts += (f"\1{len(children)}", element.tag, text.strip(WHITE_SPACE))
             if attributes := element.items():
-                parts += sorted(map("\0".join, attributes))
-        # Neither separator can occur in XML.
-        return hashlib.sha256("\1".join(parts).encode()).digest()
+                parts += map("\0".join, sorted(attributes))
+        return hashlib.sha256("\0".join(parts).encode()).digest()
 
     return Reader(BinaryType(), digest)
 

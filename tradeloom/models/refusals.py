@@ -56,13 +56,15 @@ def train(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression. Without examples of both labels, every score is one half."""
     counts = dict(examples.groupBy("refused").count().collect())
     if len(counts) < 2:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS refusal_score FROM __THIS__")])
+        undecided = SQLTransformer(statement="SELECT *, 0.5D AS refusal_score FROM __THIS__")
+        return PipelineModel([undecided])
     # A ridge as strong as one example keeps the weights of rare venues finite.
     stages = [
         FeatureHasher(inputCols=INPUTS, outputCol="features", numFeatures=_FEATURE_SLOTS),
         LogisticRegression(regParam=1 / sum(counts.values()), tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("refused").cast("double")))
+    labelled = examples.withColumn("label", F.col("refused").cast("double"))
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def score(examples: DataFrame, model: PipelineModel) -> DataFrame:

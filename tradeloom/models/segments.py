@@ -32,7 +32,8 @@ def portfolio_profiles(trades: DataFrame, min_trades: int = 3) -> DataFrame:
 
 
 def _standardized(means: list[float], scales: list[float]) -> Column:
-    return F.array(*[F.zeroifnull((F.col(name) - m) * s) for name, m, s in zip(FEATURES, means, scales)])
+    scaled = [(F.col(name) - mean) * scale for name, mean, scale in zip(FEATURES, means, scales)]
+    return F.array(*map(F.zeroifnull, scaled))
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """How unusual each report is, learned from the reports themselves.
 
 An element's trait is which attributes and children it has, and what its text looks like. The model
-holds every trait's excess surprisal: ``-ln P(trait | path)`` less the entropy of the path. So a rare
-trait of a uniform path counts for much, and one of a path that always varies for nothing.
+holds every trait's excess surprisal: ``-ln P(trait | path)`` less the entropy of the path. So a
+rare trait of a uniform path counts for much, and one of a path that always varies for nothing.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def _look(text: Column) -> Column:
 def report_traits(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The ``trait`` of each distinct element of each report."""
     text = F.col("node_value")
-    trait = F.concat_ws(" ", null_if_empty(F.col("members")), F.when(text != "", _look(text)))
+    look = F.when(text != "", _look(text)).when(~F.col("members").contains("/"), "(empty)")
+    trait = F.concat_ws(" ", null_if_empty(F.col("members")), look)
     return (
         reports(raw, [], vocabulary, elements=ELEMENTS)
         .select("row_id", F.inline("elements"))

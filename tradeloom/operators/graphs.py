@@ -178,10 +178,11 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
 
 def _solved_by_block(nodes: DataFrame, arcs: DataFrame, tolerance: float) -> DataFrame:
-    """Add the rank that each node has ``solved`` for its ``inflow`` and the arcs in its ``block``."""
+    """Add each node's rank, ``solved`` for its ``inflow`` and the arcs within its ``block``."""
 
     def solve(block: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        source, target = map(pd.Index(block["node"]).get_indexer, (inside["node"], inside["target"]))
+        places = pd.Index(block["node"])
+        source, target = places.get_indexer(inside["node"]), places.get_indexer(inside["target"])
         share = inside["share"].to_numpy(float)
         solved = spreading = block["inflow"].to_numpy()
         while (abs(spreading) > tolerance * abs(solved)).any():
@@ -220,7 +221,8 @@ def page_rank(
         return F.pmod(F.xxhash64(node), F.lit(blocks))
 
     share = (F.col("weight") / F.col("strength") * damping).alias("share")
-    shares = arcs.join(nodes, "node").select("node", "target", share, block_of("node").alias("block"))
+    block = block_of("node").alias("block")
+    shares = arcs.join(nodes, "node").select("node", "target", share, block)
     is_inside = F.col("block") == block_of("target")
     shares, crossing = stored_with_count(shares, F.count_if(~is_inside))
 
@@ -232,7 +234,7 @@ def page_rank(
             .unionByName(ranks, allowMissingColumns=True)
             .groupBy("node")
             .agg(
-                block_of("node").alias("block"),
+                block,
                 (F.zeroifnull(F.sum("flow")) + (1 - damping)).alias("inflow"),
                 F.max("rank").alias("rank"),
                 F.max("previous").alias("previous"),

@@ -28,7 +28,7 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Give each stored row aggregates of its whole group, without the single task of a window.
 
-    The figures are stored before they are joined back. Spark then broadcasts them if they really are
+    The figures are stored before they are joined back. Spark then broadcasts them if they are
     small. Otherwise it shuffles both sides afresh, the one case in which it can split a hot key.
     """
     return rows.join(stored(rows.groupBy(*keys).agg(*aggregates)), list(keys))

@@ -10,7 +10,15 @@ from pyspark.sql.types import StringType, VariantType
 
 from tradeloom.functions.strict_json import with_texts, with_variant
 from tradeloom.functions.variants import text_at
-from tradeloom.functions.xml_readers import LEADING_TEXT, TAG, Reader, first, keyed, read_xml, record
+from tradeloom.functions.xml_readers import (
+    LEADING_TEXT,
+    TAG,
+    Reader,
+    first,
+    keyed,
+    read_xml,
+    record,
+)
 from tradeloom.operators.ordering import numbered
 from tradeloom.sources.workspace import checkpointed
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary

@@ -26,7 +26,7 @@ def _replacements(trades: DataFrame) -> DataFrame:
 def trade_lineage(trades: DataFrame) -> DataFrame:
     """Trace each current report back through ``prior_id`` to the original trade.
 
-    The ``outcome`` is ``complete``, ``broken`` if the last trade names an unknown one, or ``cycle``.
+    ``outcome`` is ``complete``, ``broken`` if the last trade names an unknown one, or ``cycle``.
     """
     trades = stored(trades.select("trade_id", "prior_id"))
     ends = chain_ends(stored(_replacements(trades).toDF("node", "parent")))
@@ -73,7 +73,7 @@ def ownership_totals(trades: DataFrame, directory: DataFrame) -> DataFrame:
         )
         .join(codes.toDF("node"), "node", "left_semi")
     )
-    owners = directory.select(F.col("party_code").alias("node"), F.col("parent_code").alias("parent"))
+    owners = directory.selectExpr("party_code AS node", "parent_code AS parent")
     links = owners.join(codes.toDF("parent"), "parent", "left_semi")
     totals = subtree_totals(links, own, ["currency"], ["open_trades", "open_notional"])
     own_counts = own.select("node", "currency", F.col("open_trades").alias("own_trades"))

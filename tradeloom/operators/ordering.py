@@ -135,7 +135,12 @@ def with_running_sum(
 
 
 def _with_nearest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column, fold: _Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    value: Column,
+    fold: _Fold,
 ) -> DataFrame:
     placed = F.when(value.isNotNull(), F.struct("_slice", "_place", value.alias("value")))
     scanned = _scan(_grouped_slices(rows, keys, order), name, placed, fold)

@@ -57,7 +57,10 @@ def hourly_health(runs: DataFrame, schedule_ms: int = SCHEDULE_MS) -> DataFrame:
             "run_state",
             F.when(succeeded, F.col("duration_ms")).alias("duration"),
         )
-        .agg(F.count("*").alias("runs"), F.sum(F.when(succeeded, F.col("input_rows"))).alias("rows"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.sum(F.when(succeeded, F.col("input_rows"))).alias("rows"),
+        )
     )
 
     def runs_where(condition: Column) -> Column:

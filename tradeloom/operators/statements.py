@@ -42,7 +42,7 @@ def deliver_uploads(uploads: DataFrame, inbox: Stage) -> None:
 
 
 def inbox_uploads(files: DataFrame) -> DataFrame:
-    """A stage's files as uploads. Id and time are null unless ``deliver_uploads`` named the file."""
+    """A stage's files as uploads. Id and time are null unless ``deliver_uploads`` named them."""
 
     def number(group: int) -> Column:
         return F.regexp_extract("file_name", _INBOX_NAME, group).try_cast("long")

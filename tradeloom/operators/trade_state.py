@@ -58,8 +58,9 @@ class TradeState:
         self.table.upsert(changes.drop("merge_action"))
 
         actions = changes.select("trade_id", "merge_action")
-        merged = self.table.read().join(actions, "trade_id", "left").fillna({"merge_action": "kept"})
-        return merged.select("trade_id", "merge_action", *STATE_FIELDS[1:])
+        merged = self.table.read().join(actions, "trade_id", "left")
+        taken = F.coalesce("merge_action", F.lit("kept")).alias("merge_action")
+        return merged.select("trade_id", taken, *STATE_FIELDS[1:])
 
     def _read(self, records: DataFrame) -> DataFrame:
         """Each record's state fields, or its ``reason`` and bytes if it has no usable report."""

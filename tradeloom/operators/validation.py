@@ -54,9 +54,9 @@ def schema_violations(
 ) -> DataFrame:
     """The ways in which documents break the schema in the single file ``xsd``.
 
-    ``violation`` is ``null_payload``, ``malformed``, ``wrong_root`` or ``invalid``. Spark's validator
-    gives only a verdict, so the ``sections`` of an invalid document are validated again one by one,
-    and each that fails gives a row. If none does, the ``section`` is null.
+    ``violation`` is ``null_payload``, ``malformed``, ``wrong_root`` or ``invalid``. Spark's
+    validator gives only a verdict, so the ``sections`` of an invalid document are validated again
+    one by one, and each that fails gives a row. If none does, the ``section`` is null.
     """
     raw.sparkSession.sparkContext.addFile(xsd)
     xsd_name = xsd.rsplit("/", 1)[-1]

@@ -80,7 +80,7 @@ def backfill_then_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reread the topic into a copy of the raw table whose progress is lost, adding what it lacks."""
+    """Reread the topic into a copy of the raw table without progress, adding what it lacks."""
     dataset = Dataset(spark, data_dir)
     job = TopicIngest(*_ingest_arguments(spark, data_dir))
     job.table.append(dataset.table("trades_stream"))

@@ -61,7 +61,8 @@ def stored_trades_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the raw table's messages and sort them by the ``trade_date`` inside, descending."""
     accepted = messages.accepted_messages(Dataset(spark, data_dir).documents())
-    parsed = checkpointed(accepted.select("row_id", F.to_variant_object("message").alias("message")))
+    message = F.to_variant_object("message").alias("message")
+    parsed = checkpointed(accepted.select("row_id", message))
     ordered = parsed.orderBy(text_at(F.col("message"), "trade_date").desc_nulls_last(), "row_id")
     return ordered.withColumn("message", F.to_json("message"))
 
@@ -75,7 +76,8 @@ def message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _message_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = messages.message_parts(DEFAULT_VOCABULARY)
-    return reports(Dataset(spark, data_dir).documents(), [], parts=parts).select("row_id", "parts.*")
+    report_rows = reports(Dataset(spark, data_dir).documents(), [], parts=parts)
+    return report_rows.select("row_id", "parts.*")
 
 
 def creation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ def party_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each accepted report's flat message in one batch query, one row per key."""
-    return messages.message_entries(messages.accepted_messages(Dataset(spark, data_dir).documents()))
+    accepted = messages.accepted_messages(Dataset(spark, data_dir).documents())
+    return messages.message_entries(accepted)
 
 
 def insert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +162,8 @@ def derived_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drained_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(Dataset(spark, data_dir).stream("topic_records"), fresh_folder(spark, "feed")).drain()
+    records = Dataset(spark, data_dir).stream("topic_records")
+    return Feed(records, fresh_folder(spark, "feed")).drain()
 
 
 def topic_to_export(spark: SparkSession, data_dir: str) -> DataFrame:

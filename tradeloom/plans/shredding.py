@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import shredding, structure
+from tradeloom.operators.reports import reports
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.tables import replace_table
 from tradeloom.sources.workspace import fresh_folder
@@ -19,6 +20,12 @@ EXTRACTED_PATHS = {
 }
 
 
+def report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every typed field of every report, so that analyses need not parse again."""
+    report_rows = reports(Dataset(spark, data_dir).documents(), DEFAULT_VOCABULARY.fields())
+    return replace_table(report_rows, fresh_folder(spark, "reports"))
+
+
 def xml_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract a configured list of paths from every report, with no code for each field."""
     return shredding.path_matches(Dataset(spark, data_dir).documents(), EXTRACTED_PATHS)

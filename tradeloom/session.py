@@ -34,7 +34,7 @@ def build_session(
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the actions within the block, and then put back what was there.
 
-    Other threads of the session see them meanwhile, so they must only ever affect speed.
+    Other threads of the session see them meanwhile, so they must never affect results.
     """
     before = {name: spark.conf.get(name, None) for name in settings}
     try:

@@ -152,8 +152,8 @@ class KeyedTable:
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         with _draft_in(self.folder) as draft:
             # A repeated batch is computed too: a stateful stream must be read to save its state.
-            marked = rows.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted})
-            marked.write.parquet(self.folder / draft)
+            marks = {"_version": F.lit(version).cast("long"), "_deleted": deleted}
+            rows.withColumns(marks).write.parquet(self.folder / draft)
             if all(batch != name for _, name in committed):
                 name = f"{version:012d}-{batch}"
                 self.folder.adopt(self.folder / draft, name)

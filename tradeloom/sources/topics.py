@@ -16,11 +16,16 @@ from tradeloom.sources.tables import AppendTable
 
 @dataclass(frozen=True)
 class FlushPolicy:
-    """When waiting records are landed: at this many records, seconds or bytes, whichever is first."""
+    """When waiting records are landed: at so many records, seconds or bytes, whichever is first.
+
+    An ingest asks its source for records every ``max_seconds``. A Kafka source can itself hold
+    them back until the count or the time is reached; set ``poll_seconds`` to ask it more often.
+    """
 
     max_records: int = 10_000
     max_seconds: float = 10
     max_bytes: int = 20_000_000
+    poll_seconds: float | None = None
 
     def __post_init__(self) -> None:
         if self.max_records < 1 or self.max_bytes < 1 or self.max_seconds < 0:
@@ -84,10 +89,18 @@ class KafkaTopics:
         """Send rows of ``topic``, ``record_key`` and ``record_value``, at least once each."""
         to_kafka_columns(envelopes).write.format("kafka").options(**self.options).save()
 
-    def stream(self, topics: Sequence[str], **options: str) -> DataFrame:
-        """The records of the named topics, from the earliest retained one on."""
-        settings = {"subscribe": ",".join(topics), "startingOffsets": "earliest"}
-        reader = self.spark.readStream.format("kafka").options(**settings | self.options | options)
+    def stream(self, topics: Sequence[str], flush: FlushPolicy = DEFAULT_FLUSH) -> DataFrame:
+        """The records of the named topics, from the earliest retained one on.
+
+        They are handed over once the policy's number has gathered or its time has passed.
+        """
+        settings = {
+            "subscribe": ",".join(topics),
+            "startingOffsets": "earliest",
+            "minOffsetsPerTrigger": str(flush.max_records),
+            "maxTriggerDelay": f"{int(flush.max_seconds * 1000)}ms",
+        }
+        reader = self.spark.readStream.format("kafka").options(**settings | self.options)
         return from_kafka_columns(reader.load())
 
 

@@ -35,7 +35,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, for a plan that reads them twice."""
+    """Compute the rows once into the shared folder, for a plan that reads them more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -19,6 +19,14 @@ DELIVERED_SCHEMA = (
     "sender string, message_id string, row_id bigint,"
     " trade_id string, sequence_no int, notional decimal(17,2)"
 )
+SET_ASIDE_SCHEMA = "row_id bigint, reason string"
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,11 +50,12 @@ def _thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 class FirstCopies(StreamJob):
     """Passes on the first copy of each sender's message, however late the others come.
 
-    With no time limit the state holds one key per message ever seen. For a large feed, start the
-    job with Spark's RocksDB state store, which keeps that on disk.
+    With no time limit the state holds one key per message ever seen, so it is kept in RocksDB
+    rather than in the executors' memory.
     """
 
     name = "first_copies"
+    settings = {**StreamJob.settings, **_STATE_ON_DISK}
 
     def __init__(
         self, raw: DataFrame, table: str, progress: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
@@ -62,7 +71,7 @@ class FirstCopies(StreamJob):
         keys = [*MESSAGE_KEY, "own_key"]
         super().__init__(_thinned(rows, keys).dropDuplicates(keys).drop("own_key"), progress)
         self.table = AppendTable(self.spark, table, DELIVERED_SCHEMA)
-        self.set_aside = AppendTable(self.spark, f"{table}_set_aside", "row_id bigint, reason string")
+        self.set_aside = AppendTable(self.spark, f"{table}_set_aside", SET_ASIDE_SCHEMA)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         append_or_quarantine(rows, self.table, self.set_aside, batch)

@@ -44,7 +44,9 @@ class EvolvingIngest(TopicIngest):
         return sorted(row.envelope_key for row in self._key_table.read().collect())
 
     def land(self, records: DataFrame, batch: str, rows_per_file: int) -> None:
-        extras = F.map_filter(members(F.col("envelope")), lambda k, _: ~k.isin(PAYLOAD_KEY, TIME_KEY))
+        extras = F.map_filter(
+            members(F.col("envelope")), lambda key, _: ~key.isin(PAYLOAD_KEY, TIME_KEY)
+        )
         opened = open_envelopes(records).withColumn("extras", extras)
         rows = checkpointed(landing_rows(opened, "extras"))
         keys = self._widen(rows.select(F.explode(F.map_keys("extras")).alias("envelope_key")))

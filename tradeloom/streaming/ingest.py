@@ -52,7 +52,8 @@ class TopicIngest(StreamJob):
         topic: str = TRADES_TOPIC,
         flush: FlushPolicy = DEFAULT_FLUSH,
     ):
-        super().__init__(of_topic(records, topic), progress, flush.max_seconds)
+        interval_seconds = flush.poll_seconds or flush.max_seconds
+        super().__init__(of_topic(records, topic), progress, interval_seconds)
         self.topic = topic
         self.flush = flush
         self.table = AppendTable(self.spark, table, schemas.RAW)
@@ -94,13 +95,15 @@ class TopicIngest(StreamJob):
         before = self.table.read()
         self.recover_positions()
         self.drain()
-        return _catch_up_report(of_topic(retained, self.topic), before, self.table.read(), self.topic)
+        return _catch_up_report(retained, before, self.table.read(), self.topic)
 
 
 def landing_rows(opened: DataFrame, *others: str) -> DataFrame:
     """Opened records with the columns of both the raw table and the quarantine."""
     is_refused = F.col("reason").isNotNull()
-    evidence = [F.when(is_refused, F.col(name)).alias(name) for name in ("record_key", "record_value")]
+    evidence = [
+        F.when(is_refused, F.col(name)).alias(name) for name in ("record_key", "record_value")
+    ]
     return opened.select(*raw_columns(), *others, *evidence, "reason")
 
 

@@ -82,7 +82,7 @@ class StreamJob(ABC):
 
     def start(self) -> StreamingQuery:
         """Work off the backlog, then keep running on the job's interval."""
-        interval = f"{round(self.interval_seconds * 1000)} milliseconds"
+        interval = f"{int(self.interval_seconds * 1000)} milliseconds"
         with tuned(self.spark, self.settings):
             self._query = self._writer().trigger(processingTime=interval).start()
         return self._query

@@ -1,7 +1,7 @@
 """Live figures on the raw table's traffic.
 
 Neither job has a watermark, because backfill that is years old must still count. Their state is one
-small row per window, whatever the number of raw rows, and a batch stores only the windows it changed.
+small row per window, however many raw rows there are, and a batch stores only what it changed.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ class _WindowTable(StreamJob):
     def __init__(self, windows: DataFrame, table: str, progress: str):
         super().__init__(windows, progress)
         self.table = KeyedTable(self.spark, table, windows.schema.toDDL(), ["window_start"])
+        # Every state partition costs files in each batch, and this state is too small to need many.
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = min(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        self.settings = {"spark.sql.shuffle.partitions": str(partitions)}
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         self.table.upsert(rows, batch)

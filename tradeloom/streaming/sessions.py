@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.times import MICROS, MINUTE, micros_between, period_number
+from tradeloom.functions.times import MICROS, MINUTE, micros_between, period_number, seconds_before
 from tradeloom.operators.reports import reports
 from tradeloom.sources.tables import KeyedTable
 from tradeloom.sources.workspace import checkpointed
@@ -60,7 +60,7 @@ class PortfolioSessions(StreamJob):
     """Keeps a table of sessions: a portfolio's reports with no longer pause than the gap.
 
     Spark's session windows either drop late reports or rewrite every session in each batch. Here a
-    batch is merged into the stored sessions of its own portfolios, and only changes are written.
+    batch is merged into its portfolios' stored sessions nearby, and only changes are written.
     """
 
     name = "portfolio_sessions"
@@ -83,8 +83,18 @@ class PortfolioSessions(StreamJob):
             self.table.upsert(join_spans(spans, self.gap_seconds), batch)
             return
         spans = checkpointed(spans)
-        before = checkpointed(self.table.read(like=spans.select("party1")))
+        before = checkpointed(self._sessions_near(spans))
         after = checkpointed(join_spans(before.unionByName(spans), self.gap_seconds))
         absorbed = before.select(*SESSION_KEY).join(after, SESSION_KEY, "left_anti")
         changes = after.subtract(before).unionByName(absorbed, allowMissingColumns=True)
         self.table.upsert(changes, batch, delete_if=F.col("session_end").isNull())
+
+    def _sessions_near(self, spans: DataFrame) -> DataFrame:
+        """The stored sessions within one gap of the time that each portfolio's spans cover."""
+        reach = spans.groupBy("party1").agg(
+            seconds_before(F.min("session_start"), self.gap_seconds).alias("earliest"),
+            seconds_before(F.max("session_end"), -self.gap_seconds).alias("latest"),
+        )
+        stored = self.table.read(like=reach).join(reach, "party1")
+        near = stored.where("session_end >= earliest AND session_start <= latest")
+        return near.drop("earliest", "latest")
