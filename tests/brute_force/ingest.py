@@ -25,14 +25,14 @@ def topic_ingest(tables):
 
 @returns(
     "partition_id int, batch_no int, first_offset bigint, last_offset bigint,"
-    " record_count bigint, batch_bytes bigint"
+    " record_count bigint, batch_bytes bigint, closed_by string"
 )
 def batched_ingest(tables):
     """No partition of these datasets reaches a size limit, so each is one batch."""
     for key, records in group(tables.landed, by("partition_id")).items():
         offsets = [record.record_offset for record in records]
         size = sum(len(record.record_value) for record in records)
-        yield *key, 1, min(offsets), max(offsets), len(records), size
+        yield *key, 1, min(offsets), max(offsets), len(records), size, "time"
 
 
 @returns(f"{POSITION}, envelope_key string, number_value double, text_value string")

@@ -25,6 +25,8 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests' jobs are over before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and not a whole hour, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -79,8 +79,11 @@ def test_routed_tables_restart_independently(topic, places):
         TopicRouter(stream, {"a": "same", "b": "same"}, *places)
 
 
-def test_files_are_sized_by_the_flush_policy(topic, places):
-    job = TopicIngest(topic.add(sound(*range(25))), *places, flush=FlushPolicy(max_records=10))
+@pytest.mark.parametrize("flush", [FlushPolicy(max_records=10), FlushPolicy(max_bytes=20)])
+def test_files_are_sized_by_the_flush_policy(spark, topic, places, flush):
+    records = [record(offset, b"{}") for offset in range(25)]
+    topic.table.append(frame(spark, records, schemas.TOPIC_RECORDS).coalesce(1))
+    job = TopicIngest(topic.table.stream(), *places, flush=flush)
     sizes = job.drain().table.read().groupBy("_metadata.file_path").count().select("count")
     assert_rows(sizes, [(10,), (10,), (5,)])
 
@@ -89,8 +92,8 @@ def test_batches_end_at_whichever_limit_comes_first(topic, places):
     large = [record(offset, envelope("x" * 350, 1), partition=1) for offset in range(5)]
     flush = FlushPolicy(max_records=10, max_bytes=1000)
     job = BatchedIngest(topic.add(sound(*range(25)) + large), *places, flush=flush).drain()
-    by_count = [(0, 1, 0, 9, 10), (0, 2, 10, 19, 10), (0, 3, 20, 24, 5)]
-    by_bytes = [(1, 1, 0, 2, 3), (1, 2, 3, 4, 2)]
+    by_count = [(0, 1, 0, 9, 10, "size"), (0, 2, 10, 19, 10, "size"), (0, 3, 20, 24, 5, "time")]
+    by_bytes = [(1, 1, 0, 2, 3, "size"), (1, 2, 3, 4, 2, "time")]
     assert_rows(job.flushes().drop("batch_bytes"), by_count + by_bytes)
 
 

@@ -1,5 +1,6 @@
 """Each stateful job gets the awkward rows in waves, out of order, with restarts and crashes."""
 
+import os
 from functools import partial
 
 import pytest
@@ -130,3 +131,13 @@ def test_statements_are_loaded_once_and_older_uploads_never_win(spark, folder, p
     reasons = dict(rows_of(job.quarantined().groupBy("reason").count()))
     assert reasons.pop("no_trade_id") > 0
     assert reasons == {"malformed": 2, "wrong_root": 1, "unfinished": 1}
+
+
+def test_files_of_any_name_are_ordered_by_modification_time(spark, tmp_path, places):
+    inbox = Stage(spark, str(tmp_path / "inbox"))
+    for name, modified in (("newer", 2_000_000), ("older", 1_000_000)):
+        path = tmp_path / "inbox" / f"{name}.xml"
+        path.write_text(f'<data><row MUREX_TRADE_ID="1" USI="{name}"/></data>')
+        os.utime(path, (modified, modified))
+        listings = StatementUpsert(inbox, *places).drain().table.read()
+    assert_rows(listings.select("usi", "times_listed"), [("newer", 2)])

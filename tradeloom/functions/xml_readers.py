@@ -82,7 +82,9 @@ LEADING_TEXT = Reader(StringType(), lambda element: element.text or "")
 def _matches(element: Element, steps: tuple[Step, ...]) -> list[Element]:
     found = [element]
     for tag, attribute_name, value in steps:
-        found = [child for parent in found for child in parent.findall(tag)]
+        parents, found = found, []
+        for parent in parents:
+            found += parent[:] if tag == "*" else parent.findall(tag)
         if attribute_name is not None:
             found = [child for child in found if child.get(attribute_name) == value]
     return found

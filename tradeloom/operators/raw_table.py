@@ -58,6 +58,7 @@ def compact(raw: DataFrame, path: str) -> DataFrame:
     Days already at ``path`` are replaced if ``raw`` has rows for them, and otherwise stay. Returns
     the figures of each day written.
     """
+    raw = raw.drop("sent_day")
     # Rebalancing gathers a small day in one file and splits a large one over many tasks.
     by_day = without_repeats(raw).select("*", sent_day()).hint("rebalance", "sent_day")
     writer = by_day.write.partitionBy("sent_day").option("partitionOverwriteMode", "dynamic")

@@ -42,15 +42,18 @@ def deliver_uploads(uploads: DataFrame, inbox: Stage) -> None:
 
 
 def inbox_uploads(files: DataFrame) -> DataFrame:
-    """A stage's files as uploads. Id and time are null unless ``deliver_uploads`` named them."""
+    """A stage's files as uploads.
+
+    A file that ``deliver_uploads`` did not name gets its name's hash and its modification time.
+    """
 
     def number(group: int) -> Column:
         return F.regexp_extract("file_name", _INBOX_NAME, group).try_cast("long")
 
     return files.select(
-        number(1).alias("file_id"),
+        F.coalesce(number(1), F.xxhash64("file_name")).alias("file_id"),
         "file_name",
-        F.timestamp_micros(number(2)).alias("uploaded_at"),
+        F.coalesce(F.timestamp_micros(number(2)), "modified_at").alias("uploaded_at"),
         F.col("content").alias("file_text"),
     )
 

@@ -31,8 +31,10 @@ def export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the trades as XML files with a child element per column, and query the files."""
-    return _exported(spark, data_dir, as_attributes=False).read()
+    """Publish the trades as XML files, store the list of those files, and query them in place."""
+    published = _exported(spark, data_dir, as_attributes=False)
+    replace_table(published.files(), fresh_folder(spark, "export-listing"))
+    return published.read()
 
 
 def xml_export_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # XML shrinks about twentyfold in Parquet, so even a small split is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
+    # Streaming batches and graph passes generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -23,11 +23,12 @@ _BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 class Stage:
-    """Files as rows of ``file_name``, ``size_bytes`` and ``content``."""
+    """Files as rows of ``file_name``, ``size_bytes``, ``modified_at`` and ``content``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path).create()
+        self._arrow_uri = self.folder.uri.replace("s3a://", "s3://", 1)
 
     def put(self, files: DataFrame) -> None:
         """Write each row's ``content`` under its ``file_name``, replacing a file of that name.
@@ -36,7 +37,7 @@ class Stage:
         appears only when complete, and a retried task writes the same files again. An unsafe name
         fails the job.
         """
-        uri = self.folder.uri
+        uri = self._arrow_uri
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, root = fs.FileSystem.from_uri(uri)
@@ -75,12 +76,12 @@ class Stage:
         return self._read_skipped(self._entries())
 
     def _entries(self) -> list[fs.FileInfo]:
-        file_system, root = fs.FileSystem.from_uri(self.folder.uri)
+        file_system, root = fs.FileSystem.from_uri(self._arrow_uri)
         entries = file_system.get_file_info(fs.FileSelector(root))
         return [e for e in entries if e.is_file and not e.base_name.startswith(("_", "."))]
 
     def _read_skipped(self, entries: list[fs.FileInfo]) -> DataFrame:
-        uri = self.folder.uri
+        uri = self._arrow_uri
 
         @F.arrow_udf("binary")
         def content_of(names: pa.Array) -> pa.Array:
@@ -92,6 +93,7 @@ class Stage:
         listing = {
             "file_name": pa.array([entry.base_name for entry in skipped], pa.string()),
             "size_bytes": pa.array([entry.size for entry in skipped], pa.int64()),
+            "modified_at": pa.array([entry.mtime for entry in skipped], pa.timestamp("us", "UTC")),
         }
         files = self.spark.createDataFrame(pa.table(listing))
         tasks = len(skipped) // _FILES_PER_TASK + 1
@@ -99,5 +101,9 @@ class Stage:
 
 
 def _named(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1).alias("file_name")
-    return files.select(name, F.col("length").alias("size_bytes"), "content")
+    return files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
+        "length AS size_bytes",
+        "modificationTime AS modified_at",
+        "content",
+    )

@@ -120,13 +120,14 @@ class KeyedTable:
         live = self._live(self.folder.names())
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
         rows = reader.parquet(*[self.folder / name for name in live])
+        columns = rows.columns[:-2]
         if not live:
             rows = rows.limit(0)
         if like is not None:
             rows = matching(rows, like, [key for key in self.keys if key in like.columns])
         if len(live) > 1:
             rows = greatest_per_key(rows, self.keys, ["_version"])
-        return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
+        return rows.where(~F.col("_deleted")).select(*columns)
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, delete_if: Column | None = None

@@ -56,4 +56,6 @@ def stored_with_count(rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
     """Like ``stored``, also giving an aggregate that is counted during the write."""
     observation = Observation()
     table = stored(rows.observe(observation, count.alias("count")))
-    return table, observation.get.get("count", 0)
+    # Spark drops the observation along with a plan that it finds to be empty.
+    observed = observation.get
+    return table, observed["count"] if observed else table.agg(count).first()[0]

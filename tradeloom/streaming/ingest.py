@@ -63,15 +63,19 @@ class TopicIngest(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        size = Observation()
-        measured = rows.observe(size, F.avg(F.length("record_value")).alias("mean_bytes"))
-        landed = arrived = checkpointed(positions.position_bitmaps(measured))
-        mean_bytes = size.get.get("mean_bytes") or 0
+        delivered, distinct = Observation(), Observation()
+        sizes = F.count("*").alias("records"), F.avg(F.length("record_value")).alias("mean_bytes")
+        bitmaps = positions.position_bitmaps(rows.observe(delivered, *sizes))
+        bits_set = F.sum(F.bitmap_count("bitmap")).alias("records")
+        landed = arrived = checkpointed(bitmaps.observe(distinct, bits_set))
         if not self.landed.is_new():
             known = checkpointed(self.landed.read(like=arrived))
             rows = positions.not_in_bitmaps(rows, known)
             landed = positions.union_of_bitmaps(known, arrived)
-        self.land(without_redeliveries(rows), batch, self.flush.records_per_file(mean_bytes))
+        # Payloads are shuffled only for a batch that holds some position twice.
+        if delivered.get.get("records", 0) != distinct.get.get("records"):
+            rows = without_redeliveries(rows)
+        self.land(rows, batch, self.flush.records_per_file(delivered.get.get("mean_bytes") or 0))
         # Positions are saved last: until then, a repeated batch still sees its records as new.
         self.landed.upsert(landed, batch)
 
@@ -153,14 +157,15 @@ class BatchedIngest(TopicIngest):
         flush_no = F.expr(f"filled div {self.flush.max_bytes}")
         flushes = filled.withColumn("flush", F.concat_ws("-", "partition_id", flush_no))
         grouped = records.join(flushes, list(schemas.POSITION)).repartition("flush")
-        rows = landing_rows(open_envelopes(grouped), "record_bytes", "flush")
+        opened = open_envelopes(grouped).withColumn("landed_by", F.lit(batch))
+        rows = landing_rows(opened, "record_bytes", "landed_by", "flush")
         append_or_quarantine(rows, self.table, self.quarantine, batch, folder_column="flush")
 
     def flushes(self) -> DataFrame:
-        """One row per landed file: its partition, number, offsets, records and envelope bytes."""
+        """One row per landed file, which was ``closed_by`` a ``size`` limit or by ``time``."""
         files = (
-            self.table.read("record_bytes bigint")
-            .groupBy("_metadata.file_path", "record_metadata.partition_id")
+            self.table.read("record_bytes bigint", "landed_by string")
+            .groupBy("_metadata.file_path", "landed_by", "record_metadata.partition_id")
             .agg(
                 F.min("record_metadata.record_offset").alias("first_offset"),
                 F.max("record_metadata.record_offset").alias("last_offset"),
@@ -168,8 +173,15 @@ class BatchedIngest(TopicIngest):
                 F.sum("record_bytes").alias("batch_bytes"),
             )
         )
-        batch_no = F.row_number().over(Window.partitionBy("partition_id").orderBy("first_offset"))
-        return files.select("partition_id", batch_no.alias("batch_no"), *files.columns[2:])
+        in_order = Window.partitionBy("partition_id").orderBy("first_offset")
+        one_run = Window.partitionBy("partition_id", "landed_by")
+        is_remainder = F.col("first_offset") == F.max("first_offset").over(one_run)
+        return files.select(
+            "partition_id",
+            F.row_number().over(in_order).alias("batch_no"),
+            *files.columns[3:],
+            F.when(is_remainder, "time").otherwise("size").alias("closed_by"),
+        )
 
 
 class TopicRouter:
