@@ -9,7 +9,7 @@ from tests.brute_force import ingest as expected
 from tests.samples import START, envelope, frame, record
 from tests.streams import Arrivals, crash, forget_last_commit
 from tests.support import assert_rows, assert_schema, rows_of
-from tradeloom.operators import publishing
+from tradeloom.operators import envelopes, publishing
 from tradeloom.plans.ingest import landed_records
 from tradeloom.sources import schemas, topics
 from tradeloom.sources.topics import FileTopics, FlushPolicy
@@ -68,6 +68,12 @@ def test_catching_up_after_lost_progress_appends_only_what_is_missing(topic, fol
     assert offsets_in(job.quarantine.read()) == [6]
 
 
+def test_a_payload_of_25_megabytes_is_opened_whole(spark):
+    records = frame(spark, [record(1, envelope("x" * 25_000_000))], schemas.TOPIC_RECORDS)
+    raw = envelopes.open_envelopes(records).select(*envelopes.raw_columns())
+    assert_rows(raw.select(F.length("trade_msg")), [(25_000_000,)])
+
+
 def test_routed_tables_restart_independently(topic, places):
     wave = sound(1, topic="a") + sound(1, topic="b") + sound(1, topic="A")
     TopicRouter(topic.add(wave), {"a": "first"}, *places).drain()

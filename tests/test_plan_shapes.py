@@ -56,7 +56,7 @@ def test_only_the_needed_columns_are_read(data, plan_of):
 
 
 def test_json_is_parsed_once_despite_filters_on_its_values(data, plan_of):
-    assert plan_of(envelopes.faulty_envelopes(data.table("topic_records"))).count("parseJson") == 1
+    assert plan_of(envelopes.faulty_envelopes(data.table("topic_records"))).count("from_json") == 1
     required = Definition(required=["usi", "party1"]).apply(data.table("stored_messages"))
     assert plan_of(required).count("from_json") == 1
 

@@ -7,25 +7,35 @@ third item or a missing seal, and no text can imitate the seal, since that is it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from tradeloom.functions.columns import computed_once
-from tradeloom.functions.variants import text_at, value_at
+from tradeloom.functions.variants import text_at
 
 _SEAL = "_seal"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
-def _with_sealed_items(
-    rows: DataFrame, text: Column, parse: Callable[[Column], Column]
+def _with_value(
+    rows: DataFrame, name: str, text: Column, value_type: StructType | VariantType
 ) -> DataFrame:
     seal = F.xxhash64(text).cast("string")
-    items = parse(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]")))
-    return computed_once(rows, _items=items, _seal=seal)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
+    items = F.from_json(sealed, ArrayType(value_type), _OPTIONS)
+    parsed = computed_once(rows, _items=items, _expected=seal)
+
+    last = F.get("_items", 1)
+    found = text_at(last, _SEAL) if isinstance(value_type, VariantType) else last[_SEAL]
+    is_whole = (F.size("_items") == 2) & (found == F.col("_expected"))
+    return parsed.withColumn(name, F.when(is_whole, F.get("_items", 0))).drop("_items", "_expected")
 
 
 def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -35,10 +45,7 @@ def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
     which this function turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    items = F.col("_items")
-    is_whole = (text_at(items, 1, _SEAL) == F.col(_SEAL)) & value_at(items, 2).isNull()
-    parsed = _with_sealed_items(rows, text, F.try_parse_json)
-    return parsed.withColumn(name, F.when(is_whole, value_at(items, 0))).drop("_items", _SEAL)
+    return _with_value(rows, name, text, VariantType())
 
 
 def with_texts(rows: DataFrame, name: str, text: Column, keys: Iterable[str]) -> DataFrame:
@@ -48,8 +55,4 @@ def with_texts(rows: DataFrame, name: str, text: Column, keys: Iterable[str]) ->
     counts. This is several times faster than going through a variant.
     """
     fields = [StructField(key, StringType()) for key in dict.fromkeys([*keys, _SEAL])]
-    schema = ArrayType(StructType(fields))
-    items = F.col("_items")
-    is_whole = (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == F.col(_SEAL))
-    parsed = _with_sealed_items(rows, text, lambda sealed: F.from_json(sealed, schema, _STRICT))
-    return parsed.withColumn(name, F.when(is_whole, F.get(items, 0))).drop("_items", _SEAL)
+    return _with_value(rows, name, text, StructType(fields))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.functions.columns import computed_once
 from tradeloom.functions.text import as_amount, as_date, trimmed
 from tradeloom.functions.xml_readers import OWN_TEXT, Path, Reader, attribute, each, first, record
 from tradeloom.operators.reports import STATUS_FIELDS, current_reports, is_open, reports
@@ -65,10 +66,15 @@ def _parties(vocabulary: Vocabulary) -> Reader:
     return each(vocabulary.parties, party)
 
 
+def _with_party_index(report_rows: DataFrame) -> DataFrame:
+    """Replace ``parties`` by the ``roles`` and ``codes`` of those that have a ``partyId``."""
+    coded = F.filter("parties", lambda party: party["code"].isNotNull())
+    return computed_once(report_rows, roles=coded["role"], codes=coded["code"]).drop("parties")
+
+
 def _party_code(role: Column) -> Column:
-    """Resolve a role to the first ``partyId`` that the row's ``parties`` have for it."""
-    playing = F.filter("parties", lambda party: (party["role"] == role) & party["code"].isNotNull())
-    return trimmed(F.get(playing, 0)["code"])
+    """Resolve a role to the first code that the row's party index has for it."""
+    return trimmed(F.get("codes", F.array_position("roles", role).cast("int") - 1))
 
 
 def _href(vocabulary: Vocabulary, name: str) -> Reader:
@@ -88,7 +94,8 @@ def _leg_sections(vocabulary: Vocabulary, names: tuple[str, ...]) -> dict[str, R
 def _leg_rows(report_rows: DataFrame, vocabulary: Vocabulary, names: tuple[str, ...]) -> DataFrame:
     fields = vocabulary.leg_fields(vocabulary.here)
     leg = F.col("leg")
-    return report_rows.select("*", F.posexplode("legs").alias("place", "leg")).select(
+    legs = _with_party_index(report_rows).select("*", F.posexplode("legs").alias("place", "leg"))
+    return legs.select(
         "row_id",
         (F.col("place") + 1).alias("leg_position"),
         "trade_id",
@@ -151,8 +158,8 @@ def reporting_duties(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY
     )
     sections = {"blocks": each(vocabulary.information, block), "parties": _parties(vocabulary)}
     return (
-        current_reports(raw, [], vocabulary, **sections)
-        .select("trade_id", "parties", F.inline("blocks"))
+        _with_party_index(current_reports(raw, [], vocabulary, **sections))
+        .select("trade_id", "roles", "codes", F.inline("blocks"))
         .select("trade_id", _party_code(F.col("role")).alias("party_code"), "regimes")
         .select("trade_id", "party_code", F.inline("regimes"))
         .select("*", F.explode_outer("bodies").alias("body"))

@@ -16,6 +16,17 @@ ROOT_TAG = "data"
 ROW_TAG = "row"
 
 _ATTRIBUTE_PREFIX = "_"
+_READ_OPTIONS = {
+    "attributePrefix": _ATTRIBUTE_PREFIX,
+    "ignoreSurroundingSpaces": "false",
+    "mode": "FAILFAST",
+}
+# Spark's XML parser refuses a longer attribute. Its much slower `xpath` function does not.
+_LONGEST_ATTRIBUTE = 512 * 1024
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 @dataclass(frozen=True)
@@ -57,26 +68,34 @@ class XmlFolder:
 
     def read(self, path_column: str | None = None) -> DataFrame:
         """Query the files in place, every column as text, and optionally with each row's file."""
-        fields = [StructField(name, StringType()) for name in [*self._fields, *self._folders]]
-        reader = self.spark.read.format("xml").schema(StructType(fields))
-        rows = reader.options(
-            rowTag=ROW_TAG,
-            attributePrefix=_ATTRIBUTE_PREFIX,
-            ignoreSurroundingSpaces=False,
-            mode="FAILFAST",
-        ).load(self.path)
-        texts = [F.col(field) for field in self._fields]
-        if not self.as_attributes:
-            texts = [null_if_empty(text) for text in texts]
-        columns = [text.alias(name) for text, name in zip(texts, self.columns)]
         source = [F.col("_metadata.file_path").alias(path_column)] if path_column else []
-        return rows.select(*columns, *self._folders, *source)
+        if not self.as_attributes:
+            rows = self._scan("xml", self._fields, rowTag=ROW_TAG, **_READ_OPTIONS)
+            texts = [null_if_empty(F.col(name.upper())).alias(name) for name in self.columns]
+            return rows.select(*texts, *self._folders, *source)
+        # Line ends within attributes are escaped, so every row has a line of its own.
+        lines = self._scan("text", ["line"]).where(F.ltrim("line").startswith(f"<{ROW_TAG}"))
+        rows = lines.withColumn("_row", self._attributes(F.col("line")))
+        texts = [rows["_row"][field].alias(name) for field, name in zip(self._fields, self.columns)]
+        return rows.select(*texts, *self._folders, *source)
 
     def files(self) -> DataFrame:
         """The ``path``, ``size_bytes`` and ``modified_at`` of each file."""
         listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         return listed.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
 
+    def _scan(self, file_format: str, fields: list[str], **options: str) -> DataFrame:
+        schema = _text_schema([*fields, *self._folders])
+        return self.spark.read.load(self.path, file_format, schema, **options)
+
+    def _attributes(self, row: Column) -> Column:
+        usual = F.from_xml(row, _text_schema(self._fields), _READ_OPTIONS)
+        by_path = [
+            F.get(F.xpath(row, F.lit(f"/{ROW_TAG}/@{name.upper()}")), 0).alias(field)
+            for name, field in zip(self.columns, self._fields)
+        ]
+        return F.when(F.octet_length(row) < _LONGEST_ATTRIBUTE, usual).otherwise(F.struct(*by_path))
+
     @property
     def _fields(self) -> list[str]:
         prefix = _ATTRIBUTE_PREFIX if self.as_attributes else ""
