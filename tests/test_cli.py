@@ -1,3 +1,5 @@
+import pathlib
+
 from tests.samples import frame, report
 from tests.support import assert_rows
 from tradeloom import cli
@@ -31,3 +33,8 @@ def test_jobs_are_listed_and_run_by_name(spark, dataset, folder, capsys):
     assert "offset_gaps" in capsys.readouterr().out
     cli.main(["run", "latest_messages", dataset("sf0.001").folder, "--output", f"{folder}/result"])
     assert spark.read.parquet(f"{folder}/result").count() == 100
+
+
+def test_every_job_is_documented():
+    catalogue = (pathlib.Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in cli.available_jobs() if f"| `{name}` |" not in catalogue] == []
