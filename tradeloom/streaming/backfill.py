@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.times import sent_time
-from tradeloom.functions.variants import number_at
-from tradeloom.operators.envelopes import TIME_KEY, TRADES_TOPIC, open_envelopes
+from tradeloom.operators.envelopes import TIME_KEY, TRADES_TOPIC
 from tradeloom.operators.raw_table import sent_day
 from tradeloom.sources.topics import DEFAULT_FLUSH, FlushPolicy
 from tradeloom.streaming.ingest import TopicIngest
@@ -22,8 +21,9 @@ class HistoryIngest(TopicIngest):
 
 def stamped_before(records: DataFrame, epoch_seconds: float) -> DataFrame:
     """The records whose envelope's time is a number below the given one."""
-    is_history = number_at(F.col("envelope"), TIME_KEY) < epoch_seconds
-    return open_envelopes(records).where(is_history).select(*records.columns)
+    # This reads past the payload. Whether the envelope is sound is for the ingest to decide.
+    stamp = F.from_json(F.col("record_value").cast("string"), f"{TIME_KEY} double")[TIME_KEY]
+    return records.where(stamp < epoch_seconds)
 
 
 def backfill_and_go_live(

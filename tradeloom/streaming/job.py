@@ -5,11 +5,12 @@ from __future__ import annotations
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from concurrent.futures import Future
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.functions.times import MICROS, MINUTE
 from tradeloom.operators.runs import FAILED, SUCCEEDED
@@ -17,9 +18,6 @@ from tradeloom.session import tuned
 from tradeloom.sources import schemas
 from tradeloom.sources.tables import AppendTable, KeyedTable
 
-# Where Spark tells a batch the id of its query. The id lasts as long as the saved progress.
-_QUERY_ID_PROPERTY = "sql.streaming.queryId"
-
 
 class RunLog:
     """A table with one row for each batch that a feed's jobs ran."""
@@ -84,7 +82,7 @@ class StreamJob(ABC):
         """Work off the backlog, then keep running on the job's interval."""
         interval = f"{int(self.interval_seconds * 1000)} milliseconds"
         with tuned(self.spark, self.settings):
-            self._query = self._writer().trigger(processingTime=interval).start()
+            self._query = self._launch(processingTime=interval)
         return self._query
 
     def drain(self) -> Self:
@@ -92,7 +90,7 @@ class StreamJob(ABC):
         was_running = self._query is not None and self._query.isActive
         self.stop()
         with tuned(self.spark, self.settings):
-            self._writer().trigger(availableNow=True).start().awaitTermination()
+            self._launch(availableNow=True).awaitTermination()
         if was_running:
             self.start()
         return self
@@ -112,20 +110,22 @@ class StreamJob(ABC):
             self._query.stop()
             self._query = None
 
-    def _writer(self) -> DataStreamWriter:
-        return (
+    def _launch(self, **trigger: str | bool) -> StreamingQuery:
+        # Batch numbers start again when progress is lost, so a batch's name also has the query's
+        # id, which lasts exactly as long as the progress.
+        query_id: Future[str] = Future()
+        query = (
             self.source.writeStream.queryName(f"{self.name} ({self.progress})")
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.progress}/{self.source_folder}")
-            .foreachBatch(self._run_batch)
+            .foreachBatch(lambda rows, n: self._run_batch(rows, f"{query_id.result()}-{n:09d}"))
+            .trigger(**trigger)
+            .start()
         )
+        query_id.set_result(query.id)
+        return query
 
-    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again when progress is lost, so the name also has the query's id.
-        query_id = self.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        if query_id is None:
-            raise RuntimeError("streaming jobs need PySpark's pinned thread mode, its default")
-        batch = f"{query_id}-{batch_id:09d}"
+    def _run_batch(self, rows: DataFrame, batch: str) -> None:
         if self.run_log is None:
             self.write_batch(rows, batch)
             return
