@@ -14,7 +14,7 @@ _YEAR_2100 = 4_102_444_800
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """Exact floor division of whole numbers, also below zero."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 

@@ -165,6 +165,21 @@ def _parse_with_namespaces(document: bytes) -> Element:
     return ElementTree.fromstring(document, ElementTree.XMLParser(encoding="utf-8"))
 
 
+def _parse_root_name(document: bytes) -> Element:
+    """Check the whole document but build only a bare root, in under half the time."""
+    names = []
+    parser = expat.ParserCreate("utf-8", namespace_separator="}")
+
+    def note_root(name: str, _attributes: object) -> None:
+        names.append("{" + name if "}" in name else name)
+        parser.StartElementHandler = None
+
+    parser.StartDoctypeDeclHandler = _refuse_doctype
+    parser.StartElementHandler = note_root
+    parser.Parse(document, True)
+    return Element(names[0])
+
+
 def read_xml(reader: Reader, *, namespaces: bool = True) -> Callable[[Column | str], Column]:
     """A column function that applies the reader to each document's root element.
 
@@ -172,6 +187,8 @@ def read_xml(reader: Reader, *, namespaces: bool = True) -> Callable[[Column | s
     ``namespaces`` off, names keep their prefixes and ``xmlns`` is an ordinary attribute.
     """
     parse = _parse_with_namespaces if namespaces else _parse_as_written
+    if namespaces and reader is TAG:
+        parse = _parse_root_name
     read, arrow_type = reader.read, to_arrow_type(reader.data_type)
 
     def read_document(document: bytes | None) -> Any:

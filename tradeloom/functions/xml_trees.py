@@ -28,6 +28,7 @@ from tradeloom.functions.xml_readers import Reader, own_text
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Part of a document: each wanted child's name -> what is wanted of it, or None for all of it.
+# Attributes and own text always come along.
 Branches = Mapping[str, "Branches | None"]
 
 _REMEMBERED_PATHS = 10_000
@@ -69,7 +70,7 @@ def _json_value(element: Element, wanted: Branches | None) -> Any:
     for child in element[:]:
         text += child.tail or ""
         name = child.tag
-        if wanted and name not in wanted:
+        if wanted is not None and name not in wanted:
             continue
         value = _json_value(child, wanted and wanted[name])
         if name not in members:

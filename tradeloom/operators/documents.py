@@ -33,7 +33,7 @@ ID_BRANCHES = {"correlationId": None, "header": None}
 PARTY_BRANCHES = {"party": None}
 EVENT_BRANCHES = {
     **dict.fromkeys(["header", "sequenceNumber", "asOfDate", "originatingEvent"]),
-    "trade": {"tradeHeader": {"execution": None}, "swap": {"swapStream": {"@id": None}}},
+    "trade": {"tradeHeader": {"execution": None}, "swap": {"swapStream": {}}},
 }
 
 

@@ -47,7 +47,7 @@ def not_in_bitmaps(records: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The records whose position is not in the set."""
     byte = F.substring("bitmap", F.shiftright(_bit(), 3).cast("int") + 1, 1)
     is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (_bit() % 8).cast("int")) == 1
-    # Full bitmaps compress to nothing on disk, so their size is judged by their number.
+    # Full bitmaps compress to nothing on disk, so their size follows from their number.
     known = broadcast_if_small(bitmaps, _BITMAP_ROW_BYTES)
     joined = records.select("*", _block()).join(known, list(BITMAP_KEYS), "left")
     return joined.where(~is_set.eqNullSafe(True)).select(*records.columns)

@@ -97,6 +97,8 @@ class KafkaTopics:
         settings = {
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
+            # Lets a busy topic partition be read by several tasks.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             "minOffsetsPerTrigger": str(flush.max_records),
             "maxTriggerDelay": f"{int(flush.max_seconds * 1000)}ms",
         }
