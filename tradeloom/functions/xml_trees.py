@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from operator import attrgetter
 from typing import Any
 from xml.etree.ElementTree import Element
@@ -31,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Attributes and own text always come along.
 Branches = Mapping[str, "Branches | None"]
 
-_REMEMBERED_PATHS = 10_000
+_REMEMBERED_RESULTS = 10_000
 
 
 def _rows_of(**columns: DataType) -> ArrayType:
@@ -46,16 +46,31 @@ def _local_name(name: str) -> str:
     return name.rpartition("}")[2].rpartition(":")[2]
 
 
-class _ChildPaths(dict):
-    """(parent path, tag) -> path of local names. Documents share their paths, so they are kept."""
+class _Remembered(dict):
+    """A function's results by argument tuple. Unlike ``functools.cache``, it can go with a task."""
 
-    def __missing__(self, key: tuple[str, str]) -> str:
-        if len(self) >= _REMEMBERED_PATHS:
+    def __init__(self, function: Callable[..., str]):
+        self.function = function
+
+    def __missing__(self, arguments: tuple) -> str:
+        if len(self) >= _REMEMBERED_RESULTS:
             self.clear()
-        return self.setdefault(key, f"{key[0]}/{_local_name(key[1])}")
+        return self.setdefault(arguments, self.function(*arguments))
+
+
+def _attribute_path(path: str, name: str) -> str:
+    return "" if _declares_namespace(name) else f"{path}/@{_local_name(name)}"
+
 
+def _member_names(attribute_names: tuple[str, ...], *tags: str) -> str:
+    attributes = sorted("@" + _local_name(name) for name in attribute_names)
+    return " ".join(attributes + ["/" + _local_name(tag) for tag in tags])
 
-_CHILD_PATHS = _ChildPaths()
+
+# A feed's documents share nearly all their names and paths, so these are worked out only once.
+_CHILD_PATHS = _Remembered(lambda path, tag: f"{path}/{_local_name(tag)}")
+_ATTRIBUTE_PATHS = _Remembered(_attribute_path)
+_MEMBER_NAMES = _Remembered(_member_names)
 
 
 def _trimmed_text(element: Element) -> str:
@@ -164,8 +179,7 @@ def _nodes(root: Element) -> list[tuple[str, str, int, bool]]:
         seen.add(path)
         siblings: dict[str, int] = {}
         for name, value in element.items():
-            if not _declares_namespace(name):
-                below = f"{path}/@{_local_name(name)}"
+            if below := _ATTRIBUTE_PATHS[path, name]:
                 siblings[below] = siblings.get(below, 0) + 1
                 nodes.append((below, value, siblings[below], below not in seen))
                 seen.add(below)
@@ -180,10 +194,8 @@ def _texts(root: Element) -> list[tuple[str, str]]:
 def _elements(root: Element) -> list[tuple[str, str, str]]:
     distinct = {}
     for element, path, _ in _with_paths(root):
-        members = {"@" + _local_name(name): None for name in sorted(element.keys())}
-        for child in element[:]:
-            members[_CHILD_PATHS["", child.tag]] = None
-        distinct[path, _trimmed_text(element), " ".join(members)] = None
+        tags = {child.tag: None for child in element[:]}
+        distinct[path, _trimmed_text(element), _MEMBER_NAMES[tuple(element.keys()), *tags]] = None
     return list(distinct)
 
 
