@@ -216,7 +216,8 @@ def _stored_messages(choose):
     keys = "clearingBroker1 clearingDCO murex_trade_id party1 party2 tradeSource trade_date usi"
     keys += " agent"
     messages = [None, "{}", *BAD_JSON, '{"usi":"x"} tail', '{"usi":"a","usi":"b","USI":"c"}']
-    for value in (None, 7, -1.5, True, [1, "é"], {"a": None}, *TEXTS):
+    numbers = (7, -1.5, 100.0, -12345678.5, 0.0001, "1.0E9")
+    for value in (None, *numbers, True, [1, "é"], {"a": None}, *TEXTS):
         messages.append(json.dumps(dict.fromkeys(keys.split(), value)))
     for _ in range(200):
         message = {key: choose.choice([None, *TEXTS[:10]]) for key in keys.split()}

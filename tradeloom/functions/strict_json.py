@@ -7,7 +7,7 @@ third item or a missing seal, and no text can imitate the seal, since that is it
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tradeloom.functions.columns import computed_once
 from tradeloom.functions.variants import text_at
 
 _SEAL = "_seal"
+_JAVA_EXPONENT = r"(?m)^-?\d\.\d+E-?\d+$"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -48,11 +49,22 @@ def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return _with_value(rows, name, text, VariantType())
 
 
-def with_texts(rows: DataFrame, name: str, text: Column, keys: Iterable[str]) -> DataFrame:
-    """Add ``name``: a struct of the top-level keys' values as text, or null if it is no object.
+def with_texts(rows: DataFrame, text: Column, columns: Mapping[str, str]) -> DataFrame:
+    """Add a column for each chosen top-level key; all are null unless the text is one JSON object.
 
     A string gives its content and any other value its compact JSON. Of repeated keys the last
-    counts. This is several times faster than going through a variant.
+    counts. Reading into a struct is several times faster than building a variant, but cannot tell
+    apart keys that differ only in case.
     """
-    fields = [StructField(key, StringType()) for key in dict.fromkeys([*keys, _SEAL])]
-    return _with_value(rows, name, text, StructType(fields))
+    keys = list(dict.fromkeys([*columns.values(), _SEAL]))
+    value = F.col("_value")
+    if len({key.lower() for key in keys}) < len(keys):
+        texts = {name: text_at(value, key) for name, key in columns.items()}
+        return with_variant(rows, "_value", text).withColumns(texts).drop("_value")
+
+    fields = StructType([StructField(key, StringType()) for key in keys])
+    # The struct reader rewrites 12345678.5 as 1.23456785E7, so such a row is read as a variant.
+    is_rewritten = F.concat_ws("\n", "_value.*").rlike(_JAVA_EXPONENT)
+    plain = F.coalesce(F.when(is_rewritten, F.try_parse_json(text).try_cast(fields)), value)
+    parsed = _with_value(rows, "_value", text, fields).withColumn("_value", plain)
+    return parsed.withColumns({name: value[key] for name, key in columns.items()}).drop("_value")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
-from tradeloom.functions.strict_json import with_texts, with_variant
+from tradeloom.functions.strict_json import with_texts
 from tradeloom.functions.variants import text_at
 from tradeloom.functions.xml_readers import (
     LEADING_TEXT,
@@ -112,20 +112,12 @@ def with_message_values(
     messages: DataFrame, columns: Mapping[str, str] = TRADE_COLUMNS
 ) -> DataFrame:
     """Add a text column for each chosen key of ``message``: a map, a variant or JSON text."""
-    keys = set(columns.values())
-    source = "message"
-    if isinstance(messages.schema[source].dataType, StringType):
-        source = "_parsed"
-        # Struct fields are the faster way, but cannot tell apart keys that differ only in case.
-        if len({key.lower() for key in keys}) == len(keys):
-            messages = with_texts(messages, source, F.col("message"), sorted(keys))
-        else:
-            messages = with_variant(messages, source, F.col("message"))
-    if isinstance(messages.schema[source].dataType, VariantType):
-        values = {name: text_at(F.col(source), key) for name, key in columns.items()}
-    else:
-        values = {name: F.col(source)[key] for name, key in columns.items()}
-    return messages.withColumns(values).drop("_parsed")
+    message, message_type = F.col("message"), messages.schema["message"].dataType
+    if isinstance(message_type, StringType):
+        return with_texts(messages, message, columns)
+    if isinstance(message_type, VariantType):
+        return messages.withColumns({name: text_at(message, key) for name, key in columns.items()})
+    return messages.withColumns({name: message[key] for name, key in columns.items()})
 
 
 def message_entries(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.reports import reports, with_fields
 from tradeloom.sources.tables import AppendTable, append_or_quarantine
-from tradeloom.streaming.job import StreamJob
+from tradeloom.streaming.job import StreamJob, state_partitioning
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 MESSAGE_KEY = ("sender", "message_id")
@@ -55,10 +55,14 @@ class FirstCopies(StreamJob):
     """
 
     name = "first_copies"
-    settings = {**StreamJob.settings, **_STATE_ON_DISK}
 
     def __init__(
-        self, raw: DataFrame, table: str, progress: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+        self,
+        raw: DataFrame,
+        table: str,
+        progress: str,
+        vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+        state_partitions: int | None = None,
     ):
         reason = F.when(~F.col("is_report"), "no_report").when(
             F.col("message_id").isNull(), "no_message_id"
@@ -70,6 +74,8 @@ class FirstCopies(StreamJob):
         )
         keys = [*MESSAGE_KEY, "own_key"]
         super().__init__(_thinned(rows, keys).dropDuplicates(keys).drop("own_key"), progress)
+        partitioning = state_partitioning(self.spark, state_partitions)
+        self.settings = {**self.settings, **_STATE_ON_DISK, **partitioning}
         self.table = AppendTable(self.spark, table, DELIVERED_SCHEMA)
         self.set_aside = AppendTable(self.spark, f"{table}_set_aside", SET_ASIDE_SCHEMA)
 

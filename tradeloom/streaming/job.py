@@ -19,6 +19,15 @@ from tradeloom.sources import schemas
 from tradeloom.sources.tables import AppendTable, KeyedTable
 
 
+def state_partitioning(spark: SparkSession, partitions: int | None = None) -> dict[str, str]:
+    """The setting that splits a job's state, which its first run fixes for good.
+
+    Every partition costs files in each batch, so by default there is just one for each core.
+    """
+    count = partitions or spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(count)}
+
+
 class RunLog:
     """A table with one row for each batch that a feed's jobs ran."""
 

@@ -13,7 +13,7 @@ from tradeloom.functions.text import byte_count
 from tradeloom.functions.times import MINUTE, period_start, sent_time
 from tradeloom.functions.xml_readers import TAG, read_xml
 from tradeloom.sources.tables import KeyedTable
-from tradeloom.streaming.job import StreamJob
+from tradeloom.streaming.job import StreamJob, state_partitioning
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 # An alert needs at least this many bad rows, and more than one row in this many to be bad.
@@ -29,10 +29,7 @@ class _WindowTable(StreamJob):
     def __init__(self, windows: DataFrame, table: str, progress: str):
         super().__init__(windows, progress)
         self.table = KeyedTable(self.spark, table, windows.schema.toDDL(), ["window_start"])
-        # Every state partition costs files in each batch, and this state is too small to need many.
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = min(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        self.settings = {"spark.sql.shuffle.partitions": str(partitions)}
+        self.settings = state_partitioning(self.spark)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         self.table.upsert(rows, batch)
