@@ -33,7 +33,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -14,6 +14,7 @@ from tradeloom.sources.workspace import checkpointed, stored
 LINEAGE_FIELDS = ("prior_id",)
 DEAL_FIELDS = ("prior_id", "ticket_id", "package_id")
 OWNERSHIP_FIELDS = (*STATUS_FIELDS, "party1", "currency", "notional")
+DEALING_COLUMNS = ("murex_trade_id", "party1", "party2")
 
 
 def _replacements(trades: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def ownership_totals(trades: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def _dealings(trades: DataFrame) -> DataFrame:
-    return trades.select("murex_trade_id", "party1", "party2").dropna()
+    return trades.select(*DEALING_COLUMNS).dropna()
 
 
 def top_counterparties(trades: DataFrame, count: int = 3) -> DataFrame:

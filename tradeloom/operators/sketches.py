@@ -17,6 +17,8 @@ _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 _MERGE_TASKS = 256
 
 DELAY_FIELDS = ("venue", "created_at")
+DAILY_COLUMNS = ("tradesource", "trade_date", "murex_trade_id")
+PAIR_COLUMNS = ("party1", "party2")
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -74,9 +76,7 @@ def heavy_pairs(trades: DataFrame, share: float = 0.001) -> DataFrame:
     ``share``, in any row order. So every heavy pair appears, and none with under half the share.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(12 / share)
-    pairs = trades.dropna(subset=["party1", "party2"]).select(
-        F.to_json(F.struct("party1", "party2")).alias("pair")
-    )
+    pairs = trades.select(*PAIR_COLUMNS).dropna().select(F.to_json(F.struct("*")).alias("pair"))
     # Summaries are merged in two steps, so that no single task has to take in all of them.
     bundles = pairs.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
         F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("summary"),

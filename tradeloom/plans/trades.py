@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import exposure, lifecycle, networks, shredding, sketches
 from tradeloom.operators.envelopes import of_topic
+from tradeloom.operators.messages import TRADE_COLUMNS, with_message_values
 from tradeloom.operators.reports import VERSION_KEY, current_reports, reports
 from tradeloom.operators.trade_state import TradeState
-from tradeloom.plans.messages import stored_trades
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.tables import replace_table
 from tradeloom.sources.workspace import fresh_folder
@@ -24,6 +24,11 @@ def _trades(spark: SparkSession, data_dir: str, fields: Iterable[str]) -> DataFr
     return current_reports(Dataset(spark, data_dir).documents(), fields)
 
 
+def _messages(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
+    stored = Dataset(spark, data_dir).table("stored_messages")
+    return with_message_values(stored, {name: TRADE_COLUMNS[name] for name in columns})
+
+
 def trade_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each trade's current state, merge the topic's newer reports in, and return it."""
     dataset = Dataset(spark, data_dir)
@@ -92,17 +97,17 @@ def party_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each portfolio's three main counterparties, to show how concentrated it is."""
-    return networks.top_counterparties(stored_trades(spark, data_dir))
+    return networks.top_counterparties(_messages(spark, data_dir, networks.DEALING_COLUMNS))
 
 
 def party_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank parties by how central they are in the network of who trades with whom."""
-    return networks.party_centrality(stored_trades(spark, data_dir))
+    return networks.party_centrality(_messages(spark, data_dir, networks.DEALING_COLUMNS))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per source and day, and estimate distinct trades from those alone."""
-    daily = sketches.daily_trade_sketches(stored_trades(spark, data_dir))
+    daily = sketches.daily_trade_sketches(_messages(spark, data_dir, sketches.DAILY_COLUMNS))
     return sketches.distinct_trade_estimates(replace_table(daily, fresh_folder(spark, "sketches")))
 
 
@@ -113,4 +118,4 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of parties that dominate message traffic, with bounded memory."""
-    return sketches.heavy_pairs(stored_trades(spark, data_dir))
+    return sketches.heavy_pairs(_messages(spark, data_dir, sketches.PAIR_COLUMNS))

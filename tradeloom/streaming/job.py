@@ -87,8 +87,10 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Store one batch. After a crash the last batch comes again, under the same name."""
 
-    def start(self) -> StreamingQuery:
-        """Work off the backlog, then keep running on the job's interval."""
+    def start(self, interval_seconds: float | None = None) -> StreamingQuery:
+        """Work off the backlog, then keep running on an interval, by default the job's own."""
+        if interval_seconds is not None:
+            self.interval_seconds = interval_seconds
         interval = f"{int(self.interval_seconds * 1000)} milliseconds"
         with tuned(self.spark, self.settings):
             self._query = self._launch(processingTime=interval)
