@@ -82,6 +82,7 @@ def heavy_pairs(trades: DataFrame, share: float = 0.001) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("summary"),
         F.count("*").alias("messages"),
     )
+    # With a constant key, no input gives no row rather than an empty summary.
     overall = bundles.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
         F.sum("messages").alias("total_messages"),

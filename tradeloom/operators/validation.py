@@ -34,14 +34,20 @@ def _is_invalid(xml: Column, xsd_name: str) -> Column:
 
 
 def _as_document(type_name: str, namespace: str) -> Reader:
-    """Reads an element as a document of its own that states its type, and so can be validated."""
+    """Reads an element as a document of its own that states its type, and so can be validated.
 
-    def serialize(element: ElementTree.Element) -> str:
+    One that is nested too deeply to write out gives null, and is not singled out as failing.
+    """
+
+    def serialize(element: ElementTree.Element) -> str | None:
         attributes = {**element.attrib, "xmlns": namespace, _XSI_TYPE: type_name}
         section = ElementTree.Element(element.tag, attributes)
         section.text = element.text
         section.extend(element)
-        return ElementTree.tostring(section, encoding="unicode")
+        try:
+            return ElementTree.tostring(section, encoding="unicode")
+        except RecursionError:
+            return None
 
     return Reader(StringType(), serialize)
 
