@@ -1,9 +1,8 @@
-import os
-
 import pytest
 
 from tests.awkward import awkward_tables, write_dataset
 from tests.brute_force.data import Tables
+from tests.support import sample_folder
 from tradeloom.session import build_session, tuned
 
 
@@ -51,7 +50,7 @@ def dataset(spark, tmp_path_factory):
             rows = awkward_tables() if name == "awkward" else {}
             folder = write_dataset(tmp_path_factory.mktemp(name), rows)
         else:
-            folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+            folder = sample_folder(name)
         return loaded.setdefault(name, Tables(folder))
 
     return load

@@ -1,11 +1,20 @@
-"""Comparing a DataFrame with expected rows."""
+"""Finding the sample data, and comparing a DataFrame with expected rows."""
 
 import math
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql.types import StructType
 
 
+def sample_folder(name):
+    """The folder of a sample dataset, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 class About:
     """An expected number that may be off by floating-point error."""
 

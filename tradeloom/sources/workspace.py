@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tradeloom.session import tuned
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -48,7 +50,9 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "working-table")
-    rows.write.parquet(path)
+    # Once the rows are stored their shuffle files are of no use, so their disk is freed at once.
+    with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
