@@ -1,12 +1,14 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-The field tags each word, from the word itself, its beginnings and ending, and its neighbours. It
-learns from marked spans. Where only whole documents are labelled, the words to mark are first
-inferred: those that occur in toxic documents far more often than chance allows.
+The field tags each word from the word itself, its stems and ending, its neighbours, and how often
+its stems recur in the text, which tells a tirade from an innocent look-alike. It learns from marked
+spans. Where only whole documents are labelled, the words to mark are first inferred: those that
+occur in toxic documents far more often than chance allows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -25,6 +27,8 @@ DEFAULT_LIMIT = SampleLimit(documents=4000, text_bytes=6 << 20)
 
 _STEM_LENGTHS = (4, 5, 6)
 _ENDING_LENGTH = 4
+# Densities are told apart by powers of two, from about one word in 64 to one in 512.
+_RARITY_BITS = (6, 10)
 _BATCH_BYTES = 1 << 16
 # A cue is this many times as frequent in toxic documents, with this chance of a false one.
 _MIN_RATIO = 20
@@ -46,10 +50,20 @@ class _Tokens:
         self.endings = hashes.of(np.maximum(words.ends - _ENDING_LENGTH, words.starts), words.ends)
         self.opens = words.opens_text()
 
+    def _recurrences(self) -> Iterator[np.ndarray]:
+        """Each stem together with its rough number and density in its own text."""
+        text = self.words.text_numbers()
+        lengths = np.diff(self.words.bounds)[text]
+        for stems in self.forms[1:]:
+            same, _ = pd.factorize(stems + text.astype(np.uint64))
+            counts = np.bincount(same)[same]
+            rarity = np.frexp(lengths // counts)[1].clip(*_RARITY_BITS)
+            yield stems + (np.minimum(counts, 2) << 4 | rarity).astype(np.uint64)
+
     def slots(self) -> np.ndarray:
         previous = np.roll(self.forms[0], 1) * ~self.opens
         following = np.roll(self.forms[0] * ~self.opens, -1)
-        features = np.vstack([self.forms, self.endings, previous, following])
+        features = np.vstack([self.forms, self.endings, previous, following, *self._recurrences()])
         features += np.arange(len(features), dtype=np.uint64)[:, None] << 8
         return (scrambled(features) >> (64 - SLOT_BITS)).astype(np.int32)
 
@@ -75,7 +89,7 @@ def _originals(texts: pa.Array) -> np.ndarray:
 
 
 def _significant(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """Which forms are cues, given the toxic and the clean documents that each occurs in."""
+    """Which kinds of evidence tell, given how many toxic and clean documents have each."""
     if not (in_toxic.any() and in_clean.any()):
         return np.zeros(len(in_toxic), bool)
     total = in_toxic + in_clean
@@ -93,24 +107,29 @@ def _significant(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
 def _cues(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """The word forms that explain why the ``toxic`` texts are labelled so.
 
-    Texts that a cue explains are set aside, so that rarer cues stand out among the rest.
+    The evidence is that a text has a form, or has it in several different words. Texts that a cue
+    explains are set aside, so that rarer cues stand out among the rest.
     """
-    occurrences = []
+    found = []
     for rows in chunks(texts, _BATCH_BYTES):
         tokens = _Tokens(texts[rows])
-        text = np.tile(rows.start + tokens.words.text_numbers(), len(tokens.forms))
-        found = pd.DataFrame({"text": text.astype(np.int32), "form": tokens.forms.ravel()})
-        occurrences.append(found.drop_duplicates())
-    occurrences = pd.concat(occurrences, ignore_index=True)
-    text, (form, forms) = occurrences["text"].to_numpy(), pd.factorize(occurrences["form"])
-
-    in_clean = np.bincount(form[~toxic[text]], minlength=len(forms))
-    text, form = text[toxic[text]], form[toxic[text]]
+        text = (rows.start + tokens.words.text_numbers()).astype(np.uint32)
+        new_word = ~pd.Index(tokens.forms[0] + text).duplicated()
+        for forms in tokens.forms:
+            uses = pd.DataFrame({"text": text[new_word], "form": forms[new_word]})
+            found.append(uses.assign(again=uses.duplicated()).drop_duplicates())
+    found = pd.concat(found, ignore_index=True)
+    text, (form, forms) = found["text"].to_numpy(), pd.factorize(found["form"])
+    evidence = 2 * form + found["again"].to_numpy()
+
+    texts_with = partial(np.bincount, minlength=2 * len(forms))
+    in_clean = texts_with(evidence[~toxic[text]])
+    text, evidence = text[toxic[text]], evidence[toxic[text]]
     is_cue = np.zeros(len(forms), bool)
-    while (new := _significant(np.bincount(form, minlength=len(forms)), in_clean)).any():
-        is_cue |= new
-        unexplained = ~np.isin(text, text[new[form]])
-        text, form = text[unexplained], form[unexplained]
+    while (telling := _significant(texts_with(evidence), in_clean)).any():
+        is_cue |= telling.reshape(-1, 2).any(axis=1)
+        unexplained = ~np.isin(text, text[telling[evidence]])
+        text, evidence = text[unexplained], evidence[unexplained]
     return forms[is_cue].to_numpy()
 
 
