@@ -45,7 +45,9 @@ def test_odd_turns(frame):
         (6, 0, "a:1", "b"),
         (7, 0, "a", "1:b"),
     ]
-    found = {row.conv_id: row for row in format_conversations(frame(rows, TURNS), BRACKETS).collect()}
+    found = {
+        row.conv_id: row for row in format_conversations(frame(rows, TURNS), BRACKETS).collect()
+    }
     assert sorted(found) == [1, 2, 3, 4, 6, 7]
     assert found[1].text == "[user:again]"
     assert found[2].text == "[unknown:][user:last]"

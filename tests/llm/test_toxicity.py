@@ -63,7 +63,9 @@ def test_document_labels_suffice_and_held_out_ones_are_not_read(spark, tmp_path)
     rows = [*numbered(texts), *odd_documents()]
     write(tmp_path, "labels", labels, LABELS)
     result = toxicity_scores(spark, write(tmp_path, "documents", rows))
-    assert_schema(result, "doc_id long, held_out boolean, score double, predicted int, spans string")
+    assert_schema(
+        result, "doc_id long, held_out boolean, score double, predicted int, spans string"
+    )
     result = result.collect()
     assert len(result) == len(rows)
     assert all(row.held_out == held_out(row.doc_id) and 0 <= row.score <= 1 for row in result)

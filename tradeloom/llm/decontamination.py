@@ -2,7 +2,7 @@
 
 The benchmark is indexed in blocks of bounded size, and each block is taken to the documents, so the
 corpus is never shuffled for the search. Windows of an item's size are embedded and hashed as
-``edit_distance`` describes, and every collision is verified by the exact distance of the whole item.
+``edit_distance`` describes, and every collision is verified by the whole item's exact distance.
 """
 
 from __future__ import annotations

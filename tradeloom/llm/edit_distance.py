@@ -25,7 +25,7 @@ def _random_words(random: np.random.Generator, *shape: int) -> np.ndarray:
 class Walks(NamedTuple):
     """Some walks over windows of ``size`` words.
 
-    Each has ``coins`` by step, and for each of its keys the ``sampled`` steps and their ``factors``.
+    Each has ``coins`` by step, and for each key the ``sampled`` steps and their ``factors``.
     """
 
     size: int
@@ -69,7 +69,9 @@ def _edited(windows: np.ndarray, edits: int, random: np.random.Generator) -> np.
         at, shift = random.integers(size, size=(rows, 1)), random.integers(-1, 2, size=(rows, 1))
         source = np.where(places < at, places, places + shift)
         source[(places == at) & (shift < 1)] = size
-        windows = np.take_along_axis(np.hstack([windows, _random_words(random, rows, 1)]), source, 1)
+        windows = np.take_along_axis(
+            np.hstack([windows, _random_words(random, rows, 1)]), source, 1
+        )
     return windows
 
 

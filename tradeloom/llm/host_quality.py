@@ -78,7 +78,9 @@ def text_measures(docs: DataFrame, host: Column | str) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("windows")),
     }
-    return rows.select("doc_id", "host", *[n.cast("long").alias(name) for name, n in counts.items()])
+    return rows.select(
+        "doc_id", "host", *[n.cast("long").alias(name) for name, n in counts.items()]
+    )
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:

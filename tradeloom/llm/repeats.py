@@ -107,7 +107,9 @@ def _bucketed_segments(pieces: DataFrame, anchors: DataFrame, bucket_size: int)
     shared = stored(anchors.groupBy("seed").count().where("count > 1"))
     parts = F.ceil(F.col("count") / bucket_size)
     bucket = F.col("seed").bitwiseXOR(F.pmod(F.xxhash64(*_PIECE, "start"), parts))
-    segment = F.struct(bucket.alias("bucket"), (parts > 1).alias("split"), "start", "length", "lead")
+    segment = F.struct(
+        bucket.alias("bucket"), (parts > 1).alias("split"), "start", "length", "lead"
+    )
     wanted = stored(
         anchors.join(shared, "seed").groupBy(*_PIECE).agg(F.collect_set(segment).alias("segments"))
     )
@@ -126,7 +128,9 @@ def _bucketed_segments(pieces: DataFrame, anchors: DataFrame, bucket_size: int)
     )
 
 
-def _whole_buckets(batches: Iterable[pa.RecordBatch], rows_at_once: int) -> Iterator[pa.RecordBatch]:
+def _whole_buckets(
+    batches: Iterable[pa.RecordBatch], rows_at_once: int
+) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``bucket`` so that no bucket is divided."""
     held = []
     for batch in batches:
