@@ -28,7 +28,9 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or reused: the id and the text's hash."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # Nullable like a stored key's, or Spark would cast the key to join it, and shuffle once more.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
