@@ -63,8 +63,7 @@ def test_components_that_span_many_tasks(scattered, parents):
     assert sorted(map(sorted, found)) == sorted(map(sorted, group(nodes, home).values()))
 
 
-@pytest.mark.parametrize("arcs_per_block, tolerance", [(1000, 1e-9), (25, 1e-4)])
-def test_page_rank_solves_the_linear_system(spark, arcs_per_block, tolerance):
+def test_page_rank_solves_the_linear_system(scattered):
     """The star and the path are bipartite, on which plain power iteration is at its slowest."""
     star, path = [(0, n) for n in range(1, 20)], pairwise(range(20, 30))
     pairs = [*star, *path, (30, 31), (31, 32), (30, 32)]
@@ -74,10 +73,6 @@ def test_page_rank_solves_the_linear_system(spark, arcs_per_block, tolerance):
         weights[left, right] = weights[right, left] = weight
     exact = np.linalg.solve(np.eye(33) - 0.85 * weights / weights.sum(0), np.full(33, 0.15 / 33))
 
-    result = graphs.page_rank(
-        frame(spark, edges, "left int, right int, weight int"),
-        tolerance=tolerance,
-        arcs_per_block=arcs_per_block,
-    )
+    result = graphs.page_rank(frame(scattered, edges, "left int, right int, weight int"))
     degrees = np.count_nonzero(weights, axis=0).tolist()
-    assert_rows(result, [(n, degrees[n], About(exact[n], rel=10 * tolerance)) for n in range(33)])
+    assert_rows(result, [(n, degrees[n], About(exact[n], rel=1e-8)) for n in range(33)])

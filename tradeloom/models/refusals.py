@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,10 @@ EXAMPLE_FIELDS = (
     "broker",
     "venue",
 )
-INPUTS = ["log_notional", "years", "no_broker", "venue"]
+NUMERIC_INPUTS = ["log_notional", "years", "no_broker"]
 
 # Venues are hashed into this many slots, so the model's size is fixed and new venues need no care.
 _FEATURE_SLOTS = 1 << 12
-# Scores are compared to this many decimals when measuring quality.
-_SCORE_DECIMALS = 4
 
 
 def refusal_examples(report_rows: DataFrame) -> DataFrame:
@@ -60,7 +59,8 @@ def train(examples: DataFrame) -> PipelineModel:
         return PipelineModel([undecided])
     # A ridge as strong as one example keeps the weights of rare venues finite.
     stages = [
-        FeatureHasher(inputCols=INPUTS, outputCol="features", numFeatures=_FEATURE_SLOTS),
+        FeatureHasher(inputCols=["venue"], outputCol="venue_slots", numFeatures=_FEATURE_SLOTS),
+        VectorAssembler(inputCols=[*NUMERIC_INPUTS, "venue_slots"], outputCol="features"),
         LogisticRegression(regParam=1 / sum(counts.values()), tol=1e-5),
     ]
     labelled = examples.withColumn("label", F.col("refused").cast("double"))
@@ -77,22 +77,13 @@ def score(examples: DataFrame, model: PipelineModel) -> DataFrame:
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row: the numbers of ``refused`` and ``cleared`` examples, and the ``area_under_roc``."""
-    bins = scored.groupBy(F.bround("refusal_score", _SCORE_DECIMALS).alias("score")).agg(
+    counts = scored.agg(
         F.count_if("refused").alias("refused"), F.count_if(~F.col("refused")).alias("cleared")
     )
-    # Walk up the scores: each refusal outranks the cleared trades below it and half of its ties.
-    outranked = """aggregate(
-        sort_array(collect_list(struct(score, refused, cleared))),
-        struct(0D AS below, 0D AS pairs),
-        (so_far, bin) -> struct(
-            so_far.below + bin.cleared AS below,
-            so_far.pairs + bin.refused * (so_far.below + bin.cleared / 2) AS pairs)
-    ).pairs"""
-    return bins.selectExpr(
-        "zeroifnull(sum(refused)) AS refused",
-        "zeroifnull(sum(cleared)) AS cleared",
-        f"try_divide({outranked}, double(sum(refused)) * sum(cleared)) AS area_under_roc",
-    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="refusal_score", numBins=0)
+    labelled = scored.withColumn("label", F.col("refused").cast("double"))
+    area = evaluator.evaluate(labelled) if all(counts.first()) else None
+    return counts.withColumn("area_under_roc", F.lit(area).cast("double"))
 
 
 def train_and_score(examples: DataFrame, cutoff: date, folder: str) -> DataFrame:

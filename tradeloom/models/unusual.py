@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.text import null_if_empty
 from tradeloom.functions.xml_trees import ELEMENTS
-from tradeloom.operators.joins import with_group_figures
+from tradeloom.operators.joins import broadcast_if_small, with_group_figures
 from tradeloom.operators.ordering import numbered
 from tradeloom.operators.reports import reports
 from tradeloom.sources.workspace import checkpointed
@@ -24,10 +24,17 @@ TRAIT = ["node_path", "trait"]
 ORDINARY_SURPRISAL = 3.0
 # What a trait counts for if the model has never seen it.
 UNSEEN_SURPRISAL = 20.0
+_SHOWN_CHARACTERS = 32
+
+
+def _shortened(text: Column) -> Column:
+    """A long text as its beginning and a hash of the whole, so that different texts stay apart."""
+    hashed = F.concat_ws("...", F.left(text, F.lit(_SHOWN_CHARACTERS)), F.hex(F.xxhash64(text)))
+    return F.when(F.length(text) <= _SHOWN_CHARACTERS, text).otherwise(hashed)
 
 
 def _look(text: Column) -> Column:
-    """A number's sign and magnitude, a short code itself, or else the text's pattern."""
+    """A number's sign and magnitude, a text without digits itself, or else the text's pattern."""
     number = text.try_cast("double")
     magnitude = F.concat_ws(
         "e", F.signum(number).cast("int"), F.floor(F.log10(F.abs(number))).try_cast("int")
@@ -35,9 +42,8 @@ def _look(text: Column) -> Column:
     pattern = F.regexp_replace(text, r"[A-Za-z0-9]+", "x")
     return (
         F.when(text.rlike(r"\A-?\d+(\.\d+)?\z"), F.concat(F.lit("about "), magnitude))
-        .when(text.rlike(r"\A\D{0,32}\z"), text)
-        .when(F.length(pattern) <= 32, F.concat(F.lit("like "), pattern))
-        .otherwise("free text")
+        .when(text.rlike(r"\d"), F.concat(F.lit("like "), _shortened(pattern)))
+        .otherwise(_shortened(text))
     )
 
 
@@ -63,16 +69,22 @@ def fit_surprisals(traits: DataFrame) -> DataFrame:
     return with_group_figures(counts, ["node_path"], typical).select(*TRAIT, "seen", surprisal)
 
 
-def rank_reports(traits: DataFrame, model: DataFrame) -> DataFrame:
+def rank_reports(traits: DataFrame, model: DataFrame, all_seen: bool = False) -> DataFrame:
     """Every report by descending ``unusualness``, with the path and trait that stand out most.
 
-    A trait counts once in a report, so a long schedule is not unusual for its length alone.
+    A trait counts once in a report, so a long schedule is not unusual for its length alone. If the
+    model was fitted on these very traits, say ``all_seen``: then only its rare traits are joined.
     """
     surprisal = F.coalesce("surprisal", F.lit(UNSEEN_SURPRISAL))
     finding = F.when(surprisal > ORDINARY_SURPRISAL, F.struct(surprisal.alias("surprisal"), *TRAIT))
+    scored = traits.join(model, TRAIT, "left")
+    if all_seen:
+        rare = model.where(surprisal > ORDINARY_SURPRISAL)
+        rare = rare.select(F.xxhash64(*TRAIT).alias("trait_hash"), "surprisal")
+        is_rare = F.xxhash64(*TRAIT) == F.col("trait_hash")
+        scored = traits.join(broadcast_if_small(rare, row_bytes=32), is_rare, "left")
     scores = (
-        traits.join(model, TRAIT, "left")
-        .select("row_id", finding.alias("finding"))
+        scored.select("row_id", finding.alias("finding"))
         .distinct()
         .groupBy("row_id")
         .agg(

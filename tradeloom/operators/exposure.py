@@ -95,11 +95,11 @@ def open_book_by_day(report_rows: DataFrame) -> DataFrame:
         F.sum("trades").over(by_day).alias("open_trades"),
         F.sum("notional").over(by_day).cast("decimal(38,2)").alias("open_notional"),
     )
-    days = changes.select(F.col("day").alias("book_day"), F.year("day").alias("year")).distinct()
+    days = changes.select(F.col("day").alias("book_day"))
     return (
         stretches.where(F.col("open_trades") > 0)
-        .withColumn("year", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))))
-        .join(days, "year")
-        .where(F.col("book_day").between(F.col("first_day"), F.col("last_day")))
+        .withColumn("day_no", F.explode(F.sequence(*map(F.unix_date, ("first_day", "last_day")))))
+        .withColumn("book_day", F.date_from_unix_date("day_no"))
+        .join(days, "book_day", "left_semi")
         .select("book_day", "currency", "open_trades", "open_notional")
     )

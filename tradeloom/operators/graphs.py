@@ -7,18 +7,20 @@ broadcast a side that turns out small or split the rows of a node with very many
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.sources.workspace import stored, stored_with_count
 
 # Joins per pass of a climb. Each pass multiplies the distance covered by one more than this.
 _JUMPS = 3
+# PageRank stores its ranks, and tests whether they have settled, after this many passes.
+_PASSES_PER_STORE = 4
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
@@ -177,77 +179,42 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _solved_by_block(nodes: DataFrame, arcs: DataFrame, tolerance: float) -> DataFrame:
-    """Add each node's rank, ``solved`` for its ``inflow`` and the arcs within its ``block``."""
-
-    def solve(block: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        places = pd.Index(block["node"])
-        source, target = places.get_indexer(inside["node"]), places.get_indexer(inside["target"])
-        share = inside["share"].to_numpy(float)
-        solved = spreading = block["inflow"].to_numpy()
-        while (abs(spreading) > tolerance * abs(solved)).any():
-            spreading = np.bincount(target, share * spreading[source], len(block))
-            solved = solved + spreading
-        return block.assign(solved=solved)
-
-    schema = nodes.withColumn("solved", F.col("inflow")).schema
-    return nodes.groupBy("block").cogroup(arcs.groupBy("block")).applyInPandas(solve, schema)
-
-
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    arcs_per_block: int = 2_000_000,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank of an undirected graph: each ``node``'s ``degree`` and ``rank``.
 
     ``edges`` has one row per pair of ``left`` and ``right``, with a positive ``weight``.
 
-    This is a block Jacobi iteration. Nodes are hashed into blocks of bounded size. In each pass a
-    join carries rank between the blocks, and a task settles each block internally. An undirected
-    graph has real eigenvalues, so Chebyshev weights (Golub and Varga, 1961) cut the passes to under
-    a third. It stops once no rank changes by more than ``tolerance`` of itself.
+    A pass joins the ranks to the arcs and sums what flows into each node, at every size of graph.
+    An undirected graph has real eigenvalues, so Chebyshev weights (Golub and Varga, 1961) cut the
+    passes to under a third. It stops once no rank changes by more than ``tolerance`` of itself.
     """
-    both_ways = edges.selectExpr("stack(2, left, right, right, left) AS (node, target)", "weight")
-    arcs, arc_count = stored_with_count(both_ways, F.count("*"))
+    arcs = stored(
+        edges.selectExpr("stack(2, left, right, right, left) AS (node, target)", "weight")
+    )
     nodes, node_count = stored_with_count(
         arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
         F.count("*"),
     )
-    blocks = max(1, math.ceil(arc_count / arcs_per_block))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
     share = (F.col("weight") / F.col("strength") * damping).alias("share")
-    block = block_of("node").alias("block")
-    shares = arcs.join(nodes, "node").select("node", "target", share, block)
-    is_inside = F.col("block") == block_of("target")
-    shares, crossing = stored_with_count(shares, F.count_if(~is_inside))
-
-    ranks = nodes.selectExpr("node", "1D AS rank", "1D AS previous")
-    for weight in _chebyshev_weights(damping):
-        flows = shares.where(~is_inside).join(ranks, "node")
-        gathered = (
-            flows.selectExpr("target AS node", "share * rank AS flow")
-            .unionByName(ranks, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                block,
-                (F.zeroifnull(F.sum("flow")) + (1 - damping)).alias("inflow"),
-                F.max("rank").alias("rank"),
-                F.max("previous").alias("previous"),
+    # A loop without a share hands a node its own last ranks, so a pass reads the ranks only once.
+    loops = nodes.selectExpr("node", "node AS target", "double(NULL) AS share")
+    shares = stored(arcs.join(nodes, "node").select("node", "target", share).union(loops))
+
+    ranks, unsettled = nodes.selectExpr("node", "1D AS rank", "1D AS previous"), node_count
+    weights = _chebyshev_weights(damping)
+    while unsettled:
+        for weight in islice(weights, _PASSES_PER_STORE):
+            gathered = shares.join(ranks, "node").groupBy("target").agg(
+                F.expr(f"sum(share * rank) + {1 - damping}D AS solved"),
+                F.expr("max(IF(share IS NULL, rank, NULL)) AS rank"),
+                F.expr("max(IF(share IS NULL, previous, NULL)) AS previous"),
             )
-        )
-        stepped = _solved_by_block(gathered, shares.where(is_inside), tolerance / 1000).selectExpr(
-            "node",
-            f"previous + {weight}D * (solved - previous) AS rank",
-            "rank AS previous",
-            f"abs(solved - rank) > {tolerance}D * abs(solved) AS unsettled",
-        )
-        ranks, unsettled = stored_with_count(stepped, F.count_if("unsettled"))
-        if not (unsettled and crossing):
-            break
+            ranks = gathered.selectExpr(
+                "target AS node",
+                f"previous + {weight}D * (solved - previous) AS rank",
+                "rank AS previous",
+                f"abs(solved - rank) > {tolerance}D * abs(solved) AS unsettled",
+            )
+        ranks, unsettled = stored_with_count(ranks, F.count_if("unsettled"))
     rank = F.try_divide("rank", F.lit(node_count)).alias("rank")
     return nodes.join(ranks, "node").select("node", "degree", rank)
