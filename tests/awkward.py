@@ -7,6 +7,7 @@ import re
 import pyarrow.parquet as pq
 
 from tests.samples import (
+    REPORT_XSD,
     START,
     arrow_table,
     at,
@@ -289,11 +290,13 @@ def awkward_tables():
         "send_requests": choose.sample(requests, len(requests)),
         "message_templates": [(1, "<a>12345678123456785678</a>"), (2, "<none/>"), (3, "")],
         "party_directory": _party_directory(),
+        "burst_records": _topic_records(choose),
     }
 
 
 def write_dataset(folder, tables):
-    """Write a dataset folder. A table that is not given is written empty."""
+    """Write a dataset folder. A table that is not given is written empty, but for the schema."""
+    tables = {"schema_files": [(2, "report.xsd", REPORT_XSD), (1, "report.xsd", "<old")], **tables}
     for name, schema in TABLE_SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), f"{folder}/{name}.parquet")
     return str(folder)

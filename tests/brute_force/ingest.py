@@ -23,16 +23,46 @@ def topic_ingest(tables):
     return map(columns, tables.landed)
 
 
-@returns(
+FLUSHES = (
     "partition_id int, batch_no int, first_offset bigint, last_offset bigint,"
     " record_count bigint, batch_bytes bigint, closed_by string"
 )
+
+
+def flushes(deliveries, max_records=10_000, max_seconds=10, max_bytes=20_000_000):
+    """What a buffer flushes that takes each partition's records one by one."""
+
+    def buffered(records):
+        held, size = [], 0
+        for record in records:
+            if held and (record.create_time - held[0].create_time).total_seconds() >= max_seconds:
+                yield held, size, "time"
+                held, size = [], 0
+            held.append(record)
+            size += len(record.record_value or b"")
+            if len(held) == max_records or size >= max_bytes:
+                yield held, size, "count" if len(held) == max_records else "bytes"
+                held, size = [], 0
+        if held:
+            yield held, size, "drained"
+
+    position = by("partition_id record_offset")
+    distinct = {position(each): each for each in deliveries if each.topic == "trades_stream"}
+    for key, records in group(sorted(distinct.values(), key=position), by("partition_id")).items():
+        for number, (held, size, cause) in enumerate(buffered(records), start=1):
+            yield *key, number, held[0].record_offset, held[-1].record_offset, len(
+                held
+            ), size, cause
+
+
+@returns(FLUSHES)
 def batched_ingest(tables):
-    """No partition of these datasets reaches a size limit, so each is one batch."""
-    for key, records in group(tables.landed, by("partition_id")).items():
-        offsets = [record.record_offset for record in records]
-        size = sum(len(record.record_value) for record in records)
-        yield *key, 1, min(offsets), max(offsets), len(records), size, "time"
+    return flushes(tables.deliveries)
+
+
+@returns(FLUSHES)
+def burst_ingest(tables):
+    return flushes(tables.rows("burst_records"))
 
 
 @returns(f"{POSITION}, envelope_key string, number_value double, text_value string")
@@ -149,6 +179,18 @@ def backfill_publish(tables):
     return map(by("time topic text"), _sent_requests(tables))
 
 
+@returns("msg_timestamp bigint, phase string, trade_msg string")
+def backfill_to_clock(tables):
+    requests = _sent_requests(tables)
+    stamp, clock = 1335852060, 1335852060 + 3 * len(requests)
+    is_live = False
+    for request in requests:
+        clock += 5 * is_live
+        yield (clock, "live", request.text) if is_live else (stamp, "history", request.text)
+        stamp += 5
+        is_live = is_live or stamp >= clock
+
+
 @returns(f"{REQUEST}, trade_msg string")
 def template_render(tables):
     return map(by("request_id template_id trade_number text"), _sent_requests(tables))

@@ -1,6 +1,7 @@
 """Builders of test input. Every trade, party and identifier here is made up for the tests."""
 
 import json
+import pathlib
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from tradeloom.sources import schemas
 
 NAMESPACE = "urn:example:reporting"
 START = datetime(2025, 3, 10, 9, tzinfo=UTC)
+REPORT_XSD = pathlib.Path(__file__).with_name("report.xsd").read_text(encoding="utf-8")
 
 
 def at(seconds):
@@ -46,6 +48,8 @@ def leg(
     currency="EUR",
     rate="0.025",
     steps=(),
+    frequency=None,
+    day_count=None,
 ):
     schedule = element("initialValue", notional) + element("currency", currency)
     for day, value in steps:
@@ -55,11 +59,14 @@ def leg(
     dates = nested("effectiveDate/unadjustedDate", start)
     dates += nested("terminationDate/unadjustedDate", end)
     calculation = nested("notionalSchedule/notionalStepSchedule", schedule) + pricing
+    calculation += element("dayCountFraction", day_count)
+    interval = frequency and "".join(map(element, ("periodMultiplier", "period"), frequency))
     return element(
         "swapStream",
         element("payerPartyReference", "", href=payer)
         + element("receiverPartyReference", "", href=receiver)
         + element("calculationPeriodDates", dates)
+        + nested("paymentDates/paymentFrequency", interval)
         + nested("calculationPeriodAmount/calculation", calculation),
     )
 

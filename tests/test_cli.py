@@ -1,5 +1,7 @@
 import pathlib
 
+import pytest
+
 from tests.samples import frame, report
 from tests.support import assert_rows
 from tradeloom import cli
@@ -17,6 +19,10 @@ def test_from_requests_to_exported_files(spark, tmp_path, folder, capsys):
     for command in (
         "backfill --files @/topics --requests @/requests --templates @/templates --set-aside @/bad",
         "ingest --files @/topics --once --table @/raw --progress @/progress",
+        "ingest --files @/topics --once --table @/raw --progress @/new-progress",
+        "feed @/routed --files @/topics --once --route trades_stream=main --schematize",
+        "run trades_newest_first @/routed/main --vocabulary @/vocabulary.json --output @/trades",
+        "status @/routed/main",
         "feed @/feed --files @/topics --once --strict --vocabulary @/vocabulary.json",
         "export @/feed @/out",
     ):
@@ -26,6 +32,9 @@ def test_from_requests_to_exported_files(spark, tmp_path, folder, capsys):
     exported = trade_export(spark, f"{folder}/out").read()
     assert_rows(exported.select("murex_trade_id", "usi"), [("007", "U-007"), ("008", "U-008")])
     assert spark.read.parquet(f"{folder}/raw", recursiveFileLookup=True).count() == 2
+    assert spark.read.parquet(f"{folder}/trades").count() == 2
+    with pytest.warns(UserWarning, match="2 with root eventActivityReport in urn:mine"):
+        cli.main(["run", "trades_newest_first", f"{folder}/feed"])
 
 
 def test_jobs_are_listed_and_run_by_name(spark, dataset, folder, capsys):

@@ -1,18 +1,21 @@
 import os
 import time
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.brute_force import messages as expected
-from tests.samples import raw_row, report
+from tests.samples import START, envelope, raw_row, record, report
 from tests.streams import Arrivals, crash, forget_last_commit
 from tests.support import assert_rows, rows_of
+from tradeloom.cli import available_jobs
 from tradeloom.operators import runs
 from tradeloom.plans.messages import FORMER_VOCABULARY
 from tradeloom.streaming.derived import Definition, DerivedTable, read_derived
 from tradeloom.streaming.feed import Feed
+from tradeloom.streaming.feed_status import partition_status
 from tradeloom.streaming.parse import IncrementalParse
 
 FORMER = report("OLD", namespace=FORMER_VOCABULARY.namespace)
@@ -92,6 +95,42 @@ def test_a_changed_definition_rebuilds_and_then_continues(spark, stored, folder)
     assert_rows(read_derived(spark, path), [(1, "a", "A"), (3, "", None)])
 
 
+def test_a_running_table_is_redefined_without_failing_its_readers(spark, stored, folder):
+    path = f"{folder}/derived"
+    old = DerivedTable(stored.add([(1, '{"agent":"a","usi":"u"}')]), path)
+    assert_rows(read_derived(spark, path), [])
+    old.refresh()
+    old_query = old.start()
+
+    new = DerivedTable(stored.table.stream(), path, Definition({"agent": "agent"}))
+    assert_rows(read_derived(spark, path).select("usi"), [("u",)])
+    try:
+        new.start()
+        assert not old_query.isActive
+        assert_rows(read_derived(spark, path), [(1, "a")])
+    finally:
+        new.stop()
+
+
+def test_a_feed_is_queried_by_name_and_by_the_ready_made_jobs(spark, folder):
+    topic, home = Arrivals(spark, folder, "topic_records"), f"{folder}/feed"
+    feed = Feed(topic.table.stream(), home)
+    assert_rows(partition_status(spark, home), [])
+
+    topic.add(
+        [record(1, envelope(report(), 60)), record(2, b"{"), record(5, envelope("<a/>", 90.5))]
+    )
+    feed.ingest.drain()
+    sent = datetime.fromtimestamp(90, UTC)
+    assert_rows(partition_status(spark, home), [(0, 2, 3, sent, 0, 0, None, 0)])
+    feed.drain()
+    assert_rows(partition_status(spark, home), [(0, 2, 3, sent, 1, 1, START.isoformat(), 2)])
+    assert_rows(spark.sql("SELECT message:usi::string FROM feed_messages"), [("U-T1",)])
+
+    counts = {"latest_messages": 2, "offset_gaps": 1, "messages_newest_first": 1, "run_history": 1}
+    assert {name: available_jobs()[name](spark, home).count() for name in counts} == counts
+
+
 def test_a_running_table_follows_by_itself(stored, folder):
     job = DerivedTable(stored.add([(1, "{}")]), f"{folder}/derived", target_lag_seconds=0.5)
     job.start()

@@ -1,4 +1,8 @@
+import os
+import pathlib
+import random
 import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,15 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.brute_force import ingest as expected
-from tests.samples import START, envelope, frame, record
+from tests.samples import START, at, envelope, frame, record, report
 from tests.streams import Arrivals, crash, forget_last_commit
 from tests.support import assert_rows, assert_schema, rows_of
 from tradeloom.operators import envelopes, publishing
 from tradeloom.plans.ingest import landed_records
 from tradeloom.sources import schemas, topics
+from tradeloom.sources.raw_tables import column_name
 from tradeloom.sources.topics import FileTopics, FlushPolicy
-from tradeloom.streaming.backfill import backfill_and_go_live
-from tradeloom.streaming.evolving import EvolvingIngest, column_name
+from tradeloom.streaming.backfill import backfill_and_go_live, publish_to_clock
+from tradeloom.streaming.feed import Feed
 from tradeloom.streaming.ingest import BatchedIngest, TopicIngest, TopicRouter
 
 
@@ -46,7 +51,7 @@ def test_each_record_lands_once_across_waves_restarts_and_a_repeated_batch(topic
     tables = dataset("awkward")
     assert_rows(landed_records(job.table.read()), expected.topic_ingest(tables))
     refused = [(r.record_key, r.record_value, r.fault) for r in tables.records if r.fault]
-    assert_rows(job.quarantine.read().drop("record_metadata"), refused)
+    assert_rows(job.table.quarantine.read().drop("record_metadata"), refused)
 
 
 def test_a_crash_before_the_positions_are_saved_repeats_nothing(topic, places):
@@ -65,7 +70,7 @@ def test_catching_up_after_lost_progress_appends_only_what_is_missing(topic, fol
     for attempt, counts in (("second", (2, 2, 1, 4)), ("third", (4, 0, 1, 4))):
         job = TopicIngest(topic.table.stream(), table, f"{folder}/{attempt}")
         assert_rows(job.catch_up(topic.table.read()), [(0, *counts, 8)])
-    assert offsets_in(job.quarantine.read()) == [6]
+    assert offsets_in(job.table.quarantine.read()) == [6]
 
 
 def test_a_payload_of_25_megabytes_is_opened_whole(spark):
@@ -74,11 +79,11 @@ def test_a_payload_of_25_megabytes_is_opened_whole(spark):
     assert_rows(raw.select(F.length("trade_msg")), [(25_000_000,)])
 
 
-def test_routed_tables_restart_independently(topic, places):
+def test_a_topic_added_to_the_map_gets_its_whole_history(topic, places):
     wave = sound(1, topic="a") + sound(1, topic="b") + sound(1, topic="A")
     TopicRouter(topic.add(wave), {"a": "first"}, *places).drain()
-    stream = topic.add(wave + sound(2, topic="a"))
-    landed = TopicRouter(stream, {"a": "first", "b": "second"}, *places).drain().landed()
+    stream = topic.add(sound(1, 2, topic="a"))
+    landed = TopicRouter(stream, {"a": "first", "b": "second"}, *places).drain().read()
     positions = landed.select("target_table", "record_metadata.record_offset")
     assert_rows(positions, [("first", 1), ("first", 2), ("second", 1)])
     with pytest.raises(ValueError, match="table of its own"):
@@ -94,26 +99,91 @@ def test_files_are_sized_by_the_flush_policy(spark, topic, places, flush):
     assert_rows(sizes, [(10,), (10,), (5,)])
 
 
-def test_batches_end_at_whichever_limit_comes_first(topic, places):
-    large = [record(offset, envelope("x" * 350, 1), partition=1) for offset in range(5)]
-    flush = FlushPolicy(max_records=10, max_bytes=1000)
-    job = BatchedIngest(topic.add(sound(*range(25)) + large), *places, flush=flush).drain()
-    by_count = [(0, 1, 0, 9, 10, "size"), (0, 2, 10, 19, 10, "size"), (0, 3, 20, 24, 5, "time")]
-    by_bytes = [(1, 1, 0, 2, 3, "size"), (1, 2, 3, 4, 2, "time")]
-    assert_rows(job.flushes().drop("batch_bytes"), by_count + by_bytes)
+def test_batches_equal_those_of_a_sequential_buffer(scattered, topic, places):
+    choose, seconds, records = random.Random(5), 0, []
+    for offset in range(900):
+        seconds += choose.choice([0, 0, 0, 0.5, 1, 4, 10, -3])
+        value = choose.choice([None, b"{", *[envelope("x" * n) for n in (0, 0, 0, 0, 300, 1100)]])
+        records.append((2 * offset, "trades_stream", offset % 9 // 7, None, value, at(seconds)))
+    flush = FlushPolicy(max_records=5, max_bytes=1000)
+    job = BatchedIngest(topic.add(records + records[::7]), *places, flush=flush).drain()
+
+    names = topic.table.read().columns
+    deliveries = [SimpleNamespace(**dict(zip(names, row))) for row in records]
+    flushes = list(expected.flushes(deliveries, max_records=5, max_bytes=1000))
+    assert {row[-1] for row in flushes} >= {"count", "bytes", "time"}
+    assert_rows(job.flushes(), flushes)
+
+
+def test_the_table_gains_a_column_for_every_later_key(topic, places):
+    many = {f"extra{n}": n for n in range(510)}
+    for offset, keys in enumerate([{}, {"desk": 1}, {"desk": "one", "Desk": True, **many}]):
+        stream = topic.add([record(offset, envelope("<a/>", **keys))])
+        table = TopicIngest(stream, *places, schematize=True).drain().table
+    assert table.added_keys() == sorted(["Desk", "desk", *many])
+    widened = table.read_widened()
+    assert len(widened.columns) == 4 + 512
+    added = [F.to_json(column_name(key)) for key in ("Desk", "desk")]
+    assert_rows(widened.select(*added), [(None, None), (None, "1"), ("true", '"one"')])
+    cells = [(1, "desk", 1.0, None), (2, "desk", None, "one"), (2, "Desk", None, "true")]
+    cells += [(2, key, value, None) for key, value in many.items()]
+    assert_rows(table.added_cells().drop("partition_id"), cells)
+
+
+@pytest.mark.parametrize("depth", [998, 1100, 100_000])
+def test_deep_and_long_values_land_whole(topic, places, depth):
+    deep = "[" * depth + '1.5,{"a":"b:\\"c"}' + "]" * depth
+    values = [
+        f'{{"trade_msg":"old", "deep": {deep}, "trade_msg" : "[1]", "timestamp":1.5,"no":null}}',
+        f'{{"trade_msg":"<a/>","timestamp":2,"long":0.{"5" * 1100}}}',
+        f'{{"trade_msg":{deep},"timestamp":"3"}}',
+        deep,
+        f'{{"deep":{deep[:-1]}}}',
+        f'{{"deep":{deep}}} junk',
+        f'{deep},"other":1',
+    ]
+    stream = topic.add([record(offset, value.encode()) for offset, value in enumerate(values)])
+    table = TopicIngest(stream, *places, schematize=True).drain().table
+    landed = table.read().select("trade_msg", "msg_timestamp")
+    assert_rows(landed, [("[1]", 1.5), ("<a/>", 2.0), (None, None)])
+    assert_rows(table.added_cells(), [(0, 0, "deep", None, deep), (0, 1, "long", 5 / 9, None)])
+    refused = table.quarantine.read().select("record_metadata.record_offset", "reason")
+    assert_rows(refused, [(3, "not_object"), (4, "not_json"), (5, "not_json"), (6, "not_json")])
+
+
+def test_files_restored_with_old_dates_land_and_are_parsed(topic, folder):
+    def backdate_new_files(table, known):
+        for path in set(pathlib.Path(table.folder.path).rglob("*.parquet")) - known:
+            os.utime(path, (time.time() - 30 * 86400,) * 2)
+
+    for offset in range(3):
+        known = set(pathlib.Path(folder).rglob("*.parquet"))
+        feed = Feed(topic.add([record(offset, envelope(report()))]), f"{folder}/feed")
+        for source, layer in zip((topic, *feed.layers), feed.layers):
+            if offset == 1:
+                backdate_new_files(source.table, known)
+            layer.drain()
+    assert feed.derived.table.read().count() == 3
+
+
+def test_a_backlog_is_committed_in_several_batches_and_resumes_midway(topic, places):
+    for wave in range(3):
+        topic.add(sound(wave, wave + 1))
+    job = TopicIngest(topic.table.stream(maxBytesPerTrigger="5000"), *places)
+    land = job.land
+    job.land = lambda *arguments: land(*arguments) if job.table.is_new() else crash()
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        job.drain()
+    assert 0 < job.table.read().count() < 4
+    job.land = land
+    assert offsets_in(job.drain().table.read()) == [0, 1, 2, 3]
+    assert len(job.table.folder.names()) > 1
 
 
-def test_the_table_widens_for_later_keys_and_overflows_without_loss(topic, places):
-    waves = [{}, {"desk": 1}, {"desk": "one", "Desk": True, "zone": [1]}]
-    for offset, keys in enumerate(waves):
-        job = EvolvingIngest(topic.add([record(offset, envelope("<a/>", **keys))]), *places)
-        job.max_added_columns = 2
-        job.drain()
-    assert job.added_keys() == ["Desk", "desk"]
-    added = [F.to_json(column_name(key)) for key in job.added_keys()]
-    assert_rows(job.read().select(*added), [(None, None), (None, "1"), ("true", '"one"')])
-    cells = [(1, "desk", 1.0, None), (2, "desk", None, "one"), (2, "Desk", None, "true")]
-    assert_rows(job.added_cells().drop("partition_id"), [*cells, (2, "zone", None, "[1]")])
+def test_a_position_that_no_row_id_can_hold_fails(spark):
+    records = frame(spark, sound(5 + 2**48), schemas.TOPIC_RECORDS)
+    with pytest.raises(Exception, match="no row id for offset"):
+        envelopes.open_envelopes(records).select(*envelopes.raw_columns()).collect()
 
 
 def test_live_records_follow_an_overlapping_history(spark, topic, places, folder):
@@ -140,15 +210,34 @@ def test_backfill_settings_and_unusable_requests(spark):
     templates = frame(spark, [(1, "<a>12345678</a>")], schemas.TEMPLATES)
     rows = [(n, 1, "7") for n in (9, 3, 5, 7)] + [(1, None, "7"), (2, 8, "7"), (4, 1, None)]
     requests = frame(spark, rows, schemas.SEND_REQUESTS)
-    settings = publishing.Backfill(start=100, step=2.5, max_messages=3, live_from=105)
-    stamped = publishing.stamp_requests(publishing.usable_requests(requests, templates), settings)
-    assert_rows(stamped.select("request_id", "msg_timestamp"), [(3, 100.0), (5, 102.5), (7, None)])
+    usable = publishing.usable_requests(requests, templates)
+    for settings, stamps in (
+        ({"live_from": 104, "max_messages": 3}, [100, 102.5, 105]),
+        ({"live_from": 105}, [100, 102.5, 107.5, 110]),
+        ({"live_from": 99}, [100, 101.5, 104, 106.5]),
+        ({"live_from": 0, "start": None}, [2.5, 5, 7.5, 10]),
+    ):
+        backfill = publishing.Backfill(**{"start": 100, "step": 2.5} | settings)
+        stamped = publishing.stamp_requests(usable, backfill)
+        assert_rows(stamped.select("request_id", "msg_timestamp"), zip((3, 5, 7, 9), stamps))
     assert_rows(
         publishing.unusable_requests(requests, templates).select("request_id", "reason"),
         [(1, "no_template"), (2, "unknown_template"), (4, "no_trade_number")],
     )
 
 
+def test_on_the_real_clock_no_live_message_goes_out_before_its_stamp(spark, folder):
+    templates = frame(spark, [(1, "<a/>")], schemas.TEMPLATES)
+    requests = frame(spark, [(n, 1, "7") for n in range(6)], schemas.SEND_REQUESTS)
+    files, backfill = FileTopics(spark, folder), publishing.Backfill(
+        start=time.time() - 2, step=1.5
+    )
+    publish_to_clock(requests, templates, files, backfill)
+    sent = envelopes.open_envelopes(files.read()).select(*envelopes.raw_columns())
+    delay = F.col("record_metadata.create_time").cast("double") - F.col("msg_timestamp")
+    assert_rows(sent.agg(F.count_distinct("msg_timestamp"), F.min(delay) >= 0), [(6, True)])
+
+
 def test_kafka_columns_map_to_topic_records_and_back(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"

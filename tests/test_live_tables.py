@@ -130,7 +130,7 @@ def test_statements_are_loaded_once_and_older_uploads_never_win(spark, folder, p
     assert_rows(listings, files.stream_staged_upsert(dataset("awkward")))
     reasons = dict(rows_of(job.quarantined().groupBy("reason").count()))
     assert reasons.pop("no_trade_id") > 0
-    assert reasons == {"malformed": 2, "wrong_root": 1, "unfinished": 1}
+    assert reasons == {"malformed": 2, "wrong_root": 1, "empty": 1}
 
 
 def test_files_of_any_name_are_ordered_by_modification_time(spark, tmp_path, places):

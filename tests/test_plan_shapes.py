@@ -2,9 +2,10 @@
 
 import pytest
 
-from tradeloom.operators import documents, envelopes, messages, quality, runs, shredding
+from tradeloom.operators import documents, envelopes, messages, positions, quality, runs, shredding
 from tradeloom.operators.reports import current_reports
 from tradeloom.plans import documents as document_plans
+from tradeloom.plans import messages as message_plans
 from tradeloom.plans import raw_table as raw_table_plans
 from tradeloom.plans import runs as run_plans
 from tradeloom.session import tuned
@@ -56,13 +57,28 @@ def test_only_the_needed_columns_are_read(data, plan_of):
 
 
 def test_json_is_parsed_once_despite_filters_on_its_values(data, plan_of):
-    assert plan_of(envelopes.faulty_envelopes(data.table("topic_records"))).count("from_json") == 1
+    faulty = envelopes.faulty_envelopes(data.table("topic_records"))
     required = Definition(required=["usi", "party1"]).apply(data.table("stored_messages"))
-    assert plan_of(required).count("from_json") == 1
+    assert plan_of(faulty).count("from_json(ArrayType(Variant") == 1
+    assert plan_of(required).count("StructField(usi,") == 1
+    # The check of any depth, which only refused or long texts reach, is not repeated either.
+    assert [plan_of(rows).count("maxNestingDepth") for rows in (faulty, required)] == [1, 1]
 
 
-def test_each_sql_function_parses_once(spark, data, plan_of):
-    assert plan_of(document_plans.sql_functions(spark, data.folder)).count("ArrowEvalPython") == 2
+def test_two_readings_of_a_document_share_one_python_stage(spark, data, plan_of):
+    assert plan_of(document_plans.sql_functions(spark, data.folder)).count("ArrowEvalPython") == 1
+    assert plan_of(quality.route_disagreements(data.documents())).count("ArrowEvalPython") == 1
+
+
+def test_a_numbered_sort_keeps_no_second_copy(spark, data, plan_of):
+    plan = plan_of(message_plans.messages_newest_first(spark, data.folder))
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan and plan.count("Exchange") == 1
+
+
+def test_a_redelivery_does_not_shuffle_the_other_payloads(data, plan_of):
+    plan = plan_of(positions.each_position_once(data.table("topic_records")))
+    others, _ = plan.split("FileScan", 1)
+    assert "LeftAnti" in others and "Exchange" not in others
 
 
 def test_filters_and_limits_are_pushed_down(spark, data, plan_of):

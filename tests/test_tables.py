@@ -3,11 +3,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import frame
+from tests.samples import frame, raw_frame
 from tests.support import assert_rows
+from tradeloom.operators.documents import write_snapshot
 from tradeloom.session import tuned
 from tradeloom.sources import catalog, workspace
 from tradeloom.sources.tables import AppendTable, KeyedTable, replace_table
+from tradeloom.sources.xml_files import XmlFolder
 
 SCHEMA = "key string, value int"
 
@@ -47,23 +49,54 @@ def test_upserts_replace_delete_and_repeat_safely(spark, folder):
 
 
 def test_folding_keeps_the_rows_and_removes_only_its_own_folders(spark, folder):
-    KeyedTable(spark, folder, SCHEMA, ["key"]).upsert(frame(spark, [("old", 0)], SCHEMA), "earlier")
-    table = KeyedTable(spark, folder, SCHEMA, ["key"], fold_after=2)
+    earlier, table = (KeyedTable(spark, folder, SCHEMA, ["key"], 2, buckets=1) for _ in range(2))
+    earlier.upsert(frame(spark, [("old", 0)], SCHEMA), "earlier")
     for value in range(7):
         table.upsert(frame(spark, [(f"k{value % 3}", value)], SCHEMA), f"batch{value}")
     assert_rows(table.read(), [("old", 0), ("k0", 6), ("k1", 4), ("k2", 5)])
     names = [name.split("-")[-1] for name in os.listdir(folder)]
     assert "earlier" in names and "batch0" not in names
+    assert table.superseded()[0].endswith("earlier")
+
+
+def test_a_batch_of_one_key_reads_and_folds_only_its_bucket(spark, folder):
+    table = KeyedTable(spark, folder, SCHEMA, ["key"], fold_after=2)
+    table.upsert(spark.range(1000).selectExpr("string(id) AS key", "0 AS value"))
+    one_key = frame(spark, [("7", 1)], SCHEMA)
+    assert len(table.read(like=one_key).inputFiles()) * 16 == len(table.read().inputFiles())
+
+    for _ in range(3):
+        table.upsert(one_key)
+    [base] = [name for name in os.listdir(folder) if name.endswith("-base")]
+    assert 0 < spark.read.parquet(f"{folder}/{base}").count() < 100
+    assert_rows(table.read().groupBy("value").count(), [(0, 999), (1, 1)])
 
 
 def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, folder):
     (tmp_path / "notes.txt").write_text("not a table")
+    (tmp_path / "_SUCCESS").touch()
     with pytest.raises(FileExistsError, match="notes.txt"):
         replace_table(spark.range(1), folder)
     replace_table(spark.range(5), f"{folder}/table")
     assert_rows(replace_table(spark.range(1), f"{folder}/table"), [(0,)])
 
 
+def test_a_failed_replacement_leaves_the_last_result(spark, folder):
+    export = XmlFolder(spark, f"{folder}/export", ["trade_msg"])
+    raw = raw_frame(spark, "<a/>")
+    broken = raw.withColumn("trade_msg", F.raise_error("made-up failure").cast("string"))
+    for write in (
+        lambda rows: replace_table(rows, f"{folder}/table"),
+        lambda rows: write_snapshot(rows, f"{folder}/snapshot").documents,
+        lambda rows: export.replace(rows) or export.read(),
+    ):
+        last = write(raw)
+        with pytest.raises(Exception, match="made-up failure"):
+            write(broken)
+        assert len(last.collect()) == 1
+    assert sorted(os.listdir(folder)) == ["export", "snapshot", "table"]
+
+
 def test_catalog_tables_are_replaced_and_filled_by_column_name(spark, folder):
     catalog.create_or_replace(frame(spark, [("old", 0)], SCHEMA), "replaced_table", folder)
     catalog.create_empty(spark, "replaced_table", folder, SCHEMA)

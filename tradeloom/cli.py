@@ -16,15 +16,22 @@ from tradeloom import plans
 from tradeloom.operators import publishing
 from tradeloom.operators.envelopes import TRADES_TOPIC
 from tradeloom.operators.export import export_trades, trade_export
+from tradeloom.operators.vocabularies import warn_of_other_roots
 from tradeloom.session import build_session
+from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.topics import DEFAULT_FLUSH, FileTopics, FlushPolicy, KafkaTopics
+from tradeloom.sources.workspace import checkpointed
+from tradeloom.streaming.backfill import publish_to_clock
 from tradeloom.streaming.derived import read_derived
-from tradeloom.streaming.feed import TRADES_FOLDER, Feed
-from tradeloom.streaming.ingest import TopicIngest
-from tradeloom.vocabulary import Vocabulary
+from tradeloom.streaming.feed import TRADES_FOLDER, Feed, RoutedFeed
+from tradeloom.streaming.feed_status import partition_status
+from tradeloom.streaming.ingest import Ingest, TopicIngest, TopicRouter
+from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+_SHOWN_ROWS = 20
+
 
 def available_jobs() -> dict[str, Job]:
     """Every ready-made job, by name."""
@@ -34,23 +41,45 @@ def available_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if name[0] != "_" and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if name[0] != "_" and _parameters(function)[:2] == ["spark", "data_dir"]
     }
 
 
+def _parameters(job: Job) -> list[str]:
+    return list(inspect.signature(job).parameters)
+
+
+def _vocabulary_file(path: str) -> tuple[str, Vocabulary]:
+    """A vocabulary from a JSON file of its settings, named as the file is."""
+    file = pathlib.Path(path)
+    return file.stem, Vocabulary(**json.loads(file.read_text(encoding="utf-8")))
+
+
+def _vocabulary(options: argparse.Namespace) -> Vocabulary:
+    return options.vocabulary[-1][1] if options.vocabulary else DEFAULT_VOCABULARY
+
+
+def _route(text: str) -> tuple[str, str]:
+    topic, table = text.split("=")
+    return topic, table
+
+
 def _topics(spark: SparkSession, options: argparse.Namespace) -> FileTopics | KafkaTopics:
     return KafkaTopics(spark, options.kafka) if options.kafka else FileTopics(spark, options.files)
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, FlushPolicy]:
+def _source(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, dict]:
+    """The records to ingest, and the settings that all ingests take."""
     limits = options.flush_records, options.flush_seconds, options.flush_bytes
+    flush = FlushPolicy(*limits, poll_seconds=1 if options.kafka else None)
+    settings = {"flush": flush, "schematize": options.schematize, "recover": options.catch_up}
+    topics = list(dict(options.route)) or [options.topic]
     if options.files:
-        return FileTopics(spark, options.files).stream([options.topic]), FlushPolicy(*limits)
-    flush = FlushPolicy(*limits, poll_seconds=1)
-    return KafkaTopics(spark, options.kafka).stream([options.topic], flush), flush
+        return FileTopics(spark, options.files).stream(topics), settings
+    return KafkaTopics(spark, options.kafka).stream(topics, flush), settings
 
 
-def _run_stream(spark: SparkSession, job: Feed | TopicIngest, once: bool) -> None:
+def _run_stream(spark: SparkSession, job: Feed | RoutedFeed | Ingest, once: bool) -> None:
     if once:
         job.drain()
     else:
@@ -59,25 +88,38 @@ def _run_stream(spark: SparkSession, job: Feed | TopicIngest, once: bool) -> Non
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    records, flush = _source(spark, options)
-    job = TopicIngest(records, options.table, options.progress, options.topic, flush)
+    records, settings = _source(spark, options)
+    places = options.table, options.progress
+    if options.route:
+        job = TopicRouter(records, dict(options.route), *places, **settings)
+    else:
+        job = TopicIngest(records, *places, options.topic, **settings)
     _run_stream(spark, job, options.once)
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
-    records, flush = _source(spark, options)
-    settings = json.loads(options.vocabulary.read_text()) if options.vocabulary else {}
-    vocabulary = Vocabulary(**settings)
-    feed = Feed(records, options.folder, options.topic, vocabulary, flush, options.strict)
+    records, settings = _source(spark, options)
+    settings |= {"vocabulary": _vocabulary(options), "strict": options.strict}
+    if options.route:
+        feed = RoutedFeed(records, options.folder, dict(options.route), **settings)
+    else:
+        feed = Feed(records, options.folder, options.topic, **settings)
     _run_stream(spark, feed, options.once)
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    partition_status(spark, options.folder).orderBy("partition_id").show(1000, truncate=False)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     requests, templates = map(spark.read.parquet, (options.requests, options.templates))
-    settings = publishing.Backfill(options.topic, options.start, options.step, options.max_messages)
+    start = None if options.live else options.start
+    settings = publishing.Backfill(
+        options.topic, start, options.step, options.max_messages, options.clock
+    )
     unusable = publishing.unusable_requests(requests, templates)
     unusable.write.parquet(options.set_aside, mode="append")
-    _topics(spark, options).publish(publishing.backfill_envelopes(requests, templates, settings))
+    publish_to_clock(requests, templates, _topics(spark, options), settings)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,11 +130,20 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = available_jobs()[options.name](spark, options.data_dir)
+    job, settings = available_jobs()[options.name], {}
+    if "vocabulary" in _parameters(job):
+        settings["vocabulary"] = _vocabulary(options)
+    elif "vocabularies" in _parameters(job) and options.vocabulary:
+        settings["vocabularies"] = dict(options.vocabulary)
+    result = job(spark, options.data_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
+        result = spark.read.schema(result.schema).parquet(options.output)
     else:
-        result.show()
+        result = checkpointed(result.limit(_SHOWN_ROWS + 1))
+        result.show(_SHOWN_ROWS)
+    if "vocabulary" in settings and result.isEmpty():
+        warn_of_other_roots(Dataset(spark, options.data_dir).documents(), settings["vocabulary"])
 
 
 def _topic_options() -> argparse.ArgumentParser:
@@ -110,6 +161,33 @@ def _stream_options() -> argparse.ArgumentParser:
     parser.add_argument("--flush-records", type=int, default=DEFAULT_FLUSH.max_records)
     parser.add_argument("--flush-seconds", type=float, default=DEFAULT_FLUSH.max_seconds)
     parser.add_argument("--flush-bytes", type=int, default=DEFAULT_FLUSH.max_bytes)
+    parser.add_argument(
+        "--route",
+        type=_route,
+        action="append",
+        default=[],
+        metavar="TOPIC=TABLE",
+        help="land a topic in a subfolder of that name, instead of --topic (may be repeated)",
+    )
+    parser.add_argument("--schematize", action="store_true", help="add a column per envelope key")
+    parser.add_argument(
+        "--catch-up",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="if the progress was lost, land only what the tables lack",
+    )
+    return parser
+
+
+def _vocabulary_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument(
+        "--vocabulary",
+        type=_vocabulary_file,
+        action="append",
+        metavar="FILE",
+        help="JSON file of root, namespace and schemes (vocabulary_feed takes several)",
+    )
     return parser
 
 
@@ -128,27 +206,39 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--table", required=True)
     ingest.add_argument("--progress", required=True)
 
-    feed = command("feed", _feed, "keep raw, message and trade tables current", _stream_options())
+    feed = command(
+        "feed",
+        _feed,
+        "keep raw, message and trade tables current",
+        _stream_options(),
+        _vocabulary_options(),
+    )
     feed.add_argument("folder", help="where the tables and their progress are kept")
-    feed.add_argument("--vocabulary", type=pathlib.Path, help="JSON file of namespace and schemes")
     feed.add_argument("--strict", action="store_true", help="fail on a bad document")
 
-    backfill = command("backfill", _backfill, "publish historical messages", _topic_options())
+    status = command("status", _status, "show how complete and fresh a feed's partitions are")
+    status.add_argument("folder", help="the feed's folder")
+
+    backfill = command("backfill", _backfill, "publish history, then go on live", _topic_options())
     backfill.add_argument("--requests", required=True)
     backfill.add_argument("--templates", required=True)
     backfill.add_argument("--set-aside", required=True, help="a table for the unusable requests")
     backfill.add_argument("--start", type=float, default=publishing.Backfill.start)
     backfill.add_argument("--step", type=float, default=publishing.Backfill.step)
-    backfill.add_argument("--max-messages", type=int)
+    backfill.add_argument("--max-messages", type=int, help="stop there, without going live")
+    backfill.add_argument(
+        "--clock", type=float, help="epoch seconds to take for now; nothing waits"
+    )
+    backfill.add_argument("--live", action="store_true", help="send no history")
 
     export = command("export", _export, "publish a feed's trade table as XML files")
     export.add_argument("folder", help="the feed's folder")
     export.add_argument("location")
     export.add_argument("--attributes", action="store_true", help="write columns as attributes")
 
-    job = command("run", _job, "run a ready-made job on a dataset folder")
+    job = command("run", _job, "run a ready-made job on a dataset", _vocabulary_options())
     job.add_argument("name", choices=available_jobs(), metavar="name")
-    job.add_argument("data_dir")
+    job.add_argument("data_dir", help="a dataset folder, or that of a feed")
     job.add_argument("--output", help="a new folder for the result; by default it is shown")
 
     command("list", None, "list the ready-made jobs")

@@ -1,70 +1,176 @@
-"""Parsing text that must be exactly one strict JSON value.
+"""Parsing text that must be exactly one strict JSON value, however long or deeply nested.
 
 Spark's parsers ignore whatever follows the first value, so ``{} junk`` would pass. Here the text is
-parsed as ``[<text>,{"_seal":<its hash>}]`` instead. Trailing text then shows up as an error, a
+parsed as ``[<text>,{"_seal":"<its hash>"}]`` instead. Trailing text then shows up as an error, a
 third item or a missing seal, and no text can imitate the seal, since that is its own hash.
+
+The parsers also respell numbers, ``100.0`` as ``100`` or ``1.0E2``. Where the digits matter, each
+number passes through them as a string between two seals, which are taken off afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from tradeloom.functions.columns import computed_once
+from tradeloom.functions.text import WHITE_SPACE
 from tradeloom.functions.variants import text_at
 
 _SEAL = "_seal"
-_JAVA_EXPONENT = r"(?m)^-?\d\.\d+E-?\d+$"
+# The key under which a variant holds the JSON text of a value too deep for it.
+_FOLDED = "\0json"
+
+_UNLIMITED = str(2**31 - 1)
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
 }
+# Spark can skip a value of any depth, but builds one of at most 1,000 levels. This many bytes are
+# too few to come near that.
+_SURELY_SHALLOW = 1900
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_TOKEN = rf'{_STRING}|[^"\[\]{{}},]++|.'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _between(before: str, text: Column, after: str) -> Column:
+    return F.concat(F.lit(before), text, F.lit(after))
+
+
+def _sealed_items(text: Column, seal: Column, item_type: DataType, **options: str) -> Column:
+    sealed = F.concat(F.lit("["), text, _between(f',{{"{_SEAL}":"', seal, '"}]'))
+    return F.from_json(sealed, ArrayType(item_type), _OPTIONS | options)
+
+
+def _only_item(items: Column, found_seal: Column, seal: Column) -> Column:
+    return F.when((F.size(items) == 2) & (found_seal == seal), F.get(items, 0))
+
+
+def parse_variant(text: Column) -> Column:
+    """JSON of up to 1,000 levels as a variant, with strings and numbers of any length."""
+    return F.from_json(text, VariantType(), _OPTIONS)
+
+
+def _next_token(so_far: Column, token: Column) -> Column:
+    """Follow the nesting, and note where each top-level member ends and how deep it went."""
+    opens, closes = token.isin("[", "{"), token.isin("]", "}")
+    depth = so_far["depth"] + opens.cast("int") - closes.cast("int")
+    end = so_far["end"] + F.length(token)
+    is_cut = (depth == 0) | (so_far["depth"] == 0) | ((depth == 1) & (token == ","))
+    cut = F.struct(end.alias("end"), so_far["deepest"].alias("deepest"), depth.alias("depth"))
+    return F.struct(
+        depth.alias("depth"),
+        end.alias("end"),
+        F.when(is_cut, 0).otherwise(F.greatest(so_far["deepest"], depth)).alias("deepest"),
+        F.when(is_cut, F.array_append(so_far["cuts"], cut)).otherwise(so_far["cuts"]).alias("cuts"),
+    )
+
+
+def _shallow(text: Column, seal: Column, fold: Callable[[Column], Column]) -> Column:
+    """The same JSON with ``fold`` of its compact text in place of each member that is too deep.
+
+    Any other value than an object is folded whole. Null if the text is not one JSON value.
+    """
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+
+    def folded(value: Column) -> Column:
+        return fold(F.regexp_replace(value, rf"({_STRING})|\s++", "$1"))
+
+    def member(before: Column, after: Column) -> Column:
+        written = F.substring(trimmed, before["end"] + 1, after["end"] - before["end"] - 1)
+        key = F.regexp_extract(written, rf"\A\s*+{_STRING}\s*+:", 0)
+        value = F.substr(written, F.length(key) + 1)
+        is_deep = 2 * after["deepest"] > _SURELY_SHALLOW
+        return F.when(is_deep, F.concat(key, folded(value))).otherwise(written)
+
+    def rebuilt(scan: Column) -> Column:
+        cuts = scan["cuts"]
+        members = F.zip_with(*(F.slice(cuts, first, F.size(cuts) - 1) for first in (1, 2)), member)
+        whole = F.when(trimmed.startswith("{"), _between("{", F.array_join(members, ","), "}"))
+        is_one_value = F.array_position(cuts["depth"], 0) == F.size(cuts)
+        return F.when(is_one_value, whole.otherwise(folded(trimmed)))
+
+    no_cuts = F.array().cast("array<struct<end: int, deepest: int, depth: int>>").alias("cuts")
+    start = F.struct(*[F.lit(0).alias(name) for name in ("depth", "end", "deepest")], no_cuts)
+    tokens = F.regexp_extract_all(trimmed, F.lit(_TOKEN), 0)
+    only_seal = StructType().add(_SEAL, StringType())
+    skipped = _sealed_items(
+        _between('{"":', text, "}"), seal, only_seal, maxNestingDepth=_UNLIMITED
+    )
+    is_json = F.get(skipped, 1)[_SEAL] == seal
+    return F.when(is_json, F.aggregate(tokens, start, _next_token, rebuilt))
+
+
+def _of_same_kind(text: Column) -> Column:
+    """JSON for a shallow array or object that holds the JSON text of a deep one."""
+    holder = F.to_json(F.create_map(F.lit(_FOLDED), text))
+    return F.when(text.startswith("["), _between("[", holder, "]")).otherwise(holder)
+
 
+def _as_string(text: Column) -> Column:
+    return F.to_json(text.cast("variant"))
 
-def _with_value(
-    rows: DataFrame, name: str, text: Column, value_type: StructType | VariantType
-) -> DataFrame:
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-    items = F.from_json(sealed, ArrayType(value_type), _OPTIONS)
-    parsed = computed_once(rows, _items=items, _expected=seal)
 
-    last = F.get("_items", 1)
-    found = text_at(last, _SEAL) if isinstance(value_type, VariantType) else last[_SEAL]
-    is_whole = (F.size("_items") == 2) & (found == F.col("_expected"))
-    return parsed.withColumn(name, F.when(is_whole, F.get("_items", 0))).drop("_items", "_expected")
+def unfolded_text(value: Column) -> Column:
+    """Like ``text_at``, also for a value that ``with_variant`` had to keep as JSON text."""
+    return F.coalesce(text_at(value, _FOLDED), text_at(value, 0, _FOLDED), text_at(value))
 
 
 def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``name``: the text as a variant, or null if it is not one JSON value.
 
-    Of repeated keys the last counts. For variants Spark offers that only as a session setting,
-    which this function turns on.
+    A top-level member that is nested too deeply for a variant keeps its kind, and its JSON text for
+    ``unfolded_text``. Of repeated keys the last counts. For variants Spark offers that only as a
+    session setting, which this function turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return _with_value(rows, name, text, VariantType())
+    items, seal = F.col("_items"), F.col("_expected")
+    parsed = computed_once(
+        rows, _expected=_seal(text), _items=_sealed_items(text, _seal(text), VariantType())
+    )
+    value = _only_item(items, text_at(F.get(items, 1), _SEAL), seal)
+    reread = parse_variant(_shallow(text, seal, _of_same_kind))
+    return computed_once(parsed, **{name: F.coalesce(value, reread)}).drop("_items", "_expected")
 
 
 def with_texts(rows: DataFrame, text: Column, columns: Mapping[str, str]) -> DataFrame:
     """Add a column for each chosen top-level key; all are null unless the text is one JSON object.
 
-    A string gives its content and any other value its compact JSON. Of repeated keys the last
-    counts. Reading into a struct is several times faster than building a variant, but cannot tell
-    apart keys that differ only in case.
+    A string gives its content, and any other value its compact JSON with numbers and the order of
+    keys as written. Of repeated keys the last counts.
     """
-    keys = list(dict.fromkeys([*columns.values(), _SEAL]))
-    value = F.col("_value")
-    if len({key.lower() for key in keys}) < len(keys):
-        texts = {name: text_at(value, key) for name, key in columns.items()}
-        return with_variant(rows, "_value", text).withColumns(texts).drop("_value")
-
-    fields = StructType([StructField(key, StringType()) for key in keys])
-    # The struct reader rewrites 12345678.5 as 1.23456785E7, so such a row is read as a variant.
-    is_rewritten = F.concat_ws("\n", "_value.*").rlike(_JAVA_EXPONENT)
-    plain = F.coalesce(F.when(is_rewritten, F.try_parse_json(text).try_cast(fields)), value)
-    parsed = _with_value(rows, "_value", text, fields).withColumn("_value", plain)
-    return parsed.withColumns({name: value[key] for name, key in columns.items()}).drop("_value")
+    keys = list(dict.fromkeys([_SEAL, *columns.values()]))
+    # Fields are renamed by place, as Spark cannot tell apart names that differ only in case.
+    named, placed = StructType(), StructType()
+    for place, key in enumerate(keys):
+        named.add(key, StringType())
+        placed.add(f"key_{place}", StringType())
+
+    items, seal = F.col("_items"), F.col("_expected")
+    # A number becomes an array, which is valid just where the number was.
+    opening, closing = _between('["', seal, "("), _between(")", seal, '"]')
+    is_short = F.octet_length(text) < _SURELY_SHALLOW
+    shallow = F.when(is_short, text).otherwise(_shallow(text, seal, _as_string))
+    wrapper = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+    wrapped = F.regexp_replace(shallow, F.lit(_UP_TO_NUMBER), wrapper)
+    read = _sealed_items(wrapped, seal, named).cast(ArrayType(placed))
+    parsed = computed_once(computed_once(rows, _expected=_seal(text)), _items=read)
+
+    texts = {
+        name: F.replace(F.replace(f"_value.key_{keys.index(key)}", opening), closing)
+        for name, key in columns.items()
+    }
+    parsed = parsed.withColumn("_value", _only_item(items, F.get(items, 1)["key_0"], seal))
+    return parsed.withColumns(texts).drop("_value", "_items", "_expected")

@@ -14,7 +14,7 @@ What to pick is declared by combining readers::
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 from xml.etree import ElementTree
@@ -32,6 +32,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DOCUMENTS_PER_CHUNK = 256
+_BYTES_PER_CHUNK = 1 << 18
 
 # A tag, and the attribute name and value that a match must have, if any.
 Step = tuple[str, str | None, str | None]
@@ -142,22 +143,56 @@ def if_named(tag: str, reader: Reader) -> Reader:
     return Reader(reader.data_type, lambda element: read(element) if element.tag == tag else None)
 
 
+def by_name(readers: Mapping[str, Reader]) -> Reader:
+    """Read the element with the reader for its tag, all being of one type; null if it has none."""
+    reads = {tag: reader.read for tag, reader in readers.items()}
+    return Reader(
+        next(iter(readers.values())).data_type,
+        lambda element: reads[element.tag](element) if element.tag in reads else None,
+    )
+
+
 def _refuse_doctype(*_declaration: object) -> None:
     raise expat.ExpatError("a DOCTYPE is not accepted")
 
 
-def _parse_as_written(document: bytes) -> Element:
-    builder = ElementTree.TreeBuilder()
+def _parser_into(builder: ElementTree.TreeBuilder) -> expat.XMLParserType:
     parser = expat.ParserCreate("utf-8", intern=None)
     parser.buffer_text = True
     parser.StartDoctypeDeclHandler = _refuse_doctype
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end
     parser.CharacterDataHandler = builder.data
-    parser.Parse(document, True)
+    return parser
+
+
+def _parse_as_written(document: bytes) -> Element:
+    builder = ElementTree.TreeBuilder()
+    _parser_into(builder).Parse(document, True)
     return builder.close()
 
 
+def written_root(document: bytes | None) -> str | None:
+    """The root's name as written, or null unless the whole document is well-formed."""
+    try:
+        return _parse_root_name(document or b"", separator=None).tag
+    except expat.ExpatError:
+        return None
+
+
+def root_children(document: bytes) -> Iterator[Element]:
+    """The children of a well-formed document's root, of which only a few are held at a time."""
+    builder = ElementTree.TreeBuilder()
+    holder, parser = builder.start("", {}), _parser_into(builder)
+    for start in range(0, len(document), _BYTES_PER_CHUNK):
+        is_last = start + _BYTES_PER_CHUNK >= len(document)
+        parser.Parse(document[start : start + _BYTES_PER_CHUNK], is_last)
+        complete = slice(None if is_last else -1)
+        for root in holder:
+            yield from root[complete]
+            del root[complete]
+
+
 def _parse_with_namespaces(document: bytes) -> Element:
     if b"<!DOCTYPE" in document:
         # Raises for a real declaration, before any entity expands, but not for quoted text.
@@ -165,10 +200,10 @@ def _parse_with_namespaces(document: bytes) -> Element:
     return ElementTree.fromstring(document, ElementTree.XMLParser(encoding="utf-8"))
 
 
-def _parse_root_name(document: bytes) -> Element:
+def _parse_root_name(document: bytes, separator: str | None = "}") -> Element:
     """Check the whole document but build only a bare root, in under half the time."""
     names = []
-    parser = expat.ParserCreate("utf-8", namespace_separator="}")
+    parser = expat.ParserCreate("utf-8", namespace_separator=separator)
 
     def note_root(name: str, _attributes: object) -> None:
         names.append("{" + name if "}" in name else name)
@@ -180,11 +215,16 @@ def _parse_root_name(document: bytes) -> Element:
     return Element(names[0])
 
 
-def read_xml(reader: Reader, *, namespaces: bool = True) -> Callable[[Column | str], Column]:
+def read_xml(
+    reader: Reader, *, namespaces: bool = True, shared: bool = False
+) -> Callable[[Column | str], Column]:
     """A column function that applies the reader to each document's root element.
 
     It gives null unless the text is one well-formed document without a DOCTYPE. With
     ``namespaces`` off, names keep their prefixes and ``xmlns`` is an ordinary attribute.
+
+    Results are handed back a few documents at a time. A ``shared`` reader returns whole batches
+    instead, which lets Spark send the documents only once to all such readers of one ``select``.
     """
     parse = _parse_with_namespaces if namespaces else _parse_as_written
     if namespaces and reader is TAG:
@@ -204,5 +244,9 @@ def read_xml(reader: Reader, *, namespaces: bool = True) -> Callable[[Column | s
                 chunk = documents.slice(start, _DOCUMENTS_PER_CHUNK).to_pylist()
                 yield pa.array([read_document(document) for document in chunk], arrow_type)
 
+    def read_xml_batch(batch: pa.Array) -> pa.Array:
+        return pa.chunked_array(read_xml_batches([batch]), arrow_type).combine_chunks()
+
+    function = F.arrow_udf(read_xml_batch if shared else read_xml_batches, reader.data_type)
     # The function is pure. Saying otherwise stops Spark from parsing again for each filter.
-    return F.arrow_udf(read_xml_batches, reader.data_type).asNondeterministic()
+    return function.asNondeterministic()

@@ -11,6 +11,8 @@ from typing import Any
 from xml.etree.ElementTree import Element
 
 from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -33,6 +35,11 @@ Branches = Mapping[str, "Branches | None"]
 
 _REMEMBERED_RESULTS = 10_000
 
+_UNFOLDED_LEVELS = 200
+# Folded text is marked with the two characters that no XML can hold and JSON does not escape.
+_FOLDED_QUOTE, _FOLDED_BACKSLASH = "\ufffe", "\uffff"
+_FOLD_OPENS, _FOLD_CLOSES = "\uffff(", "\uffff)"
+
 
 def _rows_of(**columns: DataType) -> ArrayType:
     return ArrayType(StructType([StructField(name, kind) for name, kind in columns.items()]))
@@ -77,7 +84,8 @@ def _trimmed_text(element: Element) -> str:
     return (own_text(element) if len(element) else element.text or "").strip(WHITE_SPACE)
 
 
-def _json_value(element: Element, wanted: Branches | None) -> Any:
+def _json_value(element: Element, wanted: Branches | None, levels: int, beyond: Callable) -> Any:
+    """An element as JSON values, with ``beyond`` applied to the elements ``levels`` below it."""
     members: dict[str, Any] = {}
     for name, value in element.items():
         members["@" + name] = value
@@ -87,7 +95,10 @@ def _json_value(element: Element, wanted: Branches | None) -> Any:
         name = child.tag
         if wanted is not None and name not in wanted:
             continue
-        value = _json_value(child, wanted and wanted[name])
+        if levels > 1:
+            value = _json_value(child, wanted and wanted[name], levels - 1, beyond)
+        else:
+            value = beyond(child)
         if name not in members:
             members[name] = value
         elif isinstance(members[name], list):
@@ -100,22 +111,55 @@ def _json_value(element: Element, wanted: Branches | None) -> Any:
     return members or text or None
 
 
+def _folded(element: Element) -> str:
+    """An element of any depth as marked JSON text with sorted keys, written without recursion."""
+    written, pending = [], [("", element)]
+    while pending:
+        before, value = pending.pop()
+        written.append(before)
+        if isinstance(value, Element):
+            value = _json_value(value, None, 1, lambda child: child)
+        if isinstance(value, dict):
+            items = [
+                (f",{json.dumps(key, ensure_ascii=False)}:", value[key]) for key in sorted(value)
+            ]
+            pending += reversed([("{" + items[0][0][1:], items[0][1]), *items[1:], ("}", ...)])
+        elif isinstance(value, list):
+            pending += reversed([("[", value[0]), *((",", item) for item in value[1:]), ("]", ...)])
+        elif value is not ...:
+            written.append(json.dumps(value, ensure_ascii=False))
+    text = "".join(written).replace('"', _FOLDED_QUOTE).replace("\\", _FOLDED_BACKSLASH)
+    return f"{_FOLD_OPENS}{text}{_FOLD_CLOSES}"
+
+
 def json_text(wanted: Branches | None = None) -> Reader:
     """The document, or only its ``wanted`` branches, as JSON under the root's name.
 
-    Attributes become ``@name``, repeated children an array, and text beside either ``#text``. Empty
-    text stands for a document nested too deeply to convert.
+    Attributes become ``@name``, repeated children an array, and text beside either ``#text``.
+    A variant cannot hold any depth, so an element 200 levels below the root is folded into a string
+    of its JSON text. ``unfolded_json`` puts that back in its place.
     """
 
     def convert(root: Element) -> str:
-        try:
-            return json.dumps({root.tag: _json_value(root, wanted)}, check_circular=False)
-        except RecursionError:
-            return ""
+        value = _json_value(root, wanted, _UNFOLDED_LEVELS, _folded)
+        return json.dumps({root.tag: value}, check_circular=False)
 
     return Reader(StringType(), convert)
 
 
+def unfolded_json(converted: Column | str) -> Column:
+    """The exact JSON text of a variant that was made from ``json_text``, or of a part of one."""
+    text = F.to_json(converted)
+    for mark, meaning in (
+        (f'"{_FOLD_OPENS}', ""),
+        (f'{_FOLD_CLOSES}"', ""),
+        (_FOLDED_QUOTE, '"'),
+        (_FOLDED_BACKSLASH, "\\"),
+    ):
+        text = F.replace(text, F.lit(mark), F.lit(meaning))
+    return text
+
+
 def fingerprint(*, unlike_children_commute: bool = False) -> Reader:
     """A SHA-256 digest that is equal for documents that differ only in how they were serialized.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import computed_once
+from tradeloom.functions.strict_json import parse_variant
 from tradeloom.functions.text import as_count, as_date, as_flag
 from tradeloom.functions.variants import items_at, kind_at, string_at, text_at, value_at
 from tradeloom.functions.xml_readers import read_xml, record
@@ -43,7 +44,7 @@ def xml_to_variant(xml: Column | str, wanted: Branches | None = None) -> Column:
     Spark's own schemaless conversion drops the root's name and turns ``007`` into ``7``. A query
     that names the branches it ``wanted`` is spared the conversion of all others.
     """
-    return F.try_parse_json(read_xml(json_text(wanted), namespaces=False)(xml))
+    return parse_variant(read_xml(json_text(wanted), namespaces=False)(xml))
 
 
 def with_document(rows: DataFrame, wanted: Branches | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def with_document_and_digest(rows: DataFrame, wanted: Branches | None = None) ->
         return rows.withColumn("digest", F.unhex(F.sha2(F.to_json(DOCUMENT), 256)))
     both = record(text=json_text(wanted), digest=fingerprint(unlike_children_commute=True))
     read = rows.withColumn("_read", read_xml(both, namespaces=False)("trade_msg"))
-    added = {DOCUMENT: F.try_parse_json("_read.text"), "digest": F.col("_read.digest")}
+    added = {DOCUMENT: parse_variant(F.col("_read.text")), "digest": F.col("_read.digest")}
     return computed_once(read, **added).drop("_read")
 
 
@@ -78,8 +79,9 @@ class Snapshot(NamedTuple):
 def write_snapshot(raw: DataFrame, path: str, shred: bool = False) -> Snapshot:
     """Create or replace the table of converted documents at ``path``, in one pass.
 
-    With ``shred``, common paths are stored as Parquet columns of their own. That speeds up queries
-    on a few paths, and makes reading whole documents several times slower.
+    If the run fails, the last snapshot stays. With ``shred``, common paths are stored as Parquet
+    columns of their own. That speeds up queries on a few paths, and makes reading whole documents
+    several times slower.
     """
     reason = (
         F.when(F.col("trade_msg").isNull(), "null_payload")
@@ -88,7 +90,7 @@ def write_snapshot(raw: DataFrame, path: str, shred: bool = False) -> Snapshot:
     )
     rows = (
         raw.withColumn("json_text", read_xml(json_text(), namespaces=False)("trade_msg"))
-        .withColumn(DOCUMENT, F.try_parse_json("json_text"))
+        .withColumn(DOCUMENT, parse_variant(F.col("json_text")))
         .select(
             "row_id",
             "record_metadata",
@@ -97,9 +99,9 @@ def write_snapshot(raw: DataFrame, path: str, shred: bool = False) -> Snapshot:
             F.coalesce(reason, F.lit("converted")).alias("outcome"),
         )
     )
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    with tuned(raw.sparkSession, {"spark.sql.variant.inferShreddingSchema": str(shred).lower()}):
-        writer.partitionBy("outcome").parquet(Folder(raw.sparkSession, path).replaceable())
+    shredding = {"spark.sql.variant.inferShreddingSchema": str(shred).lower()}
+    with tuned(raw.sparkSession, shredding), Folder(raw.sparkSession, path).replacement() as draft:
+        rows.write.partitionBy("outcome").parquet(draft)
 
     table = raw.sparkSession.read.schema(rows.schema).parquet(path)
     is_converted = F.col("outcome") == "converted"
@@ -115,11 +117,11 @@ def flatten(rows: DataFrame, name: str, *steps: str | int) -> DataFrame:
     return rows.select("*", items).withColumn("position", F.col("position") + 1)
 
 
-def document_ids(document: Column) -> list[Column]:
+def document_ids(document: Column, root: str = ROOT) -> list[Column]:
     """A converted report's ``correlationid`` and ``messageid``."""
     return [
-        text_at(document, ROOT, "correlationId", "#text").alias("correlationid"),
-        text_at(document, ROOT, "header", "messageId", "#text").alias("messageid"),
+        text_at(document, root, "correlationId", "#text").alias("correlationid"),
+        text_at(document, root, "header", "messageId", "#text").alias("messageid"),
     ]
 
 
@@ -130,9 +132,9 @@ def role_and_code(party: Column) -> Column:
     )
 
 
-def parties_of(document: Column) -> Column:
+def parties_of(document: Column, root: str = ROOT) -> Column:
     """The role and code of each party of a converted report."""
-    return F.transform(items_at(document, ROOT, "party"), role_and_code)
+    return F.transform(items_at(document, root, "party"), role_and_code)
 
 
 def code_if_role(party: Column, role: str) -> Column:
@@ -145,14 +147,14 @@ def greatest_code(parties: Column, role: str) -> Column:
     return F.array_max(F.transform(parties, lambda party: code_if_role(party, role)))
 
 
-def party_rows(rows: DataFrame) -> DataFrame:
+def party_rows(rows: DataFrame, root: str = ROOT) -> DataFrame:
     """One row per ``party`` of each document, with its code also in the column of its role."""
-    parties = flatten(with_document(rows, PARTY_BRANCHES), "party", ROOT, "party")
+    parties = flatten(with_document(rows, PARTY_BRANCHES), "party", root, "party")
     codes = {name: code_if_role(F.col("party"), role) for name, role in PIVOT_ROLES.items()}
     return parties.withColumn("party", role_and_code(F.col("party"))).withColumns(codes)
 
 
-def party_pivot(rows: DataFrame, include_document: bool = False) -> DataFrame:
+def party_pivot(rows: DataFrame, include_document: bool = False, root: str = ROOT) -> DataFrame:
     """One row per distinct report with parties: its ids, and a column for each of five roles.
 
     ``rows`` is the raw table or its snapshot. Roles are pivoted within the row, so the only
@@ -161,13 +163,13 @@ def party_pivot(rows: DataFrame, include_document: bool = False) -> DataFrame:
     document = F.col(DOCUMENT)
     pivoted = (
         with_document_and_digest(rows, None if include_document else ID_BRANCHES | PARTY_BRANCHES)
-        .where(value_at(document, ROOT, "party").isNotNull())
-        .withColumn("parties", parties_of(document))
+        .where(value_at(document, root, "party").isNotNull())
+        .withColumn("parties", parties_of(document, root))
         .select(
             "row_id",
             document,
             "digest",
-            *document_ids(document),
+            *document_ids(document, root),
             *[greatest_code(F.col("parties"), role).alias(n) for n, role in PIVOT_ROLES.items()],
         )
     )
@@ -178,13 +180,13 @@ def party_pivot(rows: DataFrame, include_document: bool = False) -> DataFrame:
     return distinct.select("row_id", *columns, *([DOCUMENT] if include_document else []))
 
 
-def event_summary(rows: DataFrame) -> DataFrame:
+def event_summary(rows: DataFrame, root: str = ROOT) -> DataFrame:
     """Typed facts about each converted document's event; null wherever a path is absent."""
 
     def leaf(*steps: str | int) -> Column:
-        return string_at(F.col(DOCUMENT), ROOT, *steps)
+        return string_at(F.col(DOCUMENT), root, *steps)
 
-    send_to = (F.col(DOCUMENT), ROOT, "header", "sendTo")
+    send_to = (F.col(DOCUMENT), root, "header", "sendTo")
     send_to_count = F.when(kind_at(*send_to) == "null", 0).otherwise(F.size(items_at(*send_to)))
     return converted(rows, EVENT_BRANCHES).select(
         "row_id",

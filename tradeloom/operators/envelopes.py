@@ -54,10 +54,14 @@ def raw_columns() -> list[Column]:
     """The raw table's columns, computed from opened records.
 
     ``row_id`` packs offset and partition, so it is the same in every replay and unique in a topic.
+    A position that does not fit fails the job rather than share its id with another.
     """
-    envelope = F.col("envelope")
+    envelope, offset = F.col("envelope"), F.col("record_offset")
+    row_id = F.shiftleft(offset, _PARTITION_BITS).bitwiseXOR(F.col("partition_id"))
+    fits = (F.shiftright(row_id, _PARTITION_BITS) == offset) & (F.col("partition_id") >= 0)
+    complaint = F.format_string("no row id for offset %s of partition %s", offset, "partition_id")
     return [
-        (F.shiftleft("record_offset", _PARTITION_BITS) + F.col("partition_id")).alias("row_id"),
+        F.when(~fits, F.raise_error(complaint)).otherwise(row_id).alias("row_id"),
         record_metadata(),
         string_at(envelope, PAYLOAD_KEY).alias("trade_msg"),
         number_at(envelope, TIME_KEY).alias("msg_timestamp"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
@@ -19,8 +19,8 @@ from tradeloom.functions.xml_readers import (
     read_xml,
     record,
 )
-from tradeloom.operators.ordering import numbered
-from tradeloom.sources.workspace import checkpointed
+from tradeloom.operators.ordering import numbered_descending
+from tradeloom.sources.workspace import stored
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 # Message key -> the report field it is read from. `trade_date` is the report's creation time.
@@ -70,13 +70,16 @@ def message_sql(parts: str) -> str:
 
 
 def parse_messages(
-    raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY, strict: bool = False
+    raw: DataFrame,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    strict: bool = False,
+    **shared_readings: Column,
 ) -> DataFrame:
     """Add each row's ``message``, a map of untrimmed texts, or the ``reason`` why it has none.
 
     The message holds the fixed keys, and the first child's text of each party under its role.
     ``missing_key`` names the key behind the reason ``missing_field``. If ``strict``, a row without
-    a message fails the job.
+    a message fails the job. ``shared_readings`` are further columns for the same trip to Python.
     """
     missing_key = F.expr(missing_key_sql("parts"))
     reason = (
@@ -92,10 +95,14 @@ def parse_messages(
     parsed = raw.select(
         "*",
         F.col("trade_msg").isNotNull().alias("has_payload"),
-        read_xml(message_parts(vocabulary))("trade_msg").alias("parts"),
+        read_xml(message_parts(vocabulary), shared=bool(shared_readings))("trade_msg").alias(
+            "parts"
+        ),
+        *[reading.alias(name) for name, reading in shared_readings.items()],
     )
     return parsed.withColumn("reason", reason).select(
         *raw.columns,
+        *shared_readings,
         F.when(F.col("reason").isNull(), F.expr(message_sql("parts"))).alias("message"),
         "reason",
         F.when(F.col("reason") == "missing_field", missing_key).alias("missing_key"),
@@ -128,6 +135,5 @@ def message_entries(messages: DataFrame) -> DataFrame:
 
 def newest_first(trades: DataFrame, tie_breaker: str) -> DataFrame:
     """Sort by ``trade_date`` as text, descending with nulls last, and add ``sort_position``."""
-    # Sorting samples its input first, which without the checkpoint would parse everything twice.
-    order = [F.desc_nulls_last("trade_date"), tie_breaker]
-    return numbered(checkpointed(trades), order, "sort_position")
+    ascending = F.struct(F.isnotnull("trade_date"), "trade_date", F.bitwise_not(tie_breaker))
+    return numbered_descending(stored(trades), ascending, "sort_position")

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tradeloom.sources.workspace import checkpointed
 
@@ -20,6 +21,7 @@ from tradeloom.sources.workspace import checkpointed
 _PLACE_BITS = 33
 # Gaps are first sought within blocks of 2 ** 12 consecutive numbers.
 _BLOCK_BITS = 12
+_SAMPLES_PER_SLICE = 20
 _SLICE_COLUMNS = ("_group", "_slice", "_place")
 
 
@@ -74,10 +76,45 @@ def numbered(
     ``slices`` fixes the number of partitions, which Spark otherwise fits to the rows' size.
     """
     sliced = _sliced(rows, order, slices)
+    number = _first_of_slice(sliced, start) + F.col("_place")
+    return sliced.withColumn(name, number).drop(*_SLICE_COLUMNS)
+
+
+def _first_of_slice(sliced: DataFrame, start: int) -> Column:
     sizes = dict(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    first_of_slice = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[F.col("_slice")]
-    return sliced.withColumn(name, first_of_slice + F.col("_place")).drop(*_SLICE_COLUMNS)
+    return F.from_json(F.lit(str(list(firsts))), "array<bigint>")[F.col("_slice")]
+
+
+def _rank_among(rows: DataFrame, key: Column, bounds: Column, count: int) -> DataFrame:
+    """Add ``_slice``: how many of ``count`` descending bounds exceed the key, by binary search."""
+    rows = rows.withColumns({"_key": key, "_slice": F.lit(0)})
+    for bit in reversed(range(count.bit_length())):
+        trial = F.col("_slice") + (1 << bit)
+        passes = F.get(bounds, trial - 1) > F.col("_key")
+        rows = rows.withColumn("_slice", F.when(passes, trial).otherwise(F.col("_slice")))
+    return rows
+
+
+def numbered_descending(table: DataFrame, key: Column, name: str) -> DataFrame:
+    """Like ``numbered`` from 1, for a stored table and a unique struct of texts, numbers or flags.
+
+    The slices' bounds are drawn once and fixed in the plan. So no sorted copy has to be kept, and
+    all but the key's columns are read and shuffled only once.
+    """
+    slices = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = table.select(key.alias("key"))
+    sample = keys.orderBy(F.xxhash64("key")).limit(slices * _SAMPLES_PER_SLICE)
+    texts = [text for (text,) in sample.orderBy(F.desc("key")).select(F.to_json("key")).collect()]
+    texts = texts[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    bounds = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(keys.schema["key"].dataType))
+
+    sliced = _rank_among(table, key, bounds, len(texts))
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy(F.desc("_key")))
+    ordered = sliced.repartitionByRange("_slice").withColumn(
+        name, _first_of_slice(sliced, 0) + place
+    )
+    return ordered.drop("_key", "_slice")
 
 
 def _grouped_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

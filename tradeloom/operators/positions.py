@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.times import sent_time
+from tradeloom.operators.envelopes import without_redeliveries
 from tradeloom.operators.joins import broadcast_if_small
 from tradeloom.operators.ordering import missing_ranges, with_running_max
 from tradeloom.sources.schemas import POSITION
+from tradeloom.sources.workspace import checkpointed
 
 PARTITION = ("topic", "partition_id")
 
@@ -16,7 +18,8 @@ PARTITION = ("topic", "partition_id")
 BITMAP_KEYS = (*PARTITION, "block")
 BITMAP_SCHEMA = "topic string, partition_id int, block bigint, bitmap binary"
 _BLOCK_BITS = 15
-_BITMAP_ROW_BYTES = (1 << _BLOCK_BITS) // 8 + 300
+_POSITION_ROW_BYTES = 300
+_BITMAP_ROW_BYTES = (1 << _BLOCK_BITS) // 8 + _POSITION_ROW_BYTES
 
 
 def _block() -> Column:
@@ -53,6 +56,14 @@ def not_in_bitmaps(records: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return joined.where(~is_set.eqNullSafe(True)).select(*records.columns)
 
 
+def each_position_once(records: DataFrame) -> DataFrame:
+    """One row for each position. Only the payloads of repeated positions are shuffled."""
+    repeated = records.groupBy(*POSITION).count().where("count > 1").drop("count")
+    repeated = broadcast_if_small(checkpointed(repeated), _POSITION_ROW_BYTES)
+    once, again = (records.join(repeated, list(POSITION), how) for how in ("anti", "semi"))
+    return once.unionByName(without_redeliveries(again))
+
+
 def offset_gaps(raw: DataFrame) -> DataFrame:
     """The ranges of offsets that never landed, between each partition's least and greatest."""
     return missing_ranges(landed_positions(raw), PARTITION, "record_offset")

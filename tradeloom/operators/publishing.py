@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.times import MICROS
 from tradeloom.operators.envelopes import PAYLOAD_KEY, TIME_KEY, TRADES_TOPIC
+from tradeloom.operators.joins import broadcast_if_small
 from tradeloom.operators.ordering import numbered
 
 # What a template has wherever the trade number goes.
@@ -17,18 +19,27 @@ TRADE_NUMBER_TOKEN = "12345678"
 
 @dataclass(frozen=True)
 class Backfill:
-    """How history is sent: message ``i``, from 0, is stamped ``start + i * step`` epoch seconds.
+    """How messages are sent: message ``i``, from 0, is stamped ``start + i * step`` epoch seconds.
 
-    ``max_messages`` ends the backfill early. Messages whose stamp reaches ``live_from`` have caught
-    up with the present, and carry the time at which they are sent instead.
+    ``live_from`` is a reading of the clock. History ends before the stamps reach it, though never
+    before the first message; the ``k``-th message after that is live, stamped ``k`` steps past the
+    reading. Without a ``start`` all are live. ``max_messages`` stops it before going live.
     """
 
     topic: str = TRADES_TOPIC
-    start: float = 1335852060
+    start: float | None = 1335852060
     step: float = 1
     max_messages: int | None = None
     live_from: float | None = None
 
+    def history_length(self) -> int | None:
+        """How many messages are history, or None if all are."""
+        if self.start is None:
+            return 0
+        if self.live_from is None or self.max_messages is not None:
+            return None
+        return max(1, math.ceil((self.live_from - self.start) / self.step))
+
 
 def wrap_envelopes(
     payloads: DataFrame, topic: str = TRADES_TOPIC, clock: float | None = None
@@ -48,6 +59,12 @@ def wrap_envelopes(
     )
 
 
+def sized_templates(templates: DataFrame) -> DataFrame:
+    """The templates, marked for broadcast if they are small, as few ids would make hot keys."""
+    longest = templates.agg(F.max(F.octet_length("template_text"))).first()[0]
+    return broadcast_if_small(templates, row_bytes=(longest or 0) + 32)
+
+
 def usable_requests(requests: DataFrame, templates: DataFrame) -> DataFrame:
     """The requests that have a trade number and a known template."""
     with_number = requests.dropna(subset="trade_number")
@@ -67,16 +84,18 @@ def unusable_requests(requests: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def stamp_requests(requests: DataFrame, backfill: Backfill) -> DataFrame:
-    """Add ``msg_timestamp`` from the backfill clock, in order of ``request_id``."""
+    """Add ``msg_timestamp`` and ``is_live`` from the backfill clock, in order of ``request_id``."""
     # Requests are tiny and their documents are not, so use every core whatever the input's size.
     slices = requests.sparkSession.sparkContext.defaultParallelism
     rows = numbered(requests, ["request_id"], "message_no", start=0, slices=slices)
     if backfill.max_messages is not None:
         rows = rows.where(F.col("message_no") < backfill.max_messages)
-    time = F.col("message_no") * backfill.step + backfill.start
-    if backfill.live_from is not None:
-        time = F.when(time < backfill.live_from, time)
-    return rows.withColumn("msg_timestamp", time).drop("message_no")
+    number, history = F.col("message_no"), backfill.history_length()
+    time, is_live = number * backfill.step + (backfill.start or 0), F.lit(False)
+    if history is not None:
+        is_live, steps = number >= history, number - history + 1
+        time = F.when(is_live, steps * backfill.step + backfill.live_from).otherwise(time)
+    return rows.withColumns({"msg_timestamp": time, "is_live": is_live}).drop("message_no")
 
 
 def render_requests(
@@ -89,5 +108,6 @@ def render_requests(
 
 def backfill_envelopes(requests: DataFrame, templates: DataFrame, backfill: Backfill) -> DataFrame:
     """The records to publish for the usable requests. Documents are made after the last shuffle."""
+    templates = sized_templates(templates)
     stamped = stamp_requests(usable_requests(requests, templates), backfill)
     return wrap_envelopes(render_requests(stamped, templates), backfill.topic)

@@ -7,17 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.columns import computed_once
+from tradeloom.functions.strict_json import parse_variant
 from tradeloom.functions.text import trimmed
 from tradeloom.functions.xml_readers import first, read_xml, record
-from tradeloom.functions.xml_trees import attribute_values, fingerprint
-from tradeloom.operators.documents import (
-    DOCUMENT,
-    PARTY_BRANCHES,
-    greatest_code,
-    parties_of,
-    with_document,
-)
-from tradeloom.operators.messages import accepted_messages
+from tradeloom.functions.xml_trees import attribute_values, fingerprint, json_text
+from tradeloom.operators.documents import PARTY_BRANCHES, greatest_code, parties_of
+from tradeloom.operators.messages import parse_messages
 from tradeloom.operators.reports import reports
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, PARTY_ROLES, Vocabulary
 
@@ -123,9 +119,13 @@ def route_disagreements(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABUL
         )
         for role in PARTY_ROLES.values()
     ]
+    converted = read_xml(json_text(PARTY_BRANCHES), namespaces=False, shared=True)("trade_msg")
+    both = parse_messages(raw, vocabulary, converted=converted).where(F.col("reason").isNull())
     return (
-        with_document(accepted_messages(raw, vocabulary), PARTY_BRANCHES)
-        .select("row_id", "message", parties_of(F.col(DOCUMENT)).alias("parties"))
+        computed_once(both, document=parse_variant(F.col("converted")))
+        .select(
+            "row_id", "message", parties_of(F.col("document"), vocabulary.root).alias("parties")
+        )
         .select("row_id", F.inline(F.array(*readings)))
         .where(~F.col("pivot_value").eqNullSafe(F.col("parsed_value")))
     )

@@ -81,17 +81,22 @@ def _href(vocabulary: Vocabulary, name: str) -> Reader:
     return first(vocabulary.here / name, attribute("href"))
 
 
-def _leg_sections(vocabulary: Vocabulary, names: tuple[str, ...]) -> dict[str, Reader]:
+def _leg_sections(
+    vocabulary: Vocabulary, names: tuple[str, ...], **others: Reader
+) -> dict[str, Reader]:
     fields = vocabulary.leg_fields(vocabulary.here)
     leg = record(
         payer=_href(vocabulary, "payerPartyReference"),
         receiver=_href(vocabulary, "receiverPartyReference"),
         **{name: first(fields[name].path) for name in names},
+        **others,
     )
     return {"legs": each(vocabulary.legs, leg), "parties": _parties(vocabulary)}
 
 
-def _leg_rows(report_rows: DataFrame, vocabulary: Vocabulary, names: tuple[str, ...]) -> DataFrame:
+def _leg_rows(
+    report_rows: DataFrame, vocabulary: Vocabulary, names: tuple[str, ...], *others: str
+) -> DataFrame:
     fields = vocabulary.leg_fields(vocabulary.here)
     leg = F.col("leg")
     legs = _with_party_index(report_rows).select("*", F.posexplode("legs").alias("place", "leg"))
@@ -102,6 +107,7 @@ def _leg_rows(report_rows: DataFrame, vocabulary: Vocabulary, names: tuple[str,
         _party_code(leg["payer"]).alias("payer"),
         _party_code(leg["receiver"]).alias("receiver"),
         *[fields[name].value(leg[name]).alias(name) for name in names],
+        *[leg[name].alias(name) for name in others],
     )
 
 
@@ -112,11 +118,18 @@ def leg_table(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Da
 
 
 def open_legs(
-    raw: DataFrame, names: tuple[str, ...] = LEG_FIELDS, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+    raw: DataFrame,
+    names: tuple[str, ...] = LEG_FIELDS,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    **others: Reader,
 ) -> DataFrame:
-    """The rows of ``leg_table`` for the current reports of open trades, with the named fields."""
-    trades = current_reports(raw, STATUS_FIELDS, vocabulary, **_leg_sections(vocabulary, names))
-    return _leg_rows(trades.where(is_open()), vocabulary, names)
+    """The rows of ``leg_table`` for the current reports of open trades.
+
+    They have the named fields, and a column for what each of the ``others`` reads from the leg.
+    """
+    sections = _leg_sections(vocabulary, names, **others)
+    trades = current_reports(raw, STATUS_FIELDS, vocabulary, **sections)
+    return _leg_rows(trades.where(is_open()), vocabulary, names, *others)
 
 
 def identifier_table(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -172,18 +185,23 @@ def reporting_duties(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY
     )
 
 
+def notional_step_texts(vocabulary: Vocabulary) -> Reader:
+    """Reads the ``day`` and ``value`` of each of a leg's notional steps, as written."""
+    here = vocabulary.here
+    step = record(day=first(here / "stepDate"), value=first(here / "stepValue"))
+    return each(here / NOTIONAL_SCHEDULE / "step", step)
+
+
 def notional_periods(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The step schedules of each trade's current legs, as periods with the notional in force.
 
     Steps may come in any order. Of valid steps with one date, the last in the document counts.
     """
-    here = vocabulary.here
-    fields = vocabulary.leg_fields(here)
-    step = record(day=first(here / "stepDate"), value=first(here / "stepValue"))
+    fields = vocabulary.leg_fields(vocabulary.here)
     leg = record(
         initial=first(fields["notional"].path),
         end_date=first(fields["end_date"].path),
-        steps=each(here / NOTIONAL_SCHEDULE / "step", step),
+        steps=notional_step_texts(vocabulary),
     )
     steps = (
         current_reports(raw, [], vocabulary, legs=each(vocabulary.legs, leg))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from tradeloom.functions.text import null_if_empty
-from tradeloom.functions.xml_readers import TAG, Path, attribute, each, first, read_xml, record
+from tradeloom.functions.xml_readers import Path, attribute, first, root_children, written_root
 from tradeloom.operators.export import EXPORT_COLUMNS
 from tradeloom.operators.ordering import greatest_per_key
 from tradeloom.sources.stage import SAFE_FILE_NAME, Stage
@@ -24,6 +29,7 @@ RECONCILED = {
 # Of several rows for one trade, the last in this order counts.
 LISTING_ORDER = ("uploaded_at", "file_id", "row_position")
 
+_ROWS_PER_CHUNK = 10_000
 _INBOX_NAME = r"\Aupload_(-?\d+)_(-?\d+)\.xml\z"
 
 
@@ -62,29 +68,39 @@ def statement_rows(uploads: DataFrame) -> DataFrame:
     """One row for each ``row`` of each upload, and one with a ``reason`` for an unreadable upload.
 
     A value is the text of the row's child of that name or, if it has none, its attribute. A file
-    that is cut off gives no rows at all, which is why Spark's own XML reader is not used.
+    that is cut off gives no rows at all, which is why Spark's own XML reader is not used. A file is
+    checked first, and its rows are then handed on as they are parsed, never as one tree.
     """
-    here = Path()
-    row = record(
-        elements=record(**{name: first(here / name.upper()) for name in EXPORT_COLUMNS}),
-        attributes=record(**{name: attribute(name.upper()) for name in EXPORT_COLUMNS}),
-    )
-    statement = read_xml(record(root=TAG, rows=each(here / ROW_TAG, row)), namespaces=False)
-    reason = F.when(F.col("statement").isNull(), "malformed").when(
-        F.col("statement.root") != ROOT_TAG, "wrong_root"
-    )
-    rows = F.posexplode_outer(F.when(reason.isNull(), F.col("statement.rows")))
-    values = [
-        null_if_empty(F.coalesce(f"row.elements.{name}", f"row.attributes.{name}")).alias(name)
-        for name in EXPORT_COLUMNS
-    ]
+    readers = [(first(Path() / n.upper()).read, attribute(n.upper()).read) for n in EXPORT_COLUMNS]
     upload = ["file_id", "file_name", "uploaded_at"]
-    return (
-        uploads.select(*upload, statement("file_text").alias("statement"))
-        .select(*upload, reason.alias("reason"), rows.alias("place", "row"))
-        .dropna(how="all", subset=["place", "reason"])
-        .select(*upload, (F.col("place") + 1).alias("row_position"), *values, "reason")
-    )
+    texts = dict.fromkeys([*EXPORT_COLUMNS, "reason"], pa.string())
+    found = pa.struct({"row_position": pa.int32(), **texts})
+    nothing, root_tag, row_tag = [None] * (len(readers) + 1), ROOT_TAG, ROW_TAG
+
+    def rows_of(document: bytes | None) -> Iterator[tuple]:
+        if (root := written_root(document)) != root_tag:
+            yield *nothing, "wrong_root" if root else "malformed"
+            return
+        rows = (child for child in root_children(document) if child.tag == row_tag)
+        for position, row in enumerate(rows, start=1):
+            values = (
+                other(row) if (text := child(row)) is None else text for child, other in readers
+            )
+            yield position, *(value or None for value in values), None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = enumerate(batch["file_text"])
+            rows = ((place, row) for place, text in files for row in rows_of(text.as_py()))
+            while chunk := list(islice(rows, _ROWS_PER_CHUNK)):
+                places, values = zip(*chunk)
+                columns = [
+                    *batch.select(upload).take(list(places)), *pa.array(values, found).flatten()
+                ]
+                yield pa.record_batch(columns, [*upload, *found.names])
+
+    files = uploads.select(*upload, F.col("file_text").cast("binary"))
+    return files.mapInArrow(read, StructType([*files.schema[:-1], *from_arrow_type(found)]))
 
 
 def latest_listings(rows: DataFrame, *aggregates: Column) -> DataFrame:

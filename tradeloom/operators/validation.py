@@ -1,100 +1,166 @@
-"""Validating raw documents against an XML schema, with the validator that Spark has built in."""
+"""Validating raw documents against an XML schema, with the validator that Spark has built in.
+
+That validator gives only a verdict. To say where a document fails, its elements are put to it one
+by one from the top down, each as a document of its own that states the element's declared type.
+"""
 
 from __future__ import annotations
 
-import pathlib
-from collections.abc import Mapping
-from xml.etree import ElementTree
+import sys
+from collections import Counter
+from typing import NamedTuple
+from xml.etree.ElementTree import Element
+from xml.sax.saxutils import escape, quoteattr
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tradeloom.functions.xml_readers import TAG, Reader, each, read_xml, record
-from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+from tradeloom.functions.columns import computed_once
+from tradeloom.functions.xml_readers import TAG, Reader, read_xml, record
+from tradeloom.sources.xsd import XSD_NAMESPACE, ElementType, Schema, local_name
 
-REPORT_XSD = str(pathlib.Path(__file__).with_name("report.xsd"))
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Path -> the schema's name for the type of the elements found there.
-REPORT_SECTIONS = {
-    "header": "MessageHeader",
-    "sequenceNumber": "SequenceNumber",
-    "asOfDate": "Day",
-    "trade/tradeHeader": "TradeHeader",
-    "trade/swap/swapStream": "InterestRateStream",
-    "party": "Party",
-}
+_XSI_TYPE = f"{{{XSD_NAMESPACE}-instance}}type"
+_PROBE = (
+    f'<probe xmlns:xs="{XSD_NAMESPACE}" xmlns:xsi="{XSD_NAMESPACE}-instance"'
+    ' xsi:type="xs:anyType">{}{}</probe>'
+)
+_PROBES = ArrayType(
+    StructType([StructField(name, StringType()) for name in ("path", "rule", "within", "xml")])
+)
 
-_XSI_TYPE = "{http://www.w3.org/2001/XMLSchema-instance}type"
 
+class _Written(NamedTuple):
+    """An element's XML between its name and its end tag, and the ids it defines and names."""
 
-def _is_invalid(xml: Column, xsd_name: str) -> Column:
-    options = {"rowValidationXSDPath": xsd_name, "columnNameOfCorruptRecord": "_refused"}
-    return F.from_xml(xml, "_refused string", options)["_refused"].isNotNull()
+    inner: str
+    ids: set[str]
+    references: set[str]
 
 
-def _as_document(type_name: str, namespace: str) -> Reader:
-    """Reads an element as a document of its own that states its type, and so can be validated.
+def _prefixed(name: str, prefix: str) -> tuple[str, str]:
+    """A qualified name as written, and the declaration of its prefix."""
+    namespace, _, local = name.lstrip("{").rpartition("}")
+    return (f"{prefix}:{local}", f" xmlns:{prefix}={quoteattr(namespace)}") if namespace else (
+        local, ""
+    )
 
-    One that is nested too deeply to write out gives null, and is not singled out as failing.
-    """
 
-    def serialize(element: ElementTree.Element) -> str | None:
-        attributes = {**element.attrib, "xmlns": namespace, _XSI_TYPE: type_name}
-        section = ElementTree.Element(element.tag, attributes)
-        section.text = element.text
-        section.extend(element)
-        try:
-            return ElementTree.tostring(section, encoding="unicode")
-        except RecursionError:
-            return None
-
-    return Reader(StringType(), serialize)
-
-
-def schema_violations(
-    raw: DataFrame,
-    xsd: str = REPORT_XSD,
-    sections: Mapping[str, str] = REPORT_SECTIONS,
-    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
-) -> DataFrame:
-    """The ways in which documents break the schema in the single file ``xsd``.
-
-    ``violation`` is ``null_payload``, ``malformed``, ``wrong_root`` or ``invalid``. Spark's
-    validator gives only a verdict, so the ``sections`` of an invalid document are validated again
-    one by one, and each that fails gives a row. If none does, the ``section`` is null.
+def _written(element: Element, declared: ElementType, done: dict[Element, _Written]) -> _Written:
+    """Write an element whose declared children are ``done``. Any other child is left empty."""
+    parts, by_type = [], {"ID": set(), "IDREF": set(), "IDREFS": set()}
+    for place, (name, value) in enumerate(element.items()):
+        if name != _XSI_TYPE:
+            parts.append(" {0}={2}{1}".format(*_prefixed(name, f"a{place}"), quoteattr(value)))
+        if name in declared.attributes:
+            by_type.get(declared.attributes[name].builtin, set()).update(value.split())
+    ids, references = by_type["ID"], by_type["IDREF"] | by_type["IDREFS"]
+    parts.append(">" + escape(element.text or ""))
+    for child in element:
+        inner, own_ids, own_references = done.get(child, (">", (), ()))
+        ids.update(own_ids)
+        references.update(own_references)
+        tag, declaration = _prefixed(child.tag, "e")
+        parts.append(f"<{tag}{declaration}{inner}</{tag}>{escape(child.tail or '')}")
+    return _Written("".join(parts), ids, references)
+
+
+def _probes(roots: dict[str, ElementType]) -> Reader:
+    """Reads a document to validate for each element of a named type, parents first.
+
+    ``within`` is the path of the nearest ancestor that has one. The root comes first, without XML.
     """
-    raw.sparkSession.sparkContext.addFile(xsd)
-    xsd_name = xsd.rsplit("/", 1)[-1]
-    parts = {
-        f"part_{place}": each(vocabulary.here / path, _as_document(type_name, vocabulary.namespace))
-        for place, (path, type_name) in enumerate(sections.items())
-    }
-
-    def labelled(part: str, path: str) -> Column:
-        return F.transform(
-            F.col("cut")[part],
-            lambda xml, at: F.struct(
-                F.lit(path).alias("section"), (at + 1).alias("section_position"), xml.alias("xml")
-            ),
+
+    def read(root: Element) -> list[tuple]:
+        if root.tag not in roots:
+            return []
+        found = [(root, roots[root.tag], f"/{local_name(root.tag)}", None)]
+        for element, declared, path, within in found:
+            places = Counter()
+            for child in element:
+                # An element that states its own type is judged only as part of the document.
+                if child.tag in declared.children and _XSI_TYPE not in child.attrib:
+                    places[child.tag] += 1
+                    below = f"{path}/{local_name(child.tag)}[{places[child.tag]}]"
+                    parent = path if declared.name or element is root else within
+                    found.append((child, declared.children[child.tag].type, below, parent))
+        done = {}
+        for element, declared, _, _ in reversed(found):
+            done[element] = _written(element, declared, done)
+
+        probes = [(found[0][2], local_name(roots[root.tag].name or root.tag), None, None)]
+        for element, declared, path, within in found[1:]:
+            if declared.name:
+                inner, ids, references = done[element]
+                # Ids defined elsewhere in the document come along, so only dangling ones fail.
+                outside = (references & done[root].ids) - ids
+                context = "".join(f'<id xsi:type="xs:ID">{escape(name)}</id>' for name in outside)
+                typed = '<it xsi:type="{}"{}'.format(*_prefixed(declared.name, "t"))
+                xml = _PROBE.format(f"{typed}{inner}</it>", context)
+                probes.append((path, local_name(declared.name), within, xml))
+        return probes
+
+    return Reader(_PROBES, read)
+
+
+def _is_invalid(xml: Column, xsd_path: str) -> Column:
+    options = {"rowValidationXSDPath": xsd_path, "columnNameOfCorruptRecord": "_refused"}
+    return F.from_xml(xml, "_refused string", options)["_refused"].isNotNull()
+
+
+class Validator:
+    """A schema that has been compiled, and that executors are known to be able to load."""
+
+    def __init__(self, spark: SparkSession, schema: Schema):
+        self.schema = schema
+        self._path = schema.publish(spark)
+        # Spark calls every document invalid if it cannot load the schema, even this one.
+        trivial = F.format_string(_PROBE.format("%s", ""), "id")
+        if spark.range(1, numPartitions=1).select(_is_invalid(trivial, self._path)).first()[0]:
+            raise RuntimeError(f"the executors cannot load the schema at {self._path}")
+
+    def with_verdict(self, raw: DataFrame) -> DataFrame:
+        """Add ``is_valid``: whether ``trade_msg`` is well-formed and keeps the schema."""
+        document = F.col("trade_msg")
+        # A DOCTYPE is refused before the validator can expand its entities or fetch what it names.
+        suspect = F.when(document.contains("<!DOCTYPE"), document)
+        has_doctype = suspect.isNotNull() & read_xml(TAG)(suspect).isNull()
+        screened = raw.withColumn("_refused", document.isNull() | has_doctype)
+        unmarked = F.regexp_replace(document, "\\A\ufeff", "")
+        is_valid = ~(F.col("_refused") | _is_invalid(unmarked, self._path))
+        return computed_once(screened, is_valid=is_valid).drop("_refused")
+
+    def violation(self, root_tag: Column) -> Column:
+        """Why a row fails: ``null_payload``, ``malformed``, ``wrong_root`` or ``invalid``."""
+        return (
+            F.when(F.col("trade_msg").isNull(), "null_payload")
+            .when(root_tag.isNull(), "malformed")
+            .when(~root_tag.isin(*self.schema.roots), "wrong_root")
+            .otherwise("invalid")
         )
 
-    document = F.col("trade_msg")
-    # A DOCTYPE is refused before the validator can expand its entities or fetch what it names.
-    suspect = F.when(document.contains("<!DOCTYPE"), document)
-    has_doctype = suspect.isNotNull() & read_xml(TAG)(suspect).isNull()
-    violation = (
-        F.when(document.isNull(), "null_payload")
-        .when(F.col("cut").isNull(), "malformed")
-        .when(F.col("cut.root") != vocabulary.root_tag, "wrong_root")
-        .otherwise("invalid")
-    )
-    cut_out = F.concat(*map(labelled, parts, sections))
-    failing = F.filter(cut_out, lambda section: _is_invalid(section["xml"], xsd_name))
-    return (
-        raw.select("row_id", document, (document.isNull() | has_doctype).alias("is_refused"))
-        .where(F.col("is_refused") | _is_invalid(document, xsd_name))
-        .withColumn("cut", read_xml(record(root=TAG, **parts))(document))
-        .select("row_id", violation.alias("violation"), F.inline_outer(failing))
-        .drop("xml")
-    )
+    def violations(self, raw: DataFrame) -> DataFrame:
+        """The ``row_id`` and ``violation`` of each row that is not valid.
+
+        An ``invalid`` document has a row for each innermost element that fails, with its ``path``
+        and the ``rule`` that it breaks: the name of its type in the schema.
+        """
+
+        def descend(failed: Column, probe: Column) -> Column:
+            is_suspect = F.array_contains(failed["path"], probe["within"])
+            fails = probe["within"].isNull() | (is_suspect & _is_invalid(probe["xml"], self._path))
+            return F.when(fails, F.array_append(failed, probe)).otherwise(failed)
+
+        cut = read_xml(record(root=TAG, probes=_probes(self.schema.roots)))("trade_msg")
+        refused = self.with_verdict(raw.select("row_id", "trade_msg")).where("NOT is_valid")
+        probed = computed_once(
+            refused.withColumn("cut", cut),
+            failed=F.aggregate("cut.probes", F.array().cast(_PROBES), descend),
+        )
+        parents = F.array_compact("failed.within")
+        innermost = F.filter("failed", lambda probe: ~F.array_contains(parents, probe["path"]))
+        violation = self.violation(F.col("cut.root")).alias("violation")
+        return probed.select("row_id", violation, F.inline_outer(innermost)).drop("within", "xml")

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.variants import text_at, value_at
+from tradeloom.functions.xml_trees import unfolded_json
 from tradeloom.operators import documents
-from tradeloom.operators.documents import DOCUMENT, ID_BRANCHES, PARTY_BRANCHES, PIVOT_ROLES, ROOT
+from tradeloom.operators.documents import DOCUMENT, ID_BRANCHES, PARTY_BRANCHES, PIVOT_ROLES
 from tradeloom.operators.raw_table import with_position
 from tradeloom.sources import catalog
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.workspace import fresh_folder
 from tradeloom.sql_functions import register_functions
+from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 PREVIEW_ROWS = 100
 
@@ -37,7 +39,7 @@ BOTH_CONVERSIONS_SQL = """
 
 
 def _as_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(DOCUMENT, F.to_json(DOCUMENT))
+    return rows.withColumn(DOCUMENT, unfolded_json(DOCUMENT))
 
 
 def trades_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +49,14 @@ def trades_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_text(with_position(snapshot.documents, DOCUMENT))
 
 
-def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_table(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Store the converted documents as a catalog table, and read their ids back by its name."""
     rows = documents.converted(Dataset(spark, data_dir).documents()).drop("trade_msg")
     name = f"trades_json_{uuid.uuid4().hex}"
     table = catalog.create_or_replace(rows, name, fresh_folder(spark, "catalog"))
-    return with_position(table, *documents.document_ids(F.col(DOCUMENT)))
+    return with_position(table, *documents.document_ids(F.col(DOCUMENT), vocabulary.root))
 
 
 def xml_to_variant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,51 +77,68 @@ def conversion_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_text(documents.with_document(rows.limit(PREVIEW_ROWS)))
 
 
-def party_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_pivot(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Give each distinct document one row, with its ids and its five party roles as columns."""
-    return documents.party_pivot(Dataset(spark, data_dir).documents())
+    return documents.party_pivot(Dataset(spark, data_dir).documents(), root=vocabulary.root)
 
 
-def json_path_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_path_query(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Read typed facts about each document's event by path, with null wherever one is absent."""
-    return documents.event_summary(Dataset(spark, data_dir).documents())
+    return documents.event_summary(Dataset(spark, data_dir).documents(), vocabulary.root)
 
 
-def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_headers(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Take each document's whole header as JSON, and two of its leaves as plain text."""
-    header = (F.col(DOCUMENT), ROOT, "header")
+    header = (F.col(DOCUMENT), vocabulary.root, "header")
     return documents.converted(Dataset(spark, data_dir).documents(), ID_BRANCHES).select(
         "row_id",
-        F.to_json(value_at(*header)).alias("header"),
+        unfolded_json(value_at(*header)).alias("header"),
         text_at(*header, "messageId", "@messageIdScheme").alias("message_id_scheme"),
         text_at(*header, "creationTimestamp").alias("created"),
     )
 
 
-def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_ids(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Take each document's correlation id and message id as unquoted text."""
     rows = documents.converted(Dataset(spark, data_dir).documents(), ID_BRANCHES)
-    return rows.select("row_id", *documents.document_ids(F.col(DOCUMENT)))
+    return rows.select("row_id", *documents.document_ids(F.col(DOCUMENT), vocabulary.root))
 
 
-def document_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_parties(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Pair each converted document with each of its parties."""
-    parties = documents.party_rows(Dataset(spark, data_dir).documents())
+    parties = documents.party_rows(Dataset(spark, data_dir).documents(), vocabulary.root)
     return parties.select("row_id", "position", "party.*")
 
 
-def parties_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def parties_by_role(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Give each party a row that has its code in the column of its role, and null in the others."""
-    parties = documents.party_rows(Dataset(spark, data_dir).documents())
+    parties = documents.party_rows(Dataset(spark, data_dir).documents(), vocabulary.root)
     return parties.select("row_id", "position", *PIVOT_ROLES)
 
 
-def grouped_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_parties(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Group the party rows by everything that describes their document, counting its copies."""
     raw = Dataset(spark, data_dir).documents()
     rows = documents.with_document_and_digest(raw, ID_BRANCHES | PARTY_BRANCHES)
     return (
-        documents.party_rows(rows.select("*", *documents.document_ids(F.col(DOCUMENT))))
+        documents.party_rows(
+            rows.select("*", *documents.document_ids(F.col(DOCUMENT), vocabulary.root)),
+            vocabulary.root,
+        )
         .groupBy("digest", "correlationid", "messageid")
         .agg(
             *[F.max(name).alias(name) for name in PIVOT_ROLES],
@@ -127,7 +148,9 @@ def grouped_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_functions(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Call the whole-document conversion and the field extraction by name from SQL."""
-    register_functions(spark)
+    register_functions(spark, vocabulary)
     return spark.sql(BOTH_CONVERSIONS_SQL, raw=Dataset(spark, data_dir).documents())

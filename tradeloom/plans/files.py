@@ -16,6 +16,7 @@ from tradeloom.sources.tables import replace_table
 from tradeloom.sources.workspace import checkpointed, fresh_folder
 from tradeloom.sources.xml_files import XmlFolder
 from tradeloom.streaming.statements import StatementUpsert
+from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 
 def _exported(spark: SparkSession, data_dir: str, as_attributes: bool) -> XmlFolder:
@@ -95,9 +96,11 @@ def stream_staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.select("murex_trade_id", "file_id", "party1", "party2", "usi", "times_listed")
 
 
-def staged_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_reconcile(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Compare the uploaded statements with each trade's current report, naming the differences."""
     dataset = Dataset(spark, data_dir)
     rows = statements.statement_rows(dataset.table("staged_files"))
-    trades = current_reports(dataset.documents(), statements.RECONCILED.values())
+    trades = current_reports(dataset.documents(), statements.RECONCILED.values(), vocabulary)
     return statements.reconcile(rows, trades)

@@ -13,7 +13,6 @@ from tradeloom.sources.tables import replace_table
 from tradeloom.sources.topics import FileTopics, FlushPolicy
 from tradeloom.sources.workspace import fresh_folder
 from tradeloom.streaming import backfill
-from tradeloom.streaming.evolving import EvolvingIngest
 from tradeloom.streaming.ingest import BatchedIngest, TopicIngest, TopicRouter
 
 TOPIC_TABLES = {"trades_stream": "trades_stream", "trades_replay": "trades_history"}
@@ -25,9 +24,11 @@ REPLAY_CLOCK = 1743638400
 PROMPT_FLUSH = FlushPolicy(max_seconds=0.1)
 
 
-def _ingest_arguments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:
+def _ingest_arguments(
+    spark: SparkSession, data_dir: str, source: str = "topic_records"
+) -> tuple[DataFrame, str, str]:
     folder = fresh_folder(spark, "ingest")
-    return Dataset(spark, data_dir).stream("topic_records"), f"{folder}/raw", f"{folder}/progress"
+    return Dataset(spark, data_dir).stream(source), f"{folder}/raw", f"{folder}/progress"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +55,21 @@ def batched_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return BatchedIngest(*_ingest_arguments(spark, data_dir)).drain().flushes()
 
 
+def burst_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic of senders at full speed in such batches, to show which limit closes each."""
+    return BatchedIngest(*_ingest_arguments(spark, data_dir, "burst_records")).drain().flushes()
+
+
 def ingest_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic with a column for every further envelope key, and list the added cells."""
-    return EvolvingIngest(*_ingest_arguments(spark, data_dir)).drain().added_cells()
+    job = TopicIngest(*_ingest_arguments(spark, data_dir), schematize=True)
+    return job.drain().table.added_cells()
 
 
 def topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each mapped topic in its own table, and sum up what every table got per partition."""
     records, tables, progress = _ingest_arguments(spark, data_dir)
-    landed = TopicRouter(records, TOPIC_TABLES, tables, progress).drain().landed()
+    landed = TopicRouter(records, TOPIC_TABLES, tables, progress).drain().read()
     return landed.groupBy("target_table", "record_metadata.partition_id").agg(
         F.count("*").alias("record_count"),
         F.min("record_metadata.record_offset").alias("first_offset"),
@@ -139,6 +146,24 @@ def backfill_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_to_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish history until it catches up with the clock, go on live, and land both in one table.
+
+    Messages are 5 seconds apart. The clock is fixed at 3 seconds a message past the start.
+    """
+    requests, templates = _requests_and_templates(spark, data_dir)
+    clock = publishing.Backfill.start + 3 * publishing.usable_requests(requests, templates).count()
+    settings, folder = publishing.Backfill(step=5, live_from=clock), fresh_folder(spark, "backfill")
+    replace_table(publishing.unusable_requests(requests, templates), f"{folder}/set_aside")
+    topics = FileTopics(spark, f"{folder}/topics")
+    backfill.publish_to_clock(requests, templates, topics, settings)
+
+    job = TopicIngest(topics.stream([settings.topic]), f"{folder}/raw", f"{folder}/progress")
+    stamp = F.col("msg_timestamp")
+    phase = F.when(stamp < clock, "history").otherwise("live").alias("phase")
+    return job.drain().table.read().select(stamp.cast("long"), phase, "trade_msg")
+
+
 def template_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the document that each usable request would send."""
     requests, templates = _requests_and_templates(spark, data_dir)
@@ -148,4 +173,4 @@ def template_render(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the time with which a backfill would stamp each usable request."""
     usable = publishing.usable_requests(*_requests_and_templates(spark, data_dir))
-    return publishing.stamp_requests(usable, publishing.Backfill())
+    return publishing.stamp_requests(usable, publishing.Backfill()).drop("is_live")

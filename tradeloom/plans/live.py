@@ -15,6 +15,7 @@ from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.monitors import MinuteCounts, RejectRate
 from tradeloom.streaming.open_notional import OpenNotional
 from tradeloom.streaming.sessions import PortfolioSessions
+from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 
 def _drained_table(job: Callable[[DataFrame, str, str], StreamJob], raw: DataFrame) -> DataFrame:
@@ -27,33 +28,52 @@ def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained_table(MinuteCounts, Dataset(spark, data_dir).stream("trades_stream"))
 
 
-def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_rate(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Watch the share of unusable payloads over a sliding hour, with an alert when it is high."""
-    return _drained_table(RejectRate, Dataset(spark, data_dir).document_stream())
+    job = partial(RejectRate, vocabulary=vocabulary)
+    return _drained_table(job, Dataset(spark, data_dir).document_stream())
 
 
-def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_messages(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Pass each message on exactly once, however often and however late it is resent."""
-    return _drained_table(FirstCopies, Dataset(spark, data_dir).document_stream())
+    job = partial(FirstCopies, vocabulary=vocabulary)
+    return _drained_table(job, Dataset(spark, data_dir).document_stream())
 
 
-def stream_party_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_party_enrich(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Add party names and owners to reports as they arrive, and flag unknown portfolios."""
     dataset = Dataset(spark, data_dir)
-    job = partial(PartyEnrichment, directory=dataset.table("party_directory"))
+    job = partial(
+        PartyEnrichment, directory=dataset.table("party_directory"), vocabulary=vocabulary
+    )
     return _drained_table(job, dataset.document_stream())
 
 
-def stream_clearing_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clearing_match(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Match each booking with its clearing decision within the hour, or show it without one."""
-    return _drained_table(ClearingMatch, Dataset(spark, data_dir).document_stream())
+    job = partial(ClearingMatch, vocabulary=vocabulary)
+    return _drained_table(job, Dataset(spark, data_dir).document_stream())
 
 
-def stream_portfolio_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_portfolio_sessions(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Group each portfolio's reports into bursts that over 30 quiet minutes separate."""
-    return _drained_table(PortfolioSessions, Dataset(spark, data_dir).document_stream())
+    job = partial(PortfolioSessions, vocabulary=vocabulary)
+    return _drained_table(job, Dataset(spark, data_dir).document_stream())
 
 
-def stream_open_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_notional(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Keep each portfolio's open trades and notional as amendments replace earlier reports."""
-    return _drained_table(OpenNotional, Dataset(spark, data_dir).document_stream())
+    job = partial(OpenNotional, vocabulary=vocabulary)
+    return _drained_table(job, Dataset(spark, data_dir).document_stream())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,28 @@ from tradeloom.functions.variants import text_at
 from tradeloom.operators import messages
 from tradeloom.operators.messages import TRADE_COLUMNS, with_message_values
 from tradeloom.operators.reports import reports
+from tradeloom.operators.vocabularies import store_by_vocabulary
 from tradeloom.plans.documents import PREVIEW_ROWS
-from tradeloom.sources import catalog
+from tradeloom.sources import catalog, schemas
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.tables import replace_table
 from tradeloom.sources.workspace import checkpointed, fresh_folder
 from tradeloom.sql_functions import register_functions
 from tradeloom.streaming.derived import Definition, DerivedTable
 from tradeloom.streaming.feed import Feed
-from tradeloom.streaming.parse import MESSAGE_SCHEMA, IncrementalParse
-from tradeloom.vocabulary import DEFAULT_VOCABULARY
+from tradeloom.streaming.parse import IncrementalParse
+from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 FORMER_VOCABULARY = replace(DEFAULT_VOCABULARY, namespace="urn:example:reporting-old")
+VOCABULARIES = {
+    "reporting": DEFAULT_VOCABULARY,
+    "confirmation": Vocabulary(
+        namespace="urn:example:confirmation",
+        booking_scheme="urn:example:contract-id",
+        uti_scheme="urn:example:usi",
+        issuer_scheme="urn:example:issuer",
+    ),
+}
 
 ACCEPTED_MESSAGES_SQL = """
     SELECT * FROM (SELECT row_id, trade_message(trade_msg) AS message FROM {raw})
@@ -37,9 +48,11 @@ def stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return Definition().apply(Dataset(spark, data_dir).table("stored_messages"))
 
 
-def trades_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_newest_first(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Go from raw XML to the nine trade columns in one batch query, newest first."""
-    accepted = messages.accepted_messages(Dataset(spark, data_dir).documents())
+    accepted = messages.accepted_messages(Dataset(spark, data_dir).documents(), vocabulary)
     trades = with_message_values(accepted).select("row_id", *TRADE_COLUMNS)
     return messages.newest_first(trades, "row_id").select("row_id", "sort_position", *TRADE_COLUMNS)
 
@@ -58,75 +71,93 @@ def stored_trades_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.orderBy(F.desc_nulls_last("trade_date"), "stored_id")
 
 
-def parsed_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_messages_newest_first(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Extract the raw table's messages and sort them by the ``trade_date`` inside, descending."""
-    accepted = messages.accepted_messages(Dataset(spark, data_dir).documents())
+    accepted = messages.accepted_messages(Dataset(spark, data_dir).documents(), vocabulary)
     message = F.to_variant_object("message").alias("message")
     parsed = checkpointed(accepted.select("row_id", message))
     ordered = parsed.orderBy(text_at(F.col("message"), "trade_date").desc_nulls_last(), "row_id")
     return ordered.withColumn("message", F.to_json("message"))
 
 
-def message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_preview(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Show the message of any 100 raw rows, or why there is none. Only those rows are parsed."""
     rows = Dataset(spark, data_dir).table("trades_stream").limit(PREVIEW_ROWS)
     message = F.to_json(F.to_variant_object("message")).alias("message")
-    return messages.parse_messages(rows).select("row_id", message, "reason")
+    return messages.parse_messages(rows, vocabulary).select("row_id", message, "reason")
 
 
-def _message_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = messages.message_parts(DEFAULT_VOCABULARY)
-    report_rows = reports(Dataset(spark, data_dir).documents(), [], parts=parts)
+def _message_parts(spark: SparkSession, data_dir: str, vocabulary: Vocabulary) -> DataFrame:
+    parts = messages.message_parts(vocabulary)
+    report_rows = reports(Dataset(spark, data_dir).documents(), [], vocabulary, parts=parts)
     return report_rows.select("row_id", "parts.*")
 
 
-def creation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def creation_texts(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Read each report's creation time as written: the first text on a namespace-qualified path."""
     text = null_if_empty(F.col("trade_date")).alias("trade_date")
-    return _message_parts(spark, data_dir).select("row_id", text)
+    return _message_parts(spark, data_dir, vocabulary).select("row_id", text)
 
 
-def identifier_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def identifier_texts(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Read each report's three identifiers as written, each picked out by its scheme attribute."""
     keys = ("murex_trade_id", "usinamespace", "usi")
     texts = [null_if_empty(F.col(key)).alias(key) for key in keys]
-    return _message_parts(spark, data_dir).select("row_id", *texts)
+    return _message_parts(spark, data_dir, vocabulary).select("row_id", *texts)
 
 
-def party_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_texts(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Map each role in a report to the text of its last party's first child."""
-    entries = _message_parts(spark, data_dir).select("row_id", F.explode("parties"))
+    entries = _message_parts(spark, data_dir, vocabulary).select("row_id", F.explode("parties"))
     text = null_if_empty(F.col("value")).alias("party_text")
     return entries.select("row_id", F.col("key").alias("party_role"), text)
 
 
-def trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_messages(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Extract each accepted report's flat message in one batch query, one row per key."""
-    accepted = messages.accepted_messages(Dataset(spark, data_dir).documents())
+    accepted = messages.accepted_messages(Dataset(spark, data_dir).documents(), vocabulary)
     return messages.message_entries(accepted)
 
 
-def insert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_messages(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Create a message table in the catalog, fill it from a SQL query, and list its entries."""
-    register_functions(spark)
+    register_functions(spark, vocabulary)
     name = f"trade_message_{uuid.uuid4().hex}"
-    catalog.create_empty(spark, name, fresh_folder(spark, "catalog"), MESSAGE_SCHEMA)
+    catalog.create_empty(spark, name, fresh_folder(spark, "catalog"), schemas.MESSAGES)
     accepted = spark.sql(ACCEPTED_MESSAGES_SQL, raw=Dataset(spark, data_dir).documents())
     return messages.message_entries(catalog.insert(accepted, name))
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> IncrementalParse:
+def _parsed(spark: SparkSession, data_dir: str, vocabulary: Vocabulary) -> IncrementalParse:
     folder = fresh_folder(spark, "parse")
     raw = Dataset(spark, data_dir).document_stream()
-    return IncrementalParse(raw, f"{folder}/messages", f"{folder}/progress").drain()
+    return IncrementalParse(raw, f"{folder}/messages", f"{folder}/progress", vocabulary).drain()
 
 
-def incremental_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_parse(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Append the messages of new raw rows to the message table, and list its entries."""
-    return messages.message_entries(_parsed(spark, data_dir).table.read())
+    return messages.message_entries(_parsed(spark, data_dir, vocabulary).table.read())
 
 
-def idle_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_parse(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Run the parse again with nothing new, and show that it adds no message and logs no run."""
 
     def totals(job: IncrementalParse, moment: str) -> DataFrame:
@@ -134,44 +165,64 @@ def idle_parse(spark: SparkSession, data_dir: str) -> DataFrame:
         counted = job.table.read().agg(F.count("*").alias("messages"))
         return counted.select(F.lit(moment).alias("moment"), "messages", runs)
 
-    loaded = _parsed(spark, data_dir)
+    loaded = _parsed(spark, data_dir, vocabulary)
     return totals(loaded, "after_load").union(totals(loaded.drain(), "after_idle_run"))
 
 
-def parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_quarantine(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Store and list the raw rows that give no message, so that none has to stop the load."""
-    parsed = messages.parse_messages(Dataset(spark, data_dir).documents())
+    parsed = messages.parse_messages(Dataset(spark, data_dir).documents(), vocabulary)
     rejected = parsed.dropna(subset="reason").drop("message")
     size = F.octet_length("trade_msg").alias("payload_bytes")
     stored = replace_table(rejected, fresh_folder(spark, "quarantine"))
     return stored.select("row_id", "reason", "missing_key", size)
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Parse the quarantined rows again under the former namespace, and show which it recovers."""
-    tried = _parsed(spark, data_dir).replay(FORMER_VOCABULARY)
+    former = replace(vocabulary, namespace=FORMER_VOCABULARY.namespace)
+    tried = _parsed(spark, data_dir, vocabulary).replay(former)
     shown = {key: key for key in ("murex_trade_id", "usi", "party1")}
     recovered = F.col("message").isNotNull().alias("recovered")
     return with_message_values(tried, shown).select("row_id", recovered, *shown)
 
 
+def vocabulary_feed(
+    spark: SparkSession, data_dir: str, vocabularies: Mapping[str, Vocabulary] = VOCABULARIES
+) -> DataFrame:
+    """Parse each document under the vocabulary that has its root, and account for all others."""
+    raw, path = Dataset(spark, data_dir).documents(), f"{fresh_folder(spark, 'parse')}/messages"
+    shown = {key: key for key in ("trade_date", "murex_trade_id", "usi", "usinamespace")}
+    shown |= {key: key for key in ("party1", "party2")}
+    rows = with_message_values(store_by_vocabulary(raw, vocabularies, path), shown)
+    return rows.select("row_id", "root_namespace", "vocabulary", "outcome", *shown)
+
+
 def derived_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of nine trade columns from the message table, and return it refreshed."""
     stored = Dataset(spark, data_dir).stream("stored_messages")
     return DerivedTable(stored, fresh_folder(spark, "derived")).refresh()
 
 
-def _drained_feed(spark: SparkSession, data_dir: str) -> Feed:
+def _drained_feed(spark: SparkSession, data_dir: str, vocabulary: Vocabulary) -> Feed:
     records = Dataset(spark, data_dir).stream("topic_records")
-    return Feed(records, fresh_folder(spark, "feed")).drain()
+    return Feed(records, fresh_folder(spark, "feed"), vocabulary=vocabulary).drain()
 
 
-def topic_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_export(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Run the whole chain from topic records to XML files, and read the files back."""
-    return _drained_feed(spark, data_dir).export(fresh_folder(spark, "export")).read()
+    return _drained_feed(spark, data_dir, vocabulary).export(fresh_folder(spark, "export")).read()
 
 
-def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_counts(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Run the chain and count every layer, to show that each topic record is accounted for."""
     retained = Dataset(spark, data_dir).table("topic_records")
-    return _drained_feed(spark, data_dir).layer_counts(retained)
+    return _drained_feed(spark, data_dir, vocabulary).layer_counts(retained)

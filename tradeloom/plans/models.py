@@ -11,28 +11,39 @@ from tradeloom.operators.reports import current_reports, reports
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.tables import replace_table
 from tradeloom.sources.workspace import checkpointed, fresh_folder
+from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 TRAINING_CUTOFF = date(2025, 3, 27)
 
 
-def rate_curve_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_curve_outliers(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Fit and store each currency's curve of rate against tenor, and flag trades far from it."""
-    trades = current_reports(Dataset(spark, data_dir).documents(), regressions.CURVE_FIELDS)
+    trades = current_reports(
+        Dataset(spark, data_dir).documents(), regressions.CURVE_FIELDS, vocabulary
+    )
     points = checkpointed(regressions.curve_points(trades))
     curves = replace_table(regressions.fit_rate_curves(points), fresh_folder(spark, "curves"))
     return regressions.flag_off_market(points, curves)
 
 
-def refusal_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def refusal_model(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Learn from the clearing decisions before the cutoff which later bookings get refused."""
-    report_rows = reports(Dataset(spark, data_dir).documents(), refusals.EXAMPLE_FIELDS)
+    report_rows = reports(Dataset(spark, data_dir).documents(), refusals.EXAMPLE_FIELDS, vocabulary)
     examples = refusals.refusal_examples(report_rows)
     return refusals.train_and_score(examples, TRAINING_CUTOFF, fresh_folder(spark, "refusals"))
 
 
-def portfolio_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_segments(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Cluster portfolios into four segments by size and tenor, and store the segmentation."""
-    trades = current_reports(Dataset(spark, data_dir).documents(), segments.PROFILE_FIELDS)
+    trades = current_reports(
+        Dataset(spark, data_dir).documents(), segments.PROFILE_FIELDS, vocabulary
+    )
     profiles = checkpointed(segments.portfolio_profiles(trades))
     segmentation = segments.fit_segmentation(profiles)
     replace_table(segmentation.to_table(spark), fresh_folder(spark, "segments"))

@@ -4,57 +4,76 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.functions.xml_readers import Path
 from tradeloom.operators import shredding, structure
 from tradeloom.operators.reports import reports
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.tables import replace_table
 from tradeloom.sources.workspace import fresh_folder
-from tradeloom.vocabulary import DEFAULT_VOCABULARY
+from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
-EXTRACTED_PATHS = {
-    "send_to": DEFAULT_VOCABULARY.here / "header/sendTo",
-    "contract": DEFAULT_VOCABULARY.trade_id(DEFAULT_VOCABULARY.contract_scheme),
-    "regime": DEFAULT_VOCABULARY.information / "reportingRegime/name",
-    "note": DEFAULT_VOCABULARY.here / "trade/tradeHeader/note",
-    "agent": DEFAULT_VOCABULARY.party_code("agent"),
-}
 
+def _extracted_paths(vocabulary: Vocabulary) -> dict[str, Path]:
+    return {
+        "send_to": vocabulary.here / "header/sendTo",
+        "contract": vocabulary.trade_id(vocabulary.contract_scheme),
+        "regime": vocabulary.information / "reportingRegime/name",
+        "note": vocabulary.here / "trade/tradeHeader/note",
+        "agent": vocabulary.party_code("agent"),
+    }
 
-def report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def report_table(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Store and return every typed field of every report, so that analyses need not parse again."""
-    report_rows = reports(Dataset(spark, data_dir).documents(), DEFAULT_VOCABULARY.fields())
+    report_rows = reports(Dataset(spark, data_dir).documents(), vocabulary.fields(), vocabulary)
     return replace_table(report_rows, fresh_folder(spark, "reports"))
 
 
-def xml_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_field_extract(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Extract a configured list of paths from every report, with no code for each field."""
-    return shredding.path_matches(Dataset(spark, data_dir).documents(), EXTRACTED_PATHS)
+    return shredding.path_matches(
+        Dataset(spark, data_dir).documents(), _extracted_paths(vocabulary), vocabulary
+    )
 
 
-def party_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_flatten(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """List every party of every report, whatever its role."""
-    return shredding.party_table(Dataset(spark, data_dir).documents())
+    return shredding.party_table(Dataset(spark, data_dir).documents(), vocabulary)
 
 
-def swap_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def swap_legs(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Store and return a typed table of legs, with who pays and who receives each."""
-    legs = shredding.leg_table(Dataset(spark, data_dir).documents())
+    legs = shredding.leg_table(Dataset(spark, data_dir).documents(), vocabulary)
     return replace_table(legs, fresh_folder(spark, "legs"))
 
 
-def trade_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_identifiers(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """List every identifier that reports carry, so that a trade can be found by any of them."""
-    return shredding.identifier_table(Dataset(spark, data_dir).documents())
+    return shredding.identifier_table(Dataset(spark, data_dir).documents(), vocabulary)
 
 
-def reporting_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_regimes(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Count the trades that each party must report, by regime and supervisory body."""
-    return shredding.reporting_duties(Dataset(spark, data_dir).documents())
+    return shredding.reporting_duties(Dataset(spark, data_dir).documents(), vocabulary)
 
 
-def notional_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def notional_steps(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Unfold the schedules of amortizing legs into dated periods with the notional in force."""
-    return shredding.notional_periods(Dataset(spark, data_dir).documents())
+    return shredding.notional_periods(Dataset(spark, data_dir).documents(), vocabulary)
 
 
 def xml_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +92,8 @@ def approx_path_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.path_cardinality(Dataset(spark, data_dir).documents())
 
 
-def xml_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_schema_drift(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Find the elements that a venue starts or stops sending from one week to the next."""
-    return structure.schema_drift(Dataset(spark, data_dir).documents())
+    return structure.schema_drift(Dataset(spark, data_dir).documents(), vocabulary)

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import exposure, lifecycle, networks, shredding, sketches
+from tradeloom.operators import exposure, lifecycle, networks, payments, shredding, sketches
 from tradeloom.operators.envelopes import of_topic
 from tradeloom.operators.messages import TRADE_COLUMNS, with_message_values
 from tradeloom.operators.reports import VERSION_KEY, current_reports, reports
@@ -14,14 +14,19 @@ from tradeloom.operators.trade_state import TradeState
 from tradeloom.sources.dataset import Dataset
 from tradeloom.sources.tables import replace_table
 from tradeloom.sources.workspace import fresh_folder
+from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 
-def _reports(spark: SparkSession, data_dir: str, fields: Iterable[str]) -> DataFrame:
-    return reports(Dataset(spark, data_dir).documents(), fields)
+def _reports(
+    spark: SparkSession, data_dir: str, fields: Iterable[str], vocabulary: Vocabulary
+) -> DataFrame:
+    return reports(Dataset(spark, data_dir).documents(), fields, vocabulary)
 
 
-def _trades(spark: SparkSession, data_dir: str, fields: Iterable[str]) -> DataFrame:
-    return current_reports(Dataset(spark, data_dir).documents(), fields)
+def _trades(
+    spark: SparkSession, data_dir: str, fields: Iterable[str], vocabulary: Vocabulary
+) -> DataFrame:
+    return current_reports(Dataset(spark, data_dir).documents(), fields, vocabulary)
 
 
 def _messages(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
@@ -29,69 +34,109 @@ def _messages(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> Dat
     return with_message_values(stored, {name: TRADE_COLUMNS[name] for name in columns})
 
 
-def trade_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_state_merge(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Store each trade's current state, merge the topic's newer reports in, and return it."""
     dataset = Dataset(spark, data_dir)
-    state = TradeState(spark, f"{fresh_folder(spark, 'state')}/trades")
+    state = TradeState(spark, f"{fresh_folder(spark, 'state')}/trades", vocabulary)
     state.load(dataset.documents())
     return state.merge(of_topic(dataset.table("topic_records", spread=True)))
 
 
-def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_version_history(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Store and return a history table that gives each version of a trade its period."""
-    history = lifecycle.version_history(_reports(spark, data_dir, lifecycle.HISTORY_FIELDS))
+    history = lifecycle.version_history(
+        _reports(spark, data_dir, lifecycle.HISTORY_FIELDS, vocabulary)
+    )
     return replace_table(history, fresh_folder(spark, "history"))
 
 
-def amendment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def amendment_diff(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Produce an audit trail of the fields that changed from each version to the next."""
-    return lifecycle.amendments(_reports(spark, data_dir, lifecycle.AMENDMENT_FIELDS))
+    return lifecycle.amendments(_reports(spark, data_dir, lifecycle.AMENDMENT_FIELDS, vocabulary))
 
 
-def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_gaps(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Find the sequence numbers that never arrived for each trade, to ask for a resend."""
-    return lifecycle.sequence_gaps(_reports(spark, data_dir, VERSION_KEY))
+    return lifecycle.sequence_gaps(_reports(spark, data_dir, VERSION_KEY, vocabulary))
 
 
-def trade_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_id_collisions(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Find the trade ids that were given to more than one transaction."""
-    return lifecycle.id_collisions(_reports(spark, data_dir, lifecycle.COLLISION_FIELDS))
+    return lifecycle.id_collisions(
+        _reports(spark, data_dir, lifecycle.COLLISION_FIELDS, vocabulary)
+    )
 
 
-def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_bookings(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Flag the trades booked again under another id, with the same terms, within ten minutes."""
-    return lifecycle.double_bookings(_reports(spark, data_dir, lifecycle.BOOKING_FIELDS))
+    return lifecycle.double_bookings(
+        _reports(spark, data_dir, lifecycle.BOOKING_FIELDS, vocabulary)
+    )
 
 
-def counterparty_net_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterparty_net_notional(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Net the open fixed-rate notional between each two parties, by currency."""
-    legs = shredding.open_legs(Dataset(spark, data_dir).documents(), exposure.NETTING_LEG_FIELDS)
+    legs = shredding.open_legs(
+        Dataset(spark, data_dir).documents(), exposure.NETTING_LEG_FIELDS, vocabulary
+    )
     return exposure.net_fixed_notional(legs)
 
 
-def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_payment_ladder(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
+    """Project every fixed-leg payment of the open book, and total them by payer and month."""
+    legs = payments.fixed_legs(Dataset(spark, data_dir).documents(), vocabulary)
+    return payments.payment_ladder(payments.leg_payments(legs))
+
+
+def activity_rollup(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Sum up trading by currency, day, venue and product, with subtotals at each level."""
-    return exposure.activity_rollup(_trades(spark, data_dir, exposure.ROLLUP_FIELDS))
+    return exposure.activity_rollup(_trades(spark, data_dir, exposure.ROLLUP_FIELDS, vocabulary))
 
 
-def open_trades_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_trades_by_day(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Reconstruct the open book per currency as it stood at the end of each day."""
-    return exposure.open_book_by_day(_reports(spark, data_dir, exposure.BOOK_FIELDS))
+    return exposure.open_book_by_day(_reports(spark, data_dir, exposure.BOOK_FIELDS, vocabulary))
 
 
-def trade_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_lineage(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Trace every trade back through the trades it replaced to the original one."""
-    return networks.trade_lineage(_trades(spark, data_dir, networks.LINEAGE_FIELDS))
+    return networks.trade_lineage(_trades(spark, data_dir, networks.LINEAGE_FIELDS, vocabulary))
 
 
-def linked_trade_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_trade_groups(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Group trades into deals by the tickets, packages and replacements that connect them."""
-    return networks.deal_groups(_trades(spark, data_dir, networks.DEAL_FIELDS))
+    return networks.deal_groups(_trades(spark, data_dir, networks.DEAL_FIELDS, vocabulary))
 
 
-def party_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_group_totals(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Roll open trades up the ownership tree, so that each owner sees all that is below it."""
-    trades = _trades(spark, data_dir, networks.OWNERSHIP_FIELDS)
+    trades = _trades(spark, data_dir, networks.OWNERSHIP_FIELDS, vocabulary)
     return networks.ownership_totals(trades, Dataset(spark, data_dir).table("party_directory"))
 
 
@@ -111,9 +156,11 @@ def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_trade_estimates(replace_table(daily, fresh_folder(spark, "sketches")))
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_quantiles(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Estimate each venue's median and tail delay from a report's creation to its arrival."""
-    return sketches.delay_quantiles(_reports(spark, data_dir, sketches.DELAY_FIELDS))
+    return sketches.delay_quantiles(_reports(spark, data_dir, sketches.DELAY_FIELDS, vocabulary))
 
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

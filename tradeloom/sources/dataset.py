@@ -1,12 +1,19 @@
-"""A folder that holds the feed's tables, each as ``<name>.parquet`` (a file or a folder)."""
+"""A folder that holds the feed's tables, each as ``<name>.parquet`` (a file or a folder).
+
+The folder that a running feed writes is a dataset too, as far as its tables go.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.sources import schemas
+from tradeloom.sources.file_streams import file_stream
+from tradeloom.sources.folders import Folder
 
 TABLE_SCHEMAS = {
     "topic_records": schemas.TOPIC_RECORDS,
@@ -17,8 +24,21 @@ TABLE_SCHEMAS = {
     "send_requests": schemas.SEND_REQUESTS,
     "message_templates": schemas.TEMPLATES,
     "party_directory": schemas.PARTY_DIRECTORY,
+    "burst_records": schemas.TOPIC_RECORDS,
+    "schema_files": schemas.SCHEMA_FILES,
 }
 
+# The subfolders of a running feed that only grow, and the dataset tables that they stand for.
+FEED_TABLES = {"raw": schemas.RAW, "messages": schemas.MESSAGES, "runs": schemas.RUN_LOG}
+_IN_A_FEED = {"trades_stream": "raw", "stored_messages": "messages", "task_runs": "runs"}
+
+
+def feed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The committed rows of one of a feed's ``FEED_TABLES``."""
+    return spark.read.schema(FEED_TABLES[name]).parquet(
+        f"{folder}/{name}", recursiveFileLookup=True
+    )
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -33,14 +53,14 @@ class Dataset:
 
     def table(self, name: str, *, spread: bool = False) -> DataFrame:
         """The table as it is now."""
-        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self._open(name, self.spark.read.schema, f"{self.folder}/{name}.parquet")
         return self._spread(rows, like=rows) if spread else rows
 
     def stream(self, name: str, *, spread: bool = False, **options: str) -> DataFrame:
         """The table as a stream: first the rows already there, then those added."""
         # As a pattern, the path may name a single file as well as a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        rows = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+        rows = self._open(name, partial(file_stream, self.spark, **options), pattern)
         return self._spread(rows, like=self.table(name)) if spread else rows
 
     def documents(self) -> DataFrame:
@@ -51,6 +71,15 @@ class Dataset:
         """The raw table as a stream, ready for parsing."""
         return self.stream("trades_stream", spread=True)
 
+    def _open(self, name: str, reader_for: Callable, path: str) -> DataFrame:
+        folder, part = Folder(self.spark, self.folder), _IN_A_FEED.get(name)
+        if part is None or folder.holds(f"{name}.parquet") or not folder.holds(part):
+            return reader_for(TABLE_SCHEMAS[name]).parquet(path)
+        rows = reader_for(FEED_TABLES[part]).parquet(folder / part, recursiveFileLookup=True)
+        if part == "messages":
+            return rows.selectExpr("row_id AS stored_id", "to_json(message) AS message")
+        return rows
+
     def _spread(self, rows: DataFrame, like: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         if 2 * like.rdd.getNumPartitions() > cores:

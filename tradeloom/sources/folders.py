@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import re
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+
 # How the names of Spark's data files and partition folders begin.
 _SPARK_OUTPUT = re.compile(r"part-\d{5}|\w+=")
 
@@ -14,6 +20,7 @@ class Folder:
     """A folder on one of the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
@@ -44,13 +51,36 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def replaceable(self) -> str:
-        """The path, once it is clear that overwriting it can only replace an earlier result."""
-        if not self.holds("_SUCCESS"):
-            foreign = [name for name in self.names() if not _SPARK_OUTPUT.match(name)]
-            if foreign:
-                raise FileExistsError(f"will not replace {self.path}, which holds {foreign[0]}")
+        """The path, once it is clear that it holds nothing but an earlier result."""
+        if foreign := [name for name in self.names() if not _SPARK_OUTPUT.match(name)]:
+            raise FileExistsError(f"will not replace {self.path}, which holds {foreign[0]}")
         return self.path
 
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The name of a new hidden entry to write to. What is left of it afterwards is removed."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.discard(name)
+
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A path to write to, which takes this folder's place only if the block succeeds.
+
+        Nothing is deleted: the earlier result moves to the hidden ``_replaced`` beside the folder,
+        from where it can be restored or expired.
+        """
+        self.replaceable()
+        whole = self._file_system.makeQualified(self._root)
+        parent, name = Folder(self.spark, whole.getParent().toString()), whole.getName()
+        with parent.draft() as draft:
+            yield parent / draft
+            if parent.holds(name):
+                Folder(self.spark, parent / REPLACED).adopt(self.path, f"{name}-{time.time_ns()}")
+            parent.adopt(parent / draft, name)
+
     def adopt(self, source: str, name: str) -> None:
         """Move a finished folder in under ``name``, in one step."""
         self.create()
@@ -61,11 +91,20 @@ class Folder:
         """Give that content to the files of no bytes whose names match a glob pattern."""
         for entry in self._file_system.globStatus(self._path_class(self / pattern)) or ():
             if entry.getLen() == 0:
-                stream = self._file_system.create(entry.getPath())
-                try:
+                with closing(self._file_system.create(entry.getPath())) as stream:
                     stream.write(content)
-                finally:
-                    stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file, which appears only when it is complete."""
+        with self.draft() as draft:
+            with closing(self._file_system.create(self._path_class(self / draft))) as stream:
+                stream.write(text.encode())
+            self.adopt(self / draft, name)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._file_system.open(self._path_class(self / name))) as stream:
+            return stream.readAllBytes().decode()
 
     def discard(self, name: str) -> None:
         """Remove an entry. Only for folders that the caller itself wrote during this run."""

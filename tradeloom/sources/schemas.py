@@ -10,6 +10,7 @@ RECORD_METADATA = (
 )
 RAW = f"row_id bigint, record_metadata {RECORD_METADATA}, trade_msg string, msg_timestamp double"
 STORED_MESSAGES = "stored_id bigint, message string"
+MESSAGES = "row_id bigint, message variant"
 UPLOADS = "file_id bigint, file_name string, uploaded_at timestamp, file_text string"
 RUN_LOG = (
     "run_id bigint, feed string, task_name string, scheduled_time timestamp,"
@@ -18,6 +19,7 @@ RUN_LOG = (
 SEND_REQUESTS = "request_id bigint, template_id bigint, trade_number string"
 TEMPLATES = "template_id bigint, template_text string"
 PARTY_DIRECTORY = "party_code string, party_name string, party_kind string, parent_code string"
+SCHEMA_FILES = "schema_id bigint, file_name string, file_text string"
 
 # The columns that identify a topic record.
 POSITION = ("topic", "partition_id", "record_offset")

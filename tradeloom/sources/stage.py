@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.sources.file_streams import file_stream
 from tradeloom.sources.folders import Folder
 
 SAFE_FILE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
@@ -68,8 +69,8 @@ class Stage:
 
     def stream(self, **options: str) -> DataFrame:
         """The files as they arrive, each once, but for those of ``skipped_files``."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return _named(reader.options(**options).load(self.folder.path))
+        reader = file_stream(self.spark, _BINARY_FILE_SCHEMA, **options)
+        return _named(reader.load(self.folder.path, "binaryFile"))
 
     def skipped_files(self) -> DataFrame:
         """The files that Spark's own scans pass over: empty ones, and those named as unfinished."""

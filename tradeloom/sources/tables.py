@@ -8,14 +8,14 @@ Spark's own streaming checkpoints, this needs a file system that renames folders
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import matching
 from tradeloom.operators.ordering import greatest_per_key
+from tradeloom.sources.file_streams import file_stream
 from tradeloom.sources.folders import Folder
 
 
@@ -25,21 +25,12 @@ def new_batch_name() -> str:
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Create or replace a plain Parquet table, and return its stored rows."""
-    rows.write.mode("overwrite").parquet(Folder(rows.sparkSession, path).replaceable())
+    """Create or replace a plain Parquet table, and return its rows. A failure changes nothing."""
+    with Folder(rows.sparkSession, path).replacement() as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def _draft_in(folder: Folder) -> Iterator[str]:
-    """The name of a new hidden entry to write to. What is left of it afterwards is removed."""
-    name = f"_draft-{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        folder.discard(name)
-
-
 class AppendTable:
     """A table that only grows, readable as a whole or as a stream of its new rows."""
 
@@ -50,7 +41,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add the rows, unless a batch of that name is already in the table."""
-        with _draft_in(self.folder) as draft:
+        with self.folder.draft() as draft:
             rows.write.parquet(self.folder / draft)
             self.commit(self.folder / draft, batch or new_batch_name())
 
@@ -66,50 +57,68 @@ class AppendTable:
 
     def stream(self, **options: str) -> DataFrame:
         """The change feed: the rows already there, then each batch as it is committed."""
-        reader = self.spark.readStream.schema(self.schema).options(**options)
+        reader = file_stream(self.spark, self.schema, **options)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
-def append_or_quarantine(
+def append_to_tables(
     rows: DataFrame,
-    table: AppendTable,
-    quarantine: AppendTable,
+    tables: Sequence[AppendTable],
+    table_no: Column,
     batch: str,
     rows_per_file: int = 0,
-    folder_column: str | None = None,
 ) -> None:
-    """Append the rows that have a ``reason`` to the quarantine and the others to the table.
+    """Append each row to the table that ``table_no`` picks, counting from 0.
 
-    The rows hold the columns of both and are computed once, so both must be on one file system.
-    No file gets more than ``rows_per_file`` rows, or two values of ``folder_column``.
+    The rows hold the columns of all tables and are computed once, so the tables must be on one
+    file system. No file gets more than ``rows_per_file`` rows.
     """
-    flagged = rows.withColumn("refused", F.col("reason").isNotNull())
-    writer = flagged.write.partitionBy("refused", *([folder_column] if folder_column else []))
-    with _draft_in(table.folder) as draft:
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(table.folder / draft)
-        for part, target in (("refused=true", quarantine), ("refused=false", table)):
-            if table.folder.holds(f"{draft}/{part}"):
-                target.commit(table.folder / f"{draft}/{part}", batch)
+    writer = rows.withColumn("table_no", table_no).write.partitionBy("table_no")
+    home = tables[-1].folder
+    with home.draft() as draft:
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(home / draft)
+        for number, table in enumerate(tables):
+            if home.holds(part := f"{draft}/table_no={number}"):
+                table.commit(home / part, batch)
+
+
+def append_or_quarantine(
+    rows: DataFrame, table: AppendTable, quarantine: AppendTable, batch: str
+) -> None:
+    """Append the rows that have a ``reason`` to the quarantine and the others to the table."""
+    append_to_tables(rows, [quarantine, table], F.col("reason").isNull().cast("int"), batch)
 
 
 class KeyedTable:
     """A table with one row per key, kept by a single writer through upserts.
 
-    An upsert writes only its own rows, and a read takes the latest row of each key. After
-    ``fold_after`` upserts they are folded into one base, so reads do not slow down over time.
+    Rows are hashed into ``buckets`` by ``bucket_by``, by default the whole key; both must stay the
+    same for the table's life. An upsert writes only its own rows, and a lookup reads only the
+    buckets of its keys. A bucket with more than ``fold_after`` upserts is folded into one base, so
+    reads do not slow down over time, and buckets that do not change are never rewritten.
     """
 
-    _BASE = "base"
+    _BASE = "-base"
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        fold_after: int = 32,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int = 16,
     ):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
         self.fold_after = fold_after
+        self.bucket_by = list(bucket_by or keys)
+        self.buckets = buckets
         self.folder = Folder(spark, path)
-        self._written_here: list[str] = []
+        self._buckets_of: dict[str, set[int]] = {}
+        self._written_here: set[str] = set()
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
@@ -117,17 +126,10 @@ class KeyedTable:
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``like`` in its key columns."""
-        live = self._live(self.folder.names())
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        rows = reader.parquet(*[self.folder / name for name in live])
-        columns = rows.columns[:-2]
-        if not live:
-            rows = rows.limit(0)
-        if like is not None:
-            rows = matching(rows, like, [key for key in self.keys if key in like.columns])
-        if len(live) > 1:
-            rows = greatest_per_key(rows, self.keys, ["_version"])
-        return rows.where(~F.col("_deleted")).select(*columns)
+        buckets = range(self.buckets)
+        if like is not None and set(self.bucket_by) <= set(like.columns) and not self.is_new():
+            buckets = [bucket for (bucket,) in like.select(self._bucket()).distinct().collect()]
+        return self._merged(self._live(buckets), like)
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, delete_if: Column | None = None
@@ -136,31 +138,79 @@ class KeyedTable:
 
         A row that meets ``delete_if`` removes its key instead.
         """
-        live = self._live(self.folder.names())
-        if len(live) > self.fold_after:
-            self._commit(self.read(), f"{new_batch_name()}-{self._BASE}")
-            # The folders just folded stay until the next fold, for readers that are under way.
-            self._discard_before(live[0])
+        live = self._live(range(self.buckets))
+        if long := {bucket: own for bucket, own in live.items() if len(own) > self.fold_after}:
+            # What is folded now stays until the next fold, for readers that are under way.
+            for name in self._written_here.intersection(self.superseded()):
+                self.folder.discard(name)
+                self._written_here.remove(name)
+            self._commit(self._merged(long), new_batch_name() + self._BASE, folded=long)
         self._commit(rows, batch or new_batch_name(), delete_if)
 
-    def _live(self, names: list[str]) -> list[str]:
-        bases = [place for place, name in enumerate(names) if name.endswith(f"-{self._BASE}")]
-        return names[max(bases, default=0) :]
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more.
+
+        The table removes those that this very object wrote. The others are left to its owner.
+        """
+        needed = {name for own in self._live(range(self.buckets)).values() for name in own}
+        return [name for name in self.folder.names()[:-1] if name not in needed]
+
+    def _bucket(self) -> Column:
+        texts = [F.col(name).cast("string") for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*texts), F.lit(self.buckets))
+
+    def _live(self, buckets: Iterable[int]) -> dict[int, list[str]]:
+        """For each bucket, the commits that have rows of it, back to its last base."""
+        live = {bucket: [] for bucket in buckets}
+        unfinished = set(live)
+        for name in reversed(self.folder.names()):
+            if not unfinished:
+                break
+            if name not in self._buckets_of:
+                parts = Folder(self.spark, self.folder / name).names()
+                self._buckets_of[name] = {int(part.removeprefix("bucket=")) for part in parts}
+            for bucket in unfinished & self._buckets_of[name]:
+                live[bucket].append(name)
+            if name.endswith(self._BASE):
+                unfinished -= self._buckets_of[name]
+        return live
+
+    def _merged(self, live: dict[int, list[str]], like: DataFrame | None = None) -> DataFrame:
+        paths = [
+            self.folder / f"{name}/bucket={bucket}" for bucket in live for name in live[bucket]
+        ]
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        columns = rows.columns[:-2]
+        if not paths:
+            rows = rows.limit(0)
+        if like is not None:
+            rows = matching(rows, like, [key for key in self.keys if key in like.columns])
+        if any(len(own) > 1 for own in live.values()):
+            rows = greatest_per_key(rows, self.keys, ["_version"])
+        return rows.where(~F.col("_deleted")).select(*columns)
 
-    def _commit(self, rows: DataFrame, batch: str, delete_if: Column | None = None) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        batch: str,
+        delete_if: Column | None = None,
+        folded: Iterable[int] = (),
+    ) -> None:
         committed = [name.split("-", 1) for name in self.folder.names()]
         version = int(committed[-1][0]) + 1 if committed else 0
-        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        with _draft_in(self.folder) as draft:
+        marks = {
+            "_version": F.lit(version).cast("long"),
+            "_deleted": F.lit(False) if delete_if is None else delete_if.eqNullSafe(True),
+            "bucket": self._bucket(),
+        }
+        with self.folder.draft() as draft:
             # A repeated batch is computed too: a stateful stream must be read to save its state.
-            marks = {"_version": F.lit(version).cast("long"), "_deleted": deleted}
-            rows.withColumns(marks).write.parquet(self.folder / draft)
+            by_bucket = rows.withColumns(marks).hint("rebalance", "bucket")
+            by_bucket.write.partitionBy("bucket").parquet(self.folder / draft)
+            for bucket in folded:
+                Folder(self.spark, self.folder / f"{draft}/bucket={bucket}").create()
             if all(batch != name for _, name in committed):
                 name = f"{version:012d}-{batch}"
                 self.folder.adopt(self.folder / draft, name)
-                self._written_here.append(name)
-
-    def _discard_before(self, oldest_kept: str) -> None:
-        """Remove superseded folders, but only those that this very object wrote."""
-        while self._written_here and self._written_here[0] < oldest_kept:
-            self.folder.discard(self._written_here.pop(0))
+                self._written_here.add(name)

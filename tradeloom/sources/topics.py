@@ -13,6 +13,8 @@ from tradeloom.operators.ordering import place_in_partition
 from tradeloom.sources import schemas
 from tradeloom.sources.tables import AppendTable
 
+_BATCH_RECORDS_PER_CORE = 200_000
+
 
 @dataclass(frozen=True)
 class FlushPolicy:
@@ -92,14 +94,17 @@ class KafkaTopics:
     def stream(self, topics: Sequence[str], flush: FlushPolicy = DEFAULT_FLUSH) -> DataFrame:
         """The records of the named topics, from the earliest retained one on.
 
-        They are handed over once the policy's number has gathered or its time has passed.
+        They are handed over once the policy's number has gathered or its time has passed, and a
+        backlog in batches of bounded size.
         """
+        cores = self.spark.sparkContext.defaultParallelism
         settings = {
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             # Lets a busy topic partition be read by several tasks.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
             "minOffsetsPerTrigger": str(flush.max_records),
+            "maxOffsetsPerTrigger": str(max(flush.max_records, cores * _BATCH_RECORDS_PER_CORE)),
             "maxTriggerDelay": f"{int(flush.max_seconds * 1000)}ms",
         }
         reader = self.spark.readStream.format("kafka").options(**settings | self.options)

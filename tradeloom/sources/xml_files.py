@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tradeloom.functions.text import null_if_empty, xml_safe
+from tradeloom.functions.xml_readers import attribute, read_xml, record
 from tradeloom.sources.folders import Folder
 
 ROOT_TAG = "data"
@@ -21,8 +22,6 @@ _READ_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "mode": "FAILFAST",
 }
-# Spark's XML parser refuses a longer attribute. Its much slower `xpath` function does not.
-_LONGEST_ATTRIBUTE = 512 * 1024
 
 
 def _text_schema(names: Sequence[str]) -> StructType:
@@ -47,24 +46,24 @@ class XmlFolder:
     def replace(self, rows: DataFrame, rows_per_file: int = 1_000_000) -> None:
         """Write the rows as uncompressed UTF-8 files, in place of all the folder held before.
 
-        Characters that XML forbids are dropped. Each file is well-formed on its own.
+        Characters that XML forbids are dropped. Each file is well-formed on its own. If the write
+        fails, the folder stays as it was.
         """
         texts = [xml_safe(F.col(name).cast("string")) for name in self.columns]
         if not self.as_attributes:
             texts = [F.coalesce(text, F.lit("")) for text in texts]
         shaped = rows.select(*texts, *self._folders).toDF(*self._fields, *self._folders)
-        folder = Folder(self.spark, self.path)
-        writer = shaped.write.mode("overwrite").partitionBy(*self._folders).format("xml")
-        writer.options(
-            rootTag=ROOT_TAG,
-            rowTag=ROW_TAG,
-            attributePrefix=_ATTRIBUTE_PREFIX,
-            compression="none",
-            maxRecordsPerFile=rows_per_file,
-            partitionOverwriteMode="static",
-        ).save(folder.replaceable())
-        # Spark's first task always makes a file, and leaves it blank if it has no rows.
-        folder.fill_empty_files("part-00000-*", f"<{ROOT_TAG}/>".encode())
+        writer = shaped.write.partitionBy(*self._folders).format("xml")
+        with Folder(self.spark, self.path).replacement() as draft:
+            writer.options(
+                rootTag=ROOT_TAG,
+                rowTag=ROW_TAG,
+                attributePrefix=_ATTRIBUTE_PREFIX,
+                compression="none",
+                maxRecordsPerFile=rows_per_file,
+            ).save(draft)
+            # Spark's first task always makes a file, and leaves it blank if it has no rows.
+            Folder(self.spark, draft).fill_empty_files("part-00000-*", f"<{ROOT_TAG}/>".encode())
 
     def read(self, path_column: str | None = None) -> DataFrame:
         """Query the files in place, every column as text, and optionally with each row's file."""
@@ -75,9 +74,10 @@ class XmlFolder:
             return rows.select(*texts, *self._folders, *source)
         # Line ends within attributes are escaped, so every row has a line of its own.
         lines = self._scan("text", ["line"]).where(F.ltrim("line").startswith(f"<{ROW_TAG}"))
-        rows = lines.withColumn("_row", self._attributes(F.col("line")))
-        texts = [rows["_row"][field].alias(name) for field, name in zip(self._fields, self.columns)]
-        return rows.select(*texts, *self._folders, *source)
+        # Spark's own XML parser refuses attributes of more than 512 KB.
+        row = record(**{name: attribute(name.upper()) for name in self.columns})
+        rows = lines.select(read_xml(row)("line").alias("_row"), *self._folders, *source)
+        return rows.select("_row.*", *rows.columns[1:])
 
     def files(self) -> DataFrame:
         """The ``path``, ``size_bytes`` and ``modified_at`` of each file."""
@@ -88,14 +88,6 @@ class XmlFolder:
         schema = _text_schema([*fields, *self._folders])
         return self.spark.read.load(self.path, file_format, schema, **options)
 
-    def _attributes(self, row: Column) -> Column:
-        usual = F.from_xml(row, _text_schema(self._fields), _READ_OPTIONS)
-        by_path = [
-            F.get(F.xpath(row, F.lit(f"/{ROW_TAG}/@{name.upper()}")), 0).alias(field)
-            for name, field in zip(self.columns, self._fields)
-        ]
-        return F.when(F.octet_length(row) < _LONGEST_ATTRIBUTE, usual).otherwise(F.struct(*by_path))
-
     @property
     def _fields(self) -> list[str]:
         prefix = _ATTRIBUTE_PREFIX if self.as_attributes else ""

@@ -16,13 +16,13 @@ def register_functions(spark: SparkSession, vocabulary: Vocabulary = DEFAULT_VOC
     The first converts a whole document and the second extracts a report's flat message. Both
     return a variant, or null for a document they cannot use.
     """
-    spark.udf.register("xml_to_json_text", read_xml(json_text(), namespaces=False))
+    spark.udf.register("xml_to_json_text", read_xml(json_text(), namespaces=False, shared=True))
     parts = if_named(vocabulary.root_tag, message_parts(vocabulary))
-    spark.udf.register("trade_message_parts", read_xml(parts))
+    spark.udf.register("trade_message_parts", read_xml(parts, shared=True))
     spark.sql(
         """
         CREATE OR REPLACE TEMPORARY FUNCTION xml_to_variant(xml STRING) RETURNS VARIANT
-        RETURN try_parse_json(xml_to_json_text(xml))
+        RETURN from_json(xml_to_json_text(xml), 'variant', map('maxStringLen', '2147483647'))
         """
     )
     # The one-item array gives the parsed parts a name, so that the document is parsed once.

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.times import sent_time
+from tradeloom.operators import publishing
 from tradeloom.operators.envelopes import TIME_KEY, TRADES_TOPIC
 from tradeloom.operators.raw_table import sent_day
-from tradeloom.sources.topics import DEFAULT_FLUSH, FlushPolicy
+from tradeloom.sources.topics import DEFAULT_FLUSH, FileTopics, FlushPolicy, KafkaTopics
+from tradeloom.sources.workspace import checkpointed, stored_with_count
 from tradeloom.streaming.ingest import TopicIngest
 
 
@@ -18,6 +23,42 @@ class HistoryIngest(TopicIngest):
     name = "history_ingest"
     source_folder = "history"
 
+    def write_batch(self, rows: DataFrame, batch: str) -> None:
+        # History is often picked out of a topic by its content, which is thus read only once.
+        super().write_batch(checkpointed(rows), batch)
+
+
+def publish_to_clock(
+    requests: DataFrame,
+    templates: DataFrame,
+    topics: FileTopics | KafkaTopics,
+    backfill: publishing.Backfill,
+) -> None:
+    """Publish history at full speed until its stamps catch up with the clock, then the rest live.
+
+    On the real clock, each live message goes out when its stamp is due. A clock that is given as
+    ``backfill.live_from`` advances without waiting.
+    """
+    is_real = backfill.live_from is None
+    backfill = replace(backfill, live_from=time.time()) if is_real else backfill
+    templates = publishing.sized_templates(templates)
+    stamped = publishing.stamp_requests(publishing.usable_requests(requests, templates), backfill)
+
+    def publish(rows: DataFrame) -> None:
+        rendered = publishing.render_requests(rows, templates)
+        topics.publish(publishing.wrap_envelopes(rendered, backfill.topic))
+
+    publish(stamped.where("NOT is_live"))
+    stamp = F.col("msg_timestamp")
+    live, last = stored_with_count(stamped.where("is_live"), F.max(stamp))
+    sent_until = backfill.live_from
+    while last is not None and sent_until < last:
+        if is_real:
+            time.sleep(backfill.step - (time.time() - backfill.live_from) % backfill.step)
+        now = time.time() if is_real else last
+        publish(live.where((stamp > sent_until) & (stamp <= now)))
+        sent_until = now
+
 
 def stamped_before(records: DataFrame, epoch_seconds: float) -> DataFrame:
     """The records whose envelope's time is a number below the given one."""

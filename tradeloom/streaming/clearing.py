@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.times import HOUR, MICROS, micros_between, millis_between, period_number
-from tradeloom.operators.joins import matching
 from tradeloom.operators.ordering import with_next
 from tradeloom.operators.reports import STATUS_FIELDS, reports
-from tradeloom.sources.tables import AppendTable, KeyedTable
+from tradeloom.sources.tables import KeyedTable
 from tradeloom.sources.workspace import checkpointed
 from tradeloom.streaming.job import StreamJob
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -75,22 +74,19 @@ class ClearingMatch(StreamJob):
         super().__init__(events.withColumn("period", period), progress)
         self.within_seconds = within_seconds
         self.table = KeyedTable(self.spark, table, MATCH_SCHEMA, ["row_id"])
-        self._events = AppendTable(self.spark, f"{progress}/events", self.source.schema.toDDL())
+        keys = ["trade_id", "is_decision", "period", "row_id"]
+        self._events = KeyedTable(
+            self.spark, f"{progress}/events", self.source.schema.toDDL(), keys, bucket_by=["period"]
+        )
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         arrived = checkpointed(rows)
-        self._events.append(arrived, batch)
-        earliest, latest = arrived.agg(F.min("period"), F.max("period")).first()
-        if earliest is None:
-            return
-        # The range lets the scan skip the files of other times.
-        events = self._events.read().where(F.col("period").between(earliest - 1, latest + 1))
+        self._events.upsert(arrived, batch)
         # A booking's decision lies in its own period or the next. So an event can only affect the
         # bookings of its period and the one before, whose decisions span three periods.
         nearby = F.expr(
             "stack(5, false, period - 1, false, period,"
             " true, period - 1, true, period, true, period + 1) AS (is_decision, period)"
         )
-        wanted = arrived.select("trade_id", nearby)
-        affected = matching(events, wanted, wanted.columns)
+        affected = self._events.read(like=arrived.select("trade_id", nearby))
         self.table.upsert(match_bookings(affected, self.within_seconds), batch)

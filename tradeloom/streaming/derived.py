@@ -6,8 +6,10 @@ import hashlib
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.functions.times import MINUTE
 from tradeloom.operators.messages import TRADE_COLUMNS, with_message_values
@@ -15,6 +17,9 @@ from tradeloom.operators.runs import REFRESH_TASK
 from tradeloom.sources.folders import Folder
 from tradeloom.streaming.job import AppendJob, RunLog
 
+# A generation is open to readers once it has this file, which declares its columns.
+_SCHEMA_FILE = "schema.ddl"
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -41,6 +46,8 @@ class DerivedTable(AppendJob):
 
     Rows and progress live together in one generation folder. A changed definition opens the next
     generation, so it is rebuilt from all messages and can never resume from the old progress.
+    Readers stay with the old generation until the new one has caught up; then the session's query
+    for the old one is stopped. Its folder is left for the table's owner to expire.
     """
 
     name = REFRESH_TASK
@@ -54,16 +61,36 @@ class DerivedTable(AppendJob):
         run_log: RunLog | None = None,
     ):
         definition = definition or Definition()
-        generation = _generation_for(Folder(messages.sparkSession, path), definition)
-        table, progress = f"{generation}/rows", f"{generation}/progress"
-        super().__init__(
-            definition.apply(messages), table, progress, target_lag_seconds / 2, run_log
-        )
+        self.folder = Folder(messages.sparkSession, path)
+        self.generation = Folder(messages.sparkSession, _generation_for(self.folder, definition))
+        places = self.generation / "rows", self.generation / "progress"
+        super().__init__(definition.apply(messages), *places, target_lag_seconds / 2, run_log)
+        if len(self.folder.names()) == 1:
+            self._publish()
+
+    def start(self, interval_seconds: float | None = None) -> StreamingQuery:
+        if not self.generation.holds(_SCHEMA_FILE):
+            self.drain()
+        return super().start(interval_seconds)
+
+    def drain(self) -> Self:
+        super().drain()
+        self._publish()
+        return self
 
     def refresh(self) -> DataFrame:
         """Bring the table up to date now, and return it."""
         return self.drain().table.read()
 
+    def _publish(self) -> None:
+        """Switch readers to this generation, and stop the queries of earlier ones."""
+        if self.generation.holds(_SCHEMA_FILE):
+            return
+        self.generation.write_text(_SCHEMA_FILE, self.table.schema)
+        for query in self.spark.streams.active:
+            if (query.name or "").startswith(f"{self.name} ({self.folder.path}/"):
+                query.stop()
+
 
 def _generation_for(folder: Folder, definition: Definition) -> str:
     """The latest generation's path if it has this definition, otherwise the next one's."""
@@ -75,6 +102,10 @@ def _generation_for(folder: Folder, definition: Definition) -> str:
 
 
 def read_derived(spark: SparkSession, path: str) -> DataFrame:
-    """A derived table under its current definition, for readers that do not run its job."""
+    """A derived table's latest complete generation, for readers that do not run its job."""
     folder = Folder(spark, path)
-    return spark.read.parquet(folder / f"{max(folder.names())}/rows", recursiveFileLookup=True)
+    for name in reversed(folder.names()):
+        if folder.holds(f"{name}/{_SCHEMA_FILE}"):
+            reader = spark.read.schema(folder.read_text(f"{name}/{_SCHEMA_FILE}"))
+            return reader.parquet(folder / f"{name}/rows", recursiveFileLookup=True)
+    raise FileNotFoundError(f"{path} holds no derived table")

@@ -2,53 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.operators.envelopes import TRADES_TOPIC, of_topic
 from tradeloom.operators.export import export_trades, trade_export
+from tradeloom.operators.messages import TRADE_COLUMNS
+from tradeloom.sources.dataset import FEED_TABLES, feed_table
+from tradeloom.sources.raw_tables import RawTable
 from tradeloom.sources.schemas import POSITION
 from tradeloom.sources.topics import DEFAULT_FLUSH, FlushPolicy
 from tradeloom.sources.xml_files import XmlFolder
-from tradeloom.streaming.derived import DerivedTable
-from tradeloom.streaming.ingest import TopicIngest
-from tradeloom.streaming.job import RunLog
+from tradeloom.streaming.derived import DerivedTable, read_derived
+from tradeloom.streaming.ingest import TopicIngest, TopicRouter
+from tradeloom.streaming.job import RunLog, StreamJob
 from tradeloom.streaming.parse import IncrementalParse
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 TRADES_FOLDER = "trades"
 
 
-class Feed:
-    """One topic's layers within a folder. Each reads the one before and has its own progress."""
+def register_feed(spark: SparkSession, folder: str, prefix: str = "feed") -> None:
+    """Name a feed's tables ``feed_raw``, ``feed_messages``, ``feed_trades`` and ``feed_runs``.
 
-    def __init__(
-        self,
-        records: DataFrame,
-        folder: str,
-        topic: str = TRADES_TOPIC,
-        vocabulary: Vocabulary = DEFAULT_VOCABULARY,
-        flush: FlushPolicy = DEFAULT_FLUSH,
-        strict: bool = False,
-    ):
-        self.run_log = RunLog(records.sparkSession, f"{folder}/runs", feed=topic)
-        self.ingest = TopicIngest(records, f"{folder}/raw", f"{folder}/progress/raw", topic, flush)
-        self.parse = IncrementalParse(
-            self.ingest.table.stream(),
-            f"{folder}/messages",
-            f"{folder}/progress/messages",
-            vocabulary,
-            strict,
-            run_log=self.run_log,
-        )
-        self.derived = DerivedTable(
-            self.parse.table.stream(), f"{folder}/{TRADES_FOLDER}", run_log=self.run_log
-        )
-        self.layers = (self.ingest, self.parse, self.derived)
+    The views read the feed's own files, as committed at this call. Call it again for a new reading.
+    """
+    for name in FEED_TABLES:
+        feed_table(spark, folder, name).createOrReplaceTempView(f"{prefix}_{name}")
+    trades = read_derived(spark, f"{folder}/{TRADES_FOLDER}")
+    trades.createOrReplaceTempView(f"{prefix}_{TRADES_FOLDER}")
+
+
+def _later_layers(
+    raw: RawTable, folder: str, topic: str, vocabulary: Vocabulary, strict: bool
+) -> tuple[IncrementalParse, DerivedTable]:
+    log = RunLog(raw.spark, f"{folder}/runs", feed=topic)
+    places = f"{folder}/messages", f"{folder}/progress/messages"
+    parse = IncrementalParse(raw.stream(), *places, vocabulary, strict, run_log=log)
+    return parse, DerivedTable(parse.table.stream(), f"{folder}/{TRADES_FOLDER}", run_log=log)
+
+
+class _Chain:
+    """Jobs that each read the table of one before, and have their own progress."""
+
+    layers: Sequence[StreamJob]
 
     def start(self) -> list[StreamingQuery]:
         """Keep every layer running on its own interval."""
@@ -65,6 +67,28 @@ class Feed:
         for layer in self.layers:
             layer.stop()
 
+
+class Feed(_Chain):
+    """One topic's layers within a folder. ``options`` are those of ``Ingest``."""
+
+    def __init__(
+        self,
+        records: DataFrame,
+        folder: str,
+        topic: str = TRADES_TOPIC,
+        vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+        flush: FlushPolicy = DEFAULT_FLUSH,
+        strict: bool = False,
+        **options: bool,
+    ):
+        places = f"{folder}/raw", f"{folder}/progress/raw"
+        self.ingest = TopicIngest(records, *places, topic, flush, **options)
+        self.parse, self.derived = _later_layers(
+            self.ingest.table, folder, topic, vocabulary, strict
+        )
+        self.run_log = self.parse.run_log
+        self.layers = (self.ingest, self.parse, self.derived)
+
     def export(self, location: str) -> XmlFolder:
         """Publish the trade table as it is now, replacing the location's previous export."""
         export_trades(self.derived.table.read(), location)
@@ -80,7 +104,7 @@ class Feed:
         layers = {
             "delivered": delivered,
             "records": delivered.select(*POSITION).distinct(),
-            "bad_envelopes": self.ingest.quarantine.read(),
+            "bad_envelopes": self.ingest.table.quarantine.read(),
             "raw": self.ingest.table.read(),
             "bad_documents": self.parse.quarantined(),
             "messages": self.parse.table.read(),
@@ -90,4 +114,45 @@ class Feed:
             rows.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count"))
             for name, rows in layers.items()
         ]
-        return reduce(lambda left, right: left.union(right), counts)
+        return reduce(DataFrame.union, counts)
+
+
+class RoutedFeed(_Chain):
+    """The layers of several topics, landed by one ingest. ``options`` are those of ``Ingest``.
+
+    ``tables`` maps each topic to a subfolder that is laid out like the folder of a ``Feed``.
+    The ingest keeps its progress in ``ingest_progress``, by default within ``folder``.
+    """
+
+    def __init__(
+        self,
+        records: DataFrame,
+        folder: str,
+        tables: Mapping[str, str],
+        vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+        flush: FlushPolicy = DEFAULT_FLUSH,
+        strict: bool = False,
+        ingest_progress: str | None = None,
+        **options: bool,
+    ):
+        self.table_names = dict(tables)
+        raw_tables = {topic: f"{table}/raw" for topic, table in tables.items()}
+        progress = ingest_progress or f"{folder}/ingest_progress"
+        self.ingest = TopicRouter(records, raw_tables, folder, progress, flush, **options)
+        self.layers, self.derived = [self.ingest], {}
+        for topic, raw in self.ingest.tables.items():
+            later = _later_layers(raw, f"{folder}/{tables[topic]}", topic, vocabulary, strict)
+            self.layers += later
+            self.derived[topic] = later[-1]
+
+    def records(self) -> DataFrame:
+        """Each landed record's ``target_table``, position, ``extras`` and ``trade``, if any."""
+
+        def of_table(topic: str) -> DataFrame:
+            trades = self.derived[topic].table.read()
+            trades = trades.select("row_id", F.struct(*TRADE_COLUMNS).alias("trade"))
+            target = F.lit(self.table_names[topic]).alias("target_table")
+            joined = self.ingest.tables[topic].read_with_extras().join(trades, "row_id", "left")
+            return joined.select(target, "record_metadata.*", "extras", "trade")
+
+        return reduce(DataFrame.union, map(of_table, self.table_names))

@@ -2,44 +2,47 @@
 
 from __future__ import annotations
 
-import math
+import hashlib
 from collections.abc import Mapping
 from functools import reduce
-from typing import Self
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.functions.text import byte_count
 from tradeloom.operators import positions
 from tradeloom.operators.envelopes import (
+    PAYLOAD_KEY,
+    TIME_KEY,
     TRADES_TOPIC,
+    members,
     of_topic,
     open_envelopes,
     raw_columns,
-    without_redeliveries,
 )
+from tradeloom.operators.flushes import with_flushes
 from tradeloom.operators.ordering import with_running_sum
-from tradeloom.sources import schemas
-from tradeloom.sources.tables import AppendTable, KeyedTable, append_or_quarantine
+from tradeloom.sources.raw_tables import RawTable, column_name
+from tradeloom.sources.tables import KeyedTable, append_to_tables
 from tradeloom.sources.topics import DEFAULT_FLUSH, FlushPolicy
 from tradeloom.sources.workspace import checkpointed
 from tradeloom.streaming.job import StreamJob
 
-QUARANTINE_SCHEMA = (
-    f"record_metadata {schemas.RECORD_METADATA},"
-    " record_key binary, record_value binary, reason string"
-)
+# Files are sized by the mean of this many of a batch's records.
+_RECORDS_TO_WEIGH = 1000
+
 
+class Ingest(StreamJob):
+    """Appends each topic's envelopes to its raw table, and quarantines those that cannot be opened.
 
-class TopicIngest(StreamJob):
-    """Appends one topic's envelopes to a raw table, and quarantines those that cannot be opened.
+    ``paths`` maps topics to tables. A batch is read once for all and split as it is written.
 
     A redelivered record is dropped however late it comes. The positions that have landed are kept
-    with the progress at one bit each, so no watermark is needed to bound that state.
+    with the progress at one bit each, so no watermark is needed to bound that state. If the
+    progress is lost, ``recover`` rebuilds them from the tables before the topics are read again.
 
     The job runs every ``flush.max_seconds``, and sizes its files by the policy's other limits.
+    With ``schematize``, every further envelope key gets a column from the batch that first has it.
     """
 
     name = "ingest"
@@ -47,48 +50,96 @@ class TopicIngest(StreamJob):
     def __init__(
         self,
         records: DataFrame,
-        table: str,
+        paths: Mapping[str, str],
         progress: str,
-        topic: str = TRADES_TOPIC,
         flush: FlushPolicy = DEFAULT_FLUSH,
+        *,
+        schematize: bool = False,
+        recover: bool = True,
     ):
+        if len(set(paths.values())) < len(paths):
+            raise ValueError("each topic needs a table of its own, or row ids would collide")
         interval_seconds = flush.poll_seconds or flush.max_seconds
-        super().__init__(of_topic(records, topic), progress, interval_seconds)
-        self.topic = topic
-        self.flush = flush
-        self.table = AppendTable(self.spark, table, schemas.RAW)
-        self.quarantine = AppendTable(self.spark, f"{table}_quarantine", QUARANTINE_SCHEMA)
+        super().__init__(records.where(F.col("topic").isin(*paths)), progress, interval_seconds)
+        self.flush, self.schematize, self.recover = flush, schematize, recover
+        self.settings = {"spark.sql.maxConcurrentOutputFileWriters": str(2 * len(paths))}
+        self.tables = {topic: RawTable(self.spark, path) for topic, path in paths.items()}
         self.landed = KeyedTable(
             self.spark, f"{progress}/positions", positions.BITMAP_SCHEMA, positions.BITMAP_KEYS
         )
 
+    def _launch(self, **trigger: str | bool) -> StreamingQuery:
+        if self.recover and self.landed.is_new():
+            used = {topic: table for topic, table in self.tables.items() if not table.is_new()}
+            if stored := [of_topic(table.provenance(), topic) for topic, table in used.items()]:
+                self.landed.upsert(positions.position_bitmaps(reduce(DataFrame.union, stored)))
+        return super()._launch(**trigger)
+
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         delivered, distinct = Observation(), Observation()
-        sizes = F.count("*").alias("records"), F.avg(F.length("record_value")).alias("mean_bytes")
-        bitmaps = positions.position_bitmaps(rows.observe(delivered, *sizes))
+        bitmaps = positions.position_bitmaps(rows.observe(delivered, F.count("*").alias("records")))
         bits_set = F.sum(F.bitmap_count("bitmap")).alias("records")
         landed = arrived = checkpointed(bitmaps.observe(distinct, bits_set))
+        sizes = rows.select(F.zeroifnull(F.length("record_value"))).take(_RECORDS_TO_WEIGH)
+        mean_bytes = sum(size for (size,) in sizes) / max(len(sizes), 1)
+
+        if delivered.get.get("records", 0) != distinct.get.get("records"):
+            rows = positions.each_position_once(rows)
         if not self.landed.is_new():
             known = checkpointed(self.landed.read(like=arrived))
             rows = positions.not_in_bitmaps(rows, known)
             landed = positions.union_of_bitmaps(known, arrived)
-        # Payloads are shuffled only for a batch that holds some position twice.
-        if delivered.get.get("records", 0) != distinct.get.get("records"):
-            rows = without_redeliveries(rows)
-        self.land(rows, batch, self.flush.records_per_file(delivered.get.get("mean_bytes") or 0))
+        self.land(rows, batch, self.flush.records_per_file(mean_bytes))
         # Positions are saved last: until then, a repeated batch still sees its records as new.
         self.landed.upsert(landed, batch)
 
-    def land(self, records: DataFrame, batch: str, rows_per_file: int) -> None:
-        """Write records that are known to be new."""
-        rows = landing_rows(open_envelopes(records))
-        append_or_quarantine(rows, self.table, self.quarantine, batch, rows_per_file)
+    def land(self, records: DataFrame, batch: str, rows_per_file: int, *others: str) -> None:
+        """Write records that are known to be new, with any ``others`` of their columns."""
+        opened = open_envelopes(records)
+        rows = self._widened(opened, *others) if self.schematize else _landing_rows(opened, *others)
+        targets = [part for table in self.tables.values() for part in (table.quarantine, table)]
+        topic_no = F.array_position(F.lit(list(self.tables)), F.col("record_metadata.topic")) - 1
+        target_no = 2 * topic_no + F.col("reason").isNull().cast("int")
+        append_to_tables(rows, targets, target_no, batch, rows_per_file)
+
+    def _widened(self, opened: DataFrame, *others: str) -> DataFrame:
+        """The landing rows with a column for each further key, which the tables are told of."""
+        extras = F.map_filter(
+            members(F.col("envelope")), lambda key, _: ~key.isin(PAYLOAD_KEY, TIME_KEY)
+        )
+        rows = checkpointed(_landing_rows(opened.withColumn("extras", extras), *others, "extras"))
+        keys = F.explode(F.map_keys("extras"))
+        seen = rows.select("record_metadata.topic", keys).distinct().collect()
+        for topic, table in self.tables.items():
+            table.add_keys(key for own_topic, key in seen if own_topic == topic)
+        columns = {column_name(key): F.col("extras")[key] for _, key in seen}
+        return rows.withColumns(columns).drop("extras")
+
 
-    def recover_positions(self) -> None:
-        """Rebuild the landed positions from the tables, after the saved progress was lost."""
-        stored = [table.read().select("record_metadata") for table in (self.table, self.quarantine)]
-        landed = of_topic(positions.landed_positions(stored[0].union(stored[1])), self.topic)
-        self.landed.upsert(positions.position_bitmaps(landed))
+def _landing_rows(opened: DataFrame, *others: str) -> DataFrame:
+    """Opened records with the columns of both the raw table and the quarantine."""
+    is_refused = F.col("reason").isNotNull()
+    evidence = [
+        F.when(is_refused, F.col(name)).alias(name) for name in ("record_key", "record_value")
+    ]
+    return opened.select(*raw_columns(), *others, *evidence, "reason")
+
+
+class TopicIngest(Ingest):
+    """The ingest of one topic into one ``table``."""
+
+    def __init__(
+        self,
+        records: DataFrame,
+        table: str,
+        progress: str,
+        topic: str = TRADES_TOPIC,
+        flush: FlushPolicy = DEFAULT_FLUSH,
+        **options: bool,
+    ):
+        super().__init__(records, {topic: table}, progress, flush, **options)
+        self.topic = topic
+        self.table = self.tables[topic]
 
     def catch_up(self, retained: DataFrame) -> DataFrame:
         """Reread the topic without saved progress, landing only what the tables lack.
@@ -97,20 +148,10 @@ class TopicIngest(StreamJob):
         of those records, its ``raw_rows`` afterwards and the ``next_offset`` to expect.
         """
         before = self.table.read()
-        self.recover_positions()
         self.drain()
         return _catch_up_report(retained, before, self.table.read(), self.topic)
 
 
-def landing_rows(opened: DataFrame, *others: str) -> DataFrame:
-    """Opened records with the columns of both the raw table and the quarantine."""
-    is_refused = F.col("reason").isNotNull()
-    evidence = [
-        F.when(is_refused, F.col(name)).alias(name) for name in ("record_key", "record_value")
-    ]
-    return opened.select(*raw_columns(), *others, *evidence, "reason")
-
-
 def _catch_up_report(
     reread: DataFrame, before: DataFrame, after: DataFrame, topic: str
 ) -> DataFrame:
@@ -137,57 +178,40 @@ def _catch_up_report(
 
 
 class BatchedIngest(TopicIngest):
-    """An ingest whose every file is one flush: consecutive records of a single partition.
+    """An ingest that lands records in the exact flushes of ``with_flushes``.
 
-    A flush never exceeds the record limit, and ends with the record that reaches the byte limit.
-    What is left when the time is up goes out as a smaller one. This costs a second shuffle.
+    A flush is never divided between files, while small ones share a file. This costs a shuffle.
     """
 
-    def land(self, records: DataFrame, batch: str, rows_per_file: int) -> None:
-        # A record takes its share of whichever limit it uses up faster, so one sum tracks both.
-        least_weight = math.ceil(self.flush.max_bytes / self.flush.max_records)
-        size = byte_count(F.col("record_value")).cast("long").alias("record_bytes")
-        filled = with_running_sum(
-            records.select(*schemas.POSITION, size),
-            positions.PARTITION,
-            ["record_offset"],
-            "filled",
-            F.greatest("record_bytes", F.lit(least_weight)),
-        )
-        flush_no = F.expr(f"filled div {self.flush.max_bytes}")
-        flushes = filled.withColumn("flush", F.concat_ws("-", "partition_id", flush_no))
-        grouped = records.join(flushes, list(schemas.POSITION)).repartition("flush")
-        opened = open_envelopes(grouped).withColumn("landed_by", F.lit(batch))
-        rows = landing_rows(opened, "record_bytes", "landed_by", "flush")
-        append_or_quarantine(rows, self.table, self.quarantine, batch, folder_column="flush")
+    _FLUSH_COLUMNS = ("record_bytes bigint", "flush bigint", "closed_by string")
+
+    def land(self, records: DataFrame, batch: str, rows_per_file: int, *others: str) -> None:
+        flushed = records.join(with_flushes(records, self.flush), ["partition_id", "record_offset"])
+        together = flushed.repartition("partition_id", "flush")
+        super().land(together, batch, 0, *[column.split()[0] for column in self._FLUSH_COLUMNS])
 
     def flushes(self) -> DataFrame:
-        """One row per landed file, which was ``closed_by`` a ``size`` limit or by ``time``."""
-        files = (
-            self.table.read("record_bytes bigint", "landed_by string")
-            .groupBy("_metadata.file_path", "landed_by", "record_metadata.partition_id")
+        """One row per landed flush, counted from the table and its quarantine."""
+        flushes = (
+            self.table.provenance(*self._FLUSH_COLUMNS)
+            .groupBy("partition_id", F.col("flush").alias("first_offset"))
             .agg(
-                F.min("record_metadata.record_offset").alias("first_offset"),
-                F.max("record_metadata.record_offset").alias("last_offset"),
+                F.max("record_offset").alias("last_offset"),
                 F.count("*").alias("record_count"),
                 F.sum("record_bytes").alias("batch_bytes"),
+                F.max("closed_by").alias("closed_by"),
             )
         )
-        in_order = Window.partitionBy("partition_id").orderBy("first_offset")
-        one_run = Window.partitionBy("partition_id", "landed_by")
-        is_remainder = F.col("first_offset") == F.max("first_offset").over(one_run)
-        return files.select(
-            "partition_id",
-            F.row_number().over(in_order).alias("batch_no"),
-            *files.columns[3:],
-            F.when(is_remainder, "time").otherwise("size").alias("closed_by"),
-        )
+        counted = with_running_sum(flushes, ["partition_id"], ["first_offset"], "before", F.lit(1))
+        batch_no = (F.col("before") + 1).cast("int").alias("batch_no")
+        return counted.select("partition_id", batch_no, *flushes.columns[1:])
 
 
-class TopicRouter:
-    """Lands each mapped topic of one stream in a raw table of its own, within ``folder``.
+class TopicRouter(Ingest):
+    """Lands each topic of one stream in the table that ``tables`` names for it, within ``folder``.
 
-    Every table has its own progress, so a topic can be added to the map at any time.
+    When the map's topics change, the stream is read again from its start, so that an added topic
+    gets its whole history. What has landed before does not land again.
     """
 
     def __init__(
@@ -197,28 +221,17 @@ class TopicRouter:
         folder: str,
         progress: str,
         flush: FlushPolicy = DEFAULT_FLUSH,
+        **options: bool,
     ):
-        if len(set(tables.values())) < len(tables):
-            raise ValueError("each topic needs a table of its own, or row ids would collide")
-        self.jobs = {
-            table: TopicIngest(records, f"{folder}/{table}", f"{progress}/{table}", topic, flush)
-            for topic, table in tables.items()
-        }
-
-    def start(self) -> list[StreamingQuery]:
-        """Keep every table's ingest running."""
-        return [job.start() for job in self.jobs.values()]
-
-    def drain(self) -> Self:
-        """Land all that has arrived."""
-        for job in self.jobs.values():
-            job.drain()
-        return self
-
-    def landed(self) -> DataFrame:
+        paths = {topic: f"{folder}/{table}" for topic, table in tables.items()}
+        super().__init__(records, paths, progress, flush, **options)
+        self.table_names = dict(tables)
+        self.source_folder += "-" + hashlib.sha256(repr(sorted(tables)).encode()).hexdigest()[:16]
+
+    def read(self) -> DataFrame:
         """The rows of all the tables, each with its ``target_table``."""
         tables = [
-            job.table.read().withColumn("target_table", F.lit(table))
-            for table, job in self.jobs.items()
+            table.read().withColumn("target_table", F.lit(self.table_names[topic]))
+            for topic, table in self.tables.items()
         ]
-        return reduce(lambda left, right: left.union(right), tables)
+        return reduce(DataFrame.union, tables)

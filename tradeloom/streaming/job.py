@@ -22,10 +22,12 @@ from tradeloom.sources.tables import AppendTable, KeyedTable
 def state_partitioning(spark: SparkSession, partitions: int | None = None) -> dict[str, str]:
     """The setting that splits a job's state, which its first run fixes for good.
 
-    Every partition costs files in each batch, so by default there is just one for each core.
+    Every partition costs files in each batch, so on one machine there is just one for each core.
+    A cluster may grow, so there it is at least the session's number of shuffle partitions.
     """
-    count = partitions or spark.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": str(count)}
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    least = 1 if context.master.startswith("local") else int(spark.conf.get(setting))
+    return {setting: str(partitions or max(least, context.defaultParallelism))}
 
 
 class RunLog:

@@ -14,7 +14,6 @@ from tradeloom.sources.workspace import checkpointed
 from tradeloom.streaming.job import RunLog, StreamJob
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
-MESSAGE_SCHEMA = "row_id bigint, message variant"
 QUARANTINE_SCHEMA = f"{schemas.RAW}, reason string, missing_key string"
 
 
@@ -41,7 +40,7 @@ class IncrementalParse(StreamJob):
         super().__init__(raw, progress, interval_seconds, run_log)
         self.vocabulary = vocabulary
         self.strict = strict
-        self.table = AppendTable(self.spark, table, MESSAGE_SCHEMA)
+        self.table = AppendTable(self.spark, table, schemas.MESSAGES)
         self._rejected = AppendTable(self.spark, f"{table}_quarantine", QUARANTINE_SCHEMA)
         self._released = AppendTable(self.spark, f"{table}_released", "row_id bigint")
 

@@ -75,7 +75,9 @@ class PortfolioSessions(StreamJob):
     ):
         super().__init__(reports(raw, ["party1", "created_at", "event_name"], vocabulary), progress)
         self.gap_seconds = gap_seconds
-        self.table = KeyedTable(self.spark, table, SESSION_SCHEMA, SESSION_KEY)
+        self.table = KeyedTable(
+            self.spark, table, SESSION_SCHEMA, SESSION_KEY, bucket_by=["party1"]
+        )
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         spans = activity_spans(rows, self.gap_seconds)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,7 @@ class StatementUpsert(StreamJob):
     name = "statement_upsert"
 
     def __init__(self, inbox: Stage, table: str, progress: str):
-        # A file may be copied in with an old modification time, which Spark would take as seen.
-        files = inbox.stream(maxFileAge="36500d")
-        super().__init__(statement_rows(inbox_uploads(files)), progress)
+        super().__init__(statement_rows(inbox_uploads(inbox.stream())), progress)
         self.inbox = inbox
         # Statements are many and small: look them up and read them in bulk, not a few to a task.
         cores = self.spark.sparkContext.defaultParallelism
@@ -58,8 +58,20 @@ class StatementUpsert(StreamJob):
         latest = latest_listings(with_stored, F.sum("times_listed").alias("total"))
         self.table.upsert(latest.withColumn("times_listed", F.col("total")).drop("total"), batch)
 
+    def drain(self) -> Self:
+        super().drain()
+        self._refuse_empty_files()
+        return self
+
     def quarantined(self) -> DataFrame:
         """The unreadable or empty files and the rows without a trade id, with their ``reason``."""
-        skipped = self.inbox.skipped_files()
-        unread = inbox_uploads(skipped).drop("file_text").withColumn("reason", F.lit("unfinished"))
-        return self._refused.read().unionByName(unread, allowMissingColumns=True)
+        self._refuse_empty_files()
+        return self._refused.read()
+
+    def _refuse_empty_files(self) -> None:
+        """Store the inbox's empty files in the quarantine, each once. No stream delivers them."""
+        empty = inbox_uploads(self.inbox.skipped_files().where("size_bytes = 0")).drop("file_text")
+        known = self._refused.read().where("reason = 'empty'")
+        new = empty.join(known, empty.columns, "left_anti").withColumn("reason", F.lit("empty"))
+        if not new.isEmpty():
+            self._refused.append(new)
