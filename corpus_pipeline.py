@@ -9,7 +9,6 @@ and no rows give no rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom.llm.decontamination import drop_contaminated
 from tradeloom.llm.jobs import SOURCE_WEIGHTS, held_out, read_table
@@ -47,7 +46,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and recount ``n_chars``. All rows stay, and a null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

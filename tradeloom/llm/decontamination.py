@@ -7,7 +7,6 @@ corpus is never shuffled for the search. Windows of an item's size are embedded
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,7 +21,8 @@ from tradeloom.llm.arrays import slices, unrolled
 from tradeloom.llm.edit_distance import closest_matches, walks_for_recall
 from tradeloom.llm.texts import Words, document_key, per_text
 from tradeloom.operators.joins import broadcast_if_small
-from tradeloom.sources.workspace import stored
+from tradeloom.operators.ordering import with_running_sum
+from tradeloom.sources.workspace import stored, stored_with_count
 
 _LARGEST_WINDOW = 64
 _CELLS_AT_ONCE = 1 << 19
@@ -148,13 +148,15 @@ class _Index:
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, hashed into blocks of about ``block_bytes``; at least one block."""
+    """The distinct items, in one or more blocks of at most ``block_bytes`` beside their last."""
     text = F.make_valid_utf8("text").alias("text")
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", text).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    count = math.ceil(size / block_bytes)
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
+    items = items.withColumns({"table": F.lit(0), "hash": F.xxhash64("item_id", "text")})
+    placed = with_running_sum(items, ["table"], ["hash"], "before", F.octet_length("text") + 1)
+    placed = placed.withColumn("block", F.floor(F.col("before") / block_bytes))
+    placed, last = stored_with_count(placed, F.max("block"))
+    for block in range((last or 0) + 1):
+        yield placed.where(F.col("block") == block).select("item_id", "text").toArrow()
 
 
 def _matches(
@@ -175,7 +177,7 @@ def find_contamination(
     benchmark: DataFrame,
     edit_share: float = 0.15,
     recall: float = 0.99,
-    block_bytes: int = 1 << 19,
+    block_bytes: int = 1 << 21,
 ) -> DataFrame:
     """A row for each document and benchmark item (``item_id``, ``text``) that it holds.
 
@@ -201,7 +203,7 @@ def drop_contaminated(
     benchmark: DataFrame,
     edit_share: float = 0.15,
     recall: float = 0.99,
-    block_bytes: int = 1 << 19,
+    block_bytes: int = 1 << 21,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds no item, unchanged."""
     matches = _matches(docs, benchmark, edit_share, recall, block_bytes)

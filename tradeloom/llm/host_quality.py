@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import computed_once
+from tradeloom.llm.skew import salted_join
 from tradeloom.llm.texts import PLAIN_WORD, whole_text
-from tradeloom.sources.workspace import stored
+from tradeloom.sources.workspace import stored, stored_with_count
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = ("first", "second", "third")
@@ -104,7 +105,7 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def host_verdicts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
-    """Each ``host`` with its shrunk ``host_failure_rate``, and whether it is ``host_accepted``."""
+    """Each ``host`` with its ``documents``, shrunk ``host_failure_rate`` and ``host_accepted``."""
     hosts = stored(
         judged.groupBy("host").agg(
             F.count("*").alias("documents"),
@@ -114,7 +115,7 @@ def host_verdicts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
     mean, strength = beta_prior(hosts)
     rate = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
     accepted = (rate <= max_failure_rate).alias("host_accepted")
-    return hosts.select("host", rate.alias("host_failure_rate"), accepted)
+    return hosts.select("host", "documents", rate.alias("host_failure_rate"), accepted)
 
 
 def judge_by_host(
@@ -132,14 +133,15 @@ def judge_by_host(
 
     Every row is judged and counted, repeated ones and those without an id included. A document
     without a host is judged by itself alone. No rows give no rows. Texts are read once and never
-    shuffled; verdicts are joined to stored counts, where Spark can split a very large host.
+    shuffled; verdicts are joined to stored counts, with very large hosts salted.
     """
     rules = default_rules() if rules is None else rules
     names = F.array(*[F.when(fails, name) for name, fails in rules.items()]).cast("array<string>")
-    judged = stored(text_measures(docs, host).withColumn("failed_rules", F.array_compact(names)))
+    judged = text_measures(docs, host).withColumn("failed_rules", F.array_compact(names))
+    judged, total = stored_with_count(judged, F.count("*"))
     verdicts = host_verdicts(judged.where(F.col("host").isNotNull()), max_failure_rate)
     return (
-        judged.join(verdicts, "host", "left")
+        salted_join(judged, verdicts, "host", "documents", total, "left")
         .select(*judged.columns, "host_failure_rate", "host_accepted")
         .fillna({"host_accepted": True})
         .withColumn("kept", F.col("host_accepted") & (F.size("failed_rules") == 0))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.llm.skew import salted_join
 from tradeloom.llm.texts import PLAIN_WORD, document_key, whole_text
 from tradeloom.operators.ordering import numbered
 from tradeloom.sources.workspace import stored
@@ -162,11 +163,12 @@ def plan_mix(
 
     totals = F.sum("words").alias("source_size"), F.count("*").alias("remaining")
     sources = stored(_weighted(units.groupBy("source").agg(*totals), weights))
-    largest_source = sources.agg(F.zeroifnull(F.max("remaining"))).first()[0]
+    largest, total = (n or 0 for n in sources.agg(F.max("remaining"), F.sum("remaining")).first())
+    targets = _with_targets(sources, share, max_repeats)
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
-    units = units.join(_with_targets(sources, share, max_repeats), "source")
+    units = salted_join(units, targets, "source", "remaining", total)
 
-    drawn = _balanced_draw(units.withColumn("chance", rate % 1), largest_source, block_size, seed)
+    drawn = _balanced_draw(units.withColumn("chance", rate % 1), largest, block_size, seed)
     return drawn.withColumn("row", F.explode(F.sequence(F.lit(1), "count"))).select(
         "key.doc_id",
         "source.source",

@@ -18,18 +18,20 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.llm.arrays import SubstringHashes, slices, unrolled
+from tradeloom.llm.skew import salted_join
 from tradeloom.llm.suffix_sort import sort_suffixes
 from tradeloom.llm.texts import chunks, document_key, whole_text
 from tradeloom.sources.workspace import stored, stored_with_count
 
 # Texts are cut into overlapping pieces of this many windows, which bounds a row's anchors.
 _PIECE_WINDOWS = 1 << 14
-_HASHED_BYTES_AT_ONCE = 1 << 16
+_HASHED_BYTES_AT_ONCE = 1 << 17
 _SORTED_BYTES_AT_ONCE = 1 << 21
 _PIECE = ["key", "offset"]
 
@@ -69,22 +71,19 @@ def _anchors(pieces: DataFrame, min_bytes: int, seed_bytes: int, hash_seed: int)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                _segments(batch["bytes"], rows, min_bytes, seed_bytes, hash_seed)
-                for rows in chunks(batch["bytes"], _HASHED_BYTES_AT_ONCE)
-            ]
-            piece, seed, *places = map(np.concatenate, zip(*found))
-            columns = [*batch.select(_PIECE).take(piece), seed, *np.array(places, np.int32)]
-            yield pa.record_batch(columns, schema.names)
+            for some in (batch[rows] for rows in chunks(batch["bytes"], _HASHED_BYTES_AT_ONCE)):
+                piece, seed, *places = _segments(some["bytes"], min_bytes, seed_bytes, hash_seed)
+                columns = [*some.select(_PIECE).take(piece), seed, *np.array(places, np.int32)]
+                yield pa.record_batch(columns, schema.names)
 
     schema = _with_fields(pieces, _PIECE, "seed bigint, start int, length int, lead int")
     return pieces.mapInArrow(find, schema)
 
 
 def _segments(
-    pieces: pa.Array, rows: slice, min_bytes: int, seed_bytes: int, hash_seed: int
+    pieces: pa.Array, min_bytes: int, seed_bytes: int, hash_seed: int
 ) -> tuple[np.ndarray, ...]:
-    data, bounds = _laid_out(pieces[rows])
+    data, bounds = _laid_out(pieces)
     seed_count = len(data) - seed_bytes + 1
     seeds = SubstringHashes(data, hash_seed).of(slice(seed_count), slice(seed_bytes, None))
     # With its place in the low bits, the leftmost of equal seeds is the least.
@@ -99,20 +98,20 @@ def _segments(
     piece, first, windows = piece[within], cuts[:-1][within], np.diff(cuts)[within]
     anchor = anchors[first]
     seed = seeds[anchor].view(np.int64)
-    return rows.start + piece, seed, first - bounds[piece], windows + min_bytes - 1, anchor - first
+    return piece, seed, first - bounds[piece], windows + min_bytes - 1, anchor - first
 
 
 def _bucketed_segments(pieces: DataFrame, anchors: DataFrame, bucket_size: int) -> DataFrame:
     """The segments whose seed occurs twice, with their bytes, laid out bucket by bucket."""
+    anchors, total = stored_with_count(anchors, F.count("*"))
     shared = stored(anchors.groupBy("seed").count().where("count > 1"))
     parts = F.ceil(F.col("count") / bucket_size)
     bucket = F.col("seed").bitwiseXOR(F.pmod(F.xxhash64(*_PIECE, "start"), parts))
     segment = F.struct(
         bucket.alias("bucket"), (parts > 1).alias("split"), "start", "length", "lead"
     )
-    wanted = stored(
-        anchors.join(shared, "seed").groupBy(*_PIECE).agg(F.collect_set(segment).alias("segments"))
-    )
+    wanted = salted_join(anchors, shared, "seed", "count", total).groupBy(*_PIECE)
+    wanted = stored(wanted.agg(F.collect_set(segment).alias("segments")))
     # Repeated rows are one piece, which knows that it is not alone.
     once = pieces.groupBy(*_PIECE).agg(
         F.first("bytes").alias("bytes"), (F.count("*") > 1).alias("repeated")
@@ -185,7 +184,9 @@ def _sorted_buckets(segments: DataFrame, min_bytes: int) -> DataFrame:
         for batch in _whole_buckets(batches, _SORTED_BYTES_AT_ONCE // min_bytes + 1):
             bucket, _ = unrolled(np.unique(batch["bucket"], return_counts=True)[1])
             content = bucket << 32 | batch["bytes"].dictionary_encode().indices.to_numpy()
-            _, sorted_rows, same, copies = np.unique(content, True, True, True)
+            _, sorted_rows, same, copies = np.unique(
+                content, return_index=True, return_inverse=True, return_counts=True
+            )
             has_equal, is_first = _compare_windows(
                 batch["bytes"].take(sorted_rows),
                 batch["lead"].to_numpy()[sorted_rows].astype(int),
@@ -193,7 +194,7 @@ def _sorted_buckets(segments: DataFrame, min_bytes: int) -> DataFrame:
                 min_bytes,
             )
             # Of equal segments one was sorted, and all their windows are repeats.
-            lengths = np.diff(_laid_out(batch["bytes"])[1])
+            lengths = pc.binary_length(batch["bytes"]).to_numpy()
             exists = np.arange(has_equal.shape[1]) <= lengths[:, None] - min_bytes
             has_copy = (copies[same] > 1) | np.asarray(batch["repeated"])
             yield spans(batch, *_runs(has_equal[same] | exists & has_copy[:, None], min_bytes))
@@ -253,7 +254,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_size: int = 102
     pieces, seed_bytes = _pieces(texts, min_bytes), -(-min_bytes // 4)
     found, pending = [], True
     while pending:
-        anchors = stored(_anchors(pieces, min_bytes, seed_bytes, hash_seed=len(found)))
+        anchors = _anchors(pieces, min_bytes, seed_bytes, hash_seed=len(found))
         segments = _bucketed_segments(pieces, anchors, bucket_size)
         result, pending = stored_with_count(_sorted_buckets(segments, min_bytes), F.count("bytes"))
         found.append(result.where("bytes IS NULL").drop("bytes"))

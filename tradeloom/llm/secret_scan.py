@@ -156,8 +156,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The rows with each secret in ``text`` replaced by ``mask``, overlapping ones by a single one.
 
-    The name that a secret is assigned to stays. Texts without secrets, null ones included, and all
-    other columns are unchanged.
+    The name that a secret is assigned to stays. If there is a column ``n_chars``, it is counted
+    again for a changed text. All else is unchanged, null texts and repeated rows included.
     """
 
     def redacted(text: str) -> str | None:
@@ -171,4 +171,11 @@ def redact_secrets(
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array(map(redacted, texts.to_pylist()), pa.string())
 
-    return docs.withColumn("text", F.coalesce(per_text(redact, pa.string()), "text"))
+    changed = F.col("row").withField("text", F.col("redacted"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField(
+            "n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType)
+        )
+    row = F.when(F.col("redacted").isNull(), F.col("row")).otherwise(changed)
+    both = docs.select(F.struct("*").alias("row"), per_text(redact, pa.string()).alias("redacted"))
+    return both.select(row.alias("row")).select("row.*")

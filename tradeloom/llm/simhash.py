@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from itertools import combinations, islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.arrays import slices, unrolled
+from tradeloom.llm.skew import salted_join
 from tradeloom.llm.texts import document_key, per_text
 from tradeloom.operators.graphs import connected_components
-from tradeloom.operators.joins import broadcast_if_small, with_group_figures
+from tradeloom.operators.joins import broadcast_if_small
 from tradeloom.sources.workspace import stored, stored_with_count
 
 _BITS = 64
@@ -75,6 +77,8 @@ def _tiles(fingerprints: DataFrame, masks: list[int], cell_size: int) -> DataFra
     """Rows of two bounded lists, ``left`` and ``right``, that hold all pairs with equal blocks.
 
     A crowded bucket is hashed into cells, and each two of its cells make a tile of their own.
+    Fingerprints are distinct, so copies never crowd a bucket, and near copies only as far as the
+    bits outside its mask can tell them apart.
     """
     bucket = ["mask", "blocks"]
     keyed = fingerprints.select("node", F.explode(F.lit(np.array(masks))).alias("mask"))
@@ -130,20 +134,29 @@ def _verified_links(tiles: DataFrame, max_distance: int) -> DataFrame:
     return tiles.mapInArrow(verify, "left bigint, right bigint")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_size: int) -> tuple:
-    """The documents' fingerprints (``node``), and each distinct one with its group's ``first``."""
+class _Groups(NamedTuple):
+    """Stored tables of the ``total`` rows' fingerprints, the distinct ones and their groups."""
+
+    prints: DataFrame
+    members: DataFrame
+    components: DataFrame
+    total: int
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_size: int) -> _Groups:
     if shingle_words < 1 or not 0 <= max_distance <= _BITS - 2:
         raise ValueError(f"shingles need a word, and max_distance must be 0 to {_BITS - 2}")
     prints = docs.select(document_key().alias("key"), fingerprint(shingle_words).alias("node"))
-    prints = stored(prints)
+    prints, total = stored_with_count(prints, F.count("*"))
     seniority = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    nodes, count = stored_with_count(
-        prints.groupBy("node").agg(F.min(seniority).alias("own_first")), F.count("*")
-    )
+    nodes = prints.groupBy("node").agg(F.min(seniority).alias("eldest"), F.count("*").alias("rows"))
+    nodes, count = stored_with_count(nodes, F.count("*"))
+
     tiles = _tiles(nodes, block_masks(count, max_distance), cell_size)
     components = connected_components(nodes, _verified_links(tiles, max_distance))
     members = stored(components.join(nodes, "node"))
-    return prints, with_group_figures(members, ["component"], F.min("own_first").alias("first"))
+    figures = F.min("eldest")["key"].alias("first"), F.count("*").alias("nodes")
+    return _Groups(prints, members, stored(members.groupBy("component").agg(*figures)), total)
 
 
 def near_duplicate_groups(
@@ -159,9 +172,11 @@ def near_duplicate_groups(
     returned. A null id is the ``component_id`` only where a group has no other. No rows give no
     rows.
     """
-    prints, groups = _grouped(docs, shingle_words, max_distance, cell_size)
-    return prints.join(groups, "node").selectExpr(
-        "key.doc_id", "node AS fingerprint", "first.key.doc_id AS component_id"
+    prints, members, components, total = _grouped(docs, shingle_words, max_distance, cell_size)
+    named = salted_join(members, components, "component", "nodes", total)
+    named = stored(named.selectExpr("node", "rows", "first.doc_id AS component_id"))
+    return salted_join(prints, named, "node", "rows", total).selectExpr(
+        "key.doc_id", "node AS fingerprint", "component_id"
     )
 
 
@@ -172,7 +187,7 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text, any one stays.
     """
-    _, groups = _grouped(docs, shingle_words, max_distance, cell_size)
-    keepers = groups.where("own_first = first").select("first.key")
+    groups = _grouped(docs, shingle_words, max_distance, cell_size)
+    keepers = groups.components.selectExpr("first AS key")
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import with_group_figures
-from tradeloom.sources.workspace import stored
+from tradeloom.llm.skew import salted_join
+from tradeloom.sources.workspace import stored, stored_with_count
 
 # No single text may take more than this part of a sample's bytes.
 _LARGEST_SHARE = 1 / 4
@@ -34,7 +34,9 @@ def training_sample(
     nothing and are passed over. The rows come shuffled.
     """
     labelled = labels.select("doc_id", "label").dropna().distinct()
-    counted = with_group_figures(labelled, ["label"], F.count("*").alias("peers"))
+    labelled, total = stored_with_count(labelled, F.count("*"))
+    counts = stored(labelled.groupBy("label").agg(F.count("*").alias("peers")))
+    counted = salted_join(labelled, counts, "label", "peers", total)
     # A uniform number times the label's count is about the document's rank within its label.
     rank = (F.xxhash64("doc_id", "label") / 2.0**64 + 0.5) * F.col("peers")
     chosen = counted.select("doc_id", "label", rank.alias("rank")).orderBy("rank", "doc_id")
