@@ -1,4 +1,5 @@
 import random
+import re
 
 import pyarrow as pa
 
@@ -30,7 +31,11 @@ def test_only_maximal_conversations_are_rendered(scattered, frame):
             for part, first in enumerate(range(0, len(log), 4)):
                 text = "".join(f"[{role}:{text}]" for role, text in log[first : first + 4])
                 expected.append((min(ids), part, len(log), len(ids), text))
-    assert_rows(format_conversations(frame(rows, TURNS), BRACKETS, turns_per_part=4), expected)
+    result = format_conversations(frame(rows, TURNS), BRACKETS, turns_per_part=4)
+    assert_rows(result.drop("trained_spans"), expected)
+    for row in result.collect():
+        answers = re.finditer(r"(?<=\[assistant:)hi]", row.text)
+        assert list(map(tuple, row.trained_spans)) == [answer.span() for answer in answers]
 
 
 def test_odd_turns(frame):

@@ -26,12 +26,26 @@ class ChatTemplate:
     opening: str = "<|im_start|>"
     separator: str = "\n"
     closing: str = "<|im_end|>\n"
+    trained_role: str = "assistant"
 
     def render(self, turn: Column) -> Column:
         """One turn, given as a struct of ``role`` and ``text``."""
         opening, separator, closing = map(F.lit, (self.opening, self.separator, self.closing))
         return F.concat(opening, turn["role"], separator, turn["text"], closing)
 
+    def trained_spans(self, turns: Column) -> Column:
+        """Where the rendered turns have the texts of ``trained_role``, each with its closing."""
+
+        def add(so_far: Column, turn: Column) -> Column:
+            end = so_far["end"] + F.length(self.render(turn))
+            start = end - F.length(turn["text"]) - len(self.closing)
+            more = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            spans = F.when(turn["role"] == self.trained_role, more).otherwise(so_far["spans"])
+            return F.struct(end.alias("end"), spans.alias("spans"))
+
+        none = F.array().cast("array<struct<start: int, end: int>>").alias("spans")
+        return F.aggregate(turns, F.struct(F.lit(0).alias("end"), none), add)["spans"]
+
 
 def _keyed(turns: DataFrame) -> DataFrame:
     """The turns with a ``turn_key`` that orders them and holds a digest of their content."""
@@ -76,9 +90,10 @@ def format_conversations(
     roles and texts in turn order, whatever the turn numbers are. Of equal conversations the one
     with the smallest id stays, and ``n_copies`` counts them.
 
-    The result has ``conv_id``, ``part``, ``n_turns``, ``n_copies`` and ``text``. A conversation of
-    more than ``turns_per_part`` turns continues in further rows, numbered by ``part`` from 0, so
-    that no task has to hold it whole. Texts are shuffled once; all else works on digests.
+    The result has ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and, in code points,
+    the ``trained_spans`` of that text on which to compute a loss. A conversation of more than
+    ``turns_per_part`` turns continues in further rows, numbered by ``part`` from 0, so that no task
+    has to hold it whole. Texts are shuffled once; all else works on digests.
 
     Repeated rows count once. Different rows with one turn number all stay, in the order of their
     digests, and rows without a number come last. A null role reads ``unknown`` and a null text is
@@ -96,9 +111,10 @@ def format_conversations(
     gathered = (
         keyed.join(overflow, identity, "left")
         .groupBy("conv_id", F.zeroifnull("part").alias("part"))
-        .agg(F.collect_set(F.struct("turn_key", "role", "text")).alias("turns"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn_key", "role", "text"))).alias("turns"))
     )
-    text = F.array_join(F.transform(F.sort_array("turns"), template.render), "")
+    text = F.array_join(F.transform("turns", template.render), "").alias("text")
+    spans = template.trained_spans(F.col("turns")).alias("trained_spans")
     return gathered.join(kept_parts, ["conv_id", "part"]).select(
-        "conv_id", "part", "n_turns", "n_copies", text.alias("text")
+        "conv_id", "part", "n_turns", "n_copies", text, spans
     )
