@@ -110,6 +110,16 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_only_a_working_table_itself_can_be_released(spark, folder):
+    working, other = workspace.stored(spark.range(3)), replace_table(spark.range(3), f"{folder}/t")
+    paths = [table.inputFiles()[0].removeprefix("file://") for table in (working, other)]
+    for table in (working.select("id"), other):
+        workspace.release(table)
+    assert list(map(os.path.exists, paths)) == [True, True]
+    workspace.release(working)
+    assert list(map(os.path.exists, paths)) == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "made.up.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

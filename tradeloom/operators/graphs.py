@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.sources.workspace import stored, stored_with_count
+from tradeloom.sources.workspace import release, stored, stored_with_count
 
 # Joins per pass of a climb. Each pass multiplies the distance covered by one more than this.
 _JUMPS = 3
@@ -203,6 +203,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ranks, unsettled = nodes.selectExpr("node", "1D AS rank", "1D AS previous"), node_count
     weights = _chebyshev_weights(damping)
     while unsettled:
+        earlier = ranks
         for weight in islice(weights, _PASSES_PER_STORE):
             gathered = shares.join(ranks, "node").groupBy("target").agg(
                 F.expr(f"sum(share * rank) + {1 - damping}D AS solved"),
@@ -216,5 +217,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
                 f"abs(solved - rank) > {tolerance}D * abs(solved) AS unsettled",
             )
         ranks, unsettled = stored_with_count(ranks, F.count_if("unsettled"))
+        release(earlier)
     rank = F.try_divide("rank", F.lit(node_count)).alias("rank")
     return nodes.join(ranks, "node").select("node", "degree", rank)

@@ -12,9 +12,9 @@ from tradeloom.sources.workspace import stored
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, row_bytes: int | Column) -> DataFrame:
     """Mark stored rows of a known width for broadcast if they fit the limit, else for a shuffle."""
-    fits = rows.count() * row_bytes <= BROADCAST_LIMIT_BYTES
+    fits = (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
     return rows.hint("broadcast" if fits else "merge")
 
 

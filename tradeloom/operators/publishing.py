@@ -61,8 +61,7 @@ def wrap_envelopes(
 
 def sized_templates(templates: DataFrame) -> DataFrame:
     """The templates, marked for broadcast if they are small, as few ids would make hot keys."""
-    longest = templates.agg(F.max(F.octet_length("template_text"))).first()[0]
-    return broadcast_if_small(templates, row_bytes=(longest or 0) + 32)
+    return broadcast_if_small(templates, row_bytes=F.octet_length("template_text") + 32)
 
 
 def usable_requests(requests: DataFrame, templates: DataFrame) -> DataFrame:
@@ -108,6 +107,5 @@ def render_requests(
 
 def backfill_envelopes(requests: DataFrame, templates: DataFrame, backfill: Backfill) -> DataFrame:
     """The records to publish for the usable requests. Documents are made after the last shuffle."""
-    templates = sized_templates(templates)
     stamped = stamp_requests(usable_requests(requests, templates), backfill)
     return wrap_envelopes(render_requests(stamped, templates), backfill.topic)

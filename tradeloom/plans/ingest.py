@@ -81,8 +81,9 @@ def topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_then_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic's history, then its live records in the same table, and count both by day."""
     records, table, progress = _ingest_arguments(spark, data_dir)
-    history = backfill.stamped_before(records, HISTORY_ENDS)
-    live = backfill.backfill_and_go_live(history, records, table, progress, flush=PROMPT_FLUSH)
+    live = backfill.backfill_and_go_live(
+        records, records, table, progress, flush=PROMPT_FLUSH, history_ends=HISTORY_ENDS
+    )
     return backfill.phase_summary(live.stop_when_idle().table.read(), HISTORY_ENDS)
 
 
@@ -131,7 +132,8 @@ def envelope_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests_and_templates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     dataset = Dataset(spark, data_dir)
-    return dataset.table("send_requests"), dataset.table("message_templates")
+    templates = dataset.table("message_templates")
+    return dataset.table("send_requests"), publishing.sized_templates(templates)
 
 
 def backfill_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator
 
@@ -10,6 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tradeloom.sources.file_streams import file_stream
 from tradeloom.sources.folders import Folder
@@ -19,8 +19,9 @@ SAFE_FILE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark takes a file with this ending for an unfinished copy.
 _COPYING_SUFFIX = "._COPYING_"
-_FILES_PER_TASK = 1000
-_BYTES_PER_TASK = 128 * 1024 * 1024
+_LISTING = pa.struct(
+    {"file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
 
 
 class Stage:
@@ -58,14 +59,8 @@ class Stage:
 
     def read(self) -> DataFrame:
         """Every file in the stage. Content is read only if it is selected."""
-        entries = self._entries()
-        tasks = max(
-            self.spark.sparkContext.defaultParallelism,
-            math.ceil(len(entries) / _FILES_PER_TASK),
-            math.ceil(sum(entry.size for entry in entries) / _BYTES_PER_TASK),
-        )
         files = _named(self.spark.read.format("binaryFile").load(self.folder.path))
-        return files.coalesce(tasks).unionByName(self._read_skipped(entries))
+        return files.unionByName(self.skipped_files())
 
     def stream(self, **options: str) -> DataFrame:
         """The files as they arrive, each once, but for those of ``skipped_files``."""
@@ -74,15 +69,17 @@ class Stage:
 
     def skipped_files(self) -> DataFrame:
         """The files that Spark's own scans pass over: empty ones, and those named as unfinished."""
-        return self._read_skipped(self._entries())
-
-    def _entries(self) -> list[fs.FileInfo]:
-        file_system, root = fs.FileSystem.from_uri(self._arrow_uri)
-        entries = file_system.get_file_info(fs.FileSelector(root))
-        return [e for e in entries if e.is_file and not e.base_name.startswith(("_", "."))]
+        uri, columns = self._arrow_uri, _LISTING
 
-    def _read_skipped(self, entries: list[fs.FileInfo]) -> DataFrame:
-        uri = self._arrow_uri
+        def list_skipped(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = fs.FileSystem.from_uri(uri)
+            skipped = (
+                (entry.base_name, entry.size, entry.mtime)
+                for entry in file_system.get_file_info(fs.FileSelector(root))
+                if entry.is_file and not entry.base_name.startswith(("_", "."))
+                if entry.size == 0 or entry.base_name.endswith(_COPYING_SUFFIX)
+            )
+            yield pa.RecordBatch.from_struct_array(pa.array(skipped, columns))
 
         @F.arrow_udf("binary")
         def content_of(names: pa.Array) -> pa.Array:
@@ -90,15 +87,10 @@ class Stage:
             files = (file_system.open_input_file(f"{root}/{name}") for name in names.to_pylist())
             return pa.array([file.read() for file in files], pa.binary())
 
-        skipped = [e for e in entries if e.size == 0 or e.base_name.endswith(_COPYING_SUFFIX)]
-        listing = {
-            "file_name": pa.array([entry.base_name for entry in skipped], pa.string()),
-            "size_bytes": pa.array([entry.size for entry in skipped], pa.int64()),
-            "modified_at": pa.array([entry.mtime for entry in skipped], pa.timestamp("us", "UTC")),
-        }
-        files = self.spark.createDataFrame(pa.table(listing))
-        tasks = len(skipped) // _FILES_PER_TASK + 1
-        return files.coalesce(tasks).withColumn("content", content_of("file_name"))
+        files = self.spark.range(1, numPartitions=1).mapInArrow(
+            list_skipped, from_arrow_type(columns)
+        )
+        return files.withColumn("content", content_of("file_name"))
 
 
 def _named(files: DataFrame) -> DataFrame:

@@ -6,13 +6,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tradeloom.session import tuned
+from tradeloom.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -53,7 +57,16 @@ def stored(rows: DataFrame) -> DataFrame:
     # Once the rows are stored their shuffle files are of no use, so their disk is freed at once.
     with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _WORKING_TABLES[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a working table that nothing will read again, given the very result of ``stored``."""
+    if path := _WORKING_TABLES.pop(table, None):
+        folder, _, name = path.rpartition("/")
+        Folder(table.sparkSession, folder).discard(name)
 
 
 def stored_with_count(rows: DataFrame, count: Column) -> tuple[DataFrame, int]:

@@ -13,19 +13,26 @@ from tradeloom.operators import publishing
 from tradeloom.operators.envelopes import TIME_KEY, TRADES_TOPIC
 from tradeloom.operators.raw_table import sent_day
 from tradeloom.sources.topics import DEFAULT_FLUSH, FileTopics, FlushPolicy, KafkaTopics
-from tradeloom.sources.workspace import checkpointed, stored_with_count
+from tradeloom.sources.workspace import release, stored, stored_with_count
 from tradeloom.streaming.ingest import TopicIngest
 
 
 class HistoryIngest(TopicIngest):
-    """An ingest from a second source, which shares the live ingest's table and landed positions."""
+    """An ingest from a second source, which shares the live ingest's table and landed positions.
+
+    With ``ends``, it takes only the records stamped before that time.
+    """
 
     name = "history_ingest"
     source_folder = "history"
+    ends: float | None = None
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        # History is often picked out of a topic by its content, which is thus read only once.
-        super().write_batch(checkpointed(rows), batch)
+        if self.ends is not None:
+            # Landing takes several looks at a batch, and only this one has to read every envelope.
+            rows = stored(stamped_before(rows, self.ends))
+        super().write_batch(rows, batch)
+        release(rows)
 
 
 def publish_to_clock(
@@ -41,7 +48,6 @@ def publish_to_clock(
     """
     is_real = backfill.live_from is None
     backfill = replace(backfill, live_from=time.time()) if is_real else backfill
-    templates = publishing.sized_templates(templates)
     stamped = publishing.stamp_requests(publishing.usable_requests(requests, templates), backfill)
 
     def publish(rows: DataFrame) -> None:
@@ -74,12 +80,16 @@ def backfill_and_go_live(
     progress: str,
     topic: str = TRADES_TOPIC,
     flush: FlushPolicy = DEFAULT_FLUSH,
+    history_ends: float | None = None,
 ) -> TopicIngest:
     """Drain the ``history`` stream without pacing, then start and return the ``live`` ingest.
 
-    The two streams may overlap: a position that the history landed is not landed again.
+    The two streams may overlap: a position that the history landed is not landed again. With
+    ``history_ends``, history is only what that stream has with an earlier stamp.
     """
-    HistoryIngest(history, table, progress, topic, flush).drain()
+    first = HistoryIngest(history, table, progress, topic, flush)
+    first.ends = history_ends
+    first.drain()
     job = TopicIngest(live, table, progress, topic, flush)
     job.start()
     return job
