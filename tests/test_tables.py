@@ -70,6 +70,8 @@ def test_a_batch_of_one_key_reads_and_folds_only_its_bucket(spark, folder):
     [base] = [name for name in os.listdir(folder) if name.endswith("-base")]
     assert 0 < spark.read.parquet(f"{folder}/{base}").count() < 100
     assert_rows(table.read().groupBy("value").count(), [(0, 999), (1, 1)])
+    with pytest.raises(ValueError, match="does not have 8 buckets"):
+        KeyedTable(spark, folder, SCHEMA, ["key"], buckets=8).read()
 
 
 def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, folder):

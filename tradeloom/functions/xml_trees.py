@@ -39,6 +39,12 @@ _UNFOLDED_LEVELS = 200
 # Folded text is marked with the two characters that no XML can hold and JSON does not escape.
 _FOLDED_QUOTE, _FOLDED_BACKSLASH = "\ufffe", "\uffff"
 _FOLD_OPENS, _FOLD_CLOSES = "\uffff(", "\uffff)"
+UNFOLDING = (
+    (f'"{_FOLD_OPENS}', ""),
+    (f'{_FOLD_CLOSES}"', ""),
+    (_FOLDED_QUOTE, '"'),
+    (_FOLDED_BACKSLASH, "\\"),
+)
 
 
 def _rows_of(**columns: DataType) -> ArrayType:
@@ -150,12 +156,7 @@ def json_text(wanted: Branches | None = None) -> Reader:
 def unfolded_json(converted: Column | str) -> Column:
     """The exact JSON text of a variant that was made from ``json_text``, or of a part of one."""
     text = F.to_json(converted)
-    for mark, meaning in (
-        (f'"{_FOLD_OPENS}', ""),
-        (f'{_FOLD_CLOSES}"', ""),
-        (_FOLDED_QUOTE, '"'),
-        (_FOLDED_BACKSLASH, "\\"),
-    ):
+    for mark, meaning in UNFOLDING:
         text = F.replace(text, F.lit(mark), F.lit(meaning))
     return text
 

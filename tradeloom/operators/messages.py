@@ -20,7 +20,6 @@ from tradeloom.functions.xml_readers import (
     record,
 )
 from tradeloom.operators.ordering import numbered_descending
-from tradeloom.sources.workspace import stored
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 # Message key -> the report field it is read from. `trade_date` is the report's creation time.
@@ -136,4 +135,4 @@ def message_entries(messages: DataFrame) -> DataFrame:
 def newest_first(trades: DataFrame, tie_breaker: str) -> DataFrame:
     """Sort by ``trade_date`` as text, descending with nulls last, and add ``sort_position``."""
     ascending = F.struct(F.isnotnull("trade_date"), "trade_date", F.bitwise_not(tie_breaker))
-    return numbered_descending(stored(trades), ascending, "sort_position")
+    return numbered_descending(trades, ascending, "sort_position")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tradeloom.sources.workspace import checkpointed
+from tradeloom.sources.workspace import checkpointed, stored_with_count
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -96,16 +96,17 @@ def _rank_among(rows: DataFrame, key: Column, bounds: Column, count: int) -> Dat
     return rows
 
 
-def numbered_descending(table: DataFrame, key: Column, name: str) -> DataFrame:
-    """Like ``numbered`` from 1, for a stored table and a unique struct of texts, numbers or flags.
+def numbered_descending(rows: DataFrame, key: Column, name: str) -> DataFrame:
+    """Like ``numbered`` from 1, for costly rows and a unique struct of texts, numbers or flags.
 
-    The slices' bounds are drawn once and fixed in the plan. So no sorted copy has to be kept, and
-    all but the key's columns are read and shuffled only once.
+    The rows are stored as they come. The slices' bounds are drawn once and fixed in the plan, so no
+    sorted copy has to be kept, and all but the key's columns are read and shuffled only once.
     """
-    slices = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table, count = stored_with_count(rows, F.count("*"))
+    wanted = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SAMPLES_PER_SLICE
     keys = table.select(key.alias("key"))
-    sample = keys.orderBy(F.xxhash64("key")).limit(slices * _SAMPLES_PER_SLICE)
-    texts = [text for (text,) in sample.orderBy(F.desc("key")).select(F.to_json("key")).collect()]
+    sample = keys.sample(wanted / max(count, wanted), seed=0).orderBy(F.desc("key"))
+    texts = [text for (text,) in sample.select(F.to_json("key")).take(2 * wanted)]
     texts = texts[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
     bounds = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(keys.schema["key"].dataType))
 

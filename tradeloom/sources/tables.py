@@ -18,6 +18,9 @@ from tradeloom.operators.ordering import greatest_per_key
 from tradeloom.sources.file_streams import file_stream
 from tradeloom.sources.folders import Folder
 
+# Enough for a small keyed table. A large one should have about one bucket per gigabyte.
+DEFAULT_BUCKETS = 16
+
 
 def new_batch_name() -> str:
     """A name for a one-off batch, which no other batch has."""
@@ -108,7 +111,7 @@ class KeyedTable:
         keys: Sequence[str],
         fold_after: int = 32,
         bucket_by: Sequence[str] | None = None,
-        buckets: int = 16,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.schema = schema
@@ -117,6 +120,7 @@ class KeyedTable:
         self.bucket_by = list(bucket_by or keys)
         self.buckets = buckets
         self.folder = Folder(spark, path)
+        self._bucket_column = f"bucket_of_{buckets}"
         self._buckets_of: dict[str, set[int]] = {}
         self._written_here: set[str] = set()
 
@@ -159,6 +163,9 @@ class KeyedTable:
         texts = [F.col(name).cast("string") for name in self.bucket_by]
         return F.pmod(F.xxhash64(*texts), F.lit(self.buckets))
 
+    def _part(self, commit: str, bucket: int) -> str:
+        return self.folder / f"{commit}/{self._bucket_column}={bucket}"
+
     def _live(self, buckets: Iterable[int]) -> dict[int, list[str]]:
         """For each bucket, the commits that have rows of it, back to its last base."""
         live = {bucket: [] for bucket in buckets}
@@ -167,8 +174,10 @@ class KeyedTable:
             if not unfinished:
                 break
             if name not in self._buckets_of:
-                parts = Folder(self.spark, self.folder / name).names()
-                self._buckets_of[name] = {int(part.removeprefix("bucket=")) for part in parts}
+                parts = [part.split("=") for part in Folder(self.spark, self.folder / name).names()]
+                if any(column != self._bucket_column for column, _ in parts):
+                    raise ValueError(f"{self.folder.path} does not have {self.buckets} buckets")
+                self._buckets_of[name] = {int(bucket) for _, bucket in parts}
             for bucket in unfinished & self._buckets_of[name]:
                 live[bucket].append(name)
             if name.endswith(self._BASE):
@@ -176,9 +185,7 @@ class KeyedTable:
         return live
 
     def _merged(self, live: dict[int, list[str]], like: DataFrame | None = None) -> DataFrame:
-        paths = [
-            self.folder / f"{name}/bucket={bucket}" for bucket in live for name in live[bucket]
-        ]
+        paths = [self._part(name, bucket) for bucket in live for name in live[bucket]]
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
         rows = reader.parquet(*paths, recursiveFileLookup=True)
         columns = rows.columns[:-2]
@@ -202,14 +209,14 @@ class KeyedTable:
         marks = {
             "_version": F.lit(version).cast("long"),
             "_deleted": F.lit(False) if delete_if is None else delete_if.eqNullSafe(True),
-            "bucket": self._bucket(),
+            self._bucket_column: self._bucket(),
         }
         with self.folder.draft() as draft:
             # A repeated batch is computed too: a stateful stream must be read to save its state.
-            by_bucket = rows.withColumns(marks).hint("rebalance", "bucket")
-            by_bucket.write.partitionBy("bucket").parquet(self.folder / draft)
+            by_bucket = rows.withColumns(marks).hint("rebalance", self._bucket_column)
+            by_bucket.write.partitionBy(self._bucket_column).parquet(self.folder / draft)
             for bucket in folded:
-                Folder(self.spark, self.folder / f"{draft}/bucket={bucket}").create()
+                Folder(self.spark, self._part(draft, bucket)).create()
             if all(batch != name for _, name in committed):
                 name = f"{version:012d}-{batch}"
                 self.folder.adopt(self.folder / draft, name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tradeloom.functions.xml_readers import if_named, read_xml
-from tradeloom.functions.xml_trees import json_text
+from tradeloom.functions.xml_trees import UNFOLDING, json_text
 from tradeloom.operators.messages import message_parts, message_sql, missing_key_sql
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -14,7 +14,8 @@ def register_functions(spark: SparkSession, vocabulary: Vocabulary = DEFAULT_VOC
     """Define ``xml_to_variant(xml)`` and ``trade_message(xml)`` for the session.
 
     The first converts a whole document and the second extracts a report's flat message. Both
-    return a variant, or null for a document they cannot use.
+    return a variant, or null for a document they cannot use. ``document_json(variant)`` gives a
+    converted document of any depth as JSON text.
     """
     spark.udf.register("xml_to_json_text", read_xml(json_text(), namespaces=False, shared=True))
     parts = if_named(vocabulary.root_tag, message_parts(vocabulary))
@@ -25,6 +26,15 @@ def register_functions(spark: SparkSession, vocabulary: Vocabulary = DEFAULT_VOC
         RETURN from_json(xml_to_json_text(xml), 'variant', map('maxStringLen', '2147483647'))
         """
     )
+    text = "to_json(converted)"
+    for mark, meaning in UNFOLDING:
+        text = f"replace({text}, {mark!r}, {meaning!r})"
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION document_json(converted VARIANT) RETURNS STRING
+        RETURN {text}
+        """
+    )
     # The one-item array gives the parsed parts a name, so that the document is parsed once.
     spark.sql(
         f"""

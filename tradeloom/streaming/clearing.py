@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.times import HOUR, MICROS, micros_between, millis_between, period_number
 from tradeloom.operators.ordering import with_next
 from tradeloom.operators.reports import STATUS_FIELDS, reports
-from tradeloom.sources.tables import KeyedTable
+from tradeloom.sources.tables import DEFAULT_BUCKETS, KeyedTable
 from tradeloom.sources.workspace import checkpointed
 from tradeloom.streaming.job import StreamJob
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -68,15 +68,16 @@ class ClearingMatch(StreamJob):
         progress: str,
         within_seconds: int = HOUR,
         vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         events = clearing_events(reports(raw, EVENT_FIELDS, vocabulary))
         period = period_number(F.col("created_at"), within_seconds)
         super().__init__(events.withColumn("period", period), progress)
         self.within_seconds = within_seconds
-        self.table = KeyedTable(self.spark, table, MATCH_SCHEMA, ["row_id"])
-        keys = ["trade_id", "is_decision", "period", "row_id"]
+        self.table = KeyedTable(self.spark, table, MATCH_SCHEMA, ["row_id"], buckets=buckets)
+        schema, keys = self.source.schema.toDDL(), ["trade_id", "is_decision", "period", "row_id"]
         self._events = KeyedTable(
-            self.spark, f"{progress}/events", self.source.schema.toDDL(), keys, bucket_by=["period"]
+            self.spark, f"{progress}/events", schema, keys, bucket_by=["period"], buckets=buckets
         )
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:

@@ -13,7 +13,7 @@ from tradeloom.operators.reports import (
     is_open,
     reports,
 )
-from tradeloom.sources.tables import KeyedTable
+from tradeloom.sources.tables import DEFAULT_BUCKETS, KeyedTable
 from tradeloom.sources.workspace import checkpointed
 from tradeloom.streaming.job import StreamJob
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -48,12 +48,17 @@ class OpenNotional(StreamJob):
     name = "open_notional"
 
     def __init__(
-        self, raw: DataFrame, table: str, progress: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+        self,
+        raw: DataFrame,
+        table: str,
+        progress: str,
+        vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(reports(raw, TRADE_FIELDS, vocabulary).drop("arrived_at"), progress)
         self.table = KeyedTable(self.spark, table, TOTAL_SCHEMA, TOTAL_KEY)
         self._trades = KeyedTable(
-            self.spark, f"{table}_trades", self.source.schema.toDDL(), ["trade_id"]
+            self.spark, f"{table}_trades", self.source.schema.toDDL(), ["trade_id"], buckets=buckets
         )
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:

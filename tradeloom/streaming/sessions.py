@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.times import MICROS, MINUTE, micros_between, period_number, seconds_before
 from tradeloom.operators.reports import reports
-from tradeloom.sources.tables import KeyedTable
+from tradeloom.sources.tables import DEFAULT_BUCKETS, KeyedTable
 from tradeloom.sources.workspace import checkpointed
 from tradeloom.streaming.job import StreamJob
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -72,11 +72,12 @@ class PortfolioSessions(StreamJob):
         progress: str,
         gap_seconds: int = 30 * MINUTE,
         vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(reports(raw, ["party1", "created_at", "event_name"], vocabulary), progress)
         self.gap_seconds = gap_seconds
         self.table = KeyedTable(
-            self.spark, table, SESSION_SCHEMA, SESSION_KEY, bucket_by=["party1"]
+            self.spark, table, SESSION_SCHEMA, SESSION_KEY, bucket_by=["party1"], buckets=buckets
         )
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:

@@ -15,7 +15,7 @@ from tradeloom.operators.statements import (
     statement_rows,
 )
 from tradeloom.sources.stage import Stage
-from tradeloom.sources.tables import AppendTable, KeyedTable
+from tradeloom.sources.tables import DEFAULT_BUCKETS, AppendTable, KeyedTable
 from tradeloom.sources.workspace import checkpointed
 from tradeloom.streaming.job import StreamJob
 
@@ -35,7 +35,7 @@ class StatementUpsert(StreamJob):
 
     name = "statement_upsert"
 
-    def __init__(self, inbox: Stage, table: str, progress: str):
+    def __init__(self, inbox: Stage, table: str, progress: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(statement_rows(inbox_uploads(inbox.stream())), progress)
         self.inbox = inbox
         # Statements are many and small: look them up and read them in bulk, not a few to a task.
@@ -45,7 +45,9 @@ class StatementUpsert(StreamJob):
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.sql.files.openCostInBytes": "128k",
         }
-        self.table = KeyedTable(self.spark, table, LISTING_SCHEMA, ["murex_trade_id"])
+        self.table = KeyedTable(
+            self.spark, table, LISTING_SCHEMA, ["murex_trade_id"], buckets=buckets
+        )
         self._refused = AppendTable(self.spark, f"{table}_quarantine", self.source.schema.toDDL())
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
