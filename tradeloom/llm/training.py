@@ -39,7 +39,9 @@ def training_sample(
     counted = salted_join(labelled, counts, "label", "peers", total)
     # A uniform number times the label's count is about the document's rank within its label.
     rank = (F.xxhash64("doc_id", "label") / 2.0**64 + 0.5) * F.col("peers")
-    chosen = counted.select("doc_id", "label", rank.alias("rank")).orderBy("rank", "doc_id")
+    chosen = counted.select("doc_id", "label", rank.alias("rank"))
+    # Every task would otherwise send its own best rows to the one that picks the best of all.
+    chosen = chosen.where(F.col("rank") < 2 * limit.documents + 100).orderBy("rank", "doc_id")
 
     size = F.octet_length("text")
     texts = docs.select("doc_id", "text", *carried)
