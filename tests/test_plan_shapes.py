@@ -59,7 +59,7 @@ def test_only_the_needed_columns_are_read(data, plan_of):
 def test_json_is_parsed_once_despite_filters_on_its_values(data, plan_of):
     faulty = envelopes.faulty_envelopes(data.table("topic_records"))
     required = Definition(required=["usi", "party1"]).apply(data.table("stored_messages"))
-    assert plan_of(faulty).count("from_json(ArrayType(Variant") == 1
+    assert plan_of(faulty).count("from_json(StructField(items,ArrayType(Variant") == 1
     assert plan_of(required).count("StructField(usi,") == 1
     # The check of any depth, which only refused or long texts reach, is not repeated either.
     assert [plan_of(rows).count("maxNestingDepth") for rows in (faulty, required)] == [1, 1]

@@ -1,8 +1,8 @@
 """Parsing text that must be exactly one strict JSON value, however long or deeply nested.
 
 Spark's parsers ignore whatever follows the first value, so ``{} junk`` would pass. Here the text is
-parsed as ``[<text>,{"_seal":"<its hash>"}]`` instead. Trailing text then shows up as an error, a
-third item or a missing seal, and no text can imitate the seal, since that is its own hash.
+parsed as the middle item of an array, between two seals that hold its hash. Trailing text then
+shows up as an error, a further item or a missing seal, and no text can imitate its own hash.
 
 The parsers also respell numbers, ``100.0`` as ``100`` or ``1.0E2``. Where the digits matter, each
 number passes through them as a string between two seals, which are taken off afterwards.
@@ -11,6 +11,7 @@ number passes through them as a string between two seals, which are taken off af
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,13 +50,22 @@ def _between(before: str, text: Column, after: str) -> Column:
     return F.concat(F.lit(before), text, F.lit(after))
 
 
-def _sealed_items(text: Column, seal: Column, item_type: DataType, **options: str) -> Column:
-    sealed = F.concat(F.lit("["), text, _between(f',{{"{_SEAL}":"', seal, '"}]'))
-    return F.from_json(sealed, ArrayType(item_type), _OPTIONS | options)
+def _reading_of(item_type: DataType) -> StructType:
+    return StructType().add("items", ArrayType(item_type)).add("refused", StringType())
 
 
-def _only_item(items: Column, found_seal: Column, seal: Column) -> Column:
-    return F.when((F.size(items) == 2) & (found_seal == seal), F.get(items, 0))
+def _sealed_reading(text: Column, seal: Column, item_type: DataType, **options: str) -> Column:
+    sealing = _between(f'{{"{_SEAL}":"', seal, '"}')
+    sealed = _between('{"items":[', F.concat(sealing, _between(",", text, ","), sealing), "]}")
+    # Spark reads on past some errors, and tells of them only in this column.
+    options["columnNameOfCorruptRecord"] = "refused"
+    return F.from_json(sealed, _reading_of(item_type), _OPTIONS | options)
+
+
+def _only_item(reading: Column, seal: Column, seal_of: Callable[[Column], Column]) -> Column:
+    first, middle, last = (F.get(reading["items"], place) for place in range(3))
+    is_sealed = (F.size(reading["items"]) == 3) & (seal_of(first) == seal) & (seal_of(last) == seal)
+    return F.when(reading["refused"].isNull() & is_sealed, middle)
 
 
 def parse_variant(text: Column) -> Column:
@@ -106,10 +116,12 @@ def _shallow(text: Column, seal: Column, fold: Callable[[Column], Column]) -> Co
     start = F.struct(*[F.lit(0).alias(name) for name in ("depth", "end", "deepest")], no_cuts)
     tokens = F.regexp_extract_all(trimmed, F.lit(_TOKEN), 0)
     only_seal = StructType().add(_SEAL, StringType())
-    skipped = _sealed_items(
-        _between('{"":', text, "}"), seal, only_seal, maxNestingDepth=_UNLIMITED
+    member_of_one = _between('{"":', text, "}")
+    skipped = _sealed_reading(member_of_one, seal, only_seal, maxNestingDepth=_UNLIMITED)
+    # The one-item array gives the reading a name, so that the text is parsed once.
+    is_json = F.exists(
+        F.array(skipped), lambda read: _only_item(read, seal, itemgetter(_SEAL)).isNotNull()
     )
-    is_json = F.get(skipped, 1)[_SEAL] == seal
     return F.when(is_json, F.aggregate(tokens, start, _next_token, rebuilt))
 
 
@@ -136,13 +148,11 @@ def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
     session setting, which this function turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    items, seal = F.col("_items"), F.col("_expected")
-    parsed = computed_once(
-        rows, _expected=_seal(text), _items=_sealed_items(text, _seal(text), VariantType())
-    )
-    value = _only_item(items, text_at(F.get(items, 1), _SEAL), seal)
+    seal, sealed = F.col("_expected"), computed_once(rows, _expected=_seal(text))
+    parsed = computed_once(sealed, _read=_sealed_reading(text, seal, VariantType()))
+    value = _only_item(F.col("_read"), seal, lambda item: text_at(item, _SEAL))
     reread = parse_variant(_shallow(text, seal, _of_same_kind))
-    return computed_once(parsed, **{name: F.coalesce(value, reread)}).drop("_items", "_expected")
+    return computed_once(parsed, **{name: F.coalesce(value, reread)}).drop("_read", "_expected")
 
 
 def with_texts(rows: DataFrame, text: Column, columns: Mapping[str, str]) -> DataFrame:
@@ -158,19 +168,19 @@ def with_texts(rows: DataFrame, text: Column, columns: Mapping[str, str]) -> Dat
         named.add(key, StringType())
         placed.add(f"key_{place}", StringType())
 
-    items, seal = F.col("_items"), F.col("_expected")
+    seal = F.col("_expected")
     # A number becomes an array, which is valid just where the number was.
     opening, closing = _between('["', seal, "("), _between(")", seal, '"]')
     is_short = F.octet_length(text) < _SURELY_SHALLOW
     shallow = F.when(is_short, text).otherwise(_shallow(text, seal, _as_string))
     wrapper = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
     wrapped = F.regexp_replace(shallow, F.lit(_UP_TO_NUMBER), wrapper)
-    read = _sealed_items(wrapped, seal, named).cast(ArrayType(placed))
-    parsed = computed_once(computed_once(rows, _expected=_seal(text)), _items=read)
+    read = _sealed_reading(wrapped, seal, named).cast(_reading_of(placed))
+    parsed = computed_once(computed_once(rows, _expected=_seal(text)), _read=read)
 
     texts = {
         name: F.replace(F.replace(f"_value.key_{keys.index(key)}", opening), closing)
         for name, key in columns.items()
     }
-    parsed = parsed.withColumn("_value", _only_item(items, F.get(items, 1)["key_0"], seal))
-    return parsed.withColumns(texts).drop("_value", "_items", "_expected")
+    parsed = parsed.withColumn("_value", _only_item(F.col("_read"), seal, itemgetter("key_0")))
+    return parsed.withColumns(texts).drop("_value", "_read", "_expected")
