@@ -71,12 +71,14 @@ def _maximal(placed: DataFrame) -> DataFrame:
 
     rolled = with_running_sum(steps, ["conv_id"], ["place"], "prefix", F.col("step"))
     continued = rolled.where("place > 0").select(F.col("place").alias("n_turns"), "prefix")
+    # Joining on an aggregate keeps Spark from moving the join to before the copies are collapsed.
+    length = F.max("n_turns").alias("n_turns")
     return (
         steps.groupBy("conv_id")
         .agg(F.count("*").alias("n_turns"), F.sum("step").alias("prefix"))
-        .groupBy("n_turns", "prefix")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(continued.distinct(), ["n_turns", "prefix"], "left_anti")
+        .groupBy("prefix")
+        .agg(length, F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        .join(continued.distinct().hint("merge"), ["n_turns", "prefix"], "left_anti")
         .drop("prefix")
     )
 
