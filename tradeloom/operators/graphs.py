@@ -7,6 +7,7 @@ broadcast a side that turns out small or split the rows of a node with very many
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
@@ -19,6 +20,7 @@ from tradeloom.sources.workspace import release, stored, stored_with_count
 
 # Joins per pass of a climb. Each pass multiplies the distance covered by one more than this.
 _JUMPS = 3
+_LEAST_EDGES_PER_TASK = 10_000
 # PageRank stores its ranks, and tests whether they have settled, after this many passes.
 _PASSES_PER_STORE = 4
 
@@ -146,8 +148,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     they know of in a fresh random order, which shrinks the graph by a steady factor.
     """
     merges: list[DataFrame] = []
+    remaining = None
     while True:
         between = edges.where(F.col("left") != F.col("right")).distinct()
+        if remaining:
+            # Thinly spread edges seldom meet in a batch, so the tasks dwindle with the graph.
+            between = between.coalesce(math.ceil(remaining / _LEAST_EDGES_PER_TASK))
         stars, remaining = stored_with_count(_as_stars(between, seed=len(merges)), F.count("*"))
         if not remaining:
             break
