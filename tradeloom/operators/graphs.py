@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -177,14 +176,6 @@ def _after(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return stored(later.unionByName(_relabelled(earlier, "leader", later)).distinct())
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank of an undirected graph: each ``node``'s ``degree`` and ``rank``.
 
@@ -206,20 +197,24 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     loops = nodes.selectExpr("node", "node AS target", "double(NULL) AS share")
     shares = stored(arcs.join(nodes, "node").select("node", "target", share).union(loops))
 
-    ranks, unsettled = nodes.selectExpr("node", "1D AS rank", "1D AS previous"), node_count
-    weights = _chebyshev_weights(damping)
+    # The Chebyshev weight travels as a column, so that all passes run the same generated code.
+    next_boost = f"1 / (1 - {damping**2}D * IF(max(boost) = 1, 2, max(boost)) / 4) AS boost"
+    ranks = nodes.selectExpr("node", "1D AS rank", "1D AS previous", "0D AS boost")
+    unsettled = node_count
     while unsettled:
         earlier = ranks
-        for weight in islice(weights, _PASSES_PER_STORE):
+        for _ in range(_PASSES_PER_STORE):
             gathered = shares.join(ranks, "node").groupBy("target").agg(
                 F.expr(f"sum(share * rank) + {1 - damping}D AS solved"),
                 F.expr("max(IF(share IS NULL, rank, NULL)) AS rank"),
                 F.expr("max(IF(share IS NULL, previous, NULL)) AS previous"),
+                F.expr(next_boost),
             )
             ranks = gathered.selectExpr(
                 "target AS node",
-                f"previous + {weight}D * (solved - previous) AS rank",
+                "previous + boost * (solved - previous) AS rank",
                 "rank AS previous",
+                "boost",
                 f"abs(solved - rank) > {tolerance}D * abs(solved) AS unsettled",
             )
         ranks, unsettled = stored_with_count(ranks, F.count_if("unsettled"))
