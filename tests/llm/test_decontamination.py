@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import numbered, odd_documents, prose
 from tests.support import assert_rows, rows_of
-from tradeloom.llm.decontamination import drop_contaminated, find_contamination
-from tradeloom.llm.edit_distance import closest_matches
+from tradeloom.llm.decontamination import _Index, drop_contaminated, find_contamination
+from tradeloom.llm.edit_distance import Walks, closest_matches
 from tradeloom.llm.jobs import benchmark_contamination
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
@@ -61,6 +61,44 @@ def test_recall_against_brute_force(frame):
     assert len(found) >= 0.95 * len(expected) > 200
 
 
+@pytest.fixture
+def embedded_starts(monkeypatch):
+    """Gives the first words of the windows that an index embeds when it searches a text."""
+    starts, keys = set(), Walks.keys
+
+    def noting_starts(walks, words, batch):
+        starts.update(batch.tolist())
+        return keys(walks, words, batch)
+
+    def search(index, text):
+        starts.clear()
+        index.search(pa.array([text]))
+        return starts
+
+    monkeypatch.setattr(Walks, "keys", noting_starts)
+    return search
+
+
+def index_of(items):
+    return _Index(pa.table([range(len(items)), items], schema=ITEMS), 0.15, 0.99)
+
+
+def test_sharing_every_word_with_the_benchmark_does_not_make_a_text_costly(embedded_starts):
+    rng, vocabulary = random.Random(5), [f"w{n}" for n in range(200)]
+    items = [" ".join(rng.choices(vocabulary, k=size)) for size in [30, 100, 127] * 100]
+    clean = " ".join(rng.choices(vocabulary, k=5000))
+    assert len(embedded_starts(index_of(items), clean)) < 50
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 14, 15, 27, 47, 64])
+def test_no_window_within_the_edits_is_skipped(embedded_starts, size):
+    rng, item = random.Random(size), [f"w{n}" for n in range(size)]
+    index = index_of([" ".join(item)])
+    for n in range(150):
+        words = [prose(n, n % 3), *edited(item, int(0.15 * size), rng), prose(-n, n % 2 * 70)]
+        assert n % 3 in embedded_starts(index, " ".join(words))
+
+
 def test_odd_rows(frame):
     item = "Quel été, said the ninth walrus, without any haste"
     loud = "É! " + "!! ".join(item.upper().split()) + " é"

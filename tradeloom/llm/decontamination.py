@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import slices, unrolled
+from tradeloom.llm.arrays import scrambled, slices, unrolled
 from tradeloom.llm.edit_distance import closest_matches, walks_for_recall
 from tradeloom.llm.texts import Words, document_key, per_text
 from tradeloom.operators.joins import broadcast_if_small
@@ -25,13 +25,27 @@ from tradeloom.operators.ordering import with_running_sum
 from tradeloom.sources.workspace import stored, stored_with_count
 
 _LARGEST_WINDOW = 64
+_LONGEST_RUN = 3
+_SLOTS_PER_WORD = 8
 _CELLS_AT_ONCE = 1 << 19
 
 
 def _window_sizes(lengths: np.ndarray) -> np.ndarray:
-    """Lengths rounded down to three binary digits, so that items of like size share their walks."""
+    """Lengths rounded down to three binary digits, so that items of like size share their walks.
+
+    A long item is first cut into equal parts, which share its edits evenly.
+    """
+    lengths = lengths // np.maximum(-(-lengths // _LARGEST_WINDOW), 1)
     spare_bits = np.maximum(np.frexp(lengths)[1] - 3, 0)
-    return np.minimum(lengths >> spare_bits << spare_bits, _LARGEST_WINDOW)
+    return lengths >> spare_bits << spare_bits
+
+
+def _run_slots(words: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
+    """Hash the run of one word that starts at each word, then the run of two, and so on."""
+    runs = np.zeros_like(words)
+    for ahead in range(_LONGEST_RUN):
+        runs = scrambled(runs + np.roll(words, -ahead))
+        yield (runs >> (64 - slot_bits)).view(np.int64)
 
 
 def _padded(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -50,10 +64,6 @@ class _HashTables:
         lengths = index.lengths[items]
         self.edits = int((index.edits[items] // (lengths // size)).max())
         self.walks = walks_for_recall(size, self.edits, recall)
-        owner, place = unrolled(lengths)
-        own_words = index.words[index.firsts[items][owner] + place]
-        self.is_foreign = np.append(~index.alphabet.isin(own_words), True)
-
         owner, number = unrolled(-(-lengths // size))
         self.items, self.offsets = items[owner], np.minimum(number * size, lengths[owner] - size)
         starts = index.firsts[self.items] + self.offsets
@@ -67,14 +77,18 @@ class _HashTables:
         step = _CELLS_AT_ONCE // self.walks.coins.size + 1
         return (starts[first : first + step] for first in range(0, len(starts), step))
 
-    def possible_starts(self, letters: np.ndarray) -> np.ndarray:
-        """The windows worth embedding, given each word's place in the alphabet or else -1.
+    def possible_starts(self, foreign_runs: list[np.ndarray]) -> np.ndarray:
+        """The windows worth embedding, given which runs of 1, 2, ... words these items lack.
 
-        Every word that these items lack is an edit, so a window with too many cannot match.
+        An edit makes at most ``n`` foreign runs of ``n`` words (Ukkonen, 1992), so a window with
+        more cannot match. Most runs of a text are foreign even if none of its words is.
         """
-        size = self.walks.size
-        foreign = np.cumsum(np.pad(self.is_foreign[letters], (1, size - 1)), dtype=np.int32)
-        return np.flatnonzero(foreign[size:] - foreign[:-size] <= self.edits)
+        possible = np.ones(len(foreign_runs[0]), bool)
+        for length, is_foreign in enumerate(foreign_runs[: self.walks.size], start=1):
+            runs = self.walks.size - length + 1
+            foreign = np.cumsum(np.pad(is_foreign, (1, runs - 1)), dtype=np.int32)
+            possible &= foreign[runs:] - foreign[:-runs] <= length * self.edits
+        return np.flatnonzero(possible)
 
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of starts, of the items that they share a key with, and of the offsets in those."""
@@ -99,21 +113,28 @@ class _Index:
         self.item_ids = items["item_id"].combine_chunks()
         self.words, self.firsts, self.lengths = words.hashes(), words.bounds, np.diff(words.bounds)
         self.edits = np.floor(self.lengths * edit_share + 1e-9).astype(int)
-        self.alphabet = pd.Index(np.unique(self.words))
         sizes = _window_sizes(self.lengths)
         self.tables = [
             _HashTables(self, np.flatnonzero(sizes == size), size, recall)
             for size in np.unique(sizes[sizes > 0]).tolist()
         ]
+        # Each slot has a bit for every window size, set if an item of that size has such a run.
+        self.slot_bits = (_SLOTS_PER_WORD * len(self.words) + 1).bit_length()
+        self.known_runs = np.zeros(1 << self.slot_bits, np.uint32)
+        size_by_word = np.repeat(sizes, self.lengths)
+        for slots in _run_slots(self.words, self.slot_bits):
+            for bit, tables in enumerate(self.tables):
+                self.known_runs[slots[size_by_word == tables.walks.size]] |= 1 << bit
         numbers = dict.fromkeys(("edits", "start", "end"), pa.int64())
         self.match_type = pa.struct({"item_id": self.item_ids.type, **numbers})
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """Rows of texts, items, and words at most the item's edits before where it may begin."""
-        text_of, letters = words.text_numbers(), self.alphabet.get_indexer(hashes)
-        found = [np.zeros((3, 0), int)]
-        for tables in self.tables:
-            for start, item, offset in tables.collisions(hashes, tables.possible_starts(letters)):
+        known = [self.known_runs.take(slots) for slots in _run_slots(hashes, self.slot_bits)]
+        text_of, found = words.text_numbers(), [np.zeros((3, 0), int)]
+        for bit, tables in enumerate(self.tables):
+            starts = tables.possible_starts([runs & (1 << bit) == 0 for runs in known])
+            for start, item, offset in tables.collisions(hashes, starts):
                 begin = start - offset
                 begin -= begin % (self.edits[item] + 1)
                 found.append(np.stack([text_of[start], item, begin]))
@@ -168,8 +189,10 @@ def _matches(
     for items in _blocks(benchmark, block_bytes):
         index = _Index(items, edit_share, recall)
         matches = per_text(index.search, pa.list_(index.match_type)).alias("matches")
-        found.append(docs.select(document_key().alias("key"), matches))
-    return reduce(DataFrame.union, found).select("key", F.inline("matches"))
+        searched = docs.select(document_key().alias("key"), matches)
+        # Stored block by block, so that no plan has to carry more than one index.
+        found.append(stored(searched.select("key", F.inline("matches"))))
+    return reduce(DataFrame.union, found)
 
 
 def find_contamination(
