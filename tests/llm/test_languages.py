@@ -2,10 +2,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import SYLLABLES, document, numbered, odd_documents, prose, write
 from tests.support import assert_rows
+from tradeloom.llm import languages
 from tradeloom.llm.jobs import language_predictions
 from tradeloom.llm.languages import (
     LanguageModel,
@@ -30,6 +34,23 @@ def test_wrong_bits_are_corrected(count, errors):
     assert model.decode(margins).argmax(axis=1).tolist() == list(range(count))
 
 
+@pytest.fixture(scope="module")
+def random_model():
+    code = codewords(3)
+    weights = np.random.default_rng(0).normal(size=(code.shape[1], 1 << languages._SLOT_BITS))
+    return LanguageModel([*SYLLABLES], code, np.ones_like(code), weights)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aÉж 1\n", max_size=12), min_size=1, max_size=4), st.integers(1, 60))
+def test_a_verdict_depends_neither_on_neighbours_nor_on_cuts(random_model, texts, stretch):
+    alone = [random_model.judge(pa.array([text]), 0.1)[0].as_py() for text in texts]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(languages, "_CHARACTERS_AT_ONCE", stretch)
+        together = random_model.judge(pa.array(texts), 0.1).to_pylist()
+    assert together == list(map(pytest.approx, alone))
+
+
 def test_odd_rows_and_held_out_labels_are_not_read(spark, tmp_path):
     truth = labelled_documents()
     hidden = {row[0] for row in truth if zlib.crc32(str(row[0]).encode()) % 3 == 1}

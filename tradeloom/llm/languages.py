@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,8 @@ from tradeloom.llm.training import SampleLimit, training_sample
 UNDETERMINED = "und"
 
 _SLOT_BITS = 17
-_LONGEST_GRAM = 3
+_SPACE = np.uint32(ord(" "))
+_CHARACTERS_AT_ONCE = 1 << 20
 # Up to this many languages, the code has a bit for every way to split them in two.
 _EXHAUSTIVE_UP_TO = 5
 _EPOCHS = 4
@@ -47,22 +49,41 @@ class _Grams(NamedTuple):
     value: np.ndarray
 
 
-def _grams(texts: pa.Array) -> _Grams:
-    """Count the n-grams of a chunk. Case is ignored, and whatever is no letter is a space."""
-    words = Words(pc.utf8_lower(texts), is_letter)
-    chars = np.where(words.inside, words.chars, np.uint32(ord(" ")))
-    rows = np.arange(len(texts), dtype=np.uint32) << _SLOT_BITS
-    row = np.repeat(rows, np.diff(words.text_starts))
-    # Of a run of spaces only the one that ends a word is kept, so every text ends with one.
-    wanted = words.inside[1:] | words.inside[:-1]
-    chars = np.concatenate([np.full(_LONGEST_GRAM, ord(" "), np.uint32), chars[1:][wanted]])
-    row = row[wanted]
-
+def _counted_cells(words: Words, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that end in one stretch of characters, by cell of text and slot."""
+    end = min(first + _CHARACTERS_AT_ONCE, len(words.chars))
+    reach = slice(max(first - 2, 0), end)
+    chars = np.append(_SPACE, np.where(words.inside[reach], words.chars[reach], _SPACE))
+    chars = chars[first - 2 - end :]
+    # Of a run of spaces only the one that ends a word counts.
+    wanted = np.flatnonzero(words.inside[first:end] | words.inside[first - 1 : end - 1])
+    earliest, middle, last = (chars[skip:].take(wanted) for skip in range(3))
+    # No n-gram reaches past the start of its word, and thus none into the text before.
+    earliest[middle == _SPACE] = _SPACE
+
+    rows = np.arange(len(words.text_starts) - 1, dtype=np.uint32) << _SLOT_BITS
+    row = np.repeat(rows, np.diff(words.text_starts.clip(first, end))).take(wanted)
     cells, gram = [], np.uint32(0)
-    for back in range(_LONGEST_GRAM):
-        gram = (gram ^ chars[_LONGEST_GRAM - back : len(chars) - back]) * np.uint32(0x9E3779B1)
+    for char in (last, middle, earliest):
+        gram = (gram ^ char) * np.uint32(0x9E3779B1)
         cells.append(row | gram >> (32 - _SLOT_BITS))
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    return np.unique(np.concatenate(cells), return_counts=True)
+
+
+def _added(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*counted))
+    cells, places = np.unique(cells, return_inverse=True)
+    return cells, np.bincount(places, counts)
+
+
+def _grams(texts: pa.Array) -> _Grams:
+    """Count a chunk's n-grams of one to three characters, within words and the spaces around them.
+
+    Case is ignored, and whatever is no letter is a space.
+    """
+    words = Words(pc.utf8_lower(texts), is_letter)
+    firsts = range(1, len(words.chars), _CHARACTERS_AT_ONCE)
+    cells, counts = reduce(_added, (_counted_cells(words, first) for first in firsts))
     text, slot = (cells >> _SLOT_BITS).astype(int), (cells % (1 << _SLOT_BITS)).astype(int)
     return _Grams(text, slot, np.sqrt(counts / np.bincount(text, counts)[text]))
 
