@@ -19,6 +19,7 @@ PLAIN_WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 19
 # What a row costs beside its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 128
+_HASHED_WORDS_AT_ONCE = 1 << 13
 
 
 def whole_text() -> Column:
@@ -54,7 +55,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> C
 
 
 def _character_test(test: Callable, chars: np.ndarray) -> np.ndarray:
-    return test(np.arange(chars.max() + 1, dtype=np.uint32).view("U1")).take(chars)
+    return test(np.arange(chars.max() + 1, dtype=np.uint32).view("U1"))[chars]
 
 
 def is_letter(chars: np.ndarray) -> np.ndarray:
@@ -88,7 +89,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return SubstringHashes(self.chars).of(self.starts, self.ends)
+        hashes = np.empty(len(self), np.uint64)
+        # Hashing takes some thirty bytes a character, too many to spend on a long text at once.
+        for first in range(0, len(self), _HASHED_WORDS_AT_ONCE):
+            some, origin = slice(first, first + _HASHED_WORDS_AT_ONCE), self.starts[first]
+            starts, ends = self.starts[some] - origin, self.ends[some] - origin
+            hashes[some] = SubstringHashes(self.chars[origin : origin + ends[-1]]).of(starts, ends)
+        return hashes
 
     def text_numbers(self) -> np.ndarray:
         """The number of the text that each word stands in."""
