@@ -73,6 +73,8 @@ def test_two_readings_of_a_document_share_one_python_stage(spark, data, plan_of)
 def test_a_numbered_sort_keeps_no_second_copy(spark, data, plan_of):
     plan = plan_of(message_plans.messages_newest_first(spark, data.folder))
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan and plan.count("Exchange") == 1
+    # A range exchange would read the whole table once more for its bounds.
+    assert "rangepartitioning" not in plan
 
 
 def test_a_redelivery_does_not_shuffle_the_other_payloads(data, plan_of):

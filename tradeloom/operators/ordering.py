@@ -112,10 +112,9 @@ def numbered_descending(rows: DataFrame, key: Column, name: str) -> DataFrame:
 
     sliced = _rank_among(table, key, bounds, len(texts))
     place = F.row_number().over(Window.partitionBy("_slice").orderBy(F.desc("_key")))
-    ordered = sliced.repartitionByRange("_slice").withColumn(
-        name, _first_of_slice(sliced, 0) + place
-    )
-    return ordered.drop("_key", "_slice")
+    # Partitioning by range would read all the columns once more, to sample bounds of its own.
+    dealt = sliced.repartitionById(len(texts) + 1, "_slice")
+    return dealt.withColumn(name, _first_of_slice(sliced, 0) + place).drop("_key", "_slice")
 
 
 def _grouped_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
