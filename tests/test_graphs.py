@@ -9,6 +9,8 @@ from tests.brute_force.data import group
 from tests.samples import frame
 from tests.support import About, assert_rows, rows_of
 from tradeloom.operators import graphs
+from tradeloom.sources.folders import Folder
+from tradeloom.sources.workspace import shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +23,14 @@ def parents():
     return {names[node]: names[parent] for node, parent in links.items()}
 
 
+@pytest.fixture
+def new_working_tables(spark):
+    """Gives the names that have appeared in the shared folder since the test began."""
+    workspace = Folder(spark, shared_folder(spark))
+    before = set(workspace.names())
+    return lambda: set(Folder(spark, shared_folder(spark)).names()) - before
+
+
 def _walk(parents, node):
     walk = [node]
     while walk[-1] in parents and parents[walk[-1]] not in walk:
@@ -28,11 +38,12 @@ def _walk(parents, node):
     return walk
 
 
-def test_chain_ends(scattered, parents):
+def test_chain_ends(scattered, parents, new_working_tables):
     result = graphs.chain_ends(frame(scattered, parents.items(), "node int, parent int"))
     walks = [_walk(parents, node) for node in parents]
     ends = [(None, None) if walk[-1] in parents else (walk[-1], len(walk) - 1) for walk in walks]
     assert_rows(result, [(node, *end) for node, end in zip(parents, ends)])
+    assert len(new_working_tables()) == 1
 
 
 def test_subtree_totals_count_each_node_once(spark, parents):
@@ -49,7 +60,7 @@ def test_subtree_totals_count_each_node_once(spark, parents):
     assert_rows(result, [(*key, total) for key, total in totals.items()])
 
 
-def test_components_that_span_many_tasks(scattered, parents):
+def test_components_that_span_many_tasks(scattered, parents, new_working_tables):
     nodes = {*parents, *parents.values(), -1}
     result = graphs.connected_components(
         frame(scattered, [(node,) for node in nodes], "node int"),
@@ -61,6 +72,7 @@ def test_components_that_span_many_tasks(scattered, parents):
 
     found = [[node for node, _ in rows] for rows in group(rows_of(result), lambda r: r[1]).values()]
     assert sorted(map(sorted, found)) == sorted(map(sorted, group(nodes, home).values()))
+    assert len(new_working_tables()) == 1
 
 
 def test_page_rank_solves_the_linear_system(scattered):

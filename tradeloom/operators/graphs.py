@@ -70,7 +70,10 @@ def chain_ends(links: DataFrame) -> DataFrame:
     ``links`` has one row per node that has a ``parent``. Both results are null for a node that
     leads into a ring.
     """
-    return _climb(links)[-1].selectExpr(
+    *earlier, last = _climb(links)
+    for nodes in earlier:
+        release(nodes)
+    return last.selectExpr(
         "node", "IF(climbing, NULL, target) AS end", "IF(climbing, NULL, hops) AS hops"
     )
 
@@ -147,14 +150,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     they know of in a fresh random order, which shrinks the graph by a steady factor.
     """
     merges: list[DataFrame] = []
-    remaining = None
+    stars = remaining = None
     while True:
         between = edges.where(F.col("left") != F.col("right")).distinct()
         if remaining:
             # Thinly spread edges seldom meet in a batch, so the tasks dwindle with the graph.
             between = between.coalesce(math.ceil(remaining / _LEAST_EDGES_PER_TASK))
+        earlier = stars
         stars, remaining = stored_with_count(_as_stars(between, seed=len(merges)), F.count("*"))
+        if earlier is not None:
+            release(earlier)
         if not remaining:
+            release(stars)
             break
         first_leader = F.min(F.struct("rank", "leader"))["leader"].alias("leader")
         merges.append(stored(stars.groupBy("node").agg(first_leader)))
@@ -172,8 +179,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _after(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The leaders that result from one set of merges followed by another."""
-    return stored(later.unionByName(_relabelled(earlier, "leader", later)).distinct())
+    """The leaders that result from one stored set of merges followed by another. Both are freed."""
+    leaders = stored(later.unionByName(_relabelled(earlier, "leader", later)).distinct())
+    release(earlier)
+    release(later)
+    return leaders
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
