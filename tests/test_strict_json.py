@@ -61,9 +61,9 @@ def test_chosen_keys_keep_their_text(spark, texts):
         return text, *(v if v is None or isinstance(v, str) else compact(v) for v in values)
 
     rows = frame(spark, zip(texts), "text string")
-    assert_rows(with_texts(rows, F.col("text"), {"lower": "a", "upper": "A"}), map(expected, texts))
+    assert_rows(with_texts(rows, "text", {"lower": "a", "upper": "A"}), map(expected, texts))
 
 
 def test_only_one_whole_value_gives_a_variant(spark, texts):
-    rows = with_variant(frame(spark, zip(texts), "text string"), "value", F.col("text"))
+    rows = with_variant(frame(spark, zip(texts), "text string"), "value", "text")
     assert_rows(rows.select("text", F.isnotnull("value")), [(t, bool(parsed(t))) for t in texts])

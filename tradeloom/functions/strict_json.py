@@ -6,11 +6,15 @@ shows up as an error, a further item or a missing seal, and no text can imitate
 
 The parsers also respell numbers, ``100.0`` as ``100`` or ``1.0E2``. Where the digits matter, each
 number passes through them as a string between two seals, which are taken off afterwards.
+
+The larger expressions take hundreds of calls to the JVM to build. A stream needs them for every
+batch, so they are built once for each column name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cache
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -140,23 +144,42 @@ def unfolded_text(value: Column) -> Column:
     return F.coalesce(text_at(value, _FOLDED), text_at(value, 0, _FOLDED), text_at(value))
 
 
-def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``name``: the text as a variant, or null if it is not one JSON value.
+@cache
+def _variant_steps(source: str) -> tuple[Column, Column, Column]:
+    """The column's seal, its reading given that as ``_expected``, and the value of ``_read``."""
+    text, seal = F.col(source).cast("string"), F.col("_expected")
+    value = _only_item(F.col("_read"), seal, lambda item: text_at(item, _SEAL))
+    reread = parse_variant(_shallow(text, seal, _of_same_kind))
+    return _seal(text), _sealed_reading(text, seal, VariantType()), F.coalesce(value, reread)
+
+
+def with_variant(rows: DataFrame, name: str, source: str) -> DataFrame:
+    """Add ``name``: the column ``source`` as a variant, or null if it is not one JSON value.
 
     A top-level member that is nested too deeply for a variant keeps its kind, and its JSON text for
     ``unfolded_text``. Of repeated keys the last counts. For variants Spark offers that only as a
     session setting, which this function turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal, sealed = F.col("_expected"), computed_once(rows, _expected=_seal(text))
-    parsed = computed_once(sealed, _read=_sealed_reading(text, seal, VariantType()))
-    value = _only_item(F.col("_read"), seal, lambda item: text_at(item, _SEAL))
-    reread = parse_variant(_shallow(text, seal, _of_same_kind))
-    return computed_once(parsed, **{name: F.coalesce(value, reread)}).drop("_read", "_expected")
+    seal, reading, value = _variant_steps(source)
+    parsed = computed_once(computed_once(rows, _expected=seal), _read=reading)
+    return computed_once(parsed, **{name: value}).drop("_read", "_expected")
 
 
-def with_texts(rows: DataFrame, text: Column, columns: Mapping[str, str]) -> DataFrame:
-    """Add a column for each chosen top-level key; all are null unless the text is one JSON object.
+@cache
+def _wrapped_numbers(source: str) -> tuple[Column, Column, Column]:
+    """The column's JSON with each number between two seals, and the texts that open and close."""
+    text, seal = F.col(source), F.col("_expected")
+    # A number becomes an array, which is valid just where the number was.
+    opening, closing = _between('["', seal, "("), _between(")", seal, '"]')
+    is_short = F.octet_length(text) < _SURELY_SHALLOW
+    shallow = F.when(is_short, text).otherwise(_shallow(text, seal, _as_string))
+    wrapper = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+    return F.regexp_replace(shallow, F.lit(_UP_TO_NUMBER), wrapper), opening, closing
+
+
+def with_texts(rows: DataFrame, source: str, columns: Mapping[str, str]) -> DataFrame:
+    """Add a column for each chosen top-level key; all are null unless ``source`` is a JSON object.
 
     A string gives its content, and any other value its compact JSON with numbers and the order of
     keys as written. Of repeated keys the last counts.
@@ -169,14 +192,9 @@ def with_texts(rows: DataFrame, text: Column, columns: Mapping[str, str]) -> Dat
         placed.add(f"key_{place}", StringType())
 
     seal = F.col("_expected")
-    # A number becomes an array, which is valid just where the number was.
-    opening, closing = _between('["', seal, "("), _between(")", seal, '"]')
-    is_short = F.octet_length(text) < _SURELY_SHALLOW
-    shallow = F.when(is_short, text).otherwise(_shallow(text, seal, _as_string))
-    wrapper = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
-    wrapped = F.regexp_replace(shallow, F.lit(_UP_TO_NUMBER), wrapper)
+    wrapped, opening, closing = _wrapped_numbers(source)
     read = _sealed_reading(wrapped, seal, named).cast(_reading_of(placed))
-    parsed = computed_once(computed_once(rows, _expected=_seal(text)), _read=read)
+    parsed = computed_once(computed_once(rows, _expected=_seal(F.col(source))), _read=read)
 
     texts = {
         name: F.replace(F.replace(f"_value.key_{keys.index(key)}", opening), closing)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ def open_envelopes(records: DataFrame) -> DataFrame:
         .when(F.col("envelope").isNull(), "not_json")
         .when(~F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{"), "not_object")
     )
-    parsed = with_variant(records.withColumn("_is_utf8", F.is_valid_utf8(text)), "envelope", text)
+    checked = records.withColumn("_is_utf8", F.is_valid_utf8(text))
+    parsed = with_variant(checked, "envelope", "record_value")
     envelope = F.when(F.col("reason").isNull(), F.col("envelope"))
     return parsed.withColumn("reason", reason).withColumn("envelope", envelope).drop("_is_utf8")
 
@@ -50,7 +53,8 @@ def record_metadata() -> Column:
     return F.struct(*POSITION, key, "create_time").alias("record_metadata")
 
 
-def raw_columns() -> list[Column]:
+@cache
+def raw_columns() -> tuple[Column, ...]:
     """The raw table's columns, computed from opened records.
 
     ``row_id`` packs offset and partition, so it is the same in every replay and unique in a topic.
@@ -60,12 +64,12 @@ def raw_columns() -> list[Column]:
     row_id = F.shiftleft(offset, _PARTITION_BITS).bitwiseXOR(F.col("partition_id"))
     fits = (F.shiftright(row_id, _PARTITION_BITS) == offset) & (F.col("partition_id") >= 0)
     complaint = F.format_string("no row id for offset %s of partition %s", offset, "partition_id")
-    return [
+    return (
         F.when(~fits, F.raise_error(complaint)).otherwise(row_id).alias("row_id"),
         record_metadata(),
         string_at(envelope, PAYLOAD_KEY).alias("trade_msg"),
         number_at(envelope, TIME_KEY).alias("msg_timestamp"),
-    ]
+    )
 
 
 def members(envelope: Column) -> Column:

@@ -120,7 +120,7 @@ def with_message_values(
     """Add a text column for each chosen key of ``message``: a map, a variant or JSON text."""
     message, message_type = F.col("message"), messages.schema["message"].dataType
     if isinstance(message_type, StringType):
-        return with_texts(messages, message, columns)
+        return with_texts(messages, "message", columns)
     if isinstance(message_type, VariantType):
         return messages.withColumns({name: text_at(message, key) for name, key in columns.items()})
     return messages.withColumns({name: message[key] for name, key in columns.items()})
