@@ -16,7 +16,7 @@ from tradeloom.llm.languages import fit_language_model, keep_identified
 from tradeloom.llm.mixing import apply_mix, plan_mix
 from tradeloom.llm.secret_scan import redact_secrets
 from tradeloom.llm.simhash import drop_near_duplicates
-from tradeloom.sources.workspace import stored
+from tradeloom.sources.workspace import release, stored
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, and return the stored training mix."""
+    """Apply the stages to the folder's ``documents``, and return the stored training mix.
+
+    A stage's result is freed once the next is stored, so at most two copies of the corpus exist.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        earlier, docs = docs, stored(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs

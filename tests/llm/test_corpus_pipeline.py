@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 
 import corpus_pipeline
@@ -45,6 +48,18 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert mix.where("source LIKE 'site%'").count() == 3 * len(clean)
 
 
+def test_only_the_input_and_the_last_stage_stay_on_disk(spark, tmp_path, monkeypatch):
+    files = []
+
+    def noting_files(spark, docs, data_dir):
+        files.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", noting_files)] * 3)
+    mix = corpus_pipeline.run(spark, write(tmp_path, "documents", [document(1, "ka")]))
+    assert [file.exists() for file in files] == [True, False, False] and mix.count() == 1
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write(tmp_path, "benchmark", [], ITEMS)
     assert corpus_pipeline.run(spark, write(tmp_path, "documents", [])).collect() == []
