@@ -26,8 +26,10 @@ def insulting(seed):
     return f"{before} {insults.title()}, {prose(-seed, 20)}", span
 
 
+@pytest.mark.parametrize("block", [1, 3, 100])
 @pytest.mark.parametrize("lengths", [[1], [2], [5, 1, 3], [1, 1, 8]])
-def test_marginals_against_all_taggings(lengths):
+def test_marginals_against_all_taggings(monkeypatch, lengths, block):
+    monkeypatch.setattr("tradeloom.llm.crf._TOKENS_AT_ONCE", block)
     random = np.random.default_rng(sum(lengths))
     model = Crf(random.normal(size=sum(lengths)) * 2, random.normal(size=(2, 2)))
     expected = []
@@ -37,7 +39,9 @@ def test_marginals_against_all_taggings(lengths):
         weight = np.exp(tags @ scores + model.transitions[previous, tags].sum(axis=1))
         expected += list(weight @ tags / weight.sum())
     opens = np.concatenate([np.arange(length) == 0 for length in lengths])
-    assert model.marginals(np.arange(sum(lengths))[None], opens) == pytest.approx(expected)
+    slots = np.arange(sum(lengths))[None]
+    assert model.marginals(slots, opens) == pytest.approx(expected)
+    assert model.pair_marginals(slots, opens)[:, 1].sum(axis=0) == pytest.approx(expected)
 
 
 def test_marked_spans_are_learned(frame):

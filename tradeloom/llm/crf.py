@@ -15,6 +15,7 @@ _LEAST_UPDATES = 200
 _LEARNING_RATE = 0.7
 # Scores are kept within this many nats, beyond which probabilities no longer change.
 _SCORE_LIMIT = 40
+_TOKENS_AT_ONCE = 1 << 15
 
 
 class TaggedTokens(NamedTuple):
@@ -42,24 +43,32 @@ def _running_products(matrices: np.ndarray) -> np.ndarray:
     return vectors / vectors.sum(axis=0)
 
 
+def _messages(entering: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+    """A message as it enters, and after each of the matrices."""
+    return _running_products(np.dstack([np.diag(entering), matrices]))
+
+
 class Crf(NamedTuple):
     """What each feature slot adds to the score of tag 1, and the scores from tag to tag."""
 
     weights: np.ndarray
     transitions: np.ndarray
 
-    def pair_marginals(self, slots: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """By forward-backward, the probability of each previous tag, tag and token.
-
-        A sequence begins as if after tag 0.
-        """
+    def _potentials(self, slots: np.ndarray, opens: np.ndarray) -> np.ndarray:
         scores = self.weights.take(slots).sum(axis=0, dtype=float)
         potentials = np.repeat(np.exp(self.transitions)[..., None], len(scores), axis=2)
         potentials[:, 1] *= np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT))
         # With equal rows, nothing passes from one sequence to the next.
         potentials[1][:, opens] = potentials[0][:, opens]
+        return potentials
+
+    def pair_marginals(self, slots: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """By forward-backward, the probability of each previous tag, tag and token.
 
-        forward, backward = np.ones((2, 2, len(scores)))
+        A sequence begins as if after tag 0.
+        """
+        potentials = self._potentials(slots, opens)
+        forward, backward = np.ones((2, 2, len(opens)))
         forward[:, 1:] = _running_products(potentials[..., :-1])
         forward[1, opens] = 0
         backward[:, :-1] = _running_products(potentials.swapaxes(0, 1)[..., :0:-1])[:, ::-1]
@@ -67,8 +76,18 @@ class Crf(NamedTuple):
         return joint / joint.sum(axis=(0, 1))
 
     def marginals(self, slots: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """The probability that each token has tag 1."""
-        return self.pair_marginals(slots, opens)[:, 1].sum(axis=0).clip(0, 1)
+        """The probability that each token has tag 1, with messages passed from block to block."""
+        blocks = [slice(at, at + _TOKENS_AT_ONCE) for at in range(0, len(opens), _TOKENS_AT_ONCE)]
+        beliefs = np.empty((2, len(opens)))
+        forward = backward = np.ones((2, 1))
+        for block in blocks:
+            forward = _messages(forward[:, -1], self._potentials(slots[:, block], opens[block]))
+            beliefs[:, block] = forward[:, 1:]
+        for block in reversed(blocks):
+            potentials = self._potentials(slots[:, block], opens[block])
+            backward = _messages(backward[:, -1], potentials.swapaxes(0, 1)[..., ::-1])
+            beliefs[:, block] *= backward[:, -2::-1]
+        return beliefs[1] / beliefs.sum(axis=0)
 
 
 def fit_crf(batches: Sequence[TaggedTokens]) -> Crf:

@@ -89,12 +89,17 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        hashes = np.empty(len(self), np.uint64)
+        return self.part_hashes(lambda starts, ends: (starts, ends))[0]
+
+    def part_hashes(self, *parts: Callable) -> np.ndarray:
+        """A row of hashes for each part, which maps the words' starts and ends to its own."""
+        hashes = np.empty((len(parts), len(self)), np.uint64)
         # Hashing takes some thirty bytes a character, too many to spend on a long text at once.
         for first in range(0, len(self), _HASHED_WORDS_AT_ONCE):
             some, origin = slice(first, first + _HASHED_WORDS_AT_ONCE), self.starts[first]
             starts, ends = self.starts[some] - origin, self.ends[some] - origin
-            hashes[some] = SubstringHashes(self.chars[origin : origin + ends[-1]]).of(starts, ends)
+            stretch = SubstringHashes(self.chars[origin : origin + ends[-1]])
+            hashes[:, some] = [stretch.of(*part(starts, ends)) for part in parts]
         return hashes
 
     def text_numbers(self) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import SubstringHashes, scrambled
+from tradeloom.llm.arrays import scrambled
 from tradeloom.llm.crf import SLOT_BITS, Crf, TaggedTokens, fit_crf
 from tradeloom.llm.texts import Words, chunks, per_text, structs
 from tradeloom.llm.training import SampleLimit, training_sample
@@ -39,15 +40,22 @@ _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "probability": pa.flo
 _VERDICT = pa.struct({"score": pa.float64(), "spans": pa.list_(_SPAN)})
 
 
+def _stem(length: int | None, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    return starts, ends if length is None else np.minimum(starts + length, ends)
+
+
+def _ending(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    return np.maximum(ends - _ENDING_LENGTH, starts), ends
+
+
 class _Tokens:
     """The words of a chunk of texts, with their ``forms``: the hashes of the word and its stems."""
 
     def __init__(self, texts: pa.Array):
         self.words = words = Words(pc.utf8_lower(texts))
-        hashes = SubstringHashes(words.chars)
-        ends = [words.ends, *(np.minimum(words.starts + n, words.ends) for n in _STEM_LENGTHS)]
-        self.forms = np.stack([hashes.of(words.starts, end) + n for n, end in enumerate(ends)])
-        self.endings = hashes.of(np.maximum(words.ends - _ENDING_LENGTH, words.starts), words.ends)
+        hashes = words.part_hashes(*(partial(_stem, n) for n in (None, *_STEM_LENGTHS)), _ending)
+        self.forms, self.endings = hashes[:-1], hashes[-1]
+        self.forms += np.arange(len(self.forms), dtype=np.uint64)[:, None]
         self.opens = words.opens_text()
 
     def _recurrences(self) -> Iterator[np.ndarray]:
@@ -63,9 +71,9 @@ class _Tokens:
     def slots(self) -> np.ndarray:
         previous = np.roll(self.forms[0], 1) * ~self.opens
         following = np.roll(self.forms[0] * ~self.opens, -1)
-        features = np.vstack([self.forms, self.endings, previous, following, *self._recurrences()])
-        features += np.arange(len(features), dtype=np.uint64)[:, None] << 8
-        return (scrambled(features) >> (64 - SLOT_BITS)).astype(np.int32)
+        features = chain(self.forms, [self.endings, previous, following], self._recurrences())
+        hashes = (scrambled(row + (template << 8)) for template, row in enumerate(features))
+        return np.stack([(row >> (64 - SLOT_BITS)).astype(np.int32) for row in hashes])
 
     def tagged(self, tags: np.ndarray) -> TaggedTokens:
         return TaggedTokens(self.slots(), self.opens, tags)
