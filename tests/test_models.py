@@ -159,6 +159,14 @@ def test_planted_oddities_rank_first_and_are_named(spark):
     assert {row[2] for row in ranked[3:]} == {0}
 
 
+def test_ordinary_traits_count_for_nothing_when_only_rare_ones_are_joined(spark):
+    traits = unusual.report_traits(raw_frame(spark, *ODDITIES.values(), *usual_reports(150)))
+    model = unusual.fit_surprisals(traits)
+    ranked = rows_of(unusual.rank_reports(traits, model, all_seen=True))
+    assert {row[0] for row in ranked if row[3]} == {1, 2, 3}
+    assert ranked == rows_of(unusual.rank_reports(traits, model))
+
+
 def test_a_stored_model_flags_what_it_has_never_seen(spark):
     model = unusual.fit_surprisals(unusual.report_traits(raw_frame(spark, *usual_reports(20))))
     new = unusual.report_traits(raw_frame(spark, report("T77", legs=leg()), ODDITIES["currency"]))

@@ -75,14 +75,16 @@ def rank_reports(traits: DataFrame, model: DataFrame, all_seen: bool = False) ->
     A trait counts once in a report, so a long schedule is not unusual for its length alone. If the
     model was fitted on these very traits, say ``all_seen``: then only its rare traits are joined.
     """
-    surprisal = F.coalesce("surprisal", F.lit(UNSEEN_SURPRISAL))
-    finding = F.when(surprisal > ORDINARY_SURPRISAL, F.struct(surprisal.alias("surprisal"), *TRAIT))
-    scored = traits.join(model, TRAIT, "left")
+    surprisal = F.col("surprisal")
     if all_seen:
+        # A trait without a match is ordinary here, and drops out before anything is shuffled.
         rare = model.where(surprisal > ORDINARY_SURPRISAL)
         rare = rare.select(F.xxhash64(*TRAIT).alias("trait_hash"), "surprisal")
         is_rare = F.xxhash64(*TRAIT) == F.col("trait_hash")
         scored = traits.join(broadcast_if_small(rare, row_bytes=32), is_rare, "left")
+    else:
+        scored = traits.join(model, TRAIT, "left").fillna(UNSEEN_SURPRISAL, ["surprisal"])
+    finding = F.when(surprisal > ORDINARY_SURPRISAL, F.struct(surprisal, *TRAIT))
     scores = (
         scored.select("row_id", finding.alias("finding"))
         .distinct()
