@@ -88,3 +88,21 @@ def test_page_rank_solves_the_linear_system(scattered):
     result = graphs.page_rank(frame(scattered, edges, "left int, right int, weight int"))
     degrees = np.count_nonzero(weights, axis=0).tolist()
     assert_rows(result, [(n, degrees[n], About(exact[n], rel=1e-8)) for n in range(33)])
+
+
+def test_page_rank_sends_neither_arcs_nor_ranks_through_the_driver(spark, monkeypatch, capsys):
+    def explained(store):
+        def explain_and_store(rows, *arguments):
+            rows.explain()
+            return store(rows, *arguments)
+
+        return explain_and_store
+
+    for name in ("stored", "stored_with_count"):
+        monkeypatch.setattr(graphs, name, explained(getattr(graphs, name)))
+    triangle = frame(spark, [(0, 1, 1), (1, 2, 1), (0, 2, 1)], "left int, right int, weight int")
+    result = graphs.page_rank(triangle)
+    assert_rows(result, [(node, 2, About(1 / 3)) for node in range(3)])
+    result.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

@@ -194,6 +194,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     A pass joins the ranks to the arcs and sums what flows into each node, at every size of graph.
     An undirected graph has real eigenvalues, so Chebyshev weights (Golub and Varga, 1961) cut the
     passes to under a third. It stops once no rank changes by more than ``tolerance`` of itself.
+
+    Nothing is broadcast, as that would send the arcs or the ranks through the driver in every pass.
     """
     arcs = stored(
         edges.selectExpr("stack(2, left, right, right, left) AS (node, target)", "weight")
@@ -205,7 +207,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     share = (F.col("weight") / F.col("strength") * damping).alias("share")
     # A loop without a share hands a node its own last ranks, so a pass reads the ranks only once.
     loops = nodes.selectExpr("node", "node AS target", "double(NULL) AS share")
-    shares = stored(arcs.join(nodes, "node").select("node", "target", share).union(loops))
+    outgoing = arcs.join(nodes.hint("merge"), "node").select("node", "target", share)
+    shares = stored(outgoing.union(loops))
 
     # The Chebyshev weight travels as a column, so that all passes run the same generated code.
     next_boost = f"1 / (1 - {damping**2}D * IF(max(boost) = 1, 2, max(boost)) / 4) AS boost"
@@ -214,7 +217,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     while unsettled:
         earlier = ranks
         for _ in range(_PASSES_PER_STORE):
-            gathered = shares.join(ranks, "node").groupBy("target").agg(
+            gathered = shares.join(ranks.hint("merge"), "node").groupBy("target").agg(
                 F.expr(f"sum(share * rank) + {1 - damping}D AS solved"),
                 F.expr("max(IF(share IS NULL, rank, NULL)) AS rank"),
                 F.expr("max(IF(share IS NULL, previous, NULL)) AS previous"),
@@ -230,4 +233,4 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         ranks, unsettled = stored_with_count(ranks, F.count_if("unsettled"))
         release(earlier)
     rank = F.try_divide("rank", F.lit(node_count)).alias("rank")
-    return nodes.join(ranks, "node").select("node", "degree", rank)
+    return nodes.join(ranks.hint("merge"), "node").select("node", "degree", rank)
