@@ -9,7 +9,8 @@ from tests.brute_force import data
 from tests.brute_force.data import group
 from tests.samples import raw_frame
 from tests.support import rows_of
-from tradeloom.functions.xml_readers import TAG, Path, each, read_xml
+from tradeloom.functions.xml_readers import TAG, Path, each, parse_as_written, read_xml
+from tradeloom.functions.xml_trees import json_text
 from tradeloom.operators.documents import DOCUMENT, with_document_and_digest
 
 NAMES = strategies.sampled_from(["a", "b", "B", "p:b"])
@@ -46,3 +47,17 @@ def test_readers_agree_with_a_dom(spark, sound, cut):
         assert (converted and json.loads(converted)) == expected
     by_conversion, by_digest = (group(rows, lambda row, at=at: row[at]) for at in (1, 2))
     assert list(by_conversion.values()) == list(by_digest.values())
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(text=DOCUMENTS, depth=strategies.sampled_from([0, 0, 198, 199, 200]))
+def test_converting_while_parsing_gives_the_text_of_the_tree(text, depth):
+    document, reader = ("<d>" * depth + text + "</d>" * depth).encode(), json_text()
+    assert reader.read_written(document) == reader.read(parse_as_written(document))
+
+
+def test_a_whole_document_is_converted_without_a_tree(spark):
+    convert = read_xml(json_text()._replace(read=None), namespaces=False)
+    raw = raw_frame(spark, "<a>x<b/>y</a>", "<!DOCTYPE a><a/>", "<a>")
+    expected = [('{"a": {"b": null, "#text": "xy"}}',), (None,), (None,)]
+    assert rows_of(raw.select(convert("trade_msg"))) == expected
