@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables, write_dataset
 from tests.brute_force.data import Tables
@@ -77,3 +78,17 @@ def scattered(spark):
     }
     with tuned(spark, settings):
         yield spark
+
+
+@pytest.fixture
+def write_plans(spark, monkeypatch):
+    """The plan of a partitioned write, under the settings in force at each write of Parquet."""
+    spark.sql("CREATE TABLE IF NOT EXISTS parted (a long, b long) USING parquet PARTITIONED BY (b)")
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.extend(spark.sql("EXPLAIN INSERT INTO parted SELECT id, -id FROM range(9)").first())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans

@@ -14,7 +14,7 @@ from tradeloom.functions.variants import items_at, kind_at, string_at, text_at,
 from tradeloom.functions.xml_readers import read_xml, record
 from tradeloom.functions.xml_trees import Branches, fingerprint, json_text
 from tradeloom.session import tuned
-from tradeloom.sources.folders import Folder
+from tradeloom.sources.tables import replace_partitioned
 from tradeloom.vocabulary import DEFAULT_VOCABULARY
 
 DOCUMENT = "trade_msg_json"
@@ -100,10 +100,9 @@ def write_snapshot(raw: DataFrame, path: str, shred: bool = False) -> Snapshot:
         )
     )
     shredding = {"spark.sql.variant.inferShreddingSchema": str(shred).lower()}
-    with tuned(raw.sparkSession, shredding), Folder(raw.sparkSession, path).replacement() as draft:
-        rows.write.partitionBy("outcome").parquet(draft)
+    with tuned(raw.sparkSession, shredding):
+        table = replace_partitioned(rows, path, "outcome")
 
-    table = raw.sparkSession.read.schema(rows.schema).parquet(path)
     is_converted = F.col("outcome") == "converted"
     return Snapshot(
         table.where(is_converted).select("row_id", "record_metadata", DOCUMENT),
