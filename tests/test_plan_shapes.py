@@ -70,6 +70,12 @@ def test_two_readings_of_a_document_share_one_python_stage(spark, data, plan_of)
     assert plan_of(quality.route_disagreements(data.documents())).count("ArrowEvalPython") == 1
 
 
+def test_both_sql_conversions_are_one_call_and_the_document_is_not_copied(spark, data, plan_of):
+    plan = plan_of(document_plans.sql_functions(spark, data.folder))
+    [python_stage] = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert python_stage.count("(trade_msg") == 1 and "map<string,variant>" not in plan
+
+
 def test_a_numbered_sort_keeps_no_second_copy(spark, data, plan_of):
     plan = plan_of(message_plans.messages_newest_first(spark, data.folder))
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan and plan.count("Exchange") == 1

@@ -1,7 +1,11 @@
 """The XML readers on generated and damaged documents, against a DOM parser."""
 
 import json
+from unittest.mock import patch
+from xml.etree import ElementTree
+from xml.parsers import expat
 
+import pyarrow as pa
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
@@ -9,8 +13,8 @@ from tests.brute_force import data
 from tests.brute_force.data import group
 from tests.samples import raw_frame
 from tests.support import rows_of
-from tradeloom.functions.xml_readers import TAG, Path, each, parse_as_written, read_xml
-from tradeloom.functions.xml_trees import json_text
+from tradeloom.functions.xml_readers import TAG, Path, each, parse_as_written, read_xml, record
+from tradeloom.functions.xml_trees import attribute_values, json_text, read_with_json
 from tradeloom.operators.documents import DOCUMENT, with_document_and_digest
 
 NAMES = strategies.sampled_from(["a", "b", "B", "p:b"])
@@ -56,6 +60,58 @@ def test_converting_while_parsing_gives_the_text_of_the_tree(text, depth):
     assert reader.read_written(document) == reader.read(parse_as_written(document))
 
 
+def read_locally(column_function, *texts):
+    """What a column function gives for one batch of texts, without Spark."""
+    return pa.chunked_array(column_function.func([pa.array(texts, pa.string())])).to_pylist()
+
+
+# Made up for the test. The last four break the rules for namespaces, but not those of XML.
+DECLARATIONS = strategies.sampled_from(
+    [
+        "",
+        ' xmlns="" xml:lang="en"',
+        ' i="0" xmlns="urn:x" xmlns:p="urn:x" p:i="2"',
+        ' xmlns:p="http://example.org/y" xmlns="urn:y"',
+        f' xmlns="urn:{"long" * 100}"',
+        ' xmlns:p="urn:x" xmlns:q="urn:x" p:i="1" q:i="2"',
+        ' xmlns:p=""',
+        ' xmlns="urn:}x"',
+        ' q:i="1"',
+    ]
+)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    inner=DOCUMENTS,
+    declared=DECLARATIONS,
+    depth=strategies.sampled_from([0, 0, 199, 200]),
+    wanted=strategies.sampled_from([None, {"b": None, "p:b": {"a": None}}]),
+)
+def test_a_shared_parse_gives_what_two_parses_give(inner, declared, depth, wanted):
+    text = f"<a{declared}>{'<b>' * depth}{inner}{'</b>' * depth}</a>"
+    reader = record(
+        root=TAG,
+        tags=each(Path() / "*/*", TAG),
+        texts=each(Path("urn:x") / "b"),
+        attributes=attribute_values("i"),
+    )
+    [both] = read_locally(read_with_json(reader, wanted), text)
+    [converted] = read_locally(read_xml(json_text(wanted), namespaces=False), text)
+    assert [both["value"]] == read_locally(read_xml(reader), text)
+    assert json.loads(both["json_text"]) == json.loads(converted)
+
+
+def test_a_value_and_the_json_text_take_one_parse():
+    text = '<p:a xmlns:p="urn:x" xmlns="urn:x"><b xmlns=""/></p:a>'
+    with (
+        patch.object(expat, "ParserCreate", wraps=expat.ParserCreate) as event_parsers,
+        patch.object(ElementTree, "XMLParser", wraps=ElementTree.XMLParser) as tree_parsers,
+    ):
+        [both] = read_locally(read_with_json(each(Path() / "*", TAG)), text)
+    assert both["value"] == ["b"] and event_parsers.call_count + tree_parsers.call_count == 1
+
+
 def test_a_whole_document_is_converted_without_a_tree(spark):
     convert = read_xml(json_text()._replace(read=None), namespaces=False)
     raw = raw_frame(spark, "<a>x<b/>y</a>", "<!DOCTYPE a><a/>", "<a>")

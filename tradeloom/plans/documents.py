@@ -20,17 +20,20 @@ from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 PREVIEW_ROWS = 100
 
+# The root is opened as a struct, because opening it as a variant would copy the whole document.
 BOTH_CONVERSIONS_SQL = """
     WITH converted AS (
         SELECT row_id, xml_to_variant(trade_msg) AS document, trade_message(trade_msg) AS message
         FROM {raw}
     ), opened AS (
-        SELECT row_id, message, map_entries(document::map<string, variant>)[0] AS root
+        SELECT row_id, message, map_entries(
+                   try_cast(document AS map<string, struct<`@fpmlVersion`: string>>)
+               )[0] AS root
         FROM converted
     )
     SELECT row_id,
            root.key AS root_name,
-           try_variant_get(root.value, '$["@fpmlVersion"]', 'string') AS schema_version,
+           root.value.`@fpmlVersion` AS schema_version,
            message:murex_trade_id::string AS murex_trade_id,
            message:usi::string AS usi,
            array_size(map_keys(message::map<string, string>)) AS key_count
@@ -152,5 +155,5 @@ def sql_functions(
     spark: SparkSession, data_dir: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
 ) -> DataFrame:
     """Call the whole-document conversion and the field extraction by name from SQL."""
-    register_functions(spark, vocabulary)
+    register_functions(spark, vocabulary, together=True)
     return spark.sql(BOTH_CONVERSIONS_SQL, raw=Dataset(spark, data_dir).documents())

@@ -5,25 +5,34 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tradeloom.functions.xml_readers import if_named, read_xml
-from tradeloom.functions.xml_trees import UNFOLDING, json_text
+from tradeloom.functions.xml_trees import UNFOLDING, json_text, read_with_json
 from tradeloom.operators.messages import message_parts, message_sql, missing_key_sql
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 
-def register_functions(spark: SparkSession, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> None:
+def register_functions(
+    spark: SparkSession, vocabulary: Vocabulary = DEFAULT_VOCABULARY, *, together: bool = False
+) -> None:
     """Define ``xml_to_variant(xml)`` and ``trade_message(xml)`` for the session.
 
     The first converts a whole document and the second extracts a report's flat message. Both
     return a variant, or null for a document they cannot use. ``document_json(variant)`` gives a
     converted document of any depth as JSON text.
+
+    ``together`` is for statements that select both conversions of one column, which then share a
+    parse. Leave it off to call just one of them, or to filter on their results.
     """
     spark.udf.register("xml_to_json_text", read_xml(json_text(), namespaces=False, shared=True))
     parts = if_named(vocabulary.root_tag, message_parts(vocabulary))
     spark.udf.register("trade_message_parts", read_xml(parts, shared=True))
+    json_sql, parts_sql = "xml_to_json_text(xml)", "trade_message_parts(xml)"
+    if together:
+        spark.udf.register("xml_readings", read_with_json(parts, merge_calls=True))
+        json_sql, parts_sql = "xml_readings(xml).json_text", "xml_readings(xml).value"
     spark.sql(
-        """
+        f"""
         CREATE OR REPLACE TEMPORARY FUNCTION xml_to_variant(xml STRING) RETURNS VARIANT
-        RETURN from_json(xml_to_json_text(xml), 'variant', map('maxStringLen', '2147483647'))
+        RETURN from_json({json_sql}, 'variant', map('maxStringLen', '2147483647'))
         """
     )
     text = "to_json(converted)"
@@ -40,7 +49,7 @@ def register_functions(spark: SparkSession, vocabulary: Vocabulary = DEFAULT_VOC
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION trade_message(xml STRING) RETURNS VARIANT
         RETURN transform(
-            array(trade_message_parts(xml)),
+            array({parts_sql}),
             parts -> CASE WHEN parts.parties IS NOT NULL AND {missing_key_sql("parts")} IS NULL
                      THEN to_variant_object({message_sql("parts")}) END
         )[0]
