@@ -14,7 +14,7 @@ from tests.brute_force.data import group
 from tests.samples import raw_frame
 from tests.support import rows_of
 from tradeloom.functions.xml_readers import TAG, Path, each, parse_as_written, read_xml, record
-from tradeloom.functions.xml_trees import attribute_values, json_text, read_with_json
+from tradeloom.functions.xml_trees import NODES, attribute_values, json_text, read_with_json
 from tradeloom.operators.documents import DOCUMENT, with_document_and_digest
 
 NAMES = strategies.sampled_from(["a", "b", "B", "p:b"])
@@ -112,6 +112,13 @@ def test_a_value_and_the_json_text_take_one_parse():
     assert both["value"] == ["b"] and event_parsers.call_count + tree_parsers.call_count == 1
 
 
+def test_totals_of_paths_that_never_repeat_are_handed_on_early():
+    children = "".join(f"<c{number}/>" for number in range(4_999))
+    texts = [f"<{root}>{children}</{root}>" for root in "abcde"]
+    totals = read_locally(read_xml(NODES, namespaces=False), *texts)
+    assert [rows and len(rows) for rows in totals] == [10_000, 10_000, 5_000, None, None]
+
+
 def test_a_whole_document_is_converted_without_a_tree(spark):
     convert = read_xml(json_text()._replace(read=None), namespaces=False)
     raw = raw_frame(spark, "<a>x<b/>y</a>", "<!DOCTYPE a><a/>", "<a>")

xml_path_profile: total nodes by path before they leave Python

Symptom: Profiling the documents' paths took 1676 CPU seconds per input GB for a result of 209 rows.
Evidence: Every element and attribute, about 170 a document, went through Arrow with its path and value, only for the JVM to explode, hash and count it.
Fix: The node reader sums each chunk of documents by path, as a partial aggregate of bounded size, and Spark adds up those totals. Every node is still visited.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1514 -> 950 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 135 -> 82 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7575 -> 5198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 199 -> 147 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1452 -> 1058 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 125 -> 93 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -65,11 +65,16 @@ class Reader(NamedTuple):
 
     ``read_written``, if given, gets the root's value from a document's bytes without building a
     tree. It is used where names stay as written.
+
+    ``combine``, if given, is a partial aggregate: it turns what was read from a few documents into
+    as many values of the Spark type or fewer. Their first rows get those values and the others
+    null, so it suits only a query that goes on to aggregate over all rows.
     """
 
     data_type: DataType
     read: Callable[[Element], Any]
     read_written: Callable[[bytes], Any] | None = None
+    combine: Callable[[Iterator[Any]], Any] | None = None
 
 
 def own_text(element: Element) -> str:
@@ -310,12 +315,22 @@ def read_xml(
     read_document = document_reader(reader, namespaces=namespaces)
     arrow_type = to_arrow_type(reader.data_type)
 
+    def read_chunk(documents: list[bytes | None]) -> Iterator[pa.Array]:
+        values, rows_left = map(read_document, documents), len(documents)
+        if reader.combine is None:
+            yield pa.array(list(values), arrow_type)
+            return
+        for combined in reader.combine(value for value in values if value is not None):
+            yield pa.array([combined], arrow_type)
+            rows_left -= 1
+        if rows_left:
+            yield pa.nulls(rows_left, arrow_type)
+
     def read_xml_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             documents = batch.cast(pa.large_binary())
             for start in range(0, len(documents), _DOCUMENTS_PER_CHUNK):
-                chunk = documents.slice(start, _DOCUMENTS_PER_CHUNK).to_pylist()
-                yield pa.array([read_document(document) for document in chunk], arrow_type)
+                yield from read_chunk(documents.slice(start, _DOCUMENTS_PER_CHUNK).to_pylist())
 
     def read_xml_batch(batch: pa.Array) -> pa.Array:
         return pa.chunked_array(read_xml_batches([batch]), arrow_type).combine_chunks()

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import json
 import sys
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
+from dataclasses import dataclass
 from functools import partial
 from operator import attrgetter
 from typing import Any
@@ -19,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     DataType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -50,6 +52,8 @@ Branches = Mapping[str, "Branches | None"]
 Names = Mapping[str, str] | None
 
 _REMEMBERED_RESULTS = 10_000
+# Where paths hardly repeat, their totals are handed on early so that memory stays bounded.
+_PATHS_IN_RUNNING_TOTALS = 10_000
 
 # With more tags, holding a document's tree and its JSON together costs more than parsing it twice.
 _TAGS_IN_A_SHARED_PARSE = 2_000
@@ -326,19 +330,53 @@ def _with_paths(root: Element) -> list[tuple[Element, str, int]]:
     return found
 
 
-def _nodes(root: Element) -> list[tuple[str, str, int, bool]]:
-    nodes = []
-    seen = set()
-    for element, path, place in _with_paths(root):
-        nodes.append((path, _trimmed_text(element), place, path not in seen))
-        seen.add(path)
-        siblings: dict[str, int] = {}
-        for name, value in element.items():
-            if below := _ATTRIBUTE_PATHS[path, name]:
-                siblings[below] = siblings.get(below, 0) + 1
-                nodes.append((below, value, siblings[below], below not in seen))
-                seen.add(below)
-    return nodes
+@dataclass(slots=True)
+class _NodeTotals:
+    """Running totals of one path's nodes, which are added document by document."""
+
+    documents: int = 0
+    nodes: int = 0
+    max_place: int = 0
+    filled: int = 0
+    max_length: int = 0
+    last_document: int = -1
+
+    def add(self, document: int, value: str, place: int) -> None:
+        self.nodes += 1
+        if document != self.last_document:
+            self.last_document = document
+            self.documents += 1
+        if place > self.max_place:
+            self.max_place = place
+        if value:
+            self.filled += 1
+            if len(value) > self.max_length:
+                self.max_length = len(value)
+
+
+def _total_rows(totals: dict[str, _NodeTotals]) -> list[tuple]:
+    return [
+        (path, total.documents, total.nodes, total.max_place, total.filled, total.max_length)
+        for path, total in totals.items()
+    ]
+
+
+def _nodes(documents: Iterator[Iterator[tuple[Element, str, int]]]) -> Iterator[list[tuple]]:
+    totals: dict[str, _NodeTotals] = defaultdict(_NodeTotals)
+    for document, elements in enumerate(documents):
+        for element, path, place in elements:
+            totals[path].add(document, _trimmed_text(element), place)
+            if attributes := element.items():
+                siblings: dict[str, int] = {}
+                for name, value in attributes:
+                    if below := _ATTRIBUTE_PATHS[path, name]:
+                        siblings[below] = place = siblings.get(below, 0) + 1
+                        totals[below].add(document, value, place)
+        if len(totals) >= _PATHS_IN_RUNNING_TOTALS:
+            yield _total_rows(totals)
+            totals.clear()
+    if totals:
+        yield _total_rows(totals)
 
 
 def _texts(root: Element) -> list[tuple[str, str]]:
@@ -357,13 +395,19 @@ def _elements(root: Element) -> list[tuple[str, str, str]]:
 # Every attribute and non-empty text, under a path with sibling positions: /a[1]/b[2]/@id.
 LOCATED_VALUES = Reader(_rows_of(node_path=StringType(), node_value=StringType()), _located_values)
 
-# Every element and attribute, under a path of local names: /a/b/@id. `place` counts the path's
-# nodes within their parent, and `is_first` marks one node of each path in the document.
+# Every element and attribute, totalled over a few documents by its path of local names: /a/b/@id.
 NODES = Reader(
     _rows_of(
-        node_path=StringType(), node_value=StringType(), place=IntegerType(), is_first=BooleanType()
+        node_path=StringType(),
+        document_count=LongType(),
+        node_count=LongType(),
+        max_per_parent=IntegerType(),
+        filled_count=LongType(),
+        max_length=IntegerType(),
     ),
-    _nodes,
+    # A spent iterator lets go of its tree before the next document is parsed.
+    lambda root: iter(_with_paths(root)),
+    combine=_nodes,
 )
 
 # Every non-empty text, under its element's path of local names.

@@ -30,11 +30,11 @@ def path_profile(raw: DataFrame) -> DataFrame:
         _rows_from(raw, NODES)
         .groupBy("node_path")
         .agg(
-            F.count_if("is_first").alias("document_count"),
-            F.count("*").alias("node_count"),
-            F.max("place").alias("max_per_parent"),
-            F.count_if(F.col("node_value") != "").alias("filled_count"),
-            F.max(F.length("node_value")).alias("max_length"),
+            F.sum("document_count").alias("document_count"),
+            F.sum("node_count").alias("node_count"),
+            F.max("max_per_parent").alias("max_per_parent"),
+            F.sum("filled_count").alias("filled_count"),
+            F.max("max_length").alias("max_length"),
         )
     )
 
