@@ -76,6 +76,11 @@ def test_both_sql_conversions_are_one_call_and_the_document_is_not_copied(spark,
     assert python_stage.count("(trade_msg") == 1 and "map<string,variant>" not in plan
 
 
+def test_both_routes_are_compared_from_one_call_without_a_shuffle(data, plan_of):
+    plan = plan_of(quality.route_disagreements(data.table("trades_stream")))
+    assert plan.count("read_xml_batch") == 1 and "Exchange" not in plan
+
+
 def test_a_numbered_sort_keeps_no_second_copy(spark, data, plan_of):
     plan = plan_of(message_plans.messages_newest_first(spark, data.folder))
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan and plan.count("Exchange") == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
@@ -19,6 +19,7 @@ from tradeloom.functions.xml_readers import (
     read_xml,
     record,
 )
+from tradeloom.functions.xml_trees import Branches, read_with_json
 from tradeloom.operators.ordering import numbered_descending
 from tradeloom.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -72,13 +73,14 @@ def parse_messages(
     raw: DataFrame,
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     strict: bool = False,
-    **shared_readings: Column,
+    convert: Branches | None = None,
 ) -> DataFrame:
     """Add each row's ``message``, a map of untrimmed texts, or the ``reason`` why it has none.
 
     The message holds the fixed keys, and the first child's text of each party under its role.
     ``missing_key`` names the key behind the reason ``missing_field``. If ``strict``, a row without
-    a message fails the job. ``shared_readings`` are further columns for the same trip to Python.
+    a message fails the job. Given branches to ``convert``, the same parse also adds their JSON
+    text as ``converted``.
     """
     missing_key = F.expr(missing_key_sql("parts"))
     reason = (
@@ -91,17 +93,17 @@ def parse_messages(
     if strict:
         complaint = F.format_string("raw row %s was rejected: %s", "row_id", reason)
         reason = F.when(reason.isNotNull(), F.raise_error(complaint).cast("string"))
-    parsed = raw.select(
-        "*",
-        F.col("trade_msg").isNotNull().alias("has_payload"),
-        read_xml(message_parts(vocabulary), shared=bool(shared_readings))("trade_msg").alias(
-            "parts"
-        ),
-        *[reading.alias(name) for name, reading in shared_readings.items()],
-    )
+    parts, has_payload = message_parts(vocabulary), F.isnotnull("trade_msg").alias("has_payload")
+    if convert is None:
+        parsed = raw.select("*", has_payload, read_xml(parts)("trade_msg").alias("parts"))
+        converted = []
+    else:
+        read = read_with_json(parts, convert)("trade_msg").alias("_read")
+        parsed = raw.select("*", has_payload, read).withColumn("parts", F.col("_read.value"))
+        converted = [F.col("_read.json_text").alias("converted")]
     return parsed.withColumn("reason", reason).select(
         *raw.columns,
-        *shared_readings,
+        *converted,
         F.when(F.col("reason").isNull(), F.expr(message_sql("parts"))).alias("message"),
         "reason",
         F.when(F.col("reason") == "missing_field", missing_key).alias("missing_key"),

@@ -11,7 +11,7 @@ from tradeloom.functions.columns import computed_once
 from tradeloom.functions.strict_json import parse_variant
 from tradeloom.functions.text import trimmed
 from tradeloom.functions.xml_readers import first, read_xml, record
-from tradeloom.functions.xml_trees import attribute_values, fingerprint, json_text
+from tradeloom.functions.xml_trees import attribute_values, fingerprint
 from tradeloom.operators.documents import PARTY_BRANCHES, greatest_code, parties_of
 from tradeloom.operators.messages import parse_messages
 from tradeloom.operators.reports import reports
@@ -119,8 +119,7 @@ def route_disagreements(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABUL
         )
         for role in PARTY_ROLES.values()
     ]
-    converted = read_xml(json_text(PARTY_BRANCHES), namespaces=False, shared=True)("trade_msg")
-    both = parse_messages(raw, vocabulary, converted=converted).where(F.col("reason").isNull())
+    both = parse_messages(raw, vocabulary, convert=PARTY_BRANCHES).where(F.col("reason").isNull())
     return (
         computed_once(both, document=parse_variant(F.col("converted")))
         .select(
